@@ -1,0 +1,37 @@
+"""The two ways in which a batch changes a stored table: replacing rows by key, and adding to totals."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cupel.functions.measures import total
+from cupel.operators.joins import join
+from cupel.storage.table import Table, partition_label
+
+
+def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
+    """List the labels of the partitions that ``rows`` fall into."""
+    return [label for (label,) in rows.select(partition_label(partition)).distinct().collect()]
+
+
+def upsert(
+    table: Table, keys: DataFrame, rows: DataFrame, batch: str, partition: Column, touched: Sequence[str]
+) -> bool:
+    """Remove the stored rows that have one of ``keys``, and add ``rows``.
+
+    Only the ``touched`` partitions are read and written again; they must cover both kinds of rows.
+    """
+    if table.exists():
+        rows = join(table.read(touched), keys, keys.columns, "left_anti").unionByName(rows)
+    return table.update(rows, batch, partition=partition, replacing=touched)
+
+
+def add_to_totals(table: Table, amounts: DataFrame, group: Sequence[str], row_count: str, batch: str) -> bool:
+    """Add signed ``amounts`` to the stored totals per ``group``. A group whose ``row_count`` falls to 0 goes."""
+    if table.exists():
+        amounts = table.read().unionByName(amounts)
+    sums = [total(name).alias(name) for name in amounts.columns if name not in group]
+    return table.update(amounts.groupBy(*group).agg(*sums).where(F.col(row_count) != 0), batch)

@@ -1,0 +1,63 @@
+"""How large a DataFrame is and which of its keys are hot: the facts that a join strategy is chosen by."""
+
+from __future__ import annotations
+
+import math
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+from cupel.storage.scratch import materialize
+
+# Hot keys are looked for in a sample worth about this many bytes of input files.
+_SAMPLE_BYTES = 16 << 20
+# A hot key is cut into pieces of a quarter of an even partition, so that hashing spreads them well.
+_PIECES_PER_PARTITION = 4
+# What a row and each of its fields take in a join's hash table, apart from text.
+_ROW_BYTES, _FIELD_BYTES = 16, 8
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """Return the session's own broadcast limit in bytes; 0 if broadcasts are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return max(int(number), 0) * 1024 ** ("bkmgtp".index(unit or "b"))
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """Add up the sizes of the inputs that ``rows`` is computed from. No job is run."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+
+
+def measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``rows`` once; return them from scratch space, with the bytes they would take in memory."""
+    width = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
+    for column in rows.schema:
+        if isinstance(column.dataType, (StringType, BinaryType)):
+            width += F.zeroifnull(F.octet_length(column.name))
+        elif not isinstance(column.dataType, AtomicType):
+            width += F.zeroifnull(F.octet_length(F.to_json(column.name))) * _FIELD_BYTES
+    size = Observation()
+    stored = materialize(rows.observe(size, F.sum(width).alias("bytes")))
+    return stored, size.get.get("bytes") or 0
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
+    """Find the keys that would overfill a shuffle partition, and into how many pieces to cut each.
+
+    The answer has at most four entries per shuffle partition, whatever the size of the data. It comes
+    from a sample, which only steers how rows are spread: a wrong guess never changes a result.
+    """
+    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fraction = min(1.0, _SAMPLE_BYTES / max(scanned_bytes(rows), 1))
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    counts = sample.groupingSets([list(keys), []], *keys).agg(
+        F.count("*").alias("_rows"), F.grouping_id().alias("_is_total")
+    )
+    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(pieces + 1).collect()
+    needed = {row[: len(keys)]: math.ceil(pieces * row["_rows"] / largest[0]["_rows"]) for row in largest[1:]}
+    return {key: count for key, count in needed.items() if count > 1}

@@ -1,0 +1,13 @@
+WITH counts (table_name, rows_in, rows_out) AS (
+    SELECT 'crm_cust_info', count(*), count(DISTINCT cst_id) FROM crm_cust_info
+    UNION ALL SELECT 'crm_prd_info', count(*), count(*) FROM crm_prd_info
+    UNION ALL SELECT 'crm_sales_details', count(*), count(*) FROM crm_sales_details
+    UNION ALL SELECT 'erp_cust_az12', count(*), count(*) FROM erp_cust_az12
+    UNION ALL SELECT 'erp_loc_a101', count(*), count(*) FROM erp_loc_a101
+    UNION ALL SELECT 'erp_px_cat_g1v2', count(*), count(*) FROM erp_px_cat_g1v2
+)
+SELECT 'silver' AS layer, ['table', 'source', NULL, 'layer'][grouping(source_system, table_name) + 1] AS scope,
+    source_system, table_name, 'loaded' AS status,
+    sum(rows_in)::BIGINT AS rows_in, sum(rows_out)::BIGINT AS rows_out, NULL::TEXT AS error_class
+FROM (SELECT left(table_name, 3) AS source_system, * FROM counts)
+GROUP BY ROLLUP (source_system, table_name)
