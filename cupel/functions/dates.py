@@ -58,5 +58,9 @@ def hour_start(moment: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Count the second boundaries between two timestamps without zone: from 0.9 s to 1.1 s is one."""
-    origin = F.lit(date.min.isoformat()).cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", origin, end) - F.timestamp_diff("SECOND", origin, start)
+
+    def second_of_day(moment: Column) -> Column:
+        return (F.hour(moment) * 60 + F.minute(moment)) * 60 + F.second(moment)
+
+    days = F.datediff(end.cast("date"), start.cast("date")).cast("long")
+    return days * (24 * 60 * 60) + second_of_day(end) - second_of_day(start)

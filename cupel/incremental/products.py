@@ -43,7 +43,9 @@ class ProductHistory:
             *(f"raw.{name}" if name in _KEPT_RAW else name for name in _RAW_COLUMNS),
             "struct(prd_end_dt) AS before",
         )
-        redated = redate_product_versions(reopened.unionByName(late, allowMissingColumns=True))
+        # Of identical versions only the last is valid for a time. It has to stay last, or two would swap dates.
+        was_last = F.expr("before.prd_end_dt IS DISTINCT FROM date_sub(prd_start_dt, 1)")
+        redated = redate_product_versions(reopened.unionByName(late, allowMissingColumns=True), was_last)
         action = (
             F.when(F.col("before").isNull(), "inserted")
             .when(F.col("before.prd_end_dt").eqNullSafe(F.col("prd_end_dt")), "unchanged")

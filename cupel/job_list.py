@@ -17,6 +17,7 @@ _MODULES = (
     "cupel.matching.jobs",
     "cupel.reports.jobs",
     "cupel.estimates.jobs",
+    "cupel.learning.jobs",
     "cupel.exploration.rules",
     "cupel.exploration.rows",
     "cupel.exploration.links",

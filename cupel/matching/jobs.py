@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.matching import duplicates
+from cupel.matching import duplicates, linkage
 from cupel.plans.inputs import silver_of
 from cupel.storage.warehouse import Warehouse
 
@@ -18,3 +18,8 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store for every customer id the group of ids that are one person, and the record that survives."""
     groups = duplicates.identity_groups(silver_of(spark, data_dir))
     return Warehouse.scratch(spark).table("silver", "customer_identity_groups").replace(groups)
+
+
+def link_customers_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the data alone how likely pairs of similar customers are one person, and store the pairs."""
+    return linkage.link_customers(Warehouse.scratch(spark), silver_of(spark, data_dir))

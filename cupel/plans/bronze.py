@@ -104,6 +104,15 @@ def load_bronze(
     return load
 
 
+def load_table(warehouse: Warehouse, source_dir: str, table: str) -> DataFrame:
+    """Reload one raw table with all the lines that fit its schema, and return its stored rows."""
+    extract = StagedExtract(table, extracts.read_lines(warehouse.spark, source_dir, table))
+    try:
+        return warehouse.table("bronze", table).replace(extract.accepted().drop("file_name"))
+    finally:
+        extract.release()
+
+
 def quarantine_lines(warehouse: Warehouse, rejected: DataFrame, batch: str) -> None:
     """Add rejected lines to the quarantine table, marked with the ``batch`` that found them."""
     warehouse.table(AUDIT, _QUARANTINE).append(rejected.withColumn("batch", F.lit(batch)), batch)

@@ -49,9 +49,12 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     return tidy_customer_records(newest_customer_records(raw))
 
 
-def redate_product_versions(raw: DataFrame) -> DataFrame:
-    """Rebuild the end dates, which the source often puts before the start, from each key's next start."""
-    return close_validity(raw, ["prd_key"], "prd_start_dt", "prd_end_dt", _VERSION_TIES)
+def redate_product_versions(raw: DataFrame, *among_copies: Column) -> DataFrame:
+    """Rebuild the end dates, which the source often puts before the start, from each key's next start.
+
+    ``among_copies`` orders versions that are equal in all their raw values.
+    """
+    return close_validity(raw, ["prd_key"], "prd_start_dt", "prd_end_dt", [*_VERSION_TIES, *among_copies])
 
 
 def tidy_product_versions(raw: DataFrame) -> DataFrame:

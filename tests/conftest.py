@@ -4,7 +4,8 @@ import pytest
 
 from cupel.storage.scratch import clear_scratch
 from cupel.storage.warehouse import Warehouse
-from tests.support import local_session, settings
+from tests.odd_snapshot import odd_tables
+from tests.support import local_session, settings, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +25,13 @@ def no_broadcasts(spark):
     """Send every join down the path that it takes when both sides are large."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("empty"), {})
