@@ -13,8 +13,6 @@ from cupel.functions.text import unpadded_length
 # Birth dates before this day are taken for stand-ins or typing errors.
 EARLIEST_BIRTHDATE = date(1924, 1, 1)
 
-_EPOCH = date(1970, 1, 1)
-
 
 def has_eight_digits(number: Column) -> Column:
     """Tell whether a number is positive and has the length of a ``yyyyMMdd`` date."""
@@ -26,19 +24,16 @@ def parse_int_date(number: Column, strict: bool = False) -> Column:
 
     With ``strict``, a value of eight characters that is no day, such as 20230230, fails the job.
 
-    This runs three times per order line, so it is arithmetic: formatting the number as text and parsing
-    it again is several times slower. A day that its month does not have spills into another month, which
-    shows in the day of the month.
+    This runs three times per order line. Formatting the number as text and parsing it takes three times as
+    long, and checking the calendar by hand generates so much code that the JVM stops compiling the stage.
     """
     year, month, day = whole_quotient(number, 10_000), whole_quotient(number, 100) % 100, number % 100
-    months_since_epoch = (year * 12 + month - (_EPOCH.year * 12 + 1)).cast("int")
-    candidate = F.date_add(F.add_months(F.lit(_EPOCH), months_since_epoch), (day - 1).cast("int"))
-    is_real_day = day.between(1, 28) | (F.dayofmonth(candidate) == day)
-    parsed = F.when(has_eight_digits(number) & month.between(1, 12) & is_real_day, candidate)
+    midnight = F.try_make_timestamp_ntz(year, month, day, *[F.lit(0)] * 3)
+    parsed = F.when(has_eight_digits(number), midnight.cast("date"))
     if not strict:
         return parsed
     message = F.concat(F.lit("impossible date: "), number.cast("string"))
-    return parsed.when(unpadded_length(number) == 8, F.raise_error(message))
+    return F.coalesce(parsed, F.when(unpadded_length(number) == 8, F.raise_error(message)))
 
 
 def null_if_future(day: Column, today: date) -> Column:

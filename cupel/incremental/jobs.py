@@ -60,7 +60,7 @@ def resolve_late_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean order lines, apply the feed of changes to them, and return them."""
     sales = CurrentSales(Warehouse.scratch(spark))
-    sales.load(silver_of(spark, data_dir).sales)
+    sales.load(silver_of(spark, data_dir, for_loading=True).sales)
     sales.merge(read_sales_feed(spark, data_dir), "feed")
     return sales.read()
 
@@ -69,7 +69,7 @@ def refresh_sales_summary(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = (MID_QUARTER,)
 ) -> DataFrame:
     """Store the sales summary, and refresh it with the changes up to each cutoff and then with the rest."""
-    silver, feed = silver_of(spark, data_dir), read_sales_feed(spark, data_dir)
+    silver, feed = silver_of(spark, data_dir, for_loading=True), read_sales_feed(spark, data_dir)
     summary = RunningSummary(Warehouse.scratch(spark))
     summary.load(silver.sales, gold.dimensions(silver, with_keys=False))
     cutoffs_passed = sum(((F.col("changed_at") >= wall_clock(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0))

@@ -98,5 +98,7 @@ def _slots(wanted: DataFrame) -> DataFrame:
     """Give one row for each slot from ``top`` to ``bottom``, with long stretches spread over partitions."""
     pages = wanted.withColumn("top", F.explode(F.sequence("top", "bottom", F.lit(_PAGE))))
     last = F.least("bottom", F.col("top") + (_PAGE - 1))
-    spread = pages.repartition("customer_id", "top")
+    # The number is fixed because adaptive execution would size the partitions before the rows multiply.
+    partitions = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pages.repartition(partitions, "customer_id", "top")
     return spread.withColumn("slot", F.explode(F.sequence("top", last))).drop("top", "bottom")

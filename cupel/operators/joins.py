@@ -2,9 +2,9 @@
 
 The strategy follows from measured sizes, relative to ``spark.sql.autoBroadcastJoinThreshold``:
 
-* If all inputs together are below the threshold, the join is left to Spark.
-* A lookup table that might be small is computed and measured. If it fits, it is broadcast and the large
-  side is not shuffled at all. Spark cannot see this early enough when the table comes out of joins.
+* A join that Spark will broadcast by itself, or whose inputs are all small, is left to Spark.
+* A lookup table that is much smaller than the rows is computed and measured. If it fits, it is broadcast and
+  the rows are not shuffled at all. Spark cannot see this early enough when the table comes out of joins.
 * Otherwise both sides are shuffled, and each hot key, null included, is salted over as many partitions as
   it needs. Only the partners of hot keys are copied. Unlike adaptive skew handling, this also works when
   a side comes straight from a window or an aggregation on the key.
@@ -30,6 +30,8 @@ JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 _MEMORY_PER_FILE_BYTE = 16
 # A table made from inputs this many times the threshold is taken to be too large without measuring it.
 _WORTH_MEASURING = 64
+# A broadcast beats a shuffle only if the rows come from at least this many times the table's input.
+_LOPSIDED = 3
 
 
 @dataclass(frozen=True)
@@ -82,15 +84,17 @@ def _choose_strategy(rows: DataFrame, lookup: Lookup) -> _Strategy:
         table = table.select(*table_keys).distinct()
 
     threshold = sizing.broadcast_threshold(rows.sparkSession)
-    table_input = sizing.scanned_bytes(table)
-    if sizing.scanned_bytes(rows) + table_input <= threshold:
+    if sizing.estimated_bytes(table) <= threshold:
         return _Strategy(table)
 
     table = table.dropna(subset=list(table_keys))
-    if table_input <= _WORTH_MEASURING * threshold:
+    row_input, table_input = sizing.scanned_bytes(rows), sizing.scanned_bytes(table)
+    if table_input * _LOPSIDED <= row_input and table_input <= _WORTH_MEASURING * threshold:
         table, size = sizing.measure(table)
         if size <= _MEMORY_PER_FILE_BYTE * threshold:
             return _Strategy(F.broadcast(table))
+    elif row_input + table_input <= threshold:
+        return _Strategy(table)
 
     strategy = _Strategy(table, sizing.hot_keys(rows.withColumns(row_keys), list(row_keys)))
     # Cutting the table's side of a key is exact only if a row's fate does not depend on all its partners.

@@ -18,6 +18,9 @@ _SAMPLE_BYTES = 16 << 20
 _PIECES_PER_PARTITION = 4
 # What a row and each of its fields take in a join's hash table, apart from text.
 _ROW_BYTES, _FIELD_BYTES = 16, 8
+# By default Spark cuts no file finer than this, though far less is enough to keep a core busy.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_PER_CORE = 512 << 10
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -33,6 +36,23 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the optimizer's own guess at the size of ``rows``. After a join it is far too high."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal an input of a few megabytes out over all cores; it would otherwise be read as a single split.
+
+    That pays when much work per row follows, such as writing a wide table. Larger inputs are left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = scanned_bytes(rows)
+    if size < 2 * _BYTES_PER_CORE or size >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(min(cores, size // _BYTES_PER_CORE), *rows.columns)
+
+
 def measure(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute ``rows`` once; return them from scratch space, with the bytes they would take in memory."""
     width = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")

@@ -4,15 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel import schemas
 from cupel.layer import Layer
+from cupel.operators.sizing import spread
 from cupel.plans import gold
 from cupel.plans.silver import clean_layer
 from cupel.sources.snapshot import SNAPSHOT_TIME, read_bronze
 
 
-def silver_of(spark: SparkSession, data_dir: str) -> Layer:
+def bronze_for_loading(spark: SparkSession, data_dir: str) -> Layer:
+    """Open a snapshot's raw tables for a job that writes every order line, and so needs all cores."""
+    bronze = read_bronze(spark, data_dir)
+    return bronze.with_table(schemas.SALES, spread(bronze.sales))
+
+
+def silver_of(spark: SparkSession, data_dir: str, for_loading: bool = False) -> Layer:
     """Derive the silver tables of a snapshot."""
-    return clean_layer(read_bronze(spark, data_dir), SNAPSHOT_TIME)
+    read = bronze_for_loading if for_loading else read_bronze
+    return clean_layer(read(spark, data_dir), SNAPSHOT_TIME)
 
 
 def flat_sales_of(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:

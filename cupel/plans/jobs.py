@@ -12,7 +12,7 @@ from cupel.functions.measures import total
 from cupel.operators.columns import conform, union_all, wall_clock
 from cupel.plans import bronze, gold, run_log, setup, silver
 from cupel.plans.export import export_sales
-from cupel.plans.inputs import flat_sales_of, silver_of
+from cupel.plans.inputs import bronze_for_loading, flat_sales_of, silver_of
 from cupel.sources import extracts
 from cupel.sources.snapshot import SNAPSHOT_TIME, read_bronze, read_extract_lines, read_next_customers
 from cupel.storage.scratch import scratch_folder
@@ -84,7 +84,7 @@ def silver_crm_prd_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_crm_sales_details(spark: SparkSession, data_dir: str, strict_dates: bool = False) -> DataFrame:
     """Store the order lines with real dates and repaired amounts and prices."""
-    sales = silver.clean_layer(read_bronze(spark, data_dir), SNAPSHOT_TIME, strict_dates).sales
+    sales = silver.clean_layer(bronze_for_loading(spark, data_dir), SNAPSHOT_TIME, strict_dates).sales
     return Warehouse.scratch(spark).table("silver", schemas.SALES).replace(sales)
 
 
@@ -105,7 +105,7 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver, reload it one interval later, and describe each table as it is then stored."""
-    warehouse, raw = Warehouse.scratch(spark), read_bronze(spark, data_dir)
+    warehouse, raw = Warehouse.scratch(spark), bronze_for_loading(spark, data_dir)
     silver.load_silver(warehouse, SNAPSHOT_TIME, raw).raise_if_failed()
     reload = silver.load_silver(warehouse, SNAPSHOT_TIME + RELOAD_INTERVAL, raw)
     reload.raise_if_failed()
@@ -129,7 +129,7 @@ def _describe_stored(load: run_log.TableLoad, stored: DataFrame) -> DataFrame:
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver and return the run log's counts per table, per source system and for the layer."""
     warehouse = Warehouse.scratch(spark)
-    silver.load_silver(warehouse, SNAPSHOT_TIME, read_bronze(spark, data_dir))
+    silver.load_silver(warehouse, SNAPSHOT_TIME, bronze_for_loading(spark, data_dir))
     columns = ("layer", "scope", "source_system", "table_name", "status", "rows_in", "rows_out", "error_class")
     return run_log.read(warehouse).select(*columns)
 
@@ -158,12 +158,12 @@ def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales fact together with the dimensions whose keys it carries."""
     warehouse = Warehouse.scratch(spark)
-    gold.publish_star(warehouse, silver_of(spark, data_dir)).raise_if_failed()
+    gold.publish_star(warehouse, silver_of(spark, data_dir, for_loading=True)).raise_if_failed()
     return gold.read_star(warehouse).fact_sales
 
 
 def _sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = silver_of(spark, data_dir)
+    clean = silver_of(spark, data_dir, for_loading=True)
     return gold.sales_flat(clean.sales, gold.dimensions(clean))
 
 
@@ -181,7 +181,7 @@ def gold_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema, and again after the next customer extract; describe what SQL sees each time."""
     warehouse = Warehouse.scratch(spark)
-    silver.load_silver(warehouse, SNAPSHOT_TIME, read_bronze(spark, data_dir)).raise_if_failed()
+    silver.load_silver(warehouse, SNAPSHOT_TIME, bronze_for_loading(spark, data_dir)).raise_if_failed()
     gold.publish_star(warehouse).raise_if_failed()
     before = _describe_published(warehouse, phase=1)
 

@@ -176,7 +176,7 @@ def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the clean order lines into validated and held ones, and return the held ones with all reasons."""
-    return quarantine.quarantine_sales(Warehouse.scratch(spark), silver_of(spark, data_dir))
+    return quarantine.quarantine_sales(Warehouse.scratch(spark), silver_of(spark, data_dir, for_loading=True))
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:

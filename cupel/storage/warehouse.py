@@ -51,11 +51,11 @@ class Warehouse:
         """Return a table of a layer, whether or not it exists yet."""
         return Table(self.folder / f"{layer}/{_checked(name)}", f"{self.database(layer)}.{name}")
 
-    def tables(self) -> list[Table]:
-        """List the existing tables of all layers."""
+    def tables(self, dropped: bool = False) -> list[Table]:
+        """List the tables of all layers; with ``dropped`` also those of which only unused folders are left."""
         layers = (*DATA_LAYERS, AUDIT)
         found = [self.table(layer, name) for layer in layers for name in (self.folder / layer).names()]
-        return [table for table in found if table.exists()]
+        return [table for table in found if dropped or table.exists()]
 
     def layer(self, layer: str) -> Layer:
         """Open the six stored tables of bronze or silver."""

@@ -48,3 +48,14 @@ def start(rows: DataFrame, warehouse: Warehouse, landing: Landing, name: str, st
     trigger = {"processingTime": landing.poll_every} if landing.poll_every else {"availableNow": True}
     writer = rows.writeStream.queryName(f"{warehouse.name}_{name}").foreachBatch(store_once)
     return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).trigger(**trigger).start()
+
+
+def await_all(queries: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = queries if isinstance(queries, list) else [queries]
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
