@@ -1,15 +1,16 @@
-"""The command line: set up and load a warehouse, query it, run a stream, or run a job on a snapshot."""
+"""The command line: set up, load and query a warehouse, keep it current, and run checks, reports and models."""
 
 from __future__ import annotations
 
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.job_list import all_jobs
+from cupel.incremental import deliveries
+from cupel.job_list import all_jobs, takes
 from cupel.plans import setup
 from cupel.plans.bronze import MAX_REJECTED_LINES
 from cupel.plans.export import export_sales
@@ -32,17 +33,29 @@ STREAMS = {
     "daily-sales": DailySales,
     "hourly-quality": HourlyQuality,
 }
+MERGES = {
+    "customers": deliveries.merge_customers,
+    "products": deliveries.merge_products,
+    "sales": deliveries.merge_sales,
+}
 
 logger = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a load failed."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options = parser.parse_args(argv)
     if options.command == "jobs":
         for name, job in sorted(all_jobs().items()):
-            print(f"{name}: {job.__doc__.splitlines()[0]}")
+            print(f"{name}{'' if takes(job, 'source') else ' (snapshot only)'}: {job.__doc__.splitlines()[0]}")
         return 0
+    if options.command == "run":
+        job = all_jobs()[options.job]
+        if options.warehouse and not takes(job, "source"):
+            parser.error(f"{options.job} runs on a snapshot only")
+        if options.cutoff and not takes(job, "cutoff"):
+            parser.error(f"{options.job} takes no cutoff")
     spark = start_session()
     try:
         options.run(spark, options)
@@ -58,9 +71,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cupel", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    stored = argparse.ArgumentParser(add_help=False)
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("--name", default="dwh", help="prefix of the layers' databases (default: %(default)s)")
+    stored = argparse.ArgumentParser(add_help=False, parents=[named])
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
-    stored.add_argument("--name", default="dwh", help="prefix of the layers' databases (default: %(default)s)")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder for the whole result as Parquet; otherwise its start is shown")
 
@@ -80,18 +94,27 @@ def _parser() -> argparse.ArgumentParser:
 
     command("sql", _sql, stored, result).add_argument("query")
     command("export", _export, stored).add_argument("--target", required=True, help="folder of the exports")
+    command("compact", _compact, stored)
     command("unused", _unused, stored)
 
+    merge = command("merge", _merge, stored)
+    merge.add_argument("kind", choices=MERGES)
+    merge.add_argument("--input", required=True, help="Parquet file or folder with the raw rows")
+    merge.add_argument("--batch", required=True, help="name of the delivery; merging it again changes nothing")
+
     stream = command("stream", _stream, stored)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="folder in which the files arrive")
     stream.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
     stream.add_argument("--poll-every", help='keep running and look for files this often, such as "1 minute"')
 
-    job = command("run", _run_job, result)
+    job = command("run", _run_job, named, result)
     job.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
-    job.add_argument("--snapshot", required=True, help="folder with the raw tables as Parquet")
-    commands.add_parser("jobs", help="List the jobs that run on a snapshot.")
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--warehouse", help="folder of a loaded warehouse, which keeps what the job stores")
+    source.add_argument("--snapshot", help="folder with the raw tables as Parquet")
+    job.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model does not learn from")
+    commands.add_parser("jobs", help="List the jobs that can be run.")
     return parser
 
 
@@ -135,6 +158,17 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     export_sales(flat, Folder(spark, options.target)).show(50, truncate=False)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a delivery of customers, product versions or sales changes."""
+    MERGES[options.kind](_warehouse(spark, options), options.input, options.batch).show(50, truncate=False)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files that streams and logs have appended. Stop the streams first."""
+    for table in _warehouse(spark, options).tables():
+        table.compact()
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of superseded table versions."""
     for table in _warehouse(spark, options).tables(dropped=True):
@@ -149,5 +183,6 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one job on a snapshot folder."""
-    _deliver(all_jobs()[options.job](spark, options.snapshot), options)
+    """Run one job on a loaded warehouse or a snapshot folder."""
+    settings = {"cutoff": options.cutoff} if options.cutoff else {}
+    _deliver(all_jobs()[options.job](spark, options.snapshot or _warehouse(spark, options), **settings), options)

@@ -1,34 +1,33 @@
-"""Estimation jobs on a snapshot folder."""
+"""Estimation jobs on a snapshot folder or a loaded warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.estimates import keys, sales
-from cupel.plans.inputs import flat_sales_of, silver_of
-from cupel.sources.snapshot import read_bronze
-from cupel.storage.warehouse import Warehouse
+from cupel.plans.inputs import Source, open_inputs
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Store a sketch per category and month, and estimate buyers and orders of any period from those."""
-    sketches = sales.monthly_sketches(flat_sales_of(spark, data_dir, "customer_id", "category"))
-    return sales.distinct_buyers(Warehouse.scratch(spark).table("gold", "buyer_sketches").replace(sketches))
+    inputs = open_inputs(spark, source)
+    sketches = sales.monthly_sketches(inputs.sales("customer_id", "category"))
+    return sales.distinct_buyers(inputs.store("gold", "buyer_sketches", sketches))
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the value of a typical, a large and a very large order in each country and year."""
-    return sales.order_value_quantiles(flat_sales_of(spark, data_dir, "country"))
+    return sales.order_value_quantiles(open_inputs(spark, source).sales("country"))
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find the customers and products that stand on at least 1% of the raw order lines."""
-    return keys.heavy_keys(read_bronze(spark, data_dir).sales, ["sls_cust_id", "sls_prd_key"])
+    return keys.heavy_keys(open_inputs(spark, source).bronze.sales, ["sls_cust_id", "sls_prd_key"])
 
 
-def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_key_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how well the customer numbers of the CRM and the two ERP sources would join."""
-    silver = silver_of(spark, data_dir)
+    silver = open_inputs(spark, source).silver
     return keys.key_overlap(
         {
             "crm": silver.customers.select("cst_key"),

@@ -1,4 +1,4 @@
-"""Estimates on the flat sales table."""
+"""Estimates on condensed sales."""
 
 from __future__ import annotations
 
@@ -16,10 +16,10 @@ _QUANTILE_ACCURACY = 2000
 ORDER_VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def monthly_sketches(flat: DataFrame) -> DataFrame:
+def monthly_sketches(sales: DataFrame) -> DataFrame:
     """Summarise the buyers and orders of each category and month in sketches that can be merged."""
-    sketches = flat.groupBy("category", order_month().alias("month")).agg(
-        F.count("*").alias("line_count"),
+    sketches = sales.groupBy("category", order_month().alias("month")).agg(
+        F.sum("line_count").alias("line_count"),
         F.hll_sketch_agg("customer_id", _REGISTER_BITS).alias("buyers"),
         F.hll_sketch_agg("order_number", _REGISTER_BITS).alias("orders"),
     )
@@ -41,10 +41,10 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def order_value_quantiles(flat: DataFrame) -> DataFrame:
+def order_value_quantiles(sales: DataFrame) -> DataFrame:
     """Estimate quantiles of the order value per country and year, without sorting any market's orders."""
     market = ["country", "order_year"]
-    lines = with_order_year(flat.dropna(subset=["order_number", "order_date", "sales_amount"]))
+    lines = with_order_year(sales.dropna(subset=["order_number", "order_date", "sales_amount"]))
     orders = lines.groupBy(*market, "order_number").agg(F.sum("sales_amount").alias("value"))
     quantiles = F.percentile_approx("value", list(ORDER_VALUE_QUANTILES.values()), _QUANTILE_ACCURACY)
     return orders.groupBy(*market).agg(

@@ -1,5 +1,5 @@
-"""Small questions that one asks of a new snapshot before trusting or changing a rule.
+"""Small questions that one asks of new data before trusting or changing a rule.
 
 ``rules`` shows what each cleansing rule does on its own, ``rows`` looks into single tables, ``links`` into
-the joins between them, and ``values`` at the shape of single columns. All are jobs on a snapshot folder.
+the joins between them, and ``values`` at the shape of single columns.
 """

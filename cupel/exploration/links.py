@@ -7,37 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel import schemas
 from cupel.operators.checks import orphans
 from cupel.plans import gold
-from cupel.plans.inputs import silver_of
-from cupel.sources.snapshot import read_bronze
+from cupel.plans.inputs import Source, open_inputs
 
 
-def versions_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def versions_with_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Add the category labels to all product versions, past ones included."""
-    silver = silver_of(spark, data_dir)
+    silver = open_inputs(spark, source).silver
     return gold.with_categories(silver.products.drop(schemas.LOAD_TIME), silver.categories)
 
 
-def customers_with_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_with_all_sources(spark: SparkSession, source: Source) -> DataFrame:
     """Show what each of the three sources says about a customer, before gold settles on one gender."""
-    customers = gold.integrate_customers(silver_of(spark, data_dir))
+    customers = gold.integrate_customers(open_inputs(spark, source).silver)
     return customers.select("cst_id", "cst_key", "cst_gndr", "gen", "bdate", "cntry")
 
 
-def natural_and_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def natural_and_surrogate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Show each order line's source keys beside the surrogate keys that the fact puts in their place."""
-    silver = silver_of(spark, data_dir)
+    silver = open_inputs(spark, source).silver
     linked = gold.link_sales(silver.sales, gold.dimensions(silver), "product_key", "customer_key")
     return linked.select("order_number", "sls_prd_key", "product_key", "sls_cust_id", "customer_key")
 
 
-def details_of_unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def details_of_unknown_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Find the clean ERP details whose key certainly names no CRM customer; null counts as unknown."""
-    silver = silver_of(spark, data_dir)
+    silver = open_inputs(spark, source).silver
     details = silver.customer_details.drop(schemas.LOAD_TIME)
     return orphans(details, "cid", silver.customers, "cst_key", null_aware=True)
 
 
-def sales_without_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_without_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Find the raw order lines whose customer id is missing or stands on no customer record."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = open_inputs(spark, source).bronze
     return orphans(bronze.sales, "sls_cust_id", bronze.customers, "cst_id")

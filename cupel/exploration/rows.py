@@ -15,55 +15,56 @@ from cupel.operators.columns import select_as, union_all
 from cupel.operators.numbering import number_rows
 from cupel.plans import silver
 from cupel.plans.gold import SALES_NAMES
-from cupel.sources.snapshot import read_bronze, read_sales_feed
+from cupel.plans.inputs import Source, open_inputs
+from cupel.sources.snapshot import read_sales_feed
 
 
-def raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows of each raw table."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = open_inputs(spark, source).bronze
     return union_all(
         bronze[table].agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
         for table in schemas.TABLES
     )
 
 
-def raw_sales_under_business_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_sales_under_business_names(spark: SparkSession, source: Source) -> DataFrame:
     """Show the uncleaned order lines under the fact's column names, to compare the two side by side."""
-    return select_as(read_bronze(spark, data_dir).sales, SALES_NAMES)
+    return select_as(open_inputs(spark, source).bronze.sales, SALES_NAMES)
 
 
-def records_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Count how many customers have one raw record, how many two, and so on."""
-    records = read_bronze(spark, data_dir).customers.dropna(subset=["cst_id"])
+    records = open_inputs(spark, source).bronze.customers.dropna(subset=["cst_id"])
     per_customer = records.groupBy("cst_id").agg(F.count("*").alias("records"))
     return per_customer.groupBy("records").agg(F.count("*").alias("customers"))
 
 
-def returned_or_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def returned_or_late_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Find the raw order lines that were shipped late, not shipped at all, or sold nothing."""
     shipped, due = F.col("sls_ship_dt"), F.col("sls_due_dt")
     is_late = (shipped > due) & (due != 0)
-    return read_bronze(spark, data_dir).sales.where(is_late | (shipped == 0) | (F.col("sls_quantity") <= 0))
+    return open_inputs(spark, source).bronze.sales.where(is_late | (shipped == 0) | (F.col("sls_quantity") <= 0))
 
 
-def versions_open_at_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def versions_open_at_source(spark: SparkSession, source: Source) -> DataFrame:
     """Find the product versions that the source itself calls current: started, and without an end."""
-    products = read_bronze(spark, data_dir).products
+    products = open_inputs(spark, source).bronze.products
     return products.where(F.col("prd_start_dt").isNotNull() & F.col("prd_end_dt").isNull())
 
 
-def locations_with_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def locations_with_country_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Find the raw locations that give a known code instead of a country name."""
     known = [code for code in COUNTRIES if code]
-    return read_bronze(spark, data_dir).locations.where(F.upper(F.trim("cntry")).isin(known))
+    return open_inputs(spark, source).bronze.locations.where(F.upper(F.trim("cntry")).isin(known))
 
 
-def details_with_prefixed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def details_with_prefixed_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find the raw customer details whose key carries the ERP's prefix."""
-    return read_bronze(spark, data_dir).customer_details.where(F.col("cid").ilike(f"{ERP_CUSTOMER_PREFIX}%"))
+    return open_inputs(spark, source).bronze.customer_details.where(F.col("cid").ilike(f"{ERP_CUSTOMER_PREFIX}%"))
 
 
-def lines_by_measure_fault(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_by_measure_fault(spark: SparkSession, source: Source) -> DataFrame:
     """Count the raw order lines by the first thing that is wrong with their amount, quantity and price."""
     sales, quantity, price = map(F.col, schemas.SALES_MEASURES)
     fault = (
@@ -72,7 +73,7 @@ def lines_by_measure_fault(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(sales != line_amount(quantity, price), "mismatch")
         .otherwise("none")
     )
-    return read_bronze(spark, data_dir).sales.groupBy(fault.alias("fault")).agg(F.count("*").alias("row_count"))
+    return open_inputs(spark, source).bronze.sales.groupBy(fault.alias("fault")).agg(F.count("*").alias("row_count"))
 
 
 def changes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,37 +82,37 @@ def changes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sales_feed(spark, data_dir).groupBy(kind.alias("kind")).agg(F.count("*").alias("row_count"))
 
 
-def orders_with_several_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_several_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Count the lines of each order that has more than one, which shows that an order number is no key."""
-    return checks.duplicate_keys(read_bronze(spark, data_dir).sales, ["sls_ord_num"])
+    return checks.duplicate_keys(open_inputs(spark, source).bronze.sales, ["sls_ord_num"])
 
 
-def customer_code_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_code_combinations(spark: SparkSession, source: Source) -> DataFrame:
     """List the raw marital status and gender codes that occur together."""
-    return checks.domain(read_bronze(spark, data_dir).customers, ["cst_marital_status", "cst_gndr"])
+    return checks.domain(open_inputs(spark, source).bronze.customers, ["cst_marital_status", "cst_gndr"])
 
 
-def newest_raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def newest_raw_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Show, uncleaned, the record that silver keeps of each customer."""
-    return silver.newest_customer_records(read_bronze(spark, data_dir).customers)
+    return silver.newest_customer_records(open_inputs(spark, source).bronze.customers)
 
 
-def redated_raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def redated_raw_products(spark: SparkSession, source: Source) -> DataFrame:
     """Show the product versions with rebuilt end dates, but still under their full raw key."""
-    return silver.redate_product_versions(read_bronze(spark, data_dir).products)
+    return silver.redate_product_versions(open_inputs(spark, source).bronze.products)
 
 
-def current_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_product_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Show the clean product versions that go into the product dimension."""
-    return history.current_versions(silver.clean_products(read_bronze(spark, data_dir).products), "prd_end_dt")
+    return history.current_versions(silver.clean_products(open_inputs(spark, source).bronze.products), "prd_end_dt")
 
 
-def numbered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def numbered_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Give every distinct order number a dense key, as an order dimension would."""
-    orders = read_bronze(spark, data_dir).sales.select("sls_ord_num").dropna().distinct()
+    orders = open_inputs(spark, source).bronze.sales.select("sls_ord_num").dropna().distinct()
     return number_rows(orders, ["sls_ord_num"], "order_key")
 
 
-def product_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Sort the raw product versions by key and start, so that each history reads from top to bottom."""
-    return read_bronze(spark, data_dir).products.orderBy("prd_key", "prd_start_dt", "prd_id")
+    return open_inputs(spark, source).bronze.products.orderBy("prd_key", "prd_start_dt", "prd_id")

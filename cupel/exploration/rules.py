@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from cupel import schemas
 from cupel.functions import codes, dates, keys, measures
 from cupel.plans.gold import integrate_customers
-from cupel.plans.inputs import silver_of
-from cupel.sources.snapshot import SNAPSHOT_DAY, read_bronze
+from cupel.plans.inputs import Source, open_inputs
 
 
 def rule_effect(rows: DataFrame, inputs: Sequence[str], rule: Callable[..., Column]) -> DataFrame:
@@ -20,84 +19,85 @@ def rule_effect(rows: DataFrame, inputs: Sequence[str], rule: Callable[..., Colu
     return counted.select(*inputs, rule(*map(F.col, inputs)).alias("cleaned"), "row_count")
 
 
-def effect_on_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_names(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the customers' first and last names are trimmed."""
-    names = read_bronze(spark, data_dir).customers.selectExpr("stack(2, cst_firstname, cst_lastname) AS name")
+    names = open_inputs(spark, source).bronze.customers.selectExpr("stack(2, cst_firstname, cst_lastname) AS name")
     return rule_effect(names, ["name"], F.trim)
 
 
-def effect_on_marital_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_marital_status(spark: SparkSession, source: Source) -> DataFrame:
     """Show how marital status codes are spelled out."""
-    return rule_effect(read_bronze(spark, data_dir).customers, ["cst_marital_status"], codes.marital_status)
+    return rule_effect(open_inputs(spark, source).bronze.customers, ["cst_marital_status"], codes.marital_status)
 
 
-def effect_on_crm_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_crm_gender(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the CRM's gender codes are spelled out."""
-    return rule_effect(read_bronze(spark, data_dir).customers, ["cst_gndr"], codes.crm_gender)
+    return rule_effect(open_inputs(spark, source).bronze.customers, ["cst_gndr"], codes.crm_gender)
 
 
-def effect_on_category_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_category_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Show which category id each product key gives."""
-    return rule_effect(read_bronze(spark, data_dir).products, ["prd_key"], keys.category_id)
+    return rule_effect(open_inputs(spark, source).bronze.products, ["prd_key"], keys.category_id)
 
 
-def effect_on_product_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_product_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """Show which product number each product key gives."""
-    return rule_effect(read_bronze(spark, data_dir).products, ["prd_key"], keys.product_number)
+    return rule_effect(open_inputs(spark, source).bronze.products, ["prd_key"], keys.product_number)
 
 
-def effect_on_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_costs(spark: SparkSession, source: Source) -> DataFrame:
     """Show which product costs are filled in."""
-    return rule_effect(read_bronze(spark, data_dir).products, ["prd_cost"], measures.default_cost)
+    return rule_effect(open_inputs(spark, source).bronze.products, ["prd_cost"], measures.default_cost)
 
 
-def effect_on_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_product_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Show how product line codes are spelled out."""
-    return rule_effect(read_bronze(spark, data_dir).products, ["prd_line"], codes.product_line)
+    return rule_effect(open_inputs(spark, source).bronze.products, ["prd_line"], codes.product_line)
 
 
-def effect_on_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_sales_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Show which day, if any, each integer in the three sales date columns becomes."""
-    numbers = read_bronze(spark, data_dir).sales.select(F.explode(F.array(*schemas.SALES_DATES)).alias("number"))
+    numbers = open_inputs(spark, source).bronze.sales.select(F.explode(F.array(*schemas.SALES_DATES)).alias("number"))
     return rule_effect(numbers, ["number"], dates.parse_int_date)
 
 
-def effect_on_sales_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_sales_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Show the amount that each combination of raw amount, quantity and price ends up with."""
-    return rule_effect(read_bronze(spark, data_dir).sales, schemas.SALES_MEASURES, measures.repair_sales)
+    return rule_effect(open_inputs(spark, source).bronze.sales, schemas.SALES_MEASURES, measures.repair_sales)
 
 
-def effect_on_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Show the price that each combination of raw amount, quantity and price ends up with."""
-    return rule_effect(read_bronze(spark, data_dir).sales, schemas.SALES_MEASURES, measures.repair_price)
+    return rule_effect(open_inputs(spark, source).bronze.sales, schemas.SALES_MEASURES, measures.repair_price)
 
 
-def effect_on_detail_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_detail_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the keys of the ERP's customer details lose their prefix."""
-    return rule_effect(read_bronze(spark, data_dir).customer_details, ["cid"], keys.strip_prefix)
+    return rule_effect(open_inputs(spark, source).bronze.customer_details, ["cid"], keys.strip_prefix)
 
 
-def effect_on_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_birthdates(spark: SparkSession, source: Source) -> DataFrame:
     """Show which birth dates are dropped for lying in the future."""
-    details = read_bronze(spark, data_dir).customer_details
-    return rule_effect(details, ["bdate"], lambda day: dates.null_if_future(day, SNAPSHOT_DAY))
+    inputs = open_inputs(spark, source)
+    details = inputs.bronze.customer_details
+    return rule_effect(details, ["bdate"], lambda day: dates.null_if_future(day, inputs.today))
 
 
-def effect_on_erp_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_erp_gender(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the ERP's gender values are standardised."""
-    return rule_effect(read_bronze(spark, data_dir).customer_details, ["gen"], codes.erp_gender)
+    return rule_effect(open_inputs(spark, source).bronze.customer_details, ["gen"], codes.erp_gender)
 
 
-def effect_on_location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_location_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the keys of the ERP's locations lose their hyphens."""
-    return rule_effect(read_bronze(spark, data_dir).locations, ["cid"], keys.strip_separators)
+    return rule_effect(open_inputs(spark, source).bronze.locations, ["cid"], keys.strip_separators)
 
 
-def effect_on_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_on_countries(spark: SparkSession, source: Source) -> DataFrame:
     """Show how country codes and names are standardised."""
-    return rule_effect(read_bronze(spark, data_dir).locations, ["cntry"], codes.country)
+    return rule_effect(open_inputs(spark, source).bronze.locations, ["cntry"], codes.country)
 
 
-def effect_of_gender_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_of_gender_precedence(spark: SparkSession, source: Source) -> DataFrame:
     """Show for how many dimension rows the CRM's gender wins, and for how many the ERP's fills in."""
-    return rule_effect(integrate_customers(silver_of(spark, data_dir)), ["cst_gndr", "gen"], codes.prefer_source)
+    return rule_effect(integrate_customers(open_inputs(spark, source).silver), ["cst_gndr", "gen"], codes.prefer_source)

@@ -11,7 +11,8 @@ from cupel.functions.keys import CATEGORY_CODE_LENGTH
 from cupel.functions.measures import line_amount, whole_quotient
 from cupel.functions.text import unpadded_length
 from cupel.operators.columns import wall_clock
-from cupel.sources.snapshot import SNAPSHOT_DAY, SNAPSHOT_TIME, read_bronze, read_sales_feed
+from cupel.plans.inputs import Source, open_inputs
+from cupel.sources.snapshot import SNAPSHOT_TIME, read_bronze, read_sales_feed
 
 
 def frequencies(rows: DataFrame, **values: Column) -> DataFrame:
@@ -19,88 +20,88 @@ def frequencies(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.groupBy(*(value.alias(name) for name, value in values.items())).agg(F.count("*").alias("row_count"))
 
 
-def _beside_each_line(spark: SparkSession, data_dir: str, **values: Column) -> DataFrame:
-    return read_bronze(spark, data_dir).sales.withColumns(values).select("sls_ord_num", "sls_prd_key", *values)
+def _beside_each_line(spark: SparkSession, source: Source, **values: Column) -> DataFrame:
+    return open_inputs(spark, source).bronze.sales.withColumns(values).select("sls_ord_num", "sls_prd_key", *values)
 
 
-def countries_without_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+def countries_without_padding(spark: SparkSession, source: Source) -> DataFrame:
     """Count the country spellings that remain once padding is ignored."""
-    return frequencies(read_bronze(spark, data_dir).locations, country=F.trim("cntry"))
+    return frequencies(open_inputs(spark, source).bronze.locations, country=F.trim("cntry"))
 
 
-def genders_without_case(spark: SparkSession, data_dir: str) -> DataFrame:
+def genders_without_case(spark: SparkSession, source: Source) -> DataFrame:
     """Count the ERP's gender spellings that remain once case is ignored."""
-    return frequencies(read_bronze(spark, data_dir).customer_details, gender=F.upper("gen"))
+    return frequencies(open_inputs(spark, source).bronze.customer_details, gender=F.upper("gen"))
 
 
-def location_key_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_key_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """Count the layouts of the location keys, with 9 for any digit and an underscore for a space."""
     pattern = F.replace(F.translate("cid", "012345678", "999999999"), F.lit(" "), F.lit("_"))
-    return frequencies(read_bronze(spark, data_dir).locations, pattern=pattern)
+    return frequencies(open_inputs(spark, source).bronze.locations, pattern=pattern)
 
 
-def category_codes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_codes_in_use(spark: SparkSession, source: Source) -> DataFrame:
     """Count the product versions per category code, spelled as in the raw key."""
     code = F.substring("prd_key", 1, CATEGORY_CODE_LENGTH)
-    return frequencies(read_bronze(spark, data_dir).products, category_code=code)
+    return frequencies(open_inputs(spark, source).bronze.products, category_code=code)
 
 
-def sales_field_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_field_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """Count the order lines by the lengths of their product number and integer order date."""
     return frequencies(
-        read_bronze(spark, data_dir).sales,
+        open_inputs(spark, source).bronze.sales,
         product_length=unpadded_length(F.col("sls_prd_key")),
         date_length=unpadded_length(F.col("sls_order_dt")),
     )
 
 
-def product_version_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_version_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Label each product version with its name and id, as one would cite it to the source's owner."""
     label = F.concat("prd_nm", F.lit(" #"), F.col("prd_id").cast("string"))
-    return read_bronze(spark, data_dir).products.select("prd_key", label.alias("label"))
+    return open_inputs(spark, source).bronze.products.select("prd_key", label.alias("label"))
 
 
-def lines_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_by_quantity(spark: SparkSession, source: Source) -> DataFrame:
     """Count the order lines per quantity, taking a missing quantity for none."""
-    return frequencies(read_bronze(spark, data_dir).sales, quantity=F.ifnull("sls_quantity", F.lit(0)))
+    return frequencies(open_inputs(spark, source).bronze.sales, quantity=F.ifnull("sls_quantity", F.lit(0)))
 
 
-def customer_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_display_names(spark: SparkSession, source: Source) -> DataFrame:
     """Show the best label that each raw customer record offers: last name, first name or number."""
     label = F.coalesce("cst_lastname", "cst_firstname", "cst_key", F.lit(UNKNOWN))
-    return read_bronze(spark, data_dir).customers.select("cst_id", label.alias("display_name"))
+    return open_inputs(spark, source).bronze.customers.select("cst_id", label.alias("display_name"))
 
 
-def lines_by_ship_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_by_ship_date(spark: SparkSession, source: Source) -> DataFrame:
     """Count the order lines per raw ship date. The source's 0 for "not yet" is counted with null."""
-    return frequencies(read_bronze(spark, data_dir).sales, ship_date=F.nullif("sls_ship_dt", F.lit(0)))
+    return frequencies(open_inputs(spark, source).bronze.sales, ship_date=F.nullif("sls_ship_dt", F.lit(0)))
 
 
-def lines_by_price_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_by_price_size(spark: SparkSession, source: Source) -> DataFrame:
     """Count the order lines per price, whatever its sign."""
-    return frequencies(read_bronze(spark, data_dir).sales, price_size=F.abs(F.col("sls_price").cast("long")))
+    return frequencies(open_inputs(spark, source).bronze.sales, price_size=F.abs(F.col("sls_price").cast("long")))
 
 
-def implied_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Show each line's stated amount beside the one that its quantity and price imply."""
     implied = line_amount(F.col("sls_quantity"), F.col("sls_price"))
-    return _beside_each_line(spark, data_dir, stated=F.col("sls_sales"), implied=implied)
+    return _beside_each_line(spark, source, stated=F.col("sls_sales"), implied=implied)
 
 
-def implied_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_prices(spark: SparkSession, source: Source) -> DataFrame:
     """Show each line's stated price beside the one that its amount and quantity imply."""
     implied = whole_quotient(F.col("sls_sales"), F.col("sls_quantity"))
-    return _beside_each_line(spark, data_dir, stated=F.col("sls_price"), implied=implied)
+    return _beside_each_line(spark, source, stated=F.col("sls_price"), implied=implied)
 
 
-def lines_by_order_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_by_order_day(spark: SparkSession, source: Source) -> DataFrame:
     """Count the order lines per day, to spot days that an extract lacks or holds twice."""
-    return frequencies(read_bronze(spark, data_dir).sales, order_date=parse_int_date(F.col("sls_order_dt")))
+    return frequencies(open_inputs(spark, source).bronze.sales, order_date=parse_int_date(F.col("sls_order_dt")))
 
 
-def version_cutover_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_cutover_days(spark: SparkSession, source: Source) -> DataFrame:
     """Count the product versions by the day before their start, on which any predecessor ends."""
-    return frequencies(read_bronze(spark, data_dir).products, cutover=F.date_sub("prd_start_dt", 1))
+    return frequencies(open_inputs(spark, source).bronze.products, cutover=F.date_sub("prd_start_dt", 1))
 
 
 def customer_record_ages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +117,9 @@ def seconds_from_load_to_change(spark: SparkSession, data_dir: str) -> DataFrame
     return read_sales_feed(spark, data_dir).select("change_id", seconds.alias("seconds"))
 
 
-def birthdates_by_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
+def birthdates_by_plausibility(spark: SparkSession, source: Source) -> DataFrame:
     """Count the raw birth dates that are too old, in the future, plausible or missing."""
+    inputs = open_inputs(spark, source)
     born = F.col("bdate")
-    details = read_bronze(spark, data_dir).customer_details
-    return frequencies(details, too_old=born < EARLIEST_BIRTHDATE, in_future=born > SNAPSHOT_DAY)
+    details = inputs.bronze.customer_details
+    return frequencies(details, too_old=born < EARLIEST_BIRTHDATE, in_future=born > inputs.today)

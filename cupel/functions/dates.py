@@ -46,6 +46,12 @@ def month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def months_before(day: date, months: int) -> date:
+    """Give the first day of the month that lies ``months`` before that of ``day``."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return date(year, month + 1, 1)
+
+
 def hour_start(moment: Column) -> Column:
     """Cut a timestamp without zone to its clock hour. ``date_trunc`` would pass through a time zone."""
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))

@@ -71,7 +71,7 @@ class CustomerRegister:
     def placeholders(self, sales: DataFrame) -> DataFrame:
         """List the placeholders, resolved or not, with the number of order lines that each stands for."""
         members = self.read().where("placeholder IS NOT NULL")
-        lines = join(sales.selectExpr("sls_cust_id AS cst_id"), members, ["cst_id"], "left_semi")
+        lines = join(sales.selectExpr("sls_cust_id AS cst_id"), members, ["cst_id"], "left_semi", reduced=True)
         return members.join(lines.groupBy("cst_id").count(), "cst_id", "left").selectExpr(
             "cst_id AS customer_id",
             "customer_key",

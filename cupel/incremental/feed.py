@@ -52,7 +52,7 @@ class ChangeLog:
         ``superseded`` holds the change that each one takes over from, if any. Recording a batch again
         returns the same rows.
         """
-        if batch not in self.table.batches():
+        if not self.table.holds(batch):
             self.table.append(self._news(feed.where(is_usable())).withColumn("batch", F.lit(batch)), batch)
         return self.table.read().where(F.col("batch") == batch).drop("batch")
 

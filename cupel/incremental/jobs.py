@@ -13,8 +13,7 @@ from cupel.incremental.sales import CurrentSales
 from cupel.incremental.summary import RunningSummary
 from cupel.operators.changes import change_set
 from cupel.operators.columns import wall_clock
-from cupel.plans import gold
-from cupel.plans.inputs import silver_of
+from cupel.plans.inputs import Snapshot, Source, open_inputs
 from cupel.plans.silver import clean_customers
 from cupel.sources.snapshot import read_bronze, read_next_customers, read_sales_feed
 from cupel.storage.warehouse import Warehouse
@@ -30,10 +29,10 @@ def customer_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).table("silver", "customer_changes").replace(change_set(old, new, "cst_id"))
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_history(spark: SparkSession, source: Source) -> DataFrame:
     """Store every version of every customer with its period of validity."""
-    history = customers.customer_history(read_bronze(spark, data_dir).customers)
-    return Warehouse.scratch(spark).table("silver", "customer_history").replace(history)
+    inputs = open_inputs(spark, source)
+    return inputs.store("silver", "customer_history", customers.customer_history(inputs.bronze.customers))
 
 
 def _loaded_register(spark: SparkSession, data_dir: str) -> customers.CustomerRegister:
@@ -60,7 +59,7 @@ def resolve_late_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean order lines, apply the feed of changes to them, and return them."""
     sales = CurrentSales(Warehouse.scratch(spark))
-    sales.load(silver_of(spark, data_dir, for_loading=True).sales)
+    sales.load(Snapshot(spark, data_dir, for_loading=True).silver.sales)
     sales.merge(read_sales_feed(spark, data_dir), "feed")
     return sales.read()
 
@@ -69,9 +68,8 @@ def refresh_sales_summary(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = (MID_QUARTER,)
 ) -> DataFrame:
     """Store the sales summary, and refresh it with the changes up to each cutoff and then with the rest."""
-    silver, feed = silver_of(spark, data_dir, for_loading=True), read_sales_feed(spark, data_dir)
-    summary = RunningSummary(Warehouse.scratch(spark))
-    summary.load(silver.sales, gold.dimensions(silver, with_keys=False))
+    summary, feed = RunningSummary(Warehouse.scratch(spark)), read_sales_feed(spark, data_dir)
+    summary.load(Snapshot(spark, data_dir, for_loading=True).silver)
     cutoffs_passed = sum(((F.col("changed_at") >= wall_clock(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0))
     for period in range(len(cutoffs) + 1):
         summary.refresh(feed.where(cutoffs_passed == period), f"period {period}")

@@ -11,8 +11,7 @@ from cupel import schemas
 from cupel.incremental.feed import ChangeLog, is_usable, live_lines
 from cupel.incremental.upsert import partitions_of, upsert
 from cupel.operators.joins import join
-from cupel.session import run_concurrently
-from cupel.storage.scratch import materialize
+from cupel.session import run_steps
 from cupel.storage.warehouse import AUDIT, Warehouse
 
 _LINE = schemas.BRONZE[schemas.SALES].names
@@ -55,10 +54,13 @@ class CurrentSales:
 
     def prepare(self, feed: DataFrame, batch: str) -> SalesDelta:
         """Log a batch, quarantine its unusable rows, and work out what it will do to the stored lines."""
-        steps = (lambda: self.log.record(feed, batch), lambda: self.quarantine.append(feed.where(~is_usable()), batch))
-        changes, _ = run_concurrently(feed.sparkSession, lambda step: step(), steps)
+        changes, _ = run_steps(
+            feed.sparkSession,
+            lambda: self.log.record(feed, batch),
+            lambda: self.quarantine.append(feed.where(~is_usable()), batch),
+        )
         keys = changes.select(*schemas.SALES_LINE_KEY)
-        removed = materialize(join(self.read(), keys, keys.columns, "inner"))
+        removed = join(self.read(), keys, keys.columns, "inner", reduced=True)
         return SalesDelta(batch, keys, removed, live_lines(changes).select(*_LINE, "change_id"))
 
     def apply(self, delta: SalesDelta) -> None:

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.incremental.sales import CurrentSales
 from cupel.incremental.upsert import add_to_totals
+from cupel.layer import Layer
 from cupel.plans import gold
-from cupel.session import run_concurrently
+from cupel.plans.condensed import condense, condensed_dimensions
+from cupel.session import run_steps
+from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
 
+_ATTRIBUTES = ("country", "category")
+
 
 class RunningSummary:
     """The stored table ``gold.running_sales_summary``, together with the order lines that it totals.
@@ -24,16 +31,17 @@ class RunningSummary:
         self._countries = warehouse.table("gold", "running_sales_summary_customers")
         self._categories = warehouse.table("gold", "running_sales_summary_products")
 
-    def load(self, clean_sales: DataFrame, known: gold.Dimensions) -> None:
-        """Start afresh from clean order lines. This is the only step that totals all of them."""
+    def load(self, silver: Layer) -> None:
+        """Start afresh from the clean tables. This is the only step that totals all order lines."""
         if self.table.exists():
             self.table.drop()
-        steps = (
-            lambda: self.sales.load(clean_sales),
-            lambda: self._countries.replace(known.customers.select("customer_id", "country")),
-            lambda: self._categories.replace(known.products.select("product_number", "category")),
+        known = condensed_dimensions(silver, *_ATTRIBUTES)
+        run_steps(
+            self.table.spark,
+            lambda: self.sales.load(silver.sales),
+            lambda: self._countries.replace(known.customers),
+            lambda: self._categories.replace(known.products),
         )
-        run_concurrently(clean_sales.sparkSession, lambda step: step(), steps)
         self._add(self.sales.read().withColumn("sign", F.lit(1)), "load")
 
     def refresh(self, feed: DataFrame, batch: str) -> None:
@@ -43,6 +51,7 @@ class RunningSummary:
         lines; the other way around, the removed lines could no longer be found.
         """
         delta = self.sales.prepare(feed, batch)
+        delta = replace(delta, removed=materialize(delta.removed))
         signed = delta.added.withColumn("sign", F.lit(1)).unionByName(delta.removed.withColumn("sign", F.lit(-1)))
         self._add(signed, batch)
         self.sales.apply(delta)
@@ -58,12 +67,12 @@ class RunningSummary:
 
     def _add(self, signed_lines: DataFrame, batch: str) -> None:
         known = gold.Dimensions(self._countries.read(), self._categories.read())
-        amounts = gold.with_order_year(gold.link_sales(signed_lines, known, "country", "category")).selectExpr(
+        amounts = gold.with_order_year(condense(signed_lines, known, *_ATTRIBUTES)).selectExpr(
             *gold.SUMMARY_GROUP,
             "sign * sales_amount AS sales_amount",
-            "sign * bigint(quantity) AS quantity",
-            "sign AS line_count",
-            "nvl2(sales_amount, sign, 0) AS amount_count",
-            "nvl2(quantity, sign, 0) AS quantity_count",
+            "sign * quantity AS quantity",
+            "sign * line_count AS line_count",
+            "nvl2(sales_amount, sign * line_count, 0) AS amount_count",
+            "nvl2(quantity, sign * line_count, 0) AS quantity_count",
         )
         add_to_totals(self.table, amounts, gold.SUMMARY_GROUP, "line_count", batch)

@@ -25,7 +25,7 @@ def upsert(
     Only the ``touched`` partitions are read and written again; they must cover both kinds of rows.
     """
     if table.exists():
-        rows = join(table.read(touched), keys, keys.columns, "left_anti").unionByName(rows)
+        rows = join(table.read(touched), keys, keys.columns, "left_anti", reduced=True).unionByName(rows)
     return table.update(rows, batch, partition=partition, replacing=touched)
 
 

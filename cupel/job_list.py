@@ -1,4 +1,4 @@
-"""Finding the jobs that run on a snapshot folder, for the command line."""
+"""Finding the jobs that the command line offers."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 _MODULES = (
     "cupel.plans.jobs",
@@ -26,7 +26,7 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """Map the name of every public function of ``(spark, data_dir)`` in the job modules to it."""
+    """Map the name of every public function of ``(spark, data_dir)`` or ``(spark, source)`` to it."""
     return {
         name: member
         for module in map(import_module, _MODULES)
@@ -34,5 +34,10 @@ def all_jobs() -> dict[str, Job]:
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        and (takes(member, "data_dir") or takes(member, "source"))
     }
+
+
+def takes(job: Job, parameter: str) -> bool:
+    """Tell whether a job has a parameter. Those with a ``source`` also run on a loaded warehouse."""
+    return parameter in inspect.signature(job).parameters

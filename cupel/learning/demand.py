@@ -21,7 +21,7 @@ _POOLED_UNITS = 500
 _TREND_HALF_LIFE = 12
 
 
-def forecast_demand(flat: DataFrame, cutoff: date, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def forecast_demand(sales: DataFrame, cutoff: date, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Forecast the units of each category for the months from ``cutoff``, the first day of a month.
 
     ``actual`` is what has been sold in the month and ``baseline`` the mean of the year before the cutoff,
@@ -29,7 +29,7 @@ def forecast_demand(flat: DataFrame, cutoff: date, horizon: int = HORIZON_MONTHS
     """
     if cutoff.day != 1:
         raise ValueError(f"the cutoff {cutoff} is not the first day of a month")
-    fitted = _with_trend(_with_season(_monthly_series(flat, cutoff, horizon)))
+    fitted = _with_trend(_with_season(_monthly_series(sales, cutoff, horizon)))
     last_year = F.sum(F.when(F.col("step") >= -12, F.col("demand"))).over(Window.partitionBy("category"))
     return (
         fitted.withColumn("baseline", last_year / 12)
@@ -44,10 +44,10 @@ def forecast_demand(flat: DataFrame, cutoff: date, horizon: int = HORIZON_MONTHS
     )
 
 
-def _monthly_series(flat: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+def _monthly_series(sales: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     """Give every category with history one row per month up to the horizon; ``step`` 0 is the cutoff's month."""
     step = month_number(F.col("order_date")) - month_number(F.lit(cutoff))
-    sold = flat.where("category IS NOT NULL AND quantity > 0").groupBy("category", step.alias("step"))
+    sold = sales.where("category IS NOT NULL AND quantity > 0").groupBy("category", step.alias("step"))
     by_step = Window.partitionBy("category").orderBy("step")
     months = sold.agg(F.sum("quantity").alias("units")).where(F.col("step") < horizon).withColumns(
         {"first_step": F.first("step").over(by_step), "next_step": F.lead("step", 1, horizon).over(by_step)}

@@ -1,4 +1,8 @@
-"""Learning jobs on a snapshot folder. Each holds the latest period out, so its result can be judged."""
+"""Learning jobs on a snapshot folder or a loaded warehouse.
+
+Each learns from what came before its ``cutoff``. By default that holds the latest months out, so the result can
+be judged against them; pass the current day or month to learn from everything.
+"""
 
 from __future__ import annotations
 
@@ -7,54 +11,60 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.functions.dates import months_before
 from cupel.learning import demand, recommendations, repeat_purchase, segments
 from cupel.learning.product_categories import CategoryModel
-from cupel.plans import gold
-from cupel.plans.inputs import flat_sales_of, silver_of
+from cupel.plans.inputs import Source, open_inputs
 from cupel.reports.customers import customer_activity
-from cupel.sources.snapshot import SNAPSHOT_DAY
 from cupel.storage.scratch import materialize
-from cupel.storage.warehouse import Warehouse
 
-# Orders from the first day on, and products started from the second day on, are held out.
-ORDER_CUTOFF = date(2024, 7, 1)
-PRODUCT_CUTOFF = date(2023, 7, 1)
+HELD_OUT_ORDER_MONTHS = 6
+HELD_OUT_PRODUCT_MONTHS = 18
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Learn five segments of buyers, store them, and assign every buyer to the nearest."""
-    activity = customer_activity(silver_of(spark, data_dir), SNAPSHOT_DAY)
+    inputs = open_inputs(spark, source)
+    activity = customer_activity(inputs.silver, inputs.today)
     buyers = materialize(activity.where("order_count > 0").select("customer_id", *segments.MEASURES))
-    segmenter = segments.Segmenter(Warehouse.scratch(spark))
+    segmenter = segments.Segmenter(inputs.warehouse)
     segmenter.fit(buyers)
     return segmenter.assign(buyers)
 
 
-def predict_repeat_purchase(spark: SparkSession, data_dir: str, cutoff: date = ORDER_CUTOFF) -> DataFrame:
+def predict_repeat_purchase(spark: SparkSession, source: Source, cutoff: date | None = None) -> DataFrame:
     """Estimate each buyer's chance of ordering in the half year from ``cutoff``, beside whether they did."""
-    days = materialize(repeat_purchase.order_days(silver_of(spark, data_dir)))
-    model = repeat_purchase.RepeatPurchaseModel(Warehouse.scratch(spark))
+    inputs = open_inputs(spark, source)
+    cutoff = cutoff or months_before(inputs.today, HELD_OUT_ORDER_MONTHS)
+    days = materialize(repeat_purchase.order_days(inputs.silver))
+    model = repeat_purchase.RepeatPurchaseModel(inputs.warehouse)
     model.fit(days, cutoff)
     return model.score(days, cutoff)
 
 
-def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = ORDER_CUTOFF) -> DataFrame:
+def recommend_products(spark: SparkSession, source: Source, cutoff: date | None = None) -> DataFrame:
     """Store ten products per customer that they had not bought by ``cutoff`` and are likeliest to."""
-    offers = recommendations.recommend(recommendations.purchase_history(silver_of(spark, data_dir), cutoff))
-    return Warehouse.scratch(spark).table("gold", "product_offers").replace(offers)
+    inputs = open_inputs(spark, source)
+    cutoff = cutoff or months_before(inputs.today, HELD_OUT_ORDER_MONTHS)
+    offers = recommendations.recommend(recommendations.purchase_history(inputs.silver, cutoff))
+    return inputs.store("gold", "product_offers", offers)
 
 
-def forecast_category_demand(spark: SparkSession, data_dir: str, cutoff: date = ORDER_CUTOFF) -> DataFrame:
+def forecast_category_demand(spark: SparkSession, source: Source, cutoff: date | None = None) -> DataFrame:
     """Store a forecast of each category's units for the six months from ``cutoff``, beside what was sold."""
-    forecasts = demand.forecast_demand(flat_sales_of(spark, data_dir, "category"), cutoff)
-    return Warehouse.scratch(spark).table("gold", "demand_forecasts").replace(forecasts)
+    inputs = open_inputs(spark, source)
+    cutoff = cutoff or months_before(inputs.today, HELD_OUT_ORDER_MONTHS)
+    forecasts = demand.forecast_demand(inputs.sales("category"), cutoff)
+    return inputs.store("gold", "demand_forecasts", forecasts)
 
 
-def predict_product_category(spark: SparkSession, data_dir: str, cutoff: date = PRODUCT_CUTOFF) -> DataFrame:
+def predict_product_category(spark: SparkSession, source: Source, cutoff: date | None = None) -> DataFrame:
     """Learn categories from the products started before ``cutoff``, and propose one for all the others."""
-    products = gold.dim_products(silver_of(spark, data_dir))
+    inputs = open_inputs(spark, source)
+    cutoff = cutoff or months_before(inputs.today, HELD_OUT_PRODUCT_MONTHS)
+    products = inputs.dim_products()
     is_example = F.col("category").isNotNull() & (F.col("start_date") < cutoff).eqNullSafe(True)
-    model = CategoryModel(Warehouse.scratch(spark))
+    model = CategoryModel(inputs.warehouse)
     model.fit(products.where(is_example))
     proposals = model.predict(products.where(~is_example))
     return proposals.select("product_key", "product_number", "category", "predicted_category")

@@ -58,7 +58,7 @@ def recommend(history: DataFrame, offers: int = OFFERS) -> DataFrame:
     crowd_weight, purchases = _crowd_weight(picks, lists)
 
     taste = F.when(F.col("list") != _OVERALL, F.col("owned") / F.col("list_buyers")).otherwise(0.0)
-    wanted = join(picks, lists, ["list"], "inner").select(
+    wanted = join(picks, lists, ["list"], "inner", reduced=True).select(
         "customer_id",
         "top",
         F.least("bottom", F.col("top") + F.col("owned") + (offers - 1)).alias("bottom"),

@@ -81,6 +81,6 @@ def identity_groups(silver: Layer) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("size"), F.max(F.struct("cst_create_date", "cst_id"))["cst_id"].alias("survivor")
     )
-    return join(members, groups.where("size > 1"), ["group_id"]).selectExpr(
+    return join(members, groups.where("size > 1"), ["group_id"], reduced=True).selectExpr(
         "cst_id", "group_id", "coalesce(size, 1) AS group_size", "coalesce(survivor, cst_id) AS survivor_id"
     )

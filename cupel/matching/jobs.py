@@ -1,25 +1,26 @@
-"""Matching jobs on a snapshot folder."""
+"""Matching jobs on a snapshot folder or a loaded warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.matching import duplicates, linkage
-from cupel.plans.inputs import silver_of
-from cupel.storage.warehouse import Warehouse
+from cupel.plans.inputs import Source, open_inputs
 
 
-def match_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_duplicate_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Pair the customers who share a birth date and whose names differ in at most one character."""
-    return duplicates.duplicate_pairs(silver_of(spark, data_dir))
+    return duplicates.duplicate_pairs(open_inputs(spark, source).silver)
 
 
-def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Store for every customer id the group of ids that are one person, and the record that survives."""
-    groups = duplicates.identity_groups(silver_of(spark, data_dir))
-    return Warehouse.scratch(spark).table("silver", "customer_identity_groups").replace(groups)
+    inputs = open_inputs(spark, source)
+    groups = duplicates.identity_groups(inputs.silver)
+    return inputs.store("silver", "customer_identity_groups", groups)
 
 
-def link_customers_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_customers_learned(spark: SparkSession, source: Source) -> DataFrame:
     """Learn from the data alone how likely pairs of similar customers are one person, and store the pairs."""
-    return linkage.link_customers(Warehouse.scratch(spark), silver_of(spark, data_dir))
+    inputs = open_inputs(spark, source)
+    return linkage.link_customers(inputs.warehouse, inputs.silver)

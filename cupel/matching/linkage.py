@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from cupel.functions.codes import UNKNOWN
 from cupel.functions.dates import EARLIEST_BIRTHDATE
 from cupel.layer import Layer
-from cupel.operators.blocking import candidate_pairs
-from cupel.operators.graph import links_within
+from cupel.operators.blocking import Likeness, earliest_alike
 from cupel.operators.joins import Lookup, join_all
 from cupel.plans.gold import customer_rows
 from cupel.session import local_rows
@@ -38,8 +37,12 @@ FIELDS = tuple(LEVELS)
 
 # Sharing a rare value of these fields counts for more than sharing a common one.
 _WEIGHTED_BY_RARITY = ("first_name", "last_name", "birthdate")
-# The fields that a person is least likely to differ in split a crowded block first.
-_SPLIT_ORDER = ("birthdate", "gender", "country", "first_name", "last_name")
+# What makes two customers worth comparing. Each combination needs just two of birth date and names, so that
+# any one may be missing or changed. It comes again with gender and country, which single out the closest.
+_BORN, _NAMES = ("birthdate",), ("first_name", "last_name")
+_ROUGHLY = [Likeness(_BORN, _NAMES), Likeness(_BORN, _NAMES[:1]), Likeness(_BORN, _NAMES[1:]), Likeness((), _NAMES)]
+LIKENESSES = _ROUGHLY + [Likeness((*way.equal, *way.near, "gender", "country")) for way in _ROUGHLY]
+
 _STRANGERS_PER_GROUP = 256
 _ITERATIONS = 50
 
@@ -59,13 +62,11 @@ class LinkModel:
 def link_customers(warehouse: Warehouse, silver: Layer) -> DataFrame:
     """Store the learned rates and the scored pairs, and return the pairs with their ``match_probability``.
 
-    Pairs are compared if they share a birth date and roughly one name, or roughly both names. Ids that are
-    equal in all five fields are paired with the smallest of them, which stands for them in other pairs.
+    A customer is compared with the earliest id that shares each of the ``LIKENESSES``. So three equal records
+    give two pairs, both with the first of them.
     """
     people = materialize(_with_value_counts(materialize(_people(silver))))
-    profiles = people.groupBy(*FIELDS).agg(F.min("id").alias("id"))
-    copies = links_within(people, FIELDS, "id").selectExpr("b AS a", "a AS b")
-    pairs = candidate_pairs(profiles.withColumn("block", F.explode(_blocks())), _SPLIT_ORDER).union(copies)
+    pairs = materialize(earliest_alike(people, LIKENESSES))
     sides = [Lookup(people.select(F.col("id").alias(s), F.struct("*").alias(f"of_{s}")), [s], "inner") for s in "ab"]
     compared = materialize(_compare(join_all(pairs, *sides)))
 
@@ -86,7 +87,9 @@ def link_customers(warehouse: Warehouse, silver: Layer) -> DataFrame:
 
 def fit(patterns: Patterns, strangers: Rates, all_pairs: float) -> LinkModel:
     """Learn from the compared pairs' pattern counts. Pairs that were not compared count as strangers."""
-    same_person = {(name, level): 0.8 if level == "equal" else 0.2 / (len(LEVELS[name]) - 1) for name, level in strangers}
+    same_person = {
+        (name, level): 0.8 if level == "equal" else 0.2 / (len(LEVELS[name]) - 1) for name, level in strangers
+    }
     prior = (sum(patterns.values()) / 2 + 0.5) / (all_pairs + 1)
     for _ in range(_ITERATIONS):
         true_pairs, seen = 0.0, Counter()
@@ -115,24 +118,7 @@ def _people(silver: Layer) -> DataFrame:
 def _with_value_counts(people: DataFrame) -> DataFrame:
     """Add how many other people share each value, as ``<field>_sharers``."""
     counts = [people.groupBy(name).agg((F.count("*") - 1).alias(f"{name}_sharers")) for name in FIELDS]
-    return join_all(people, *(Lookup(table, table.columns[:1]) for table in counts))
-
-
-def _blocks() -> Column:
-    """Hash a profile's blocking keys. Texts one edit apart are equal once each may lose one character."""
-
-    def keys(label: str, exact: Column, text: Column) -> Column:
-        def without(place: Column) -> Column:
-            return F.xxhash64(F.lit(label), exact, F.overlay(text, F.lit(""), place, 1))
-
-        variants = F.transform(F.sequence(F.lit(1), F.length(text) + 1), without)
-        return F.coalesce(F.when(exact.isNotNull(), variants), F.array())
-
-    born, first, last = F.col("birthdate"), F.col("first_name"), F.col("last_name")
-    full_name = F.concat(first, F.lit(" "), last)
-    return F.array_distinct(
-        F.concat(keys("first", born, first), keys("last", born, last), keys("both", F.lit(0), full_name))
-    )
+    return join_all(people, *(Lookup(table, table.columns[:1], reduced=True) for table in counts))
 
 
 def _compare(pairs: DataFrame) -> DataFrame:

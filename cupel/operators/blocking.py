@@ -1,35 +1,45 @@
-"""Choosing which records to compare, by dynamic blocking (McNeill, Kardes and Borthwick, 2012)."""
+"""Choosing which records to compare, with work in proportion to their number however many are alike."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.checks import duplicate_keys
-from cupel.operators.columns import union_all
-from cupel.operators.joins import join
-from cupel.storage.scratch import materialize
+from cupel.operators.graph import links_within
 
-# Sharing a key with more records than this says little, so such a block is split further.
-TELLING_BLOCK = 16
 
+@dataclass(frozen=True)
+class Likeness:
+    """One way for two records to be alike: the ``equal`` fields are, and the ``near`` texts nearly.
 
-def candidate_pairs(members: DataFrame, split_by: Sequence[str], telling: int = TELLING_BLOCK) -> DataFrame:
-    """Return the distinct pairs ``(a, b)``, with ``a < b``, of the ids that share a telling block.
+    The near texts count as one. They are nearly equal if they are equal once each side may lose one character,
+    which covers any single edit and two swapped letters. A missing field is like nothing.
+    """
+
+    equal: Sequence[str]
+    near: Sequence[str] = ()
+
+
+def earliest_alike(records: DataFrame, likenesses: Sequence[Likeness]) -> DataFrame:
+    """Pair each ``id`` with the smallest one that is like it, in every way in which it is like a smaller one.
 
-    ``members`` has an ``id``, a 64-bit ``block`` and the columns ``split_by``, which together must tell all
-    ids apart. A crowded block is split by one column after the other until its parts are telling. No
-    record is left out, and the number of pairs grows in proportion to the number of records.
+    Records that are alike in the same way are interchangeable as partners, so the smallest stands for all. A
+    closer partner is found through a likeness of its own. The pairs ``(a, b)`` are distinct, with ``a < b``.
     """
-    pairs = []
-    for column in split_by:
-        shared = materialize(join(members, duplicate_keys(members, ["block"]), ["block"], "inner"))
-        settled = shared.where(F.col("row_count") <= telling).select("block", "id")
-        pairs.append(settled.toDF("block", "a").join(settled.toDF("block", "b"), "block").where("a < b"))
-        crowded = shared.where(F.col("row_count") > telling).drop("row_count")
-        if crowded.isEmpty():
-            break
-        members = crowded.withColumn("block", F.xxhash64("block", column))
-    return union_all(pairs).select("a", "b").distinct()
+    ways = records.select("id", F.inline(F.array(*(_key(*way) for way in enumerate(likenesses))))).where("complete")
+    variants = ways.withColumn("lost", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
+    blocks = variants.select("id", F.xxhash64("exact", F.overlay("text", F.lit(""), "lost", 1)).alias("block"))
+    return links_within(blocks, ["block"], "id").selectExpr("b AS a", "a AS b").distinct()
+
+
+def _key(number: int, likeness: Likeness) -> Column:
+    return F.struct(
+        reduce(and_, (F.col(name).isNotNull() for name in (*likeness.equal, *likeness.near))).alias("complete"),
+        F.xxhash64(F.lit(number), *likeness.equal).alias("exact"),
+        F.concat_ws(" ", *likeness.near).alias("text"),
+    )

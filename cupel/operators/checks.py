@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import has_eight_digits
+from cupel.functions.keys import loose_key
 from cupel.functions.measures import is_inconsistent
 from cupel.functions.text import Sides, is_padded
 from cupel.operators.joins import Lookup, join_all
+from cupel.operators.sizing import will_broadcast
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -66,6 +68,24 @@ def inconsistent_measures(rows: DataFrame, total: str, quantity: str, price: str
     return rows.where(is_inconsistent(F.col(total), F.col(quantity), F.col(price)))
 
 
+def mark_orphans(child: DataFrame, parents: Mapping[str, DataFrame], loose: bool = False) -> DataFrame:
+    """Add ``<key>_is_orphan`` for each key column: whether it is null or absent from its one-column parent.
+
+    A large parent is compared with the child's distinct keys only. Few of those are usually missing, so they
+    can be broadcast, and the child's rows need no shuffle.
+    """
+    lookups, marks = [], {}
+    for key, parent in parents.items():
+        mark = f"{key}_is_orphan"
+        spelled = (loose_key(F.col(key)) if loose else F.col(key)).alias(key)
+        known, used = (rows.select(spelled).dropna().distinct() for rows in (parent.toDF(key), child))
+        lists_orphans = not will_broadcast(known)
+        listed = used.join(known, key, "left_anti") if lists_orphans else known
+        lookups.append(Lookup(listed.withColumn(mark, F.lit(lists_orphans)), [key], loose=loose, reduced=True))
+        marks[mark] = F.col(key).isNull() | F.coalesce(mark, F.lit(not lists_orphans))
+    return join_all(child, *lookups).withColumns(marks)
+
+
 def orphans(
     child: DataFrame, key: str, parent: DataFrame, parent_key: str, null_aware: bool = False, loose: bool = False
 ) -> DataFrame:
@@ -75,11 +95,11 @@ def orphans(
     ``NOT IN``: a null key is an orphan only if there are no parents, and one null parent key hides every
     orphan. Spark would broadcast the whole parent for ``NOT IN``; here a one-row summary does instead.
     """
-    known = parent.select(F.col(parent_key).alias(key))
-    unmatched = join_all(child, Lookup(known, [key], "left_anti", loose=loose))
+    known, mark = parent.select(parent_key), f"{key}_is_orphan"
+    unmatched = mark_orphans(child, {key: known}, loose).where(mark).drop(mark)
     if not null_aware:
         return unmatched
-    parent_has_null = known.agg(F.bool_or(F.col(key).isNull())).scalar()
+    parent_has_null = known.agg(F.bool_or(F.col(parent_key).isNull())).scalar()
     no_parents = parent_has_null.isNull()
     return unmatched.where(no_parents | (~parent_has_null & F.col(key).isNotNull()))
 

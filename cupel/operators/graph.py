@@ -18,7 +18,7 @@ from cupel.storage.scratch import materialize, scratch_folder
 def links_within(rows: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Connect the members of each group by one link to its smallest member, rather than by all pairs."""
     hubs = rows.groupBy(*group).agg(F.min(node).alias("_hub"), F.max(node).alias("_last"))
-    linked = join(rows, hubs.where("_hub < _last").drop("_last"), list(group), "inner")
+    linked = join(rows, hubs.where("_hub < _last").drop("_last"), list(group), "inner", reduced=True)
     return linked.select(node, "_hub").toDF("a", "b").where("a != b")
 
 

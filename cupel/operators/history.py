@@ -12,7 +12,7 @@ from cupel.operators.joins import Lookup, join_all
 Order = Sequence[Column | str]
 
 # Into how many groups the versions of one key are spread while they are thinned out.
-_VERSION_SALTS = 64
+_VERSION_SALTS = 1024
 # An order line is compared with at most this many versions of its key at a time.
 _VERSIONS_PER_BLOCK = 48
 
@@ -102,7 +102,7 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, start:
     in_block = F.zeroifnull("_found_block") == F.col("_block")
     joined = join_all(
         rows,
-        Lookup(later_blocks, [key], where=covers("_block_from", "_block_until")),
+        Lookup(later_blocks, [key], where=covers("_block_from", "_block_until"), reduced=True),
         Lookup(timeline.drop("_opens_block", "_block_until"), [key], where=in_block & covers(start, "_until")),
     )
     return joined.drop("_found_block", "_block_from", "_block_until", "_until", "_block")

@@ -39,7 +39,8 @@ class Lookup:
     """A table to join, on key columns that have the same names on both sides.
 
     ``where`` is a further condition on the other columns. With ``loose``, text keys match regardless of
-    case and trailing spaces. Null matches nothing.
+    case and trailing spaces. Null matches nothing. ``reduced`` says that the table is usually far smaller than
+    what it is made from, like a list of repeated keys, and so is always worth measuring.
     """
 
     table: DataFrame
@@ -47,6 +48,7 @@ class Lookup:
     how: JoinType = "left"
     where: Column | None = None
     loose: bool = False
+    reduced: bool = False
 
 
 @dataclass(frozen=True)
@@ -58,9 +60,11 @@ class _Strategy:
     table_pieces: dict[tuple, int] = field(default_factory=dict)
 
 
-def join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "left") -> DataFrame:
+def join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "left", reduced: bool = False
+) -> DataFrame:
     """Join one table to ``rows``. The result has the columns of ``rows``, then the table's other columns."""
-    return join_all(rows, Lookup(table, keys, how))
+    return join_all(rows, Lookup(table, keys, how, reduced=reduced))
 
 
 def join_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -83,18 +87,19 @@ def _choose_strategy(rows: DataFrame, lookup: Lookup) -> _Strategy:
     if filters_only and lookup.where is None:
         table = table.select(*table_keys).distinct()
 
-    threshold = sizing.broadcast_threshold(rows.sparkSession)
-    if sizing.estimated_bytes(table) <= threshold:
+    if sizing.will_broadcast(table):
         return _Strategy(table)
 
     table = table.dropna(subset=list(table_keys))
+    threshold = sizing.broadcast_threshold(rows.sparkSession)
     row_input, table_input = sizing.scanned_bytes(rows), sizing.scanned_bytes(table)
-    if table_input * _LOPSIDED <= row_input and table_input <= _WORTH_MEASURING * threshold:
+    lopsided = table_input * _LOPSIDED <= row_input and table_input <= _WORTH_MEASURING * threshold
+    if not lopsided and row_input + table_input <= threshold:
+        return _Strategy(table)
+    if lopsided or lookup.reduced:
         table, size = sizing.measure(table)
         if size <= _MEMORY_PER_FILE_BYTE * threshold:
             return _Strategy(F.broadcast(table))
-    elif row_input + table_input <= threshold:
-        return _Strategy(table)
 
     strategy = _Strategy(table, sizing.hot_keys(rows.withColumns(row_keys), list(row_keys)))
     # Cutting the table's side of a key is exact only if a row's fate does not depend on all its partners.

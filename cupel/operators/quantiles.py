@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cupel.functions.measures import whole_quotient
 from cupel.operators.checks import any_of
-from cupel.operators.joins import join
 
 # Values are first counted in bands of 2 ** _BAND_BITS neighbours.
 _BAND_BITS = 16
@@ -37,27 +36,29 @@ def value_at(fraction: Fraction, value: str) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
+def value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Give the ``count`` of each value in each group. Rows with a null in any of these columns are left out."""
+    return rows.dropna(subset=[*group, value]).groupBy(*group, value).count()
+
+
 def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, Fraction]
+    counts: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, Fraction]
 ) -> DataFrame:
-    """Return one row per group, with a column for each named quantile of its non-null values.
+    """Turn ``value_counts`` into one row per group, with a column for each named quantile.
 
     Counts per band of values show in which band each quantile lies, and only those bands are then looked
-    into. No task sorts all the values of a group, however large the group is. Group keys must not be null.
+    into. No task sorts all the values of a group, however large the group is.
     """
-    counts = rows.dropna(subset=[*group, value]).groupBy(*group, value).agg(F.count("*").alias("_rows"))
+    band = [*group, "_band"]
     counts = counts.withColumn("_band", F.shiftright(value, _BAND_BITS))
-
-    bands = with_positions(counts.groupBy(*group, "_band").agg(F.sum("_rows").alias("_rows")), group, "_band", "_rows")
-    before = F.col("last_position") - F.col("_rows")
+    bands = with_positions(counts.groupBy(*band).agg(F.sum("count").alias("count")), group, "_band", "count")
+    before = F.col("last_position") - F.col("count")
     holds_quantile = any_of(
         quantile_position(fraction, F.col("group_size")).between(before + 1, F.col("last_position"))
         for fraction in fractions.values()
     )
-    wanted = bands.where(holds_quantile).select(*group, "_band", before.alias("_before"), "group_size")
+    wanted = bands.where(holds_quantile).select(*band, before.alias("_before"), "group_size")
 
-    in_band = Window.partitionBy(*group, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    placed = join(counts, wanted, [*group, "_band"], "inner").withColumn(
-        "last_position", F.col("_before") + F.sum("_rows").over(in_band)
-    )
+    in_band = Window.partitionBy(*band).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.join(wanted, band).withColumn("last_position", F.col("_before") + F.sum("count").over(in_band))
     return placed.groupBy(*group).agg(*(value_at(part, value).alias(name) for name, part in fractions.items()))

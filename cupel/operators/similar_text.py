@@ -22,7 +22,7 @@ def one_edit_pairs(rows: DataFrame, block: Sequence[str], text: str) -> DataFram
     rows, yet one cut is shared by no more texts than there are characters.
     """
     block = list(block)
-    crowded = join(rows, duplicate_keys(rows, block).select(*block), block, "inner")
+    crowded = join(rows, duplicate_keys(rows, block).select(*block), block, "inner", reduced=True)
     cut = F.col("_cut")
     place, skipped = F.shiftright(cut, 1), cut % 2
     cuts = crowded.withColumn("_cut", F.explode(F.sequence(F.lit(0), F.length(text) * 2))).withColumn(

@@ -36,9 +36,10 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Return the optimizer's own guess at the size of ``rows``. After a join it is far too high."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def will_broadcast(rows: DataFrame) -> bool:
+    """Tell whether the optimizer itself takes ``rows`` for small. After a join its guess is far too high."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= broadcast_threshold(rows.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:

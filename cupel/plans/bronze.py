@@ -13,11 +13,13 @@ from cupel import schemas
 from cupel.functions.measures import total
 from cupel.operators.checks import reconcile_counts
 from cupel.operators.columns import union_all
+from cupel.operators.joins import join
 from cupel.plans import run_log
 from cupel.plans.refresh import draft_counting, refresh_layer
 from cupel.plans.run_log import Counts, LayerLoad, Run
 from cupel.session import local_rows
 from cupel.sources import extracts
+from cupel.storage.files import OwnFolder
 from cupel.storage.scratch import materialize, scratch_folder
 from cupel.storage.table import Draft, Table
 from cupel.storage.warehouse import AUDIT, Warehouse
@@ -37,31 +39,46 @@ class TooManyRejectedLines(ValueError):
 
 
 class StagedExtract:
-    """The parsed lines of one table's files, held in scratch space until ``release`` is called."""
+    """The parsed lines of one table's files, held in scratch space until ``release`` is called.
+
+    ``data_lines`` and ``rows_rejected`` total all files. ``worst_file`` is the one with most rejected lines.
+    """
 
     def __init__(self, table: str, lines: DataFrame):
         self.schema = schemas.BRONZE[table]
         self._folder = scratch_folder(lines.sparkSession, "extract")
-        parsed = extracts.parse_lines(lines, self.schema)
-        text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-        self._lines = materialize(parsed.withColumn("line_text", text_if_rejected), self._folder)
-        self._data = extracts.without_headers(self._lines)
+        is_bad = F.col("reason").isNotNull()
+        parsed = extracts.parse_lines(lines, self.schema).withColumn("line_text", F.when(is_bad, F.col("line_text")))
+        self._lines = materialize(parsed, OwnFolder(self._folder, "lines")).withColumn("is_bad", is_bad)
+
+        header_is_bad = F.min_by("is_bad", "line_no")
+        files = self._lines.groupBy("file_name").agg(
+            F.min("line_no").alias("line_no"),
+            header_is_bad.alias("is_bad"),
+            (F.count("*") - 1).alias("data_lines"),
+            (F.count_if("is_bad") - header_is_bad.cast("int")).alias("rows_rejected"),
+        )
+        self._headers = materialize(files, OwnFolder(self._folder, "headers"))
+        self.data_lines, self.rows_rejected, self.worst_file = self._headers.agg(
+            total("data_lines"), total("rows_rejected"), F.max(F.struct("rows_rejected", "file_name"))
+        ).first()
 
     def files(self) -> DataFrame:
         """Count the ``data_lines`` of every file, and the ``rows_rejected`` among them."""
-        header_rejected = F.min_by(F.col("reason").isNotNull(), "line_no").cast("int")
-        return self._lines.groupBy("file_name").agg(
-            (F.count("*") - 1).alias("data_lines"),
-            (F.count("reason") - header_rejected).alias("rows_rejected"),
-        )
+        return self._headers.select("file_name", "data_lines", "rows_rejected")
 
     def accepted(self) -> DataFrame:
         """Return the typed rows, each with its ``file_name``."""
-        return self._data.where(F.col("reason").isNull()).select("file_name", *self.schema.names)
+        return self._data_lines("NOT is_bad").select("file_name", *self.schema.names)
 
     def rejected(self) -> DataFrame:
         """Return the lines that cannot be loaded, with the reason."""
-        return extracts.rejected_lines(self._data)
+        return extracts.rejected_lines(self._data_lines("is_bad"))
+
+    def _data_lines(self, kind: str) -> DataFrame:
+        """Take the headers out of one kind of lines. Few headers pass for rows, so those need no shuffle."""
+        headers = self._headers.where(kind)
+        return join(self._lines.where(kind), headers, ["file_name", "line_no"], "left_anti", reduced=True)
 
     def release(self) -> None:
         """Give the scratch space back."""
@@ -84,14 +101,13 @@ def load_bronze(
 
     def prepare(name: str, table: Table) -> tuple[Draft, Counts]:
         extract = staged[name] = StagedExtract(name, extracts.read_lines(warehouse.spark, source_dir, name))
-        worst = F.max(F.struct("rows_rejected", "file_name"))
-        lines, rejected, file = extract.files().agg(total("data_lines"), total("rows_rejected"), worst).first()
+        file = extract.worst_file
         if file and max_rejected is not None and file.rows_rejected > max_rejected:
             raise TooManyRejectedLines(
                 f"{file.file_name} has {file.rows_rejected} rejected lines; {max_rejected} are tolerated"
             )
         draft, stored = draft_counting(table, extract.accepted().drop("file_name"))
-        return draft, Counts(lines, stored, rejected)
+        return draft, Counts(extract.data_lines, stored, extract.rows_rejected)
 
     try:
         load = refresh_layer(warehouse, "bronze", schemas.TABLES, prepare, run, kept=finished)

@@ -6,11 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from cupel.plans import gold, setup
+from cupel.plans import condensed, gold, setup
 from cupel.plans.bronze import MAX_REJECTED_LINES, load_bronze
 from cupel.plans.silver import load_silver
 from cupel.quality import reports
-from cupel.session import run_concurrently
+from cupel.session import run_steps
 from cupel.storage.warehouse import Warehouse
 
 
@@ -44,9 +44,11 @@ def full_load(
     def build_gold() -> None:
         gold.publish_star(warehouse, silver, loaded.run).raise_if_failed()
         star = gold.read_star(warehouse)
-        summary = gold.sales_summary(flat.replace(gold.flatten_star(star)))
-        warehouse.table("gold", "sales_summary").replace(summary)
-        reports.gold_report(warehouse, silver, star)
+        run_steps(warehouse.spark, lambda: widen(star), lambda: reports.gold_report(warehouse, silver, star))
 
-    run_concurrently(warehouse.spark, lambda step: step(), (build_gold, check_bronze))
+    def widen(star: gold.Star) -> None:
+        sales = condensed.from_flat(flat.replace(gold.flatten_star(star)))
+        warehouse.table("gold", "sales_summary").replace(condensed.sales_summary(sales))
+
+    run_steps(warehouse.spark, build_gold, check_bronze)
     return flat.read()

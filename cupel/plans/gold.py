@@ -1,4 +1,4 @@
-"""Gold: a star schema of customers, products and sales, and the flat and summary tables made from it.
+"""Gold: a star schema of customers, products and sales, and the flat table made from it.
 
 The sources enforce no keys. A customer with two ERP rows stands in the dimension twice and doubles their
 sales in the fact; the integration checks report this, and nothing here hides it.
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.codes import prefer_source
 from cupel.layer import Layer
+from cupel.operators.checks import mark_orphans
 from cupel.operators.columns import select_as
 from cupel.operators.history import current_versions
 from cupel.operators.joins import Lookup, join, join_all
@@ -25,6 +26,7 @@ from cupel.operators.numbering import number_rows
 from cupel.plans.refresh import draft_counting, refresh_layer
 from cupel.plans.run_log import Counts, LayerLoad, LoadError, Run
 from cupel.session import run_concurrently
+from cupel.storage.scratch import materialize
 from cupel.storage.table import Draft, Table
 from cupel.storage.warehouse import Warehouse
 
@@ -75,7 +77,7 @@ _PRODUCT_ORDER = tuple(dict.fromkeys(("start_date", "product_number", *PRODUCT_C
 
 @dataclass(frozen=True)
 class Dimensions:
-    """The customer and product rows that order lines are linked to, with or without surrogate keys."""
+    """The customer and product rows that order lines are linked to."""
 
     customers: DataFrame
     products: DataFrame
@@ -124,9 +126,9 @@ def dim_products(silver: Layer) -> DataFrame:
     return number_rows(product_rows(silver), _PRODUCT_ORDER, "product_key")
 
 
-def dimensions(silver: Layer, with_keys: bool = True) -> Dimensions:
-    """Build both dimensions. A report that shows no surrogate key saves two global sorts without them."""
-    builders = (dim_customers, dim_products) if with_keys else (customer_rows, product_rows)
+def dimensions(silver: Layer) -> Dimensions:
+    """Build both dimensions, side by side."""
+    builders = (dim_customers, dim_products)
     return Dimensions(*run_concurrently(silver.categories.sparkSession, lambda build: build(silver), builders))
 
 
@@ -157,6 +159,15 @@ def build_star(silver: Layer) -> Star:
     return Star(known.customers, known.products, fact_sales(silver.sales, known))
 
 
+def unlinked_star(silver: Layer) -> Star:
+    """Build the dimensions, and of the fact only the rows that lack a key: all that the orphan checks can find."""
+    known = dimensions(silver)
+    numbers, ids = known.products.select("product_number"), known.customers.select("customer_id")
+    marked = mark_orphans(silver.sales, {"sls_prd_key": numbers, "sls_cust_id": ids})
+    unlinked = materialize(marked.where("sls_prd_key_is_orphan OR sls_cust_id_is_orphan"))
+    return Star(known.customers, known.products, fact_sales(unlinked, known))
+
+
 def flatten_star(star: Star) -> DataFrame:
     """Widen a stored fact by all customer and product attributes."""
     return join_all(
@@ -176,19 +187,6 @@ def with_order_year(flat: DataFrame) -> DataFrame:
     return flat.withColumn("order_year", F.year("order_date"))
 
 
-def sales_summary(flat: DataFrame) -> DataFrame:
-    """Total the sales by order year, country and category."""
-    return (
-        with_order_year(flat)
-        .groupBy(*SUMMARY_GROUP)
-        .agg(
-            F.sum("sales_amount").alias("sales_amount"),
-            F.sum("quantity").alias("quantity"),
-            F.count("*").alias("line_count"),
-        )
-    )
-
-
 def publish_star(warehouse: Warehouse, silver: Layer | None = None, run: Run | None = None) -> LayerLoad:
     """Store and name the dimensions and the fact. None is replaced unless all three could be written."""
     clean = silver or warehouse.layer("silver")
@@ -206,6 +204,6 @@ def publish_star(warehouse: Warehouse, silver: Layer | None = None, run: Run | N
 def read_star(warehouse: Warehouse) -> Star:
     """Open the published star schema, after making sure that all of it comes from one build."""
     tables = [warehouse.table("gold", name) for name in STAR_TABLES]
-    if len({tuple(table.batches()[:1]) for table in tables}) > 1:
+    if len({table.first_batch() for table in tables}) > 1:
         raise LoadError("the fact and its dimensions come from different builds; publish them again")
     return Star(*(table.read() for table in tables))

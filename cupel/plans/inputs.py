@@ -1,30 +1,95 @@
-"""The clean and linked views of a snapshot, which its jobs start from."""
+"""What a job reads, and where it keeps what it stores: a snapshot folder or a loaded warehouse."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from datetime import date
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel import schemas
 from cupel.layer import Layer
 from cupel.operators.sizing import spread
-from cupel.plans import gold
+from cupel.plans import condensed, gold
 from cupel.plans.silver import clean_layer
 from cupel.sources.snapshot import SNAPSHOT_TIME, read_bronze
+from cupel.storage.warehouse import Warehouse
+
+Source = str | Warehouse
+
+
+class Inputs(ABC):
+    """The layers that a job starts from, the day it reports on, and the warehouse for its results."""
+
+    bronze: Layer
+    silver: Layer
+    today: date
+    warehouse: Warehouse
+
+    @abstractmethod
+    def sales(self, *attributes: str) -> DataFrame:
+        """Return condensed sales with at least the named customer and product attributes."""
+
+    @abstractmethod
+    def dim_products(self) -> DataFrame:
+        """Return the product dimension."""
+
+    @abstractmethod
+    def star_to_check(self) -> gold.Star:
+        """Return both dimensions, and at least the fact rows that connect to no row of one of them."""
+
+    def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table with ``rows``, and return them as stored."""
+        return self.warehouse.table(layer, name).replace(rows)
+
+
+class Snapshot(Inputs):
+    """A snapshot folder. Silver and gold are derived as far as needed, and results go to scratch space.
+
+    ``for_loading`` is for jobs that write every order line, and so need all cores even on a small snapshot.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, for_loading: bool = False):
+        self._spark = spark
+        raw = read_bronze(spark, data_dir)
+        self.bronze = raw.with_table(schemas.SALES, spread(raw.sales)) if for_loading else raw
+        self.silver = clean_layer(self.bronze, SNAPSHOT_TIME)
+        self.today = SNAPSHOT_TIME.date()
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse.scratch(self._spark)
+
+    def sales(self, *attributes: str) -> DataFrame:
+        known = condensed.condensed_dimensions(self.silver, *attributes)
+        return condensed.condense(self.silver.sales, known, *attributes)
+
+    def dim_products(self) -> DataFrame:
+        return gold.dim_products(self.silver)
+
+    def star_to_check(self) -> gold.Star:
+        return gold.unlinked_star(self.silver)
+
+
+class Loaded(Inputs):
+    """A warehouse after a full load. Its stored tables are read, and results are stored beside them."""
 
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.bronze, self.silver = warehouse.layer("bronze"), warehouse.layer("silver")
+        self.today = date.today()
 
-def bronze_for_loading(spark: SparkSession, data_dir: str) -> Layer:
-    """Open a snapshot's raw tables for a job that writes every order line, and so needs all cores."""
-    bronze = read_bronze(spark, data_dir)
-    return bronze.with_table(schemas.SALES, spread(bronze.sales))
+    def sales(self, *attributes: str) -> DataFrame:
+        return condensed.from_flat(self.warehouse.table("gold", "sales_flat").read())
 
+    def dim_products(self) -> DataFrame:
+        return self.warehouse.table("gold", "dim_products").read()
 
-def silver_of(spark: SparkSession, data_dir: str, for_loading: bool = False) -> Layer:
-    """Derive the silver tables of a snapshot."""
-    read = bronze_for_loading if for_loading else read_bronze
-    return clean_layer(read(spark, data_dir), SNAPSHOT_TIME)
+    def star_to_check(self) -> gold.Star:
+        return gold.read_star(self.warehouse)
 
 
-def flat_sales_of(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    """Derive the rows of the flat sales table, with only the named customer and product attributes."""
-    silver = silver_of(spark, data_dir)
-    return gold.link_sales(silver.sales, gold.dimensions(silver, with_keys=False), *attributes)
+def open_inputs(spark: SparkSession, source: Source, for_loading: bool = False) -> Inputs:
+    """Open a loaded warehouse, or the snapshot folder that ``source`` names."""
+    return Loaded(source) if isinstance(source, Warehouse) else Snapshot(spark, source, for_loading)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from cupel import schemas
 from cupel.functions.measures import total
 from cupel.operators.columns import conform, union_all, wall_clock
-from cupel.plans import bronze, gold, run_log, setup, silver
+from cupel.plans import bronze, condensed, gold, run_log, setup, silver
 from cupel.plans.export import export_sales
-from cupel.plans.inputs import bronze_for_loading, flat_sales_of, silver_of
+from cupel.plans.inputs import Snapshot
 from cupel.sources import extracts
 from cupel.sources.snapshot import SNAPSHOT_TIME, read_bronze, read_extract_lines, read_next_customers
 from cupel.storage.scratch import scratch_folder
@@ -69,7 +69,7 @@ def stamped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refresh_silver_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return Warehouse.scratch(spark).table("silver", table).replace(silver_of(spark, data_dir)[table])
+    return Warehouse.scratch(spark).table("silver", table).replace(Snapshot(spark, data_dir).silver[table])
 
 
 def silver_crm_cust_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def silver_crm_prd_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_crm_sales_details(spark: SparkSession, data_dir: str, strict_dates: bool = False) -> DataFrame:
     """Store the order lines with real dates and repaired amounts and prices."""
-    sales = silver.clean_layer(bronze_for_loading(spark, data_dir), SNAPSHOT_TIME, strict_dates).sales
+    sales = silver.clean_layer(Snapshot(spark, data_dir, for_loading=True).bronze, SNAPSHOT_TIME, strict_dates).sales
     return Warehouse.scratch(spark).table("silver", schemas.SALES).replace(sales)
 
 
@@ -105,7 +105,7 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver, reload it one interval later, and describe each table as it is then stored."""
-    warehouse, raw = Warehouse.scratch(spark), bronze_for_loading(spark, data_dir)
+    warehouse, raw = Warehouse.scratch(spark), Snapshot(spark, data_dir, for_loading=True).bronze
     silver.load_silver(warehouse, SNAPSHOT_TIME, raw).raise_if_failed()
     reload = silver.load_silver(warehouse, SNAPSHOT_TIME + RELOAD_INTERVAL, raw)
     reload.raise_if_failed()
@@ -129,7 +129,7 @@ def _describe_stored(load: run_log.TableLoad, stored: DataFrame) -> DataFrame:
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver and return the run log's counts per table, per source system and for the layer."""
     warehouse = Warehouse.scratch(spark)
-    silver.load_silver(warehouse, SNAPSHOT_TIME, bronze_for_loading(spark, data_dir))
+    silver.load_silver(warehouse, SNAPSHOT_TIME, Snapshot(spark, data_dir, for_loading=True).bronze)
     columns = ("layer", "scope", "source_system", "table_name", "status", "rows_in", "rows_out", "error_class")
     return run_log.read(warehouse).select(*columns)
 
@@ -138,32 +138,32 @@ def current_products_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a SQL view of the current product versions over stored silver, and read through it."""
     warehouse = Warehouse.scratch(spark)
     versions = warehouse.table("silver", schemas.PRODUCTS)
-    versions.replace(silver_of(spark, data_dir).products)
+    versions.replace(Snapshot(spark, data_dir).silver.products)
     query = f"SELECT prd_id, cat_id, prd_key, prd_nm FROM {versions.sql_name} WHERE prd_end_dt IS NULL"
     return warehouse.publish_view("gold", "current_products", query)
 
 
 def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer dimension: the CRM and both ERP sources under dense surrogate keys."""
-    dimension = gold.dim_customers(silver_of(spark, data_dir))
+    dimension = gold.dim_customers(Snapshot(spark, data_dir).silver)
     return Warehouse.scratch(spark).table("gold", "dim_customers").replace(dimension)
 
 
 def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the product dimension: current versions and their categories under dense surrogate keys."""
-    dimension = gold.dim_products(silver_of(spark, data_dir))
+    dimension = gold.dim_products(Snapshot(spark, data_dir).silver)
     return Warehouse.scratch(spark).table("gold", "dim_products").replace(dimension)
 
 
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales fact together with the dimensions whose keys it carries."""
     warehouse = Warehouse.scratch(spark)
-    gold.publish_star(warehouse, silver_of(spark, data_dir, for_loading=True)).raise_if_failed()
+    gold.publish_star(warehouse, Snapshot(spark, data_dir, for_loading=True).silver).raise_if_failed()
     return gold.read_star(warehouse).fact_sales
 
 
 def _sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = silver_of(spark, data_dir, for_loading=True)
+    clean = Snapshot(spark, data_dir, for_loading=True).silver
     return gold.sales_flat(clean.sales, gold.dimensions(clean))
 
 
@@ -174,14 +174,14 @@ def gold_sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales, quantity and line count by order year, country and category."""
-    summary = gold.sales_summary(flat_sales_of(spark, data_dir, "country", "category"))
+    summary = condensed.sales_summary(Snapshot(spark, data_dir).sales("country", "category"))
     return Warehouse.scratch(spark).table("gold", "sales_summary").replace(summary)
 
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema, and again after the next customer extract; describe what SQL sees each time."""
     warehouse = Warehouse.scratch(spark)
-    silver.load_silver(warehouse, SNAPSHOT_TIME, bronze_for_loading(spark, data_dir)).raise_if_failed()
+    silver.load_silver(warehouse, SNAPSHOT_TIME, Snapshot(spark, data_dir, for_loading=True).bronze).raise_if_failed()
     gold.publish_star(warehouse).raise_if_failed()
     before = _describe_published(warehouse, phase=1)
 

@@ -17,8 +17,10 @@ from cupel.functions.keys import strip_separators
 from cupel.layer import Layer
 from cupel.operators import checks
 from cupel.operators.joins import Lookup, join, join_all
-from cupel.operators.quantiles import exact_quantiles
+from cupel.operators.quantiles import exact_quantiles, value_counts
+from cupel.plans.condensed import customer_copies
 from cupel.plans.gold import Star
+from cupel.storage.scratch import materialize
 
 # A price this many times above or below its product's median is an outlier.
 OUTLIER_FACTOR = 10
@@ -95,17 +97,7 @@ def padded_categories(categories: DataFrame) -> DataFrame:
 
 def multiplied_customers(silver: Layer) -> DataFrame:
     """Find the customers that the two ERP joins multiply. Matches are counted, not produced."""
-
-    def repeats(source: DataFrame, name: str) -> Lookup:
-        return Lookup(checks.duplicate_keys(source, ["cid"]).toDF("cst_key", name), ["cst_key"])
-
-    counted = join_all(
-        silver.customers.select("cst_id", "cst_key"),
-        repeats(silver.customer_details, "details"),
-        repeats(silver.locations, "locations"),
-    )
-    row_count = F.coalesce("details", F.lit(1)) * F.coalesce("locations", F.lit(1))
-    return counted.select("cst_id", row_count.alias("row_count")).where("row_count > 1")
+    return customer_copies(silver).where("customer_copies > 1").toDF("cst_id", "row_count")
 
 
 def repeated_product_numbers(dim_products: DataFrame) -> DataFrame:
@@ -130,16 +122,19 @@ def repeated_order_lines(sales: DataFrame) -> DataFrame:
     """
     key = list(schemas.SALES_LINE_KEY)
     keyed = sales.dropna(subset=key)
-    variants = join(keyed, checks.duplicate_keys(keyed, key), key, "inner").distinct()
+    variants = join(keyed, checks.duplicate_keys(keyed, key), key, "inner", reduced=True).distinct()
     return variants.groupBy(*key, "row_count").agg(F.count("*").alias("distinct_rows"))
 
 
 def price_outliers(clean_sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
-    """Find the prices far from their product's exact median, which multiply out and so pass other checks."""
-    priced = clean_sales.where("sls_prd_key IS NOT NULL AND sls_price > 0").select(
-        "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_price"
-    )
-    medians = exact_quantiles(priced, ["sls_prd_key"], "sls_price", {"median_price": Fraction(1, 2)})
+    """Find the prices far from their product's exact median, which multiply out and so pass other checks.
+
+    Each product's distinct prices are judged, and the lines are only looked up in the few that are far off.
+    """
+    priced = clean_sales.where("sls_price > 0").select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_price")
+    prices = materialize(value_counts(priced, ["sls_prd_key"], "sls_price"))
+    medians = exact_quantiles(prices, ["sls_prd_key"], "sls_price", {"median_price": Fraction(1, 2)})
     price, median = F.col("sls_price"), F.col("median_price")
     is_far = (price > median * factor) | (price * factor < median)
-    return join_all(priced, Lookup(medians, ["sls_prd_key"], "inner", where=is_far))
+    far = join_all(prices.drop("count"), Lookup(medians, ["sls_prd_key"], "inner", where=is_far, reduced=True))
+    return join(priced, far, ["sls_prd_key", "sls_price"], "inner", reduced=True)

@@ -1,4 +1,4 @@
-"""Quality jobs on a snapshot folder. A ``check_`` returns offending rows, a ``profile_`` describes data."""
+"""Quality jobs. A ``check_`` returns offending rows, a ``profile_`` describes data."""
 
 from __future__ import annotations
 
@@ -6,182 +6,180 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel import schemas
 from cupel.plans import gold
-from cupel.plans.inputs import flat_sales_of, silver_of
+from cupel.plans.inputs import Source, open_inputs
 from cupel.quality import checks, profiles, quarantine, reconciliation, reports
-from cupel.sources.snapshot import SNAPSHOT_DAY, read_bronze
-from cupel.storage.warehouse import Warehouse
 
 
-def check_customer_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_customer_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw customer ids that are repeated or missing."""
-    return checks.repeated_or_missing_ids(read_bronze(spark, data_dir).customers)
+    return checks.repeated_or_missing_ids(open_inputs(spark, source).bronze.customers)
 
 
-def check_customer_name_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_customer_name_spaces(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw customer records with a padded first name."""
-    return checks.padded_first_names(read_bronze(spark, data_dir).customers)
+    return checks.padded_first_names(open_inputs(spark, source).bronze.customers)
 
 
-def check_product_name_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_product_name_spaces(spark: SparkSession, source: Source) -> DataFrame:
     """Find padded raw product names."""
-    return checks.padded_product_names(read_bronze(spark, data_dir).products)
+    return checks.padded_product_names(open_inputs(spark, source).bronze.products)
 
 
-def check_product_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_product_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw product costs that are null or below zero."""
-    return checks.missing_or_negative_costs(read_bronze(spark, data_dir).products)
+    return checks.missing_or_negative_costs(open_inputs(spark, source).bronze.products)
 
 
-def check_product_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_product_date_order(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw product versions whose period of validity runs backward."""
-    return checks.versions_ending_before_start(read_bronze(spark, data_dir).products)
+    return checks.versions_ending_before_start(open_inputs(spark, source).bronze.products)
 
 
-def check_sales_product_fk(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_sales_product_fk(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw order lines for a product that no clean version knows."""
-    products = silver_of(spark, data_dir).products
-    return checks.sales_of_unknown_products(read_bronze(spark, data_dir).sales, products)
+    inputs = open_inputs(spark, source)
+    return checks.sales_of_unknown_products(inputs.bronze.sales, inputs.silver.products)
 
 
-def check_sales_int_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_sales_int_date(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw order dates that do not have the shape ``yyyyMMdd``."""
-    return checks.malformed_order_dates(read_bronze(spark, data_dir).sales)
+    return checks.malformed_order_dates(open_inputs(spark, source).bronze.sales)
 
 
-def check_sales_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_sales_date_order(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw order lines that were shipped or due before they were ordered."""
-    return checks.sales_ordered_too_late(read_bronze(spark, data_dir).sales)
+    return checks.sales_ordered_too_late(open_inputs(spark, source).bronze.sales)
 
 
-def check_sales_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_sales_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw amounts, quantities and prices that are missing, not positive or do not multiply out."""
-    return checks.inconsistent_sales_measures(read_bronze(spark, data_dir).sales)
+    return checks.inconsistent_sales_measures(open_inputs(spark, source).bronze.sales)
 
 
-def check_birthdate_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_birthdate_range(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw birth dates that no living customer can have."""
-    return checks.implausible_birthdates(read_bronze(spark, data_dir).customer_details, SNAPSHOT_DAY)
+    inputs = open_inputs(spark, source)
+    return checks.implausible_birthdates(inputs.bronze.customer_details, inputs.today)
 
 
-def check_location_customer_fk(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_location_customer_fk(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw locations that name no clean customer, and say which of them match without their hyphens."""
-    customers = silver_of(spark, data_dir).customers
-    return checks.locations_of_unknown_customers(read_bronze(spark, data_dir).locations, customers)
+    inputs = open_inputs(spark, source)
+    return checks.locations_of_unknown_customers(inputs.bronze.locations, inputs.silver.customers)
 
 
-def check_category_unused(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_category_unused(spark: SparkSession, source: Source) -> DataFrame:
     """Find category ids without a product."""
-    products = silver_of(spark, data_dir).products
-    return checks.unused_categories(read_bronze(spark, data_dir).categories, products)
+    inputs = open_inputs(spark, source)
+    return checks.unused_categories(inputs.bronze.categories, inputs.silver.products)
 
 
-def check_category_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_category_spaces(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw categories with a padded label."""
-    return checks.padded_categories(read_bronze(spark, data_dir).categories)
+    return checks.padded_categories(open_inputs(spark, source).bronze.categories)
 
 
-def check_customer_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_customer_join_fanout(spark: SparkSession, source: Source) -> DataFrame:
     """Find customers that repeated ERP rows turn into several dimension rows."""
-    return checks.multiplied_customers(silver_of(spark, data_dir))
+    return checks.multiplied_customers(open_inputs(spark, source).silver)
 
 
-def check_product_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_product_key_unique(spark: SparkSession, source: Source) -> DataFrame:
     """Find product numbers that have several rows in the product dimension."""
-    return checks.repeated_product_numbers(gold.product_rows(silver_of(spark, data_dir)))
+    return checks.repeated_product_numbers(gold.product_rows(open_inputs(spark, source).silver))
 
 
-def check_fact_customer_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_fact_customer_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Find sales facts without a customer in the dimension."""
-    return checks.facts_without_customer(gold.build_star(silver_of(spark, data_dir)))
+    return checks.facts_without_customer(open_inputs(spark, source).star_to_check())
 
 
-def check_fact_product_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_fact_product_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Find sales facts without a product in the dimension."""
-    return checks.facts_without_product(gold.build_star(silver_of(spark, data_dir)))
+    return checks.facts_without_product(open_inputs(spark, source).star_to_check())
 
 
-def check_repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_repeated_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Find order lines that were delivered several times, as plain copies or with conflicting values."""
-    return checks.repeated_order_lines(read_bronze(spark, data_dir).sales)
+    return checks.repeated_order_lines(open_inputs(spark, source).bronze.sales)
 
 
-def check_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_price_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Find clean order lines priced over ten times above or below their product's median."""
-    return checks.price_outliers(silver_of(spark, data_dir).sales)
+    return checks.price_outliers(open_inputs(spark, source).silver.sales)
 
 
-def profile_crm_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_crm_gender(spark: SparkSession, source: Source) -> DataFrame:
     """List the CRM's raw gender codes."""
-    return profiles.spellings(read_bronze(spark, data_dir), "cst_gndr")
+    return profiles.spellings(open_inputs(spark, source).bronze, "cst_gndr")
 
 
-def profile_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_product_line(spark: SparkSession, source: Source) -> DataFrame:
     """List the raw product line codes."""
-    return profiles.spellings(read_bronze(spark, data_dir), "prd_line")
+    return profiles.spellings(open_inputs(spark, source).bronze, "prd_line")
 
 
-def profile_erp_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_erp_gender(spark: SparkSession, source: Source) -> DataFrame:
     """List the ERP's raw gender values."""
-    return profiles.spellings(read_bronze(spark, data_dir), "gen")
+    return profiles.spellings(open_inputs(spark, source).bronze, "gen")
 
 
-def profile_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_country(spark: SparkSession, source: Source) -> DataFrame:
     """List the raw country values, sorted so that variants stand near each other."""
-    return profiles.spellings(read_bronze(spark, data_dir), "cntry").orderBy("cntry")
+    return profiles.spellings(open_inputs(spark, source).bronze, "cntry").orderBy("cntry")
 
 
-def profile_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_code_values(spark: SparkSession, source: Source) -> DataFrame:
     """Count every raw spelling in all coded columns."""
-    return profiles.code_values(read_bronze(spark, data_dir))
+    return profiles.code_values(open_inputs(spark, source).bronze)
 
 
-def profile_sales_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_sales_repair(spark: SparkSession, source: Source) -> DataFrame:
     """Show what cleaning makes of each faulty combination of amount, quantity and price."""
-    return profiles.sales_repair(read_bronze(spark, data_dir).sales)
+    return profiles.sales_repair(open_inputs(spark, source).bronze.sales)
 
 
-def profile_gender_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_gender_sources(spark: SparkSession, source: Source) -> DataFrame:
     """Show where the CRM and the ERP agree and disagree on gender, and which value gold takes."""
-    return profiles.gender_sources(silver_of(spark, data_dir))
+    return profiles.gender_sources(open_inputs(spark, source).silver)
 
 
-def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Give nulls, distinct count, range and most frequent value of every raw column."""
-    bronze = read_bronze(spark, data_dir)
+    bronze = open_inputs(spark, source).bronze
     return profiles.column_statistics({table: bronze[table] for table in schemas.TABLES})
 
 
-def profile_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_link_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Count the rows that each text key links exactly, only loosely, or not at all."""
-    return profiles.link_coverage(silver_of(spark, data_dir))
+    return profiles.link_coverage(open_inputs(spark, source).silver)
 
 
-def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Run the 21 checks and profiles of the raw layer, and store their findings and verdicts."""
-    bronze, silver = read_bronze(spark, data_dir), silver_of(spark, data_dir)
-    return reports.bronze_report(Warehouse.scratch(spark), bronze, silver, SNAPSHOT_DAY)
+    inputs = open_inputs(spark, source)
+    return reports.bronze_report(inputs.warehouse, inputs.bronze, inputs.silver, inputs.today)
 
 
-def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count each check's findings in bronze and in silver, and store the comparison."""
-    bronze, silver = read_bronze(spark, data_dir), silver_of(spark, data_dir)
-    return reports.silver_report(Warehouse.scratch(spark), bronze, silver, SNAPSHOT_DAY)
+    inputs = open_inputs(spark, source)
+    return reports.silver_report(inputs.warehouse, inputs.bronze, inputs.silver, inputs.today)
 
 
-def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Run the five integration checks on one build of the star schema, and store findings and verdicts."""
-    silver = silver_of(spark, data_dir)
-    return reports.gold_report(Warehouse.scratch(spark), silver, gold.build_star(silver))
+    inputs = open_inputs(spark, source)
+    return reports.gold_report(inputs.warehouse, inputs.silver, inputs.star_to_check())
 
 
-def quarantine_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Split the clean order lines into validated and held ones, and return the held ones with all reasons."""
-    return quarantine.quarantine_sales(Warehouse.scratch(spark), silver_of(spark, data_dir, for_loading=True))
+    inputs = open_inputs(spark, source, for_loading=True)
+    return quarantine.quarantine_sales(inputs.warehouse, inputs.silver)
 
 
-def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_layers(spark: SparkSession, source: Source) -> DataFrame:
     """Trace each year's lines and revenue from bronze to gold."""
-    # Only whether a line is linked matters here, so the natural keys stand in for the surrogate ones.
-    keys = {"customer_id": "customer_key", "product_number": "product_key"}
-    fact = flat_sales_of(spark, data_dir, *keys).withColumnsRenamed(keys)
-    return reconciliation.reconcile_layers(read_bronze(spark, data_dir).sales, fact)
+    inputs = open_inputs(spark, source)
+    return reconciliation.reconcile_layers(inputs.bronze.sales, inputs.sales("customer_id", "product_number"))

@@ -8,26 +8,23 @@ from pyspark.sql import functions as F
 from cupel import schemas
 from cupel.functions.measures import is_inconsistent
 from cupel.layer import Layer
-from cupel.operators.checks import is_out_of_order
-from cupel.operators.joins import Lookup, join_all
+from cupel.operators.checks import is_out_of_order, mark_orphans
 from cupel.session import run_concurrently
 from cupel.storage.warehouse import AUDIT, Warehouse
 
 
 def with_reasons(silver: Layer) -> DataFrame:
     """Add to every clean order line its faults as comma-separated ``reasons``; empty if it has none."""
-    products = silver.products.selectExpr("prd_key AS sls_prd_key", "true AS known_product").distinct()
-    customers = silver.customers.selectExpr("cst_id AS sls_cust_id", "true AS known_customer")
+    parents = {"sls_prd_key": silver.products.select("prd_key"), "sls_cust_id": silver.customers.select("cst_id")}
     faults = {
         "missing_date": F.col("sls_order_dt").isNull(),
         "date_order": is_out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"]),
         "measures": is_inconsistent(*map(F.col, schemas.SALES_MEASURES)),
-        "unknown_product": F.col("known_product").isNull(),
-        "unknown_customer": F.col("known_customer").isNull(),
+        "unknown_product": F.col("sls_prd_key_is_orphan"),
+        "unknown_customer": F.col("sls_cust_id_is_orphan"),
     }
     reasons = F.concat_ws(",", *(F.when(is_faulty, reason) for reason, is_faulty in faults.items()))
-    linked = join_all(silver.sales, Lookup(products, ["sls_prd_key"]), Lookup(customers, ["sls_cust_id"]))
-    return linked.select(*schemas.BRONZE[schemas.SALES].names, reasons.alias("reasons"))
+    return mark_orphans(silver.sales, parents).select(*schemas.BRONZE[schemas.SALES].names, reasons.alias("reasons"))
 
 
 def quarantine_sales(warehouse: Warehouse, silver: Layer) -> DataFrame:

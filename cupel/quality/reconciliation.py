@@ -13,8 +13,8 @@ from cupel.plans.gold import with_order_year
 from cupel.plans.silver import sales_repairs
 
 
-def reconcile_layers(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
-    """Set raw, repaired and published totals side by side, per order year.
+def reconcile_layers(raw_sales: DataFrame, sales: DataFrame) -> DataFrame:
+    """Set the totals of raw, repaired and condensed ``sales`` side by side, per order year.
 
     Silver differs from bronze by repairs and gold from silver by multiplied lines. ``unlinked_amount`` is
     what a report loses if it needs both the customer and the product.
@@ -27,12 +27,12 @@ def reconcile_layers(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
         F.count_if(repaired).alias("repaired_lines"),
         F.sum(repairs["sls_sales"]).alias("silver_amount"),
     )
-    unlinked = F.col("customer_key").isNull() | F.col("product_key").isNull()
+    unlinked = F.col("customer_id").isNull() | F.col("product_number").isNull()
     published = (
-        with_order_year(fact)
+        with_order_year(sales)
         .groupBy("order_year")
         .agg(
-            F.count("*").alias("gold_lines"),
+            F.sum("line_count").alias("gold_lines"),
             F.sum("sales_amount").alias("gold_amount"),
             F.sum(F.when(unlinked, F.col("sales_amount"))).alias("unlinked_amount"),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.dates import month_number
 from cupel.layer import Layer
-from cupel.operators.quantiles import exact_quantiles
+from cupel.operators.quantiles import exact_quantiles, value_counts
 from cupel.storage.scratch import materialize
 
 SCORE_LEVELS = 5
@@ -51,7 +51,8 @@ def customer_value(silver: Layer, today: date) -> DataFrame:
     cells = ", ".join(f"'{score}', {merit}" for score, merit in _MERITS.items())
     merits = activity.where("order_count > 0").selectExpr(f"stack({len(_MERITS)}, {cells}) AS (score, merit)")
     fifths = {f"bound_{level}": Fraction(level, SCORE_LEVELS) for level in range(1, SCORE_LEVELS)}
-    bounds = {row.score: row[1:] for row in exact_quantiles(merits, ["score"], "merit", fifths).collect()}
+    quintiles = exact_quantiles(value_counts(merits, ["score"], "merit"), ["score"], "merit", fifths)
+    bounds = {row.score: row[1:] for row in quintiles.collect()}
 
     def score(name: str) -> str:
         exceeded = "".join(f" + int({_MERITS[name]} > {bound})" for bound in bounds.get(name, ()))

@@ -1,4 +1,4 @@
-"""Shipping reports on the flat sales table. Lines are counted per day first, so the calendar bounds each window."""
+"""Shipping reports on condensed sales. Lines are counted per day first, so the calendar bounds each window."""
 
 from __future__ import annotations
 
@@ -13,20 +13,20 @@ from cupel.operators.quantiles import value_at, with_positions
 from cupel.reports.sales import order_month
 
 
-def shipping_performance(flat: DataFrame) -> DataFrame:
+def shipping_performance(sales: DataFrame) -> DataFrame:
     """Give exact shipping times and late shipments per country and order month.
 
     A line counts as shipped if it has a shipping date that is not before its order date.
     """
-    is_shipped = F.col("shipping_date") >= F.col("order_date")
+    lines, is_shipped = F.col("line_count"), F.col("shipping_date") >= F.col("order_date")
     days = F.when(is_shipped, F.datediff("shipping_date", "order_date"))
     by_days = (
-        flat.dropna(subset=["order_date"])
+        sales.dropna(subset=["order_date"])
         .groupBy("country", order_month().alias("month"), days.alias("days"))
         .agg(
-            F.count("*").alias("lines"),
-            F.count_if(is_shipped).alias("shipped"),
-            F.count_if(is_shipped & (F.col("shipping_date") > F.col("due_date"))).alias("late"),
+            F.sum(lines).alias("lines"),
+            total(F.when(is_shipped, lines)).alias("shipped"),
+            total(F.when(is_shipped & (F.col("shipping_date") > F.col("due_date")), lines)).alias("late"),
         )
     )
     market_month = ["country", "month"]
@@ -44,21 +44,22 @@ def shipping_performance(flat: DataFrame) -> DataFrame:
     )
 
 
-def open_order_backlog(flat: DataFrame, today: date) -> DataFrame:
+def open_order_backlog(sales: DataFrame, today: date) -> DataFrame:
     """Give, per category and day before ``today``, the lines not yet shipped, their value and the overdue ones.
 
     A line is not copied for each day it is open. It makes up to three events (ordered, fell overdue,
     shipped), and a running sum over each category's daily events gives the backlog.
     """
-    lines = flat.selectExpr(
+    lines = sales.selectExpr(
         "category",
         "order_date AS opens",
         f"least(shipping_date, DATE '{today}') AS closes",
         "nvl2(due_date, greatest(order_date, date_add(due_date, 1)), NULL) AS overdue_from",
         "sales_amount",
+        "line_count",
     )
     spans = lines.groupBy("category", "opens", "closes", "overdue_from").agg(
-        F.count("*").alias("lines"), total("sales_amount").alias("amount")
+        F.sum("line_count").alias("lines"), total("sales_amount").alias("amount")
     )
     spans = spans.where("opens < closes").withColumn("overdue", F.expr("IF(overdue_from < closes, lines, 0)"))
     figures = ("open_lines", "open_amount", "overdue_lines")

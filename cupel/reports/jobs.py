@@ -1,67 +1,67 @@
-"""Report jobs on a snapshot folder. On a loaded warehouse, pass its stored tables to the same reports."""
+"""Report jobs on a snapshot folder or a loaded warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.plans.inputs import flat_sales_of, silver_of
+from cupel.plans.inputs import Source, open_inputs
 from cupel.reports import customers, fulfilment, products, sales
-from cupel.sources.snapshot import SNAPSHOT_DAY, read_bronze
-from cupel.storage.warehouse import Warehouse
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Total sales, orders and buyers for every combination of year, country and category."""
-    return sales.sales_cube(flat_sales_of(spark, data_dir, "customer_id", "country", "category"))
+    return sales.sales_cube(open_inputs(spark, source).sales("customer_id", "country", "category"))
 
 
-def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each category's sales month by month, against the year so far and the year before."""
-    return sales.monthly_trend(flat_sales_of(spark, data_dir, "category"))
+    return sales.monthly_trend(open_inputs(spark, source).sales("category"))
 
 
-def top_products_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_market(spark: SparkSession, source: Source) -> DataFrame:
     """List the ten products with the highest revenue per country and year."""
-    return sales.top_products(flat_sales_of(spark, data_dir, "country", "product_number"))
+    return sales.top_products(open_inputs(spark, source).sales("country", "product_number"))
 
 
-def fact_sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sales_as_of(spark: SparkSession, source: Source) -> DataFrame:
     """Cost every order line at the product version of its order date."""
-    silver = silver_of(spark, data_dir)
+    silver = open_inputs(spark, source).silver
     return products.sales_at_cost(silver.sales, silver.products)
 
 
-def product_margin_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_margin_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Total each product's margin per year, at the costs of the day."""
-    return products.yearly_margins(fact_sales_as_of(spark, data_dir))
+    return products.yearly_margins(fact_sales_as_of(spark, source))
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Sort the products into the classes that earn 80%, the next 15% and the last 5% of revenue."""
-    return products.abc_classes(flat_sales_of(spark, data_dir, "product_number"))
+    return products.abc_classes(open_inputs(spark, source).sales("product_number"))
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Find the sets of two to four products that at least twenty orders share, with their lift."""
-    return products.frequent_product_sets(read_bronze(spark, data_dir).sales)
+    return products.frequent_product_sets(open_inputs(spark, source).bronze.sales)
 
 
-def customer_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_report(spark: SparkSession, source: Source) -> DataFrame:
     """Give every customer's recency, order count and spending, each with a score from 1 to 5."""
-    return customers.customer_value(silver_of(spark, data_dir), SNAPSHOT_DAY)
+    inputs = open_inputs(spark, source)
+    return customers.customer_value(inputs.silver, inputs.today)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Show which share of each month's new buyers comes back in the months after."""
-    return customers.cohort_retention(silver_of(spark, data_dir))
+    return customers.cohort_retention(open_inputs(spark, source).silver)
 
 
-def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Show how fast and how punctually each country's orders were shipped, month by month."""
-    return fulfilment.shipping_performance(flat_sales_of(spark, data_dir, "country"))
+    return fulfilment.shipping_performance(open_inputs(spark, source).sales("country"))
 
 
-def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Store each category's unshipped lines for every day."""
-    backlog = fulfilment.open_order_backlog(flat_sales_of(spark, data_dir, "category"), SNAPSHOT_DAY)
-    return Warehouse.scratch(spark).table("gold", "open_order_backlog").replace(backlog)
+    inputs = open_inputs(spark, source)
+    backlog = fulfilment.open_order_backlog(inputs.sales("category"), inputs.today)
+    return inputs.store("gold", "open_order_backlog", backlog)

@@ -60,9 +60,9 @@ def yearly_margins(costed: DataFrame) -> DataFrame:
     return yearly.withColumn("margin_rate", ratio(margin, F.col("sales_amount")))
 
 
-def abc_classes(flat: DataFrame) -> DataFrame:
-    """Rank all products that earned anything by revenue, and class them by their cumulative share."""
-    revenue = flat.dropna(subset=["product_number"]).groupBy("product_number").agg(
+def abc_classes(sales: DataFrame) -> DataFrame:
+    """Rank the products that earned anything in condensed sales, and class them by their cumulative share."""
+    revenue = sales.dropna(subset=["product_number"]).groupBy("product_number").agg(
         F.sum("sales_amount").alias("sales_amount")
     )
     order = [F.desc("sales_amount"), "product_number"]

@@ -1,4 +1,4 @@
-"""Sales reports on the flat sales table."""
+"""Sales reports on condensed sales."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from cupel.plans.gold import SUMMARY_GROUP, with_order_year
 TOP_PRODUCTS = 10
 
 
-def sales_cube(flat: DataFrame) -> DataFrame:
+def sales_cube(sales: DataFrame) -> DataFrame:
     """Total sales and count orders and buyers exactly, by year, country and category and every subtotal.
 
     ``rolled_up`` has one bit per column that a row totals over: 4 for the year, 2 for the country and 1 for
@@ -21,9 +21,9 @@ def sales_cube(flat: DataFrame) -> DataFrame:
     is reduced to the cells it occurs in, and sent to one partition; there its subtotals are deduplicated
     without another shuffle. The cells of one order or buyer are at most those of the report itself.
     """
-    members = with_order_year(flat).selectExpr(
+    members = with_order_year(sales).selectExpr(
         *SUMMARY_GROUP,
-        "stack(2, order_number, bigint(NULL), 1, sales_amount, NULL, customer_id, 0, NULL)"
+        "stack(2, order_number, bigint(NULL), line_count, sales_amount, NULL, customer_id, 0L, NULL)"
         " AS (order_number, customer_id, line_count, sales_amount)",
     )
     member = ["order_number", "customer_id"]
@@ -40,11 +40,11 @@ def sales_cube(flat: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend(flat: DataFrame) -> DataFrame:
+def monthly_trend(sales: DataFrame) -> DataFrame:
     """Give each category's monthly sales, empty months included, with year-to-date totals and yearly growth."""
     by_month = Window.partitionBy("category").orderBy("month")
     sold = (
-        flat.dropna(subset=["order_date"])
+        sales.dropna(subset=["order_date"])
         .groupBy("category", order_month().alias("month"))
         .agg(total("sales_amount").alias("sales_amount"))
     )
@@ -65,11 +65,11 @@ def monthly_trend(flat: DataFrame) -> DataFrame:
     return compared.withColumn("growth", ratio(F.col("sales_amount") - prior, prior))
 
 
-def top_products(flat: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
+def top_products(sales: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     """Rank the best-selling products of each country and year. Every partition sends only its own best."""
-    known = with_order_year(flat.dropna(subset=["product_number", "order_date", "sales_amount"]))
+    known = with_order_year(sales.dropna(subset=["product_number", "order_date", "sales_amount"]))
     sold = known.groupBy("country", "order_year", "product_number").agg(
-        F.sum("sales_amount").alias("sales_amount"), F.count("*").alias("line_count")
+        F.sum("sales_amount").alias("sales_amount"), F.sum("line_count").alias("line_count")
     )
     in_market = Window.partitionBy("country", "order_year").orderBy(F.desc("sales_amount"), "product_number")
     ranked = sold.withColumn("position", F.row_number().over(in_market)).where(F.col("position") <= count)
@@ -77,5 +77,5 @@ def top_products(flat: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
 
 
 def order_month() -> Column:
-    """Give the first day of the month in which a flat row was ordered."""
+    """Give the first day of the month in which a line was ordered."""
     return F.trunc("order_date", "month")

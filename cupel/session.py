@@ -22,6 +22,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full load generates more classes than the default cache of 100 holds, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every change id, which outgrows an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,3 +53,8 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_steps(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run a few different steps side by side, like ``run_concurrently``."""
+    return run_concurrently(spark, lambda step: step(), steps)

@@ -70,7 +70,7 @@ def table_of(file_name: Column) -> Column:
 def without_headers(lines: DataFrame) -> DataFrame:
     """Drop the first line of every file, whatever it holds."""
     headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    return join(lines, headers, ["file_name", "line_no"], "left_anti")
+    return join(lines, headers, ["file_name", "line_no"], "left_anti", reduced=True)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 from cupel import schemas
 from cupel.layer import Layer
 
-# The load time that snapshot jobs use unless they are given another. A fixed time keeps reruns equal.
+# The load time of jobs on a snapshot. A fixed time keeps reruns equal.
 SNAPSHOT_TIME = datetime(2025, 1, 1)
-SNAPSHOT_DAY = SNAPSHOT_TIME.date()
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:

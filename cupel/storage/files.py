@@ -30,6 +30,10 @@ class Folder:
         """Tell whether the folder is there."""
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        """Tell whether the folder holds an entry of this name."""
+        return self._files.exists(self._new_path(self._path, name))
+
     def create(self) -> Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)

@@ -5,12 +5,16 @@ folder, and only then does a small numbered note say which folders make up the t
 rows or the new ones, and a note that names its batch makes a replay harmless. Superseded folders stay for
 queries that are still running; ``unused_folders`` lists them for the storage's retention job.
 
+A batch named ``<series>#<number>`` stands for all earlier numbers of its series too, so a stream takes up one
+entry in the note however long it runs.
+
 A table is written by one application at a time, whose threads may append side by side.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from threading import Lock
@@ -48,7 +52,11 @@ class _Note:
     version: int = 0
     schema: dict | None = None
     parts: dict[str, str] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def holds(self, batch: str) -> bool:
+        series, number = _series_and_number(batch)
+        return self.batches.get(series, -1) >= number
 
 
 def partition_label(partition: Column) -> Column:
@@ -64,14 +72,19 @@ class Table:
         self.folder = folder
         self.sql_name = sql_name
         self._notes = folder / "_versions"
+        self._last_seen = _Note()
 
     def exists(self) -> bool:
         """Tell whether the table has been written and not dropped since."""
         return self._latest().schema is not None
 
-    def batches(self) -> list[str]:
-        """Name the batches that are in the table, oldest first."""
-        return self._latest().batches
+    def holds(self, batch: str) -> bool:
+        """Tell whether a batch has gone into the table since its last full reload."""
+        return self._latest().holds(batch)
+
+    def first_batch(self) -> str | None:
+        """Name the batch or series that the present rows began with."""
+        return next(iter(self._latest().batches), None)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Return the rows as of now, whatever is written later: all, or those of some partition labels."""
@@ -85,7 +98,7 @@ class Table:
 
     def create(self, schema: StructType) -> None:
         """Start afresh as an empty table with declared columns."""
-        self._write_note(self._latest(), schema, {}, [])
+        self._write_note(self._latest(), schema, {}, {})
 
     def create_if_missing(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
@@ -94,7 +107,7 @@ class Table:
 
     def drop(self) -> None:
         """Forget the table and its catalog entry. Its files become unused folders."""
-        self._write_note(self._latest(), None, {}, [])
+        self._write_note(self._latest(), None, {}, {})
 
     def draft(self, rows: DataFrame, partition: Column | None = None) -> Draft:
         """Write ``rows`` beside the table, split by ``partition`` if given, without changing the table."""
@@ -112,7 +125,7 @@ class Table:
         """Make a draft the table's only rows. This is a full reload, so earlier batches are forgotten."""
         note = self._latest()
         schema = _declared(note, draft.schema) or draft.schema
-        self._write_note(note, schema, draft.parts, [batch] if batch else [])
+        self._write_note(note, schema, draft.parts, dict([_series_and_number(batch)] if batch else []))
 
     def replace(self, rows: DataFrame, partition: Column | None = None) -> DataFrame:
         """Fully reload the table and return its stored rows."""
@@ -136,7 +149,9 @@ class Table:
         ``rows`` take the place of the partitions labelled ``replacing``, or of everything by default.
         """
         note = self._latest()
-        if batch in note.batches:
+        if note.holds(batch):
+            # The earlier attempt may have stopped between the note and the catalog.
+            self._tell_catalog(note, note)
             return False
         schema = _declared(note, rows.schema)
         if note.schema and not schema:
@@ -149,15 +164,16 @@ class Table:
             if strays := sorted(kept.keys() & draft.parts.keys()):
                 draft.discard()
                 raise ValueError(f"batch {batch} has rows for partitions that it does not replace: {strays}")
-            self._write_note(note, schema or draft.schema, kept | draft.parts, [*note.batches, batch])
+            batches = note.batches | dict([_series_and_number(batch)])
+            self._write_note(note, schema or draft.schema, kept | draft.parts, batches)
         return True
 
     def compact(self) -> None:
-        """Rewrite the many small appends of a stream as one folder of evenly sized files."""
+        """Rewrite what was appended since the first write as one folder of evenly sized files."""
         note = self._existing()
-        if any(label != part for label, part in note.parts.items()):
-            raise ValueError(f"{self.sql_name} is partitioned; each partition is one folder already")
-        self.update(self.read().hint("rebalance"), f"compaction-{note.version}")
+        appended = [label for label, part in note.parts.items() if label == part][1:]
+        if len(appended) > 1:
+            self.update(self.read(appended).hint("rebalance"), f"compaction#{note.version}", replacing=appended)
 
     def unused_folders(self) -> list[str]:
         """List the folders of superseded versions and abandoned drafts."""
@@ -170,8 +186,10 @@ class Table:
         catalog.register(self.spark, self.sql_name, StructType.fromJson(note.schema), self._location(note))
 
     def _latest(self) -> _Note:
-        name = self._notes.last_name("*.json")
-        return _Note(**json.loads(self._notes.read_text(name))) if name else _Note()
+        note = self._last_seen
+        if self._notes.has(_note_name(note.version + 1)):
+            note = self._last_seen = _Note(**json.loads(self._notes.read_text(self._notes.last_name("*.json"))))
+        return note
 
     def _existing(self) -> _Note:
         note = self._latest()
@@ -187,16 +205,29 @@ class Table:
         return f"{self.folder.location}/{pattern}"
 
     def _write_note(
-        self, previous: _Note, schema: StructType | None, parts: dict[str, str], batches: list[str]
+        self, previous: _Note, schema: StructType | None, parts: dict[str, str], batches: dict[str, int]
     ) -> None:
         note = _Note(previous.version + 1, schema and schema.jsonValue(), parts, batches)
-        self._notes.write_text(f"{note.version:012d}.json", json.dumps(asdict(note)))
-        if schema is None:
+        self._notes.write_text(_note_name(note.version), json.dumps(asdict(note)))
+        self._last_seen = note
+        self._tell_catalog(previous, note)
+
+    def _tell_catalog(self, previous: _Note, note: _Note) -> None:
+        if note.schema is None:
             catalog.unregister(self.spark, self.sql_name)
         elif note.schema == previous.schema and self.spark.catalog.tableExists(self.sql_name):
             catalog.repoint(self.spark, self.sql_name, self._location(note))
         else:
-            catalog.register(self.spark, self.sql_name, schema, self._location(note))
+            self.publish()
+
+
+def _note_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _series_and_number(batch: str) -> tuple[str, int]:
+    numbered = re.fullmatch(r"(.+)#([0-9]+)", batch)
+    return (numbered[1], int(numbered[2])) if numbered else (batch, 0)
 
 
 def _declared(note: _Note, written: StructType) -> StructType | None:

@@ -33,6 +33,7 @@ class Warehouse:
         self.name = _checked(name)
         self.folder = Folder(spark, location)
         self._catalog_lock = Lock()
+        self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -49,7 +50,10 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> Table:
         """Return a table of a layer, whether or not it exists yet."""
-        return Table(self.folder / f"{layer}/{_checked(name)}", f"{self.database(layer)}.{name}")
+        if (layer, name) not in self._tables:
+            sql_name = f"{self.database(layer)}.{_checked(name)}"
+            self._tables[layer, name] = Table(self.folder / f"{layer}/{name}", sql_name)
+        return self._tables[layer, name]
 
     def tables(self, dropped: bool = False) -> list[Table]:
         """List the tables of all layers; with ``dropped`` also those of which only unused folders are left."""

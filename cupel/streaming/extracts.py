@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cupel import schemas
 from cupel.operators.joins import join
 from cupel.plans.bronze import MAX_REJECTED_LINES, StagedExtract, quarantine_lines
-from cupel.session import run_concurrently
+from cupel.session import run_steps
 from cupel.sources import extracts
 from cupel.storage.files import Folder
 from cupel.storage.warehouse import AUDIT, Warehouse
@@ -47,7 +47,7 @@ class ExtractStreams:
         text = landing.reader(spark).options(**extracts.TEXT_OPTIONS).text(f"{source.location}/{{{table}}}")
 
         def store(lines: DataFrame, batch: str) -> bool:
-            if batch in self.file_log.batches():
+            if self.file_log.holds(batch):
                 return False
             extract = StagedExtract(table, extracts.number_lines(lines))
             try:
@@ -61,12 +61,12 @@ class ExtractStreams:
         """Store rows and rejects, and only then log the files, which marks the batch as done."""
         is_refused = F.col("rows_rejected") > self.max_rejected
         files = extract.files()
-        rows = join(extract.accepted(), files.where(is_refused), ["file_name"], "left_anti").drop("file_name")
-        steps = (
-            lambda: self.warehouse.table("bronze", table).append(rows, batch),
+        rows = join(extract.accepted(), files.where(is_refused), ["file_name"], "left_anti", reduced=True)
+        run_steps(
+            self.warehouse.spark,
+            lambda: self.warehouse.table("bronze", table).append(rows.drop("file_name"), batch),
             lambda: quarantine_lines(self.warehouse, extract.rejected(), batch),
         )
-        run_concurrently(self.warehouse.spark, lambda step: step(), steps)
         outcome = files.select(
             "file_name",
             F.lit(table).alias("table_name"),

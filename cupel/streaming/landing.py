@@ -41,7 +41,7 @@ def start(rows: DataFrame, warehouse: Warehouse, landing: Landing, name: str, st
     """Start or resume the stream ``name``, which hands each micro-batch of ``rows`` to ``store``."""
 
     def store_once(batch: DataFrame, number: int) -> None:
-        if not store(batch, f"{name}/{number}"):
+        if not store(batch, f"{name}#{number}"):
             # A replayed batch still has to be computed, or a stateful operator would not save its state.
             batch.write.format("noop").mode("append").save()
 
