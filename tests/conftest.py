@@ -32,6 +32,11 @@ def odd_dir(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
+@pytest.fixture(scope="session")
+def null_keys_dir(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("null_keys"), odd_tables(seed=1, null_keys=True))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"), {})

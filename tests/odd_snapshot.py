@@ -82,7 +82,8 @@ def odd_tables(seed: int = 0, null_keys: bool = False) -> dict[str, list[tuple]]
             ]
         ),
         schemas.CATEGORIES: [
-            (code, pick(labels), pick(labels), pick(labels)) for code in (None, "AB_CD", "AB_CD", "EF_GH", "ef_gh", "AB")
+            (code, pick(labels), pick(labels), pick(labels))
+            for code in (None, "AB_CD", "AB_CD", "EF_GH", "ef_gh", "AB")
         ],
     }
     return tables | {

@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from cupel import schemas
 from cupel.layer import Layer
 from cupel.session import local_rows, start_session
+from cupel.storage.files import Folder
+from cupel.storage.scratch import materialize
 
 SNAPSHOT_TABLES = schemas.BRONZE | {
     "crm_cust_info_next": schemas.BRONZE[schemas.CUSTOMERS],
@@ -79,6 +82,20 @@ def bronze_of(spark: SparkSession, tables: dict[str, list[tuple]]) -> Layer:
     return Layer(lambda table: raw(spark, table, tables.get(table, [])))
 
 
+def scattered(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Make rows that are read from several files, as on a cluster."""
+    return materialize(local_rows(spark, rows, schema).repartition(6))
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write text files by relative name, with their line ends as given."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def bag(rows: DataFrame | list[tuple]) -> Counter:
     """Count rows, so that results compare regardless of order."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
@@ -102,6 +119,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_after(commits: int) -> Iterator[None]:
+    """Stop the job right after this many table commits, and refuse any that other threads still attempt."""
+    write_text, allowed = Folder.write_text, list(range(commits))
+
+    def write_then_stop(folder: Folder, name: str, text: str) -> None:
+        if allowed:
+            allowed.pop()
+            write_text(folder, name, text)
+        if not allowed:
+            raise Stopped
+
+    with patch.object(Folder, "write_text", write_then_stop):
+        yield
+
+
 def assert_same_result(found: DataFrame, data_dir: str, sql: str) -> None:
     """Compare a Spark result with DuckDB's: names, types and rows, doubles to nine digits."""
     actual, expected = found.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
