@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.layer import Layer
@@ -61,12 +61,13 @@ def recommend(history: DataFrame, offers: int = OFFERS) -> DataFrame:
     wanted = join(picks, lists, ["list"], "inner", reduced=True).select(
         "customer_id",
         "top",
-        F.least("bottom", F.col("top") + F.col("owned") + (offers - 1)).alias("bottom"),
+        "bottom",
+        (F.col("top") + F.col("owned") + (offers - 1)).alias("deep_enough"),
         (taste + crowd_weight / max(purchases, 1)).alias("score_per_buyer"),
     )
-    candidates = join(_slots(wanted), ranking.drop("list"), ["slot"], "inner").selectExpr(
-        "customer_id", "product_number", "score_per_buyer * buyers AS score"
-    )
+    slots = _slots(_with_floor(wanted, ranking).withColumn("bottom", F.least("bottom", "deep_enough")))
+    scored = join(slots, ranking.drop("list"), ["slot"], "inner").withColumn("score", _score())
+    candidates = scored.where("score >= floor").select("customer_id", "product_number", "score")
     owned = history.select("customer_id", "product_number")
     merged = union_all([candidates, owned]).groupBy(*owned.columns)
     new = merged.agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_new"))
@@ -79,11 +80,11 @@ def recommend(history: DataFrame, offers: int = OFFERS) -> DataFrame:
 def _crowd_weight(picks: DataFrame, lists: DataFrame) -> tuple[float, int]:
     """Estimate the Dirichlet's concentration by the method of moments; also count all purchases."""
 
-    def pairs_in(count: str, of_a_category: bool):
+    def pairs_in(count: str, of_a_category: bool) -> Column:
         is_counted = (F.col("list") != _OVERALL) == of_a_category
         return F.sum(F.when(is_counted, F.col(count).cast("double") * (F.col(count) - 1)))
 
-    def agreement(count: str):
+    def agreement(count: str) -> Column:
         return F.try_divide(pairs_in(count, True), pairs_in(count, False)).alias("agreement")
 
     (own,) = picks.groupBy("customer_id").agg(agreement("owned")).agg(F.avg("agreement")).first()
@@ -94,6 +95,18 @@ def _crowd_weight(picks: DataFrame, lists: DataFrame) -> tuple[float, int]:
     return min(max(float(f"{(1 - own) / (own - chance):.3g}"), _LEAST_WEIGHT), _GREATEST_WEIGHT), purchases
 
 
+def _score() -> Column:
+    return F.col("score_per_buyer") * F.col("buyers")
+
+
+def _with_floor(wanted: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Add a score that all of a customer's offers reach, since one list alone has enough new products above it."""
+    deepest = wanted.withColumn("slot", F.when(F.col("deep_enough") <= F.col("bottom"), F.col("deep_enough")))
+    floor = F.max(F.zeroifnull(_score())).over(Window.partitionBy("customer_id"))
+    floored = join(deepest, ranking.select("slot", "buyers"), ["slot"]).withColumn("floor", floor)
+    return floored.drop("slot", "buyers")
+
+
 def _slots(wanted: DataFrame) -> DataFrame:
     """Give one row for each slot from ``top`` to ``bottom``, with long stretches spread over partitions."""
     pages = wanted.withColumn("top", F.explode(F.sequence("top", "bottom", F.lit(_PAGE))))

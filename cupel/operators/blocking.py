@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.graph import links_within
+from cupel.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ def earliest_alike(records: DataFrame, likenesses: Sequence[Likeness]) -> DataFr
     ways = records.select("id", F.inline(F.array(*(_key(*way) for way in enumerate(likenesses))))).where("complete")
     variants = ways.withColumn("lost", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
     blocks = variants.select("id", F.xxhash64("exact", F.overlay("text", F.lit(""), "lost", 1)).alias("block"))
-    return links_within(blocks, ["block"], "id").selectExpr("b AS a", "a AS b").distinct()
+    # Spark's size estimates ignore that rows were exploded, and it would broadcast them unless they are stored.
+    return links_within(materialize(blocks), ["block"], "id").selectExpr("b AS a", "a AS b").distinct()
 
 
 def _key(number: int, likeness: Likeness) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.measures import ratio, total
@@ -10,6 +10,9 @@ from cupel.plans.gold import SUMMARY_GROUP, with_order_year
 
 TOP_PRODUCTS = 10
 
+_BITS = {name: 1 << place for place, name in enumerate(reversed(SUMMARY_GROUP))}
+_SUBTOTALS = 1 << len(SUMMARY_GROUP)
+
 
 def sales_cube(sales: DataFrame) -> DataFrame:
     """Total sales and count orders and buyers exactly, by year, country and category and every subtotal.
@@ -18,26 +21,47 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     the category.
 
     ``cube`` with two distinct counts would shuffle each line up to 24 times. Here each order and each buyer
-    is reduced to the cells it occurs in, and sent to one partition; there its subtotals are deduplicated
-    without another shuffle. The cells of one order or buyer are at most those of the report itself.
+    is reduced to the cells it occurs in, which are at most those of the report itself. For every subtotal it
+    then counts in just the first of the cells that the subtotal merges, so the cells' counts add up.
     """
     members = with_order_year(sales).selectExpr(
         *SUMMARY_GROUP,
         "stack(2, order_number, bigint(NULL), line_count, sales_amount, NULL, customer_id, 0L, NULL)"
         " AS (order_number, customer_id, line_count, sales_amount)",
     )
-    member = ["order_number", "customer_id"]
+    member = {"order_number": "order_count", "customer_id": "customer_count"}
     sums = [total("line_count").alias("line_count"), total("sales_amount").alias("sales_amount")]
-    in_cells = members.groupBy(*member, *SUMMARY_GROUP).agg(*sums).repartition(*member)
+    # Order numbers begin alike, so they sort much faster behind their hash.
+    in_cells = members.groupBy(*member, *SUMMARY_GROUP).agg(*sums).withColumn("hash", F.xxhash64(*member))
+    marked = in_cells.withColumn("is_first", F.array(*_first_in_subtotals(Window.partitionBy("hash", *member))))
 
-    bits = {name: 1 << place for place, name in enumerate(reversed(SUMMARY_GROUP))}
-    rolled = in_cells.withColumn("rolled_up", F.explode(F.lit(list(range(1 << len(bits)))))).withColumns(
-        {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in bits.items()}
-    )
-    in_subtotals = rolled.groupBy(*member, "rolled_up", *SUMMARY_GROUP).agg(*sums)
-    return in_subtotals.groupBy("rolled_up", *SUMMARY_GROUP).agg(
-        *sums, F.count("order_number").alias("order_count"), F.count("customer_id").alias("customer_count")
+    def counts(name: str) -> Column:
+        return F.array(*(F.count_if(F.col(name).isNotNull() & F.col("is_first")[n]) for n in range(_SUBTOTALS)))
+
+    cells = marked.groupBy(*SUMMARY_GROUP).agg(*sums, *(counts(name).alias(name) for name in member))
+    rolled = cells.withColumn("rolled_up", F.explode(F.lit(list(range(_SUBTOTALS))))).withColumns(
+        {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in _BITS.items()}
     )
+    distinct = (F.sum(F.get(name, "rolled_up")).alias(count) for name, count in member.items())
+    return rolled.groupBy("rolled_up", *SUMMARY_GROUP).agg(*sums, *distinct)
+
+
+def _first_in_subtotals(cells: WindowSpec) -> list[Column]:
+    """Tell, for each value of ``rolled_up``, whether a cell is the first of those that are merged with it.
+
+    Any subset of three columns leads one of their three rotations, so three sorts serve all eight subtotals.
+    """
+    firsts = {}
+    for turn in range(len(SUMMARY_GROUP)):
+        order = SUMMARY_GROUP[turn:] + SUMMARY_GROUP[:turn]
+        ordered, rolled_up = cells.orderBy(*order), _SUBTOTALS - 1
+        is_first = F.row_number().over(ordered) == 1
+        firsts.setdefault(rolled_up, is_first)
+        for name in order:
+            rolled_up -= _BITS[name]
+            is_first |= ~F.lag(name).over(ordered).eqNullSafe(F.col(name))
+            firsts.setdefault(rolled_up, is_first)
+    return [firsts[rolled_up] for rolled_up in range(_SUBTOTALS)]
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:

@@ -26,6 +26,11 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 _INTEGER = "-?[0-9]++"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_SAFE_VALUES = {
+    "int": "-?[0-9]{1,9}+",
+    "bigint": "-?[0-9]{1,18}+",
+    "date": "[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+}
 _LATER_SPLIT = 1 << 62
 
 
@@ -86,11 +91,14 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     texts = [column for column in schema if isinstance(column.dataType, VarcharType)]
     values = [column for column in schema if column not in texts]
-    well_formed = text.rlike(r"\A" + ",".join(_pattern(column) for column in schema) + r"\z")
+    well_formed, plainly_good = (
+        text.rlike(r"\A" + ",".join(map(pattern, schema)) + r"\z") for pattern in (_pattern, _safe_pattern)
+    )
     in_range = [(raw[column.name] == "") | F.col(column.name).isNotNull() for column in values]
     fitting = [F.length(raw[column.name]) <= column.dataType.length for column in texts]
     reason = (
-        F.when(F.size("_fields") != len(schema), "field_count")
+        F.when(plainly_good, F.lit(None).cast("string"))
+        .when(F.size("_fields") != len(schema), "field_count")
         .when(~reduce(and_, in_range, well_formed), "bad_value")
         .when(~reduce(and_, fitting, F.lit(True)), "too_long")
     )
@@ -119,6 +127,13 @@ def _pattern(column: StructField) -> str:
     return f"(?:{_DAY if isinstance(column.dataType, DateType) else _INTEGER})?"
 
 
+def _safe_pattern(column: StructField) -> str:
+    """Match the usual values, whose look alone shows that they fit. Their lines skip the other checks."""
+    if isinstance(column.dataType, VarcharType):
+        return f"[^,]{{0,{column.dataType.length}}}+"
+    return f"(?:{_SAFE_VALUES[column.dataType.simpleString()]})?"
+
+
 def _typed(field: Column, column: StructField) -> Column:
     if isinstance(column.dataType, VarcharType):
         return F.nullif(field, F.lit(""))
