@@ -12,7 +12,7 @@ from cupel.functions.measures import line_amount
 from cupel.functions.text import map_codes
 from cupel.operators import checks, history
 from cupel.operators.columns import select_as, union_all
-from cupel.operators.numbering import number_rows
+from cupel.operators.numbering import number_rows, sort_rows
 from cupel.plans import silver
 from cupel.plans.gold import SALES_NAMES
 from cupel.plans.inputs import Source, open_inputs
@@ -115,4 +115,4 @@ def numbered_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 def product_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Sort the raw product versions by key and start, so that each history reads from top to bottom."""
-    return open_inputs(spark, source).bronze.products.orderBy("prd_key", "prd_start_dt", "prd_id")
+    return sort_rows(open_inputs(spark, source).bronze.products, ["prd_key", "prd_start_dt", "prd_id"])

@@ -59,7 +59,7 @@ class ChangeLog:
     def _news(self, usable: DataFrame) -> DataFrame:
         incoming = clean_sales(deciding_changes(usable))
         logged = self.table.read().select(*_COLUMNS) if self.table.exists() else incoming.where(F.lit(False))
-        standing = deciding_changes(join(logged, usable, _KEY, "left_semi"))
+        standing = deciding_changes(join(logged, usable, _KEY, "left_semi", reduced=True))
         compared = incoming.join(standing.select(*_KEY, F.struct(*_COLUMNS).alias("superseded")), _KEY, "left")
         is_newer = "(changed_at, change_id) > (superseded.changed_at, superseded.change_id)"
         return compared.where(f"superseded IS NULL OR {is_newer}").select(*_COLUMNS, "superseded")

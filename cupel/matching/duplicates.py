@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel import schemas
+from cupel.functions.codes import UNKNOWN
 from cupel.functions.dates import EARLIEST_BIRTHDATE
 from cupel.layer import Layer
 from cupel.operators.columns import union_all
@@ -84,3 +85,18 @@ def identity_groups(silver: Layer) -> DataFrame:
     return join(members, groups.where("size > 1"), ["group_id"], reduced=True).selectExpr(
         "cst_id", "group_id", "coalesce(size, 1) AS group_size", "coalesce(survivor, cst_id) AS survivor_id"
     )
+
+
+def golden_records(customers: DataFrame, groups: DataFrame) -> DataFrame:
+    """Merge each of the ``identity_groups`` into one record, under the id of its survivor.
+
+    Each field comes from the newest member that knows it, so what the survivor lacks is filled in.
+    """
+
+    def newest_known(name: str) -> Column:
+        is_known = ~F.trim(name).isin("", UNKNOWN)
+        return F.max(F.when(is_known, F.struct("cst_create_date", "cst_id", name)))[name].alias(name)
+
+    fields = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
+    members = customers.join(groups, "cst_id").groupBy("survivor_id", "group_size")
+    return members.agg(*map(newest_known, fields))

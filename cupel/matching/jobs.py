@@ -20,6 +20,13 @@ def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     return inputs.store("silver", "customer_identity_groups", groups)
 
 
+def customer_golden_records(spark: SparkSession, source: Source) -> DataFrame:
+    """Store one record per person, with every field taken from the newest of their ids that knows it."""
+    inputs = open_inputs(spark, source)
+    records = duplicates.golden_records(inputs.silver.customers, duplicates.identity_groups(inputs.silver))
+    return inputs.store("silver", "customer_golden_records", records)
+
+
 def link_customers_learned(spark: SparkSession, source: Source) -> DataFrame:
     """Learn from the data alone how likely pairs of similar customers are one person, and store the pairs."""
     inputs = open_inputs(spark, source)

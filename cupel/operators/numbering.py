@@ -1,6 +1,6 @@
-"""Numbering and running totals in one global order, without a window over a single partition.
+"""Sorting, numbering and running totals in one global order, without a window over a single partition.
 
-The rows are sorted into ranges and written once, because range bounds are sampled and may differ between
+Numbered rows are sorted into ranges and written once, because range bounds are sampled and may differ between
 evaluations. Each range then needs only one number from the others: how much comes before it.
 """
 
@@ -18,6 +18,11 @@ from cupel.storage.scratch import materialize
 _PLACE_BITS = 33
 
 
+def sort_rows(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort like ``orderBy``, but let a long run of equal rows span several partitions."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
     """Add a leading column ``name`` that counts from ``first`` in ``order``, without gaps."""
     ranges = _sorted_ranges(rows, order)

@@ -16,6 +16,8 @@ from cupel.storage.scratch import materialize
 _SAMPLE_BYTES = 16 << 20
 # A hot key is cut into pieces of a quarter of an even partition, so that hashing spreads them well.
 _PIECES_PER_PARTITION = 4
+# The other side is copied for every piece, which pays only for a piece with at least this many sampled rows.
+_SMALLEST_PIECE = 32
 # What a row and each of its fields take in a join's hash table, apart from text.
 _ROW_BYTES, _FIELD_BYTES = 16, 8
 # By default Spark cuts no file finer than this, though far less is enough to keep a core busy.
@@ -80,5 +82,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
         F.count("*").alias("_rows"), F.grouping_id().alias("_is_total")
     )
     largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(pieces + 1).collect()
-    needed = {row[: len(keys)]: math.ceil(pieces * row["_rows"] / largest[0]["_rows"]) for row in largest[1:]}
+    needed = {
+        tuple(key): min(math.ceil(pieces * count / largest[0]["_rows"]), count // _SMALLEST_PIECE)
+        for *key, count, _ in largest[1:]
+    }
     return {key: count for key, count in needed.items() if count > 1}

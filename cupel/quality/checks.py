@@ -16,6 +16,7 @@ from cupel.functions.dates import EARLIEST_BIRTHDATE
 from cupel.functions.keys import strip_separators
 from cupel.layer import Layer
 from cupel.operators import checks
+from cupel.operators.columns import union_all
 from cupel.operators.joins import Lookup, join, join_all
 from cupel.operators.quantiles import exact_quantiles, value_counts
 from cupel.plans.condensed import customer_copies
@@ -69,7 +70,7 @@ def sales_ordered_too_late(sales: DataFrame) -> DataFrame:
 def inconsistent_sales_measures(sales: DataFrame) -> DataFrame:
     """Find the amounts, quantities and prices that are missing, not positive or do not multiply out."""
     measures = schemas.SALES_MEASURES
-    return checks.inconsistent_measures(sales.select(*measures), *measures).orderBy(*measures)
+    return checks.inconsistent_measures(sales.select(*measures), *measures)
 
 
 def implausible_birthdates(customer_details: DataFrame, today: date) -> DataFrame:
@@ -100,6 +101,20 @@ def multiplied_customers(silver: Layer) -> DataFrame:
     return customer_copies(silver).where("customer_copies > 1").toDF("cst_id", "row_count")
 
 
+def repeated_erp_keys(silver: Layer) -> DataFrame:
+    """Find the keys that an ERP table holds more than once, each of which multiplies a customer's sales.
+
+    With ``distinct_rows`` of 1 the extra rows can simply be deleted. Above that, someone has to choose.
+    """
+
+    def repeats(table: str) -> DataFrame:
+        variants = silver[table].dropna(subset=["cid"]).groupBy(*schemas.BRONZE[table].names).count()
+        keys = variants.groupBy(F.lit(table).alias("table_name"), "cid")
+        return keys.agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")).where("row_count > 1")
+
+    return union_all(map(repeats, (schemas.CUSTOMER_DETAILS, schemas.LOCATIONS)))
+
+
 def repeated_product_numbers(dim_products: DataFrame) -> DataFrame:
     """Find the product numbers that stand in the dimension more than once, and so multiply their sales."""
     return checks.duplicate_keys(dim_products.selectExpr("product_number AS prd_key"), ["prd_key"])
@@ -126,6 +141,16 @@ def repeated_order_lines(sales: DataFrame) -> DataFrame:
     return variants.groupBy(*key, "row_count").agg(F.count("*").alias("distinct_rows"))
 
 
+def inconsistent_orders(clean_sales: DataFrame) -> DataFrame:
+    """Find the orders whose lines disagree on the customer or the order date. A missing value agrees with any."""
+    orders = clean_sales.dropna(subset=["sls_ord_num"]).groupBy("sls_ord_num")
+    return orders.agg(
+        F.count("*").alias("line_count"),
+        (~F.min("sls_cust_id").eqNullSafe(F.max("sls_cust_id"))).alias("several_customers"),
+        (~F.min("sls_order_dt").eqNullSafe(F.max("sls_order_dt"))).alias("several_dates"),
+    ).where("several_customers OR several_dates")
+
+
 def price_outliers(clean_sales: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
     """Find the prices far from their product's exact median, which multiply out and so pass other checks.
 

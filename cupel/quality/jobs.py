@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel import schemas
+from cupel.operators.numbering import sort_rows
 from cupel.plans import gold
 from cupel.plans.inputs import Source, open_inputs
 from cupel.quality import checks, profiles, quarantine, reconciliation, reports
+from cupel.sources.snapshot import read_extract_lines
 
 
 def check_customer_primary_key(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,7 +55,8 @@ def check_sales_date_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_sales_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Find raw amounts, quantities and prices that are missing, not positive or do not multiply out."""
-    return checks.inconsistent_sales_measures(open_inputs(spark, source).bronze.sales)
+    faulty = checks.inconsistent_sales_measures(open_inputs(spark, source).bronze.sales)
+    return sort_rows(faulty, schemas.SALES_MEASURES)
 
 
 def check_birthdate_range(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,6 +87,11 @@ def check_customer_join_fanout(spark: SparkSession, source: Source) -> DataFrame
     return checks.multiplied_customers(open_inputs(spark, source).silver)
 
 
+def check_repeated_erp_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the clean ERP keys that multiply customers, and tell plain copies from rows that contradict each other."""
+    return checks.repeated_erp_keys(open_inputs(spark, source).silver)
+
+
 def check_product_key_unique(spark: SparkSession, source: Source) -> DataFrame:
     """Find product numbers that have several rows in the product dimension."""
     return checks.repeated_product_numbers(gold.product_rows(open_inputs(spark, source).silver))
@@ -104,6 +112,11 @@ def check_repeated_order_lines(spark: SparkSession, source: Source) -> DataFrame
     return checks.repeated_order_lines(open_inputs(spark, source).bronze.sales)
 
 
+def check_order_consistency(spark: SparkSession, source: Source) -> DataFrame:
+    """Find orders whose clean lines name different customers or order dates, and so count twice in reports."""
+    return checks.inconsistent_orders(open_inputs(spark, source).silver.sales)
+
+
 def check_price_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Find clean order lines priced over ten times above or below their product's median."""
     return checks.price_outliers(open_inputs(spark, source).silver.sales)
@@ -129,6 +142,26 @@ def profile_country(spark: SparkSession, source: Source) -> DataFrame:
     return profiles.spellings(open_inputs(spark, source).bronze, "cntry").orderBy("cntry")
 
 
+def profile_category(spark: SparkSession, source: Source) -> DataFrame:
+    """List the raw category names, with the number of product versions under each."""
+    return profiles.label_usage(open_inputs(spark, source).bronze, "cat")
+
+
+def profile_subcategory(spark: SparkSession, source: Source) -> DataFrame:
+    """List the raw subcategory names, with the number of product versions under each."""
+    return profiles.label_usage(open_inputs(spark, source).bronze, "subcat")
+
+
+def profile_maintenance(spark: SparkSession, source: Source) -> DataFrame:
+    """List the raw maintenance flags, with the number of product versions under each."""
+    return profiles.label_usage(open_inputs(spark, source).bronze, "maintenance")
+
+
+def profile_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each archived extract file's size and line ends, and whether its header names the declared columns."""
+    return profiles.extract_files(read_extract_lines(spark, data_dir))
+
+
 def profile_code_values(spark: SparkSession, source: Source) -> DataFrame:
     """Count every raw spelling in all coded columns."""
     return profiles.code_values(open_inputs(spark, source).bronze)

@@ -10,15 +10,15 @@ from pyspark.sql.types import DateType, StringType, StructField
 
 from cupel import schemas
 from cupel.functions.codes import prefer_source
-from cupel.functions.keys import loose_key
+from cupel.functions.keys import category_id, loose_key
 from cupel.functions.measures import total
 from cupel.layer import Layer
 from cupel.operators import checks
 from cupel.operators.columns import union_all
 from cupel.operators.history import current_versions
-from cupel.operators.joins import join
 from cupel.plans.silver import sales_repairs
 from cupel.session import local_rows
+from cupel.sources.extracts import table_of
 
 # The columns that hold codes or labels from a short list, with their tables.
 CODED_COLUMNS = {
@@ -46,6 +46,31 @@ def code_values(layer: Layer) -> DataFrame:
     return values.groupBy(*values.columns).agg(F.count("*").alias("row_count")).orderBy(*values.columns)
 
 
+def label_usage(layer: Layer, label: str) -> DataFrame:
+    """List the distinct values of a raw category label, with the number of product versions that carry each."""
+    versions = layer.products.groupBy(category_id(F.col("prd_key")).alias("id")).count()
+    labelled = checks.domain(layer.categories, ["id", label]).join(versions, "id", "left")
+    return labelled.groupBy(label).agg(total("count").alias("product_versions"))
+
+
+def extract_files(lines: DataFrame) -> DataFrame:
+    """Describe each extract file, and say whether its header names the declared columns in their order.
+
+    Fields bind by position, so no load notices two swapped columns of one type, or a missing header.
+    """
+    text = F.col("line_text")
+    files = lines.groupBy("file_name").agg(
+        F.min_by(text, "line_no").alias("header"),
+        (F.count("*") - 1).alias("data_lines"),
+        F.count_if(text.endswith("\r")).alias("crlf_lines"),
+        F.max(F.length(text)).alias("longest_line"),
+    )
+    table = table_of(F.col("file_name"))
+    declared = F.coalesce(*(F.when(table == name, ",".join(schema.names)) for name, schema in schemas.BRONZE.items()))
+    named = F.lower(F.translate("header", " \r\N{BYTE ORDER MARK}", ""))
+    return files.withColumn("header_matches", named == declared).dropna(subset=["header_matches"]).drop("header")
+
+
 def sales_repair(raw_sales: DataFrame) -> DataFrame:
     """Show each distinct faulty combination of amount, quantity and price beside what cleaning makes of it."""
     measures = schemas.SALES_MEASURES
@@ -55,8 +80,9 @@ def sales_repair(raw_sales: DataFrame) -> DataFrame:
 
 def gender_sources(silver: Layer) -> DataFrame:
     """Show every combination of the CRM's and the ERP's gender, and the one that wins."""
-    erp = silver.customer_details.selectExpr("cid AS cst_key", "gen")
-    pairs = checks.domain(join(silver.customers, erp, ["cst_key"]), ["cst_gndr", "gen"])
+    crm = checks.domain(silver.customers, ["cst_key", "cst_gndr"])
+    erp = checks.domain(silver.customer_details, ["cid", "gen"])
+    pairs = checks.domain(crm.join(erp, crm.cst_key == erp.cid, "left"), ["cst_gndr", "gen"])
     return pairs.withColumn("new_gen", prefer_source(F.col("cst_gndr"), F.col("gen")))
 
 

@@ -46,7 +46,7 @@ class LatestCustomers:
         partition = F.pmod(whole_quotient(F.col("cst_id"), IDS_PER_PARTITION), MAX_PARTITIONS)
         ids = records.select("cst_id")
         touched = partitions_of(ids, partition)
-        standing = join(self.table.read(touched), ids, ["cst_id"], "left_semi")
+        standing = join(self.table.read(touched), ids, ["cst_id"], "left_semi", reduced=True)
         winners = _winners(standing.select("cst_id", "raw", "record_count").unionByName(_contenders(records)))
         return upsert(self.table, ids, winners, batch, partition, touched)
 

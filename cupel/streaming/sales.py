@@ -13,8 +13,11 @@ from cupel.functions.measures import is_inconsistent
 from cupel.incremental.feed import ChangeLog, live_lines
 from cupel.incremental.upsert import add_to_totals
 from cupel.operators.checks import any_of, is_out_of_order
+from cupel.operators.joins import join
+from cupel.operators.sizing import will_broadcast
 from cupel.plans import gold
 from cupel.plans.silver import clean_sales
+from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import AUDIT, Warehouse
 from cupel.streaming.landing import Landing, start
 
@@ -61,8 +64,18 @@ class FactAppender:
         return self.table.read()
 
     def _append(self, lines: DataFrame, batch: str) -> bool:
+        def in_use(members: DataFrame, key: str, sales_key: str) -> DataFrame:
+            """Narrow a large dimension to the batch's members, so that it is scanned but not shuffled."""
+            if will_broadcast(members):
+                return members
+            used = lines.select(F.col(sales_key).alias(key))
+            return materialize(join(members, used, [key], "left_semi", reduced=True))
+
         star = gold.read_star(self.warehouse)
-        known = gold.Dimensions(star.dim_customers, star.dim_products)
+        known = gold.Dimensions(
+            in_use(star.dim_customers.select("customer_id", "customer_key"), "customer_id", "sls_cust_id"),
+            in_use(star.dim_products.select("product_number", "product_key"), "product_number", "sls_prd_key"),
+        )
         return self.table.append(gold.fact_sales(lines, known), batch)
 
 

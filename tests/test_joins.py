@@ -22,11 +22,15 @@ UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def sides(spark):
     """Key 1 is hot on both sides, 2 and null only among the rows, and 3 only in the table."""
     pick = Random(0).choice
-    rows = [(pick([1] * 20 + [2] * 10 + [None] * 10 + [*range(30)]), pick(range(9))) for _ in range(400)]
-    table = [(pick([1] * 9 + [3] * 9 + [None, *range(10, 40)]), pick(range(9))) for _ in range(60)]
+    rows = [(pick([1] * 20 + [2] * 10 + [None] * 10 + [*range(30)]), pick(range(9))) for _ in range(800)]
+    table = [(pick([1] * 9 + [3] * 9 + [None, *range(10, 40)]), pick(range(9))) for _ in range(600)]
     return scattered(spark, rows, "key int, own int"), scattered(spark, table, "key int, other int")
 
 
+def test_hot_keys_are_found_on_either_side(sides):
+    assert [set(sizing.hot_keys(side, ["key"])) for side in sides] == [{(1,), (2,), (None,)}, {(1,), (3,)}]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("condition", [None, "own + 5 < other"])
 def test_salted_join_equals_plain_join(sides, no_broadcasts, how, condition):
@@ -53,6 +57,10 @@ def test_the_list_of_hot_keys_does_not_grow_with_the_data(spark):
     assert sizing.hot_keys(keys, ["key"]) == {(None,): 16}
 
 
+def test_no_key_of_a_short_list_is_hot(spark):
+    assert sizing.hot_keys(spark.range(10).selectExpr("id % 4 AS key"), ["key"]) == {}
+
+
 @pytest.mark.parametrize(("distinct_keys", "strategy"), [(20, "BroadcastHashJoin"), (20_000, "SortMergeJoin")])
 def test_a_computed_table_is_broadcast_only_if_it_measures_small(spark, distinct_keys, strategy):
     rows = materialize(spark.range(40_000).selectExpr("id", f"id % {distinct_keys} AS key"))

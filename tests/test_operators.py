@@ -19,7 +19,7 @@ from cupel.operators.changes import change_set
 from cupel.operators.columns import conform
 from cupel.operators.graph import connected_components
 from cupel.operators.itemsets import LARGE_BASKET, frequent_itemsets
-from cupel.operators.numbering import number_rows, rank_with_running_total
+from cupel.operators.numbering import number_rows, rank_with_running_total, sort_rows
 from cupel.operators.quantiles import exact_quantiles, value_counts
 from cupel.operators.similar_text import one_edit_pairs
 from cupel.session import local_rows
@@ -57,6 +57,14 @@ def test_rows_are_numbered_without_gaps_even_if_a_third_are_equal(spark, random,
     assert bag(numbered) == bag(expected)
 
 
+def test_sorting_spreads_equal_rows_over_partitions(spark, many_ranges):
+    values = [None] * 600 + list(range(300))
+    ordered = sort_rows(scattered(spark, list(zip(values)), "value int"), ["value"])
+    placed = ordered.select("value", F.spark_partition_id()).collect()
+    assert [value for value, _ in placed] == values
+    assert max(Counter(partition for _, partition in placed).values()) <= 300
+
+
 def test_running_totals_continue_across_ranges(spark, random, many_ranges):
     amounts = sorted((random.randrange(-50, 10**12) for _ in range(500)), reverse=True)
     ranked = rank_with_running_total(scattered(spark, list(zip(amounts)), "amount long"), [F.desc("amount")], "amount")
