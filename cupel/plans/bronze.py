@@ -19,8 +19,7 @@ from cupel.plans.refresh import draft_counting, refresh_layer
 from cupel.plans.run_log import Counts, LayerLoad, Run
 from cupel.session import local_rows
 from cupel.sources import extracts
-from cupel.storage.files import OwnFolder
-from cupel.storage.scratch import materialize, scratch_folder
+from cupel.storage.scratch import materialize, scratch_step
 from cupel.storage.table import Draft, Table
 from cupel.storage.warehouse import AUDIT, Warehouse
 
@@ -39,17 +38,16 @@ class TooManyRejectedLines(ValueError):
 
 
 class StagedExtract:
-    """The parsed lines of one table's files, held in scratch space until ``release`` is called.
+    """The parsed lines of one table's files, held in scratch space.
 
     ``data_lines`` and ``rows_rejected`` total all files. ``worst_file`` is the one with most rejected lines.
     """
 
     def __init__(self, table: str, lines: DataFrame):
         self.schema = schemas.BRONZE[table]
-        self._folder = scratch_folder(lines.sparkSession, "extract")
         is_bad = F.col("reason").isNotNull()
         parsed = extracts.parse_lines(lines, self.schema).withColumn("line_text", F.when(is_bad, F.col("line_text")))
-        self._lines = materialize(parsed, OwnFolder(self._folder, "lines")).withColumn("is_bad", is_bad)
+        self._lines = materialize(parsed).withColumn("is_bad", is_bad)
 
         header_is_bad = F.min_by("is_bad", "line_no")
         files = self._lines.groupBy("file_name").agg(
@@ -58,7 +56,7 @@ class StagedExtract:
             (F.count("*") - 1).alias("data_lines"),
             (F.count_if("is_bad") - header_is_bad.cast("int")).alias("rows_rejected"),
         )
-        self._headers = materialize(files, OwnFolder(self._folder, "headers"))
+        self._headers = materialize(files)
         self.data_lines, self.rows_rejected, self.worst_file = self._headers.agg(
             total("data_lines"), total("rows_rejected"), F.max(F.struct("rows_rejected", "file_name"))
         ).first()
@@ -80,10 +78,6 @@ class StagedExtract:
         headers = self._headers.where(kind)
         return join(self._lines.where(kind), headers, ["file_name", "line_no"], "left_anti", reduced=True)
 
-    def release(self) -> None:
-        """Give the scratch space back."""
-        self._folder.remove()
-
 
 def load_bronze(
     warehouse: Warehouse,
@@ -109,24 +103,19 @@ def load_bronze(
         draft, stored = draft_counting(table, extract.accepted().drop("file_name"))
         return draft, Counts(extract.data_lines, stored, extract.rows_rejected)
 
-    try:
+    with scratch_step(warehouse.spark):
         load = refresh_layer(warehouse, "bronze", schemas.TABLES, prepare, run, kept=finished)
         if staged:
             rejected_lines = union_all(extract.rejected() for extract in staged.values())
             quarantine_lines(warehouse, rejected_lines, f"{run.id}/{run.attempt}")
-    finally:
-        for extract in staged.values():
-            extract.release()
     return load
 
 
 def load_table(warehouse: Warehouse, source_dir: str, table: str) -> DataFrame:
     """Reload one raw table with all the lines that fit its schema, and return its stored rows."""
-    extract = StagedExtract(table, extracts.read_lines(warehouse.spark, source_dir, table))
-    try:
+    with scratch_step(warehouse.spark):
+        extract = StagedExtract(table, extracts.read_lines(warehouse.spark, source_dir, table))
         return warehouse.table("bronze", table).replace(extract.accepted().drop("file_name"))
-    finally:
-        extract.release()
 
 
 def quarantine_lines(warehouse: Warehouse, rejected: DataFrame, batch: str) -> None:

@@ -26,7 +26,7 @@ from cupel.operators.numbering import number_rows
 from cupel.plans.refresh import draft_counting, refresh_layer
 from cupel.plans.run_log import Counts, LayerLoad, LoadError, Run
 from cupel.session import run_concurrently
-from cupel.storage.scratch import materialize
+from cupel.storage.scratch import materialize, scratch_step
 from cupel.storage.table import Draft, Table
 from cupel.storage.warehouse import Warehouse
 
@@ -198,7 +198,8 @@ def publish_star(warehouse: Warehouse, silver: Layer | None = None, run: Run | N
         draft, stored = draft_counting(table, getattr(star, name))
         return draft, Counts(rows_out=stored)
 
-    return refresh_layer(warehouse, "gold", STAR_TABLES, prepare, run or Run(), all_or_nothing=True)
+    with scratch_step(warehouse.spark):
+        return refresh_layer(warehouse, "gold", STAR_TABLES, prepare, run or Run(), all_or_nothing=True)
 
 
 def read_star(warehouse: Warehouse) -> Star:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -48,10 +49,10 @@ def run_concurrently(
 ) -> list[Result]:
     """Run independent Spark actions side by side, so small tables do not leave the cluster idle.
 
-    Results come in the order of ``items``. Each action inherits the caller's job group and tags.
+    Results come in the order of ``items``. Each action inherits the caller's job group, tags and scratch step.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.storage.files import Folder, OwnFolder
 
 _run_folders: dict[str, OwnFolder] = {}
+_step_folder: ContextVar[OwnFolder | None] = ContextVar("step_folder", default=None)
 _lock = Lock()
 
 
@@ -32,7 +36,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     with _lock:
         if application not in _run_folders:
             _run_folders[application] = OwnFolder(Folder(spark, shared_location(spark)), "cupel")
-        return OwnFolder(_run_folders[application], purpose)
+        return OwnFolder(_step_folder.get() or _run_folders[application], purpose)
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, whatever it has put into scratch space. Its results must be stored by then."""
+    folder = scratch_folder(spark, "step")
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
 
 
 def clear_scratch(spark: SparkSession) -> None:

@@ -49,11 +49,7 @@ class ExtractStreams:
         def store(lines: DataFrame, batch: str) -> bool:
             if self.file_log.holds(batch):
                 return False
-            extract = StagedExtract(table, extracts.number_lines(lines))
-            try:
-                return self._store(extract, table, batch)
-            finally:
-                extract.release()
+            return self._store(StagedExtract(table, extracts.number_lines(lines)), table, batch)
 
         return start(extracts.locate_lines(text, source), self.warehouse, landing, f"extracts_{table}", store)
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cupel.schemas import without_widths
+from cupel.storage.scratch import scratch_step
 from cupel.storage.warehouse import Warehouse
 
 # Stores a micro-batch under a batch name, and tells whether it did or found it already stored.
@@ -41,7 +42,9 @@ def start(rows: DataFrame, warehouse: Warehouse, landing: Landing, name: str, st
     """Start or resume the stream ``name``, which hands each micro-batch of ``rows`` to ``store``."""
 
     def store_once(batch: DataFrame, number: int) -> None:
-        if not store(batch, f"{name}#{number}"):
+        with scratch_step(warehouse.spark):
+            is_new = store(batch, f"{name}#{number}")
+        if not is_new:
             # A replayed batch still has to be computed, or a stateful operator would not save its state.
             batch.write.format("noop").mode("append").save()
 

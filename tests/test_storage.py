@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cupel import schemas
 from cupel.plans import setup
-from cupel.storage.scratch import shared_location
+from cupel.session import run_steps
+from cupel.storage.scratch import materialize, scratch_step, shared_location
 from cupel.storage.warehouse import Warehouse
 from tests.support import Stopped, bag, stopping_after
 
@@ -20,6 +21,10 @@ def table(warehouse):
     return warehouse.table("silver", "numbers")
 
 
+def exists(file):
+    return Path(file.removeprefix("file:")).exists()
+
+
 def ids(table):
     """Read a table both directly and by its SQL name, which must agree."""
     stored = sorted(row.id for row in table.read().collect())
@@ -132,7 +137,7 @@ def test_set_up_declares_twelve_empty_tables_and_drops_others_only_on_reset(spar
     setup.create_layers(warehouse, reset=True)
     assert warehouse.tables() == []
     assert not spark.catalog.tableExists(table.sql_name)
-    assert all(Path(file.removeprefix("file:")).exists() for file in files)
+    assert all(map(exists, files))
 
 
 def test_names_that_could_leave_the_warehouse_are_refused(warehouse):
@@ -140,6 +145,16 @@ def test_names_that_could_leave_the_warehouse_are_refused(warehouse):
         warehouse.table("silver", "../elsewhere")
 
 
+def test_a_step_removes_its_own_scratch_files_and_no_others(spark):
+    def scratch_file():
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    before = scratch_file()
+    with scratch_step(spark):
+        within = [scratch_file(), *run_steps(spark, scratch_file)]
+    assert [exists(file) for file in (before, *within, scratch_file())] == [True, False, False, True]
+
+
 def test_a_cluster_has_to_name_its_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///checkpoints"})

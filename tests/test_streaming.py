@@ -21,7 +21,16 @@ from cupel.streaming.extracts import ExtractStreams
 from cupel.streaming.landing import Landing, await_all
 from cupel.streaming.sales import CleanChanges, DailySales, FactAppender, HourlyQuality
 from tests.odd_snapshot import odd_tables
-from tests.support import SNAPSHOT_TABLES, assert_same_result, bag, raw, stopping_after, write_files, write_parquet
+from tests.support import (
+    SNAPSHOT_TABLES,
+    assert_same_result,
+    bag,
+    raw,
+    settings,
+    stopping_after,
+    write_files,
+    write_parquet,
+)
 
 FEED = "crm_sales_feed"
 TABLES = odd_tables()
@@ -56,10 +65,12 @@ def test_the_newest_record_wins_whenever_it_arrives(spark, warehouse, tmp_path):
     assert bag(run_with_a_stop(LatestCustomers(warehouse), tmp_path, schemas.CUSTOMERS)) == bag(expected)
 
 
-def test_the_streamed_fact_equals_the_built_one(spark, warehouse, tmp_path, odd_dir):
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_the_streamed_fact_equals_the_built_one(spark, warehouse, tmp_path, odd_dir, threshold):
     silver = Snapshot(spark, odd_dir).silver
     gold.publish_star(warehouse, silver.with_table(schemas.SALES, silver.sales.where("false"))).raise_if_failed()
-    fact = run_with_a_stop(FactAppender(warehouse), tmp_path, schemas.SALES, commits=1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        fact = run_with_a_stop(FactAppender(warehouse), tmp_path, schemas.SALES, commits=1)
     assert_same_result(fact, odd_dir, statement("gold_fact_sales"))
 
 
