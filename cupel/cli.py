@@ -43,7 +43,7 @@ logger = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load failed."""
+    """Run one command. The exit status is 1 if a load failed or a table is missing."""
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "jobs":
@@ -56,10 +56,11 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(f"{options.job} runs on a snapshot only")
         if options.cutoff and not takes(job, "cutoff"):
             parser.error(f"{options.job} takes no cutoff")
+    logging.basicConfig(format="%(levelname)s %(message)s")
     spark = start_session()
     try:
         options.run(spark, options)
-    except LoadError as error:
+    except (LoadError, FileNotFoundError) as error:
         logger.error("%s", error)
         return 1
     finally:

@@ -114,7 +114,7 @@ def resume(warehouse: Warehouse, run_id: str, layer: str) -> tuple[Run, set[str]
     entries = read(warehouse).where(F.col("run_id") == run_id)
     attempts, tables = entries.agg(F.max("attempt"), F.collect_set(F.when(finished, F.col("table_name")))).first()
     if attempts is None:
-        raise LookupError(f"the run log has no run {run_id}")
+        raise LoadError(f"the run log has no run {run_id}")
     return Run(run_id, attempts + 1), set(tables)
 
 

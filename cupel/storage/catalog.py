@@ -1,15 +1,13 @@
-"""Names for SQL users. Every entry is an external table, so no catalog command touches a data file."""
+"""Names for SQL users. Entries are external tables and views, so no catalog command touches a data file."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
@@ -22,26 +20,63 @@ def drop_views(spark: SparkSession, database: str) -> None:
 
 
 def unregister(spark: SparkSession, name: str) -> None:
-    """Take a name out of the catalog. A managed table is refused, since dropping it deletes its files."""
-    if not spark.catalog.tableExists(name):
+    """Take a name out of the catalog."""
+    kind = _own_kind(spark, name)
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+        unregister(spark, _parts_table(name))
+    elif kind:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def point_at_folder(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+    """Make ``name`` a table over one folder of Parquet files. If it is one already, it moves in one step."""
+    kind = _own_kind(spark, name)
+    if kind == "EXTERNAL":
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
         return
-    _require_external(spark, name)
-    spark.sql(f"DROP TABLE {name}")
+    if kind:
+        unregister(spark, name)
+    spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet LOCATION {_quoted(location)}")
+
+
+def point_at_parts(spark: SparkSession, name: str, schema: StructType, location: str, parts: Collection[str]) -> None:
+    """Make ``name`` a view of several folders under ``location``.
+
+    The folders become partitions of a helper table. Partitions change one at a time, but a view that selects
+    them changes in one step.
+    """
+    kind, helper = _own_kind(spark, name), _parts_table(name)
+    if kind != "VIEW":
+        unregister(spark, helper)
+        layout = f"({_columns(schema)}, _part string) USING parquet PARTITIONED BY (_part)"
+        spark.sql(f"CREATE TABLE {helper} {layout} LOCATION {_quoted(location)}")
+    folders = (f"PARTITION (_part = {_quoted(part)}) LOCATION {_quoted(f'{location}/{part}')}" for part in parts)
+    spark.sql(f"ALTER TABLE {helper} ADD IF NOT EXISTS {' '.join(folders)}")
+    if kind == "EXTERNAL":
+        unregister(spark, name)
+    chosen = ", ".join(map(_quoted, parts))
+    verb = "ALTER" if kind == "VIEW" else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS SELECT * EXCEPT (_part) FROM {helper} WHERE _part IN ({chosen})")
+
+
+def _own_kind(spark: SparkSession, name: str) -> str | None:
+    """Say what ``name`` is, if anything. A managed table is refused, since dropping it would delete its files."""
+    if not spark.catalog.tableExists(name):
+        return None
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "EXTERNAL" or (kind == "VIEW" and spark.catalog.tableExists(_parts_table(name))):
+        return kind
+    raise ValueError(f"{name} is taken by a table or view that does not belong to this warehouse")
 
 
-def register(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Define ``name`` over Parquet files, in place of any earlier definition."""
-    unregister(spark, name)
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_quoted(location)}")
+def _parts_table(name: str) -> str:
+    return f"{name}__parts"
 
 
-def repoint(spark: SparkSession, name: str, location: str) -> None:
-    """Point a name at other files of the same schema. The name is never missing in between."""
-    _require_external(spark, name)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+def _columns(schema: StructType) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
-def _require_external(spark: SparkSession, name: str) -> None:
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is taken by a table or view that does not belong to this warehouse")
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -89,12 +89,9 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Return the rows as of now, whatever is written later: all, or those of some partition labels."""
         note = self._existing()
-        folders = [
-            f"{self.folder.location}/{part}"
-            for label, part in note.parts.items()
-            if partitions is None or label in partitions
-        ]
-        return self.spark.read.schema(without_widths(StructType.fromJson(note.schema))).parquet(*folders)
+        parts = [part for label, part in note.parts.items() if partitions is None or label in partitions]
+        schema = without_widths(StructType.fromJson(note.schema))
+        return self.spark.read.schema(schema).parquet(*self._locations(parts))
 
     def create(self, schema: StructType) -> None:
         """Start afresh as an empty table with declared columns."""
@@ -151,7 +148,8 @@ class Table:
         note = self._latest()
         if note.holds(batch):
             # The earlier attempt may have stopped between the note and the catalog.
-            self._tell_catalog(note, note)
+            with _update_lock:
+                self.publish()
             return False
         schema = _declared(note, rows.schema)
         if note.schema and not schema:
@@ -181,9 +179,13 @@ class Table:
         return [f"{self.folder.location}/{name}" for name in self.folder.names("rows-*") if name not in used]
 
     def publish(self) -> None:
-        """Enter the table in this session's catalog, for sessions that have no lasting metastore."""
+        """Point the table's SQL name at its present rows. A session without a lasting metastore starts with this."""
         note = self._existing()
-        catalog.register(self.spark, self.sql_name, StructType.fromJson(note.schema), self._location(note))
+        schema, parts = StructType.fromJson(note.schema), list(note.parts.values())
+        if len(parts) > 1:
+            catalog.point_at_parts(self.spark, self.sql_name, schema, self.folder.location, parts)
+        else:
+            catalog.point_at_folder(self.spark, self.sql_name, schema, *self._locations(parts))
 
     def _latest(self) -> _Note:
         note = self._last_seen
@@ -197,12 +199,8 @@ class Table:
             raise FileNotFoundError(f"there is no table {self.sql_name} in {self.folder.location}")
         return note
 
-    def _location(self, note: _Note) -> str:
-        parts = list(note.parts.values())
-        if not parts:
-            return (self.folder / "empty").create().location
-        pattern = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
-        return f"{self.folder.location}/{pattern}"
+    def _locations(self, parts: list[str]) -> list[str]:
+        return [f"{self.folder.location}/{part}" for part in parts] or [(self.folder / "empty").create().location]
 
     def _write_note(
         self, previous: _Note, schema: StructType | None, parts: dict[str, str], batches: dict[str, int]
@@ -210,14 +208,9 @@ class Table:
         note = _Note(previous.version + 1, schema and schema.jsonValue(), parts, batches)
         self._notes.write_text(_note_name(note.version), json.dumps(asdict(note)))
         self._last_seen = note
-        self._tell_catalog(previous, note)
-
-    def _tell_catalog(self, previous: _Note, note: _Note) -> None:
-        if note.schema is None:
+        if note.schema != previous.schema:
             catalog.unregister(self.spark, self.sql_name)
-        elif note.schema == previous.schema and self.spark.catalog.tableExists(self.sql_name):
-            catalog.repoint(self.spark, self.sql_name, self._location(note))
-        else:
+        if schema is not None:
             self.publish()
 
 

@@ -80,7 +80,7 @@ def test_a_failed_load_keeps_old_rows_and_restarts_at_the_failed_table(spark, wa
     assert (second.run.attempt, statuses(second)) == (2, ["kept"] * 3 + ["loaded"] * 3)
     assert bag(warehouse.layer("bronze").locations) == bag([("new", "US")])
     assert warehouse.layer("bronze").customers.count() == 1
-    with pytest.raises(LookupError):
+    with pytest.raises(LoadError, match="has no run"):
         bronze.load_bronze(warehouse, str(tmp_path), restart="no such run")
 
 

@@ -124,6 +124,11 @@ def test_sql_export_and_housekeeping(spark, loaded, tmp_path, capsys):
     assert len((current_export(Folder(spark, str(tmp_path))) / "sales").names("order_year=*")) == 3
 
 
+def test_a_warehouse_that_was_never_loaded_is_reported_plainly(spark, tmp_path, caplog):
+    assert command(Warehouse(spark, str(tmp_path), "never_loaded"), "run", "sales_cube") == 1
+    assert "there is no table never_loaded_gold.sales_flat" in caplog.text
+
+
 def test_the_job_list_describes_every_job(capsys):
     assert cli.main(["jobs"]) == 0
     listed = capsys.readouterr().out.splitlines()

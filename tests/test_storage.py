@@ -55,6 +55,18 @@ def test_a_batch_goes_in_once_even_if_the_job_stopped_right_after_it(spark, tabl
     assert ids(table) == [0, 1, 2, 3]
 
 
+def test_the_sql_name_follows_appends_reloads_and_new_columns(spark, table):
+    for rows in (spark.range(1).selectExpr("id", "'x' AS text"), spark.range(1)):
+        table.replace(rows)
+        assert ids(table) == [0]
+        for batch in ("second", "third"):
+            table.append(rows, batch)
+        assert bag(spark.table(table.sql_name)) == bag(rows.collect() * 3)
+    table.replace(spark.range(7, 8))
+    assert ids(table) == [7]
+    assert [entry.name for entry in spark.catalog.listTables(table.sql_name.partition(".")[0])] == ["numbers"]
+
+
 def test_a_series_remembers_only_its_highest_number(spark, table):
     table.append(spark.range(1), "stream#9")
     table.append(spark.range(1, 2), "stream#10")
