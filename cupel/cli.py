@@ -91,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--load-time", type=datetime.fromisoformat, help="stamp of the silver rows (default: now)")
     load.add_argument("--max-rejected", type=int, default=MAX_REJECTED_LINES, help="bad lines tolerated per file")
     load.add_argument("--strict-dates", action="store_true", help="fail on an impossible sales date")
+    load.add_argument("--loose-keys", action="store_true", help="link keys regardless of case and trailing spaces")
     load.add_argument("--restart", metavar="RUN_ID", help="resume a failed run after its last finished raw table")
 
     command("sql", _sql, stored, result).add_argument("query")
@@ -141,7 +142,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild all layers from CSV extracts, and show the quality reports."""
     warehouse = _warehouse(spark, options)
     full_load(
-        options.source, warehouse, options.load_time, options.max_rejected, options.strict_dates, options.restart
+        options.source,
+        warehouse,
+        options.load_time,
+        max_rejected=options.max_rejected,
+        strict_dates=options.strict_dates,
+        loose_keys=options.loose_keys,
+        restart=options.restart,
     )
     for layer in ("bronze", "gold"):
         warehouse.table(AUDIT, f"{layer}_quality_report").read().show(50, truncate=False)

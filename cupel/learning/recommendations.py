@@ -53,7 +53,10 @@ def recommend(history: DataFrame, offers: int = OFFERS) -> DataFrame:
     popularity = listed.groupBy("list", "product_number").agg(F.count("*").alias("buyers"))
     ranking = number_rows(popularity, ["list", F.desc("buyers"), "product_number"], "slot")
     lists = ranking.groupBy("list").agg(
-        F.min("slot").alias("top"), F.max("slot").alias("bottom"), F.sum("buyers").alias("list_buyers")
+        F.min("slot").alias("top"),
+        F.max("slot").alias("bottom"),
+        F.max("buyers").alias("top_buyers"),
+        F.sum("buyers").alias("list_buyers"),
     )
     crowd_weight, purchases = _crowd_weight(picks, lists)
 
@@ -62,6 +65,7 @@ def recommend(history: DataFrame, offers: int = OFFERS) -> DataFrame:
         "customer_id",
         "top",
         "bottom",
+        "top_buyers",
         (F.col("top") + F.col("owned") + (offers - 1)).alias("deep_enough"),
         (taste + crowd_weight / max(purchases, 1)).alias("score_per_buyer"),
     )
@@ -100,11 +104,14 @@ def _score() -> Column:
 
 
 def _with_floor(wanted: DataFrame, ranking: DataFrame) -> DataFrame:
-    """Add a score that all of a customer's offers reach, since one list alone has enough new products above it."""
+    """Add a score that all of a customer's offers reach, and leave out their lists that begin below it.
+
+    A list has enough new products down to its slot ``deep_enough``, so the score there is such a floor.
+    """
     deepest = wanted.withColumn("slot", F.when(F.col("deep_enough") <= F.col("bottom"), F.col("deep_enough")))
     floor = F.max(F.zeroifnull(_score())).over(Window.partitionBy("customer_id"))
     floored = join(deepest, ranking.select("slot", "buyers"), ["slot"]).withColumn("floor", floor)
-    return floored.drop("slot", "buyers")
+    return floored.where("score_per_buyer * top_buyers >= floor").drop("slot", "buyers", "top_buyers")
 
 
 def _slots(wanted: DataFrame) -> DataFrame:

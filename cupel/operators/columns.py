@@ -27,8 +27,8 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Column]
     if unknown := sorted(present - set(schema.names)):
         raise ValueError(f"the table has no columns {unknown}")
     absent = {name: defaults.get(name, F.lit(None)) for name in schema.names if name not in present}
-    casts = [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in without_widths(schema)]
-    return rows.withColumns(absent).selectExpr(*casts).toDF(*schema.names)
+    types = {column.name: column.dataType.simpleString() for column in without_widths(schema)}
+    return rows.withColumns(absent).selectExpr(*(f"CAST(`{name}` AS {types[name]}) AS `{name}`" for name in types))
 
 
 def wall_clock(moment: datetime) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cupel.plans import condensed, gold, setup
 from cupel.plans.bronze import MAX_REJECTED_LINES, load_bronze
-from cupel.plans.silver import load_silver
+from cupel.plans.silver import load_silver, with_loose_keys
 from cupel.quality import reports
 from cupel.session import run_steps
 from cupel.storage.warehouse import Warehouse
@@ -18,8 +18,10 @@ def full_load(
     source_dir: str,
     warehouse: Warehouse,
     load_time: datetime | None = None,
+    *,
     max_rejected: int | None = MAX_REJECTED_LINES,
     strict_dates: bool = False,
+    loose_keys: bool = False,
     restart: str | None = None,
 ) -> DataFrame:
     """Rebuild every layer from the CSV extracts under ``source_dir``, and return the flat sales table.
@@ -27,6 +29,9 @@ def full_load(
     If a table fails, it is logged, the later layers stay as they were and ``LoadError`` is raised; its run
     id can be passed as ``restart`` once the source is corrected. Quality findings are stored and stop
     nothing. Every table changes in one step, so a run that is killed can simply be repeated.
+
+    With ``loose_keys``, silver holds the text keys in upper case and without trailing spaces, so the sources
+    link as they would in a database that ignores both.
     """
     load_time = load_time or datetime.now()
     setup.create_layers(warehouse)
@@ -34,9 +39,10 @@ def full_load(
 
     loaded = load_bronze(warehouse, source_dir, max_rejected, restart)
     loaded.raise_if_failed()
-    load_silver(warehouse, load_time, strict_dates=strict_dates, run=loaded.run).raise_if_failed()
-    bronze, silver = warehouse.layer("bronze"), warehouse.layer("silver")
-    flat = warehouse.table("gold", "sales_flat")
+    bronze = warehouse.layer("bronze")
+    raw = with_loose_keys(bronze) if loose_keys else bronze
+    load_silver(warehouse, load_time, raw, strict_dates, loaded.run).raise_if_failed()
+    silver, flat = warehouse.layer("silver"), warehouse.table("gold", "sales_flat")
 
     def check_bronze() -> None:
         reports.bronze_report(warehouse, bronze, silver, load_time.date())

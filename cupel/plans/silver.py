@@ -106,6 +106,16 @@ def clean_locations(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"cid": keys.strip_separators(F.col("cid")), "cntry": codes.country(F.col("cntry"))})
 
 
+def with_loose_keys(bronze: Layer) -> Layer:
+    """Respell the text keys so that they link regardless of case and trailing spaces."""
+
+    def respell(table: str) -> DataFrame:
+        key = schemas.TEXT_KEYS[table]
+        return bronze[table].withColumn(key, keys.loose_key(F.col(key)))
+
+    return Layer(respell)
+
+
 def stamp(clean: DataFrame, table: str, load_time: datetime) -> DataFrame:
     """Lay clean rows out like their silver table, with the load time on each."""
     return conform(clean, schemas.SILVER[table], {schemas.LOAD_TIME: wall_clock(load_time)})

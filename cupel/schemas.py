@@ -70,6 +70,15 @@ _RAW: dict[str, dict[str, DataType]] = {
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 SALES_MEASURES = ("sls_sales", "sls_quantity", "sls_price")
 SALES_LINE_KEY = ("sls_ord_num", "sls_prd_key")
+# The text columns on which the tables are linked.
+TEXT_KEYS = {
+    CUSTOMERS: "cst_key",
+    PRODUCTS: "prd_key",
+    SALES: "sls_prd_key",
+    CUSTOMER_DETAILS: "cid",
+    LOCATIONS: "cid",
+    CATEGORIES: "id",
+}
 
 _CLEAN = _RAW | {
     PRODUCTS: {"prd_id": _LONG, "cat_id": _TEXT} | _RAW[PRODUCTS],

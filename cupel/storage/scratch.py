@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,7 +23,7 @@ def shared_location(spark: SparkSession) -> str:
     location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if location:
         return location
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
     return context.getCheckpointDir()

@@ -58,7 +58,7 @@ class Warehouse:
     def tables(self, dropped: bool = False) -> list[Table]:
         """List the tables of all layers; with ``dropped`` also those of which only unused folders are left."""
         layers = (*DATA_LAYERS, AUDIT)
-        found = [self.table(layer, name) for layer in layers for name in (self.folder / layer).names()]
+        found = [self.table(layer, name) for layer in layers for name in (self.folder / layer).names("[a-z]*")]
         return [table for table in found if dropped or table.exists()]
 
     def layer(self, layer: str) -> Layer:

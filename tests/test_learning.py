@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import islice
+from random import Random
 
 import numpy as np
 import pytest
 
 from cupel import schemas
 from cupel.learning import demand, jobs, recommendations, repeat_purchase, segments
+from cupel.learning.product_categories import CategoryModel
 from cupel.plans.inputs import Snapshot
 from cupel.session import local_rows
 from cupel.sql_definitions import statement
 from cupel.storage.scratch import materialize
-from tests.support import duck, sample_dir
+from tests.support import duck, sample_dir, scattered
 
 CUTOFF = date(2024, 7, 1)
 
@@ -72,6 +74,19 @@ def test_segments_are_tighter_than_spending_scores(spark):
     assert scatter(buyers.segment) <= 0.8 * scatter(buyers.monetary_score)
 
 
+def test_planted_segments_are_found_in_order_of_spending(spark, warehouse):
+    kinds = [(900, 1, -40), (700, 1, 300), (10, 2, 900), (300, 30, 20_000), (3, 60, 90_000)]
+    rows = [
+        (kind, days + noise % 3, orders, amount + noise)
+        for kind, (days, orders, amount) in enumerate(kinds)
+        for noise in range(30)
+    ]
+    buyers = scattered(spark, rows, "kind int, recency_days int, order_count long, sales_amount long")
+    segmenter = segments.Segmenter(warehouse)
+    segmenter.fit(buyers)
+    assert segmenter.assign(buyers).where("segment = kind").count() == len(rows)
+
+
 def test_stored_segments_take_new_buyers_even_if_all_fitted_ones_were_equal(spark, warehouse):
     schema = "recency_days int, order_count long, sales_amount long"
     segments.Segmenter(warehouse).fit(local_rows(spark, [(3, 1, -20)] * 4, schema))
@@ -86,6 +101,18 @@ def test_repeat_purchases_are_ranked_and_calibrated(spark, scale):
     assert ((buyers.probability - outcome) ** 2).mean() <= 0.8 * outcome.var(ddof=0)
 
 
+def test_regulars_are_told_from_buyers_who_came_once(spark, warehouse):
+    random, start = Random(0), date(2021, 1, 1)
+    regulars = [(buyer, start + timedelta(day)) for buyer in range(60) for day in range(buyer * 12, 1460, 40)]
+    passers_by = [(-buyer, start + timedelta(random.randrange(1270))) for buyer in range(1, 200)]
+    odd = [(-900, date(1000, 1, 1)), (-901, date(9999, 12, 31))]
+    days = scattered(spark, regulars + passers_by + odd, "customer_id long, day date")
+    model = repeat_purchase.RepeatPurchaseModel(warehouse)
+    model.fit(days, CUTOFF)
+    verdicts = Counter((row.bought_again, row.probability > 0.5) for row in model.score(days, CUTOFF).collect())
+    assert verdicts == {(True, True): 60, (False, False): 200}
+
+
 def test_later_orders_do_not_change_a_repeat_probability(spark, warehouse):
     days = materialize(repeat_purchase.order_days(Snapshot(spark, sample_dir("sf0.001")).silver))
 
@@ -111,6 +138,28 @@ def test_offers_hit_more_customers_than_the_best_sellers_do(spark):
     assert hits > sum(not later[customer].isdisjoint(best_new(customer)) for customer in offers)
 
 
+def test_offers_equal_those_from_scoring_the_whole_catalogue(spark):
+    random = Random(0)
+    catalogue = [(f"P{number:03}", f"C{number % 12}") for number in range(120)]
+    owned = {0: set(catalogue[4:]), 1: set(catalogue)}
+    for customer in range(2, 150):
+        weights = [(8 if place % 12 == customer % 12 else 1) / (place + 5) for place in range(120)]
+        owned[customer] = set(random.choices(catalogue, weights, k=random.randrange(1, 12)))
+    rows = [(customer, *product) for customer in owned for product in owned[customer]]
+    history = scattered(spark, rows, "customer_id long, product_number string, category string")
+    found = recommendations.recommend(history, offers=6).collect()
+
+    buyers, in_category = Counter(row[1] for row in rows), Counter(row[2] for row in rows)
+    crowd = min(row.score / buyers[row.product_number] for row in found)
+    for customer, products in owned.items():
+        picks = Counter(category for _, category in products)
+        new = set(catalogue) - products
+        scores = {number: buyers[number] * (picks[kind] / in_category[kind] + crowd) for number, kind in new}
+        offers = [row for row in sorted(found) if row.customer_id == customer]
+        assert [row.score for row in offers] == pytest.approx(sorted(scores.values(), reverse=True)[:6])
+        assert [row.score for row in offers] == pytest.approx([scores[row.product_number] for row in offers])
+
+
 def test_a_small_catalogue_is_offered_whole(spark, odd_dir):
     assert checked_offers(spark, odd_dir, purchases(odd_dir)[0])
 
@@ -140,6 +189,16 @@ def test_categories_of_later_products_are_mostly_right(spark):
     assert wrong <= (tested.category != tested.category.mode()[0]).sum() / 2
 
 
+def test_the_stored_category_model_places_new_odd_and_missing_names(spark, warehouse):
+    schema = "product_name string, cost int, product_line string, category string"
+    known = [(f"Model{n} Tent", 300, "Road", "Shelter") for n in range(9)] + [("Tent peg", 2, "Road", None)]
+    known += [(f"Model{n} Bötchen", 5, "n/a", " boats") for n in range(9)]
+    new = [(" new TENT", 0, "Touring", "Shelter"), ("bötchen-x", -1, None, " boats"), (None, 290, "Road", "Shelter")]
+    CategoryModel(warehouse).fit(local_rows(spark, known, schema))
+    proposals = CategoryModel(warehouse).predict(local_rows(spark, new, schema)).collect()
+    assert [row.predicted_category for row in proposals] == [row.category for row in proposals]
+
+
 @pytest.mark.parametrize(
     ("job", "is_sound"),
     [

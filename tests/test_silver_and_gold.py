@@ -12,7 +12,7 @@ from cupel import schemas
 from cupel.plans import condensed, export, gold, jobs
 from cupel.plans.inputs import Snapshot
 from cupel.plans.run_log import LoadError
-from cupel.plans.silver import clean_layer
+from cupel.plans.silver import clean_layer, with_loose_keys
 from cupel.quality.reports import run_suite
 from cupel.session import local_rows
 from cupel.sources.exports import read_csv, write_csv
@@ -56,6 +56,23 @@ def test_the_star_schema_is_never_read_from_two_builds(spark, warehouse, odd_dir
         gold.read_star(warehouse)
 
 
+def test_loose_keys_link_what_differs_only_in_case_and_trailing_spaces(spark):
+    bronze = bronze_of(
+        spark,
+        {
+            schemas.CUSTOMERS: [(1, "k1", *[None] * 5)],
+            schemas.CUSTOMER_DETAILS: [("nasK1 ", None, "F")],
+            schemas.LOCATIONS: [("K-1", "DE")],
+            schemas.PRODUCTS: [(1, "ab-cd-P1", *[None] * 5)],
+            schemas.CATEGORIES: [("AB_CD ", "Tents", None, None)],
+            schemas.SALES: [("O1", "p1 ", 1, *[None] * 6), ("O2", " P1", None, *[None] * 6)],
+        },
+    )
+    silver = clean_layer(with_loose_keys(bronze), SNAPSHOT_TIME)
+    flat = gold.sales_flat(silver.sales, gold.dimensions(silver)).select("gender", "country", "category")
+    assert bag(flat) == bag([("Female", "Germany", "Tents"), (None, None, None)])
+
+
 def test_reports_count_the_copies_of_a_line_without_making_them(spark):
     copies = 2000
     bronze = bronze_of(

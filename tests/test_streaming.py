@@ -58,6 +58,21 @@ def test_each_change_is_stored_once(spark, warehouse, tmp_path):
     assert bag(stored) == bag(clean_sales(raw(spark, FEED, list(set(TABLES[FEED])))))
 
 
+def test_a_polling_stream_picks_up_files_that_land_while_it_runs(warehouse, tmp_path):
+    stream = CleanChanges(warehouse)
+    query = stream.start(Landing(str(tmp_path), poll_every="100 milliseconds"))
+    try:
+        write_parquet(tmp_path / "_arriving", TABLES[FEED], SNAPSHOT_TABLES[FEED])
+        (tmp_path / "_arriving").rename(tmp_path / "whole.parquet")
+        # The first wait may end with a poll that began before the file had landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert stream.read().count() == len(set(TABLES[FEED]))
+
+
 def test_the_newest_record_wins_whenever_it_arrives(spark, warehouse, tmp_path):
     records = TABLES[schemas.CUSTOMERS]
     seen = Counter(record[0] for record in records)
