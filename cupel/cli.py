@@ -37,6 +37,7 @@ MERGES = {
     "customers": deliveries.merge_customers,
     "products": deliveries.merge_products,
     "sales": deliveries.merge_sales,
+    "sales-summary": deliveries.refresh_summary,
 }
 
 logger = logging.getLogger(__name__)

@@ -36,11 +36,23 @@ def merge_products(warehouse: Warehouse, location: str, batch: str) -> DataFrame
 
 def merge_sales(warehouse: Warehouse, location: str, batch: str) -> DataFrame:
     """Apply rows of the change feed to the current order lines and to their summary, and return the summary."""
+    summary = _started_summary(warehouse)
+    summary.merge(_read(warehouse, location, schemas.SALES_FEED), batch)
+    return summary.read()
+
+
+def refresh_summary(warehouse: Warehouse, location: str, batch: str) -> DataFrame:
+    """Apply rows of the change feed to the summary alone. The order lines catch up at the next ``merge_sales``."""
+    summary = _started_summary(warehouse)
+    summary.refresh(_read(warehouse, location, schemas.SALES_FEED), batch)
+    return summary.read()
+
+
+def _started_summary(warehouse: Warehouse) -> RunningSummary:
     summary = RunningSummary(warehouse)
     if not summary.table.exists():
         summary.load(warehouse.layer("silver"))
-    summary.refresh(_read(warehouse, location, schemas.SALES_FEED), batch)
-    return summary.read()
+    return summary
 
 
 def _read(warehouse: Warehouse, location: str, schema: StructType) -> DataFrame:

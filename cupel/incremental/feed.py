@@ -19,6 +19,7 @@ DELETE = "D"
 
 _KEY = list(schemas.SALES_LINE_KEY)
 _COLUMNS = schemas.SALES_FEED.names
+_SERIES = "change log"
 
 
 def is_usable() -> Column:
@@ -37,24 +38,32 @@ def live_lines(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("change_type") != DELETE)
 
 
+def signed_lines(logged: DataFrame) -> DataFrame:
+    """List the lines that logged changes add, with a ``sign`` of 1, and those they take back, with -1."""
+    added = live_lines(logged.selectExpr(*_COLUMNS, "1 AS sign"))
+    return added.union(live_lines(logged.selectExpr("superseded.*", "-1 AS sign")))
+
+
 class ChangeLog:
-    """An append-only table of every change that has ever decided its line.
+    """An append-only table of every change that has ever decided its line, cleaned.
 
-    Deletes are logged too, so an older change that arrives later cannot bring a line back.
+    ``superseded`` holds the change that each one took over from, if any. Deletes are logged too, so an older
+    change that arrives later cannot bring a line back. Other tables follow the log, each at its own pace.
     """
 
     def __init__(self, table: Table):
         self.table = table
 
-    def record(self, feed: DataFrame, batch: str) -> DataFrame:
-        """Log the usable feed rows that are newer than all logged for their line, and return them cleaned.
-
-        ``superseded`` holds the change that each one takes over from, if any. Recording a batch again
-        returns the same rows.
-        """
+    def record(self, feed: DataFrame, batch: str) -> None:
+        """Log the usable feed rows that are newer than all logged for their line."""
         if not self.table.holds(batch):
-            self.table.append(self._news(feed.where(is_usable())).withColumn("batch", F.lit(batch)), batch)
-        return self.table.read().where(F.col("batch") == batch).drop("batch")
+            news = self._news(feed.where(is_usable()))
+            self.table.append(news.withColumn("log_version", F.lit(self.table.version() + 1)), batch)
+
+    def unseen_by(self, follower: Table) -> tuple[DataFrame, str]:
+        """Return the changes that ``follower`` lacks, and the batch name under which it is to store them."""
+        unseen = self.table.read().where(F.col("log_version") > follower.last_number(_SERIES))
+        return unseen, f"{_SERIES}#{self.table.version()}"
 
     def _news(self, usable: DataFrame) -> DataFrame:
         incoming = clean_sales(deciding_changes(usable))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel import schemas
-from cupel.incremental.feed import ChangeLog, is_usable, live_lines
+from cupel.incremental.feed import ChangeLog, deciding_changes, is_usable, live_lines
 from cupel.incremental.upsert import partitions_of, upsert
 from cupel.operators.joins import join
 from cupel.session import run_steps
@@ -17,20 +15,11 @@ from cupel.storage.warehouse import AUDIT, Warehouse
 _LINE = schemas.BRONZE[schemas.SALES].names
 
 
-@dataclass(frozen=True)
-class SalesDelta:
-    """What one batch does to the stored lines: all rows under ``keys`` are ``removed``, then ``added`` go in."""
-
-    batch: str
-    keys: DataFrame
-    removed: DataFrame
-    added: DataFrame
-
-
 class CurrentSales:
     """The stored table ``silver.current_sales``. ``change_id`` is null on lines that no change has touched.
 
-    It is partitioned by order year. Changes concern recent orders, so most years are never written again.
+    Recording a batch writes only that batch. Applying rewrites every order year that loses or gains a line,
+    and corrections reach far back, so on a large table it pays to record many batches and apply them together.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -45,26 +34,30 @@ class CurrentSales:
         self.table.replace(clean_sales.selectExpr(*_LINE, "bigint(NULL) AS change_id"), F.year("sls_order_dt"))
 
     def read(self) -> DataFrame:
-        """Return the stored lines."""
+        """Return the stored lines, as of the last time that changes were applied."""
         return self.table.read()
 
     def merge(self, feed: DataFrame, batch: str) -> None:
-        """Apply a batch of raw feed rows. Batches may overlap and come in any order of time."""
-        self.apply(self.prepare(feed, batch))
+        """Record a batch of raw feed rows and apply it at once."""
+        self.record(feed, batch)
+        self.apply()
 
-    def prepare(self, feed: DataFrame, batch: str) -> SalesDelta:
-        """Log a batch, quarantine its unusable rows, and work out what it will do to the stored lines."""
-        changes, _ = run_steps(
+    def record(self, feed: DataFrame, batch: str) -> None:
+        """Log a batch and quarantine its unusable rows. Batches may overlap and come in any order of time."""
+        run_steps(
             feed.sparkSession,
             lambda: self.log.record(feed, batch),
             lambda: self.quarantine.append(feed.where(~is_usable()), batch),
         )
-        keys = changes.select(*schemas.SALES_LINE_KEY)
-        removed = join(self.read(), keys, keys.columns, "inner", reduced=True)
-        return SalesDelta(batch, keys, removed, live_lines(changes).select(*_LINE, "change_id"))
 
-    def apply(self, delta: SalesDelta) -> None:
-        """Rewrite the order years that lose or gain a line, and commit them in one step."""
+    def lines_named_by(self, changes: DataFrame) -> DataFrame:
+        """Return the stored lines that have the key of any of ``changes``."""
+        return join(self.read(), changes, schemas.SALES_LINE_KEY, "left_semi", reduced=True)
+
+    def apply(self) -> None:
+        """Bring the stored lines up to date with all recorded batches, in one step."""
+        changes, batch = self.log.unseen_by(self.table)
+        added = live_lines(deciding_changes(changes)).select(*_LINE, "change_id")
         year = F.year("sls_order_dt")
-        touched = partitions_of(delta.removed.unionByName(delta.added), year)
-        upsert(self.table, delta.keys, delta.added, delta.batch, year, touched)
+        touched = partitions_of(self.lines_named_by(changes).unionByName(added), year)
+        upsert(self.table, changes.select(*schemas.SALES_LINE_KEY), added, batch, year, touched)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.incremental.feed import signed_lines
 from cupel.incremental.sales import CurrentSales
 from cupel.incremental.upsert import add_to_totals
 from cupel.layer import Layer
+from cupel.operators.columns import union_all
 from cupel.plans import gold
 from cupel.plans.condensed import condense, condensed_dimensions
 from cupel.session import run_steps
@@ -45,16 +45,22 @@ class RunningSummary:
         self._add(self.sales.read().withColumn("sign", F.lit(1)), "load")
 
     def refresh(self, feed: DataFrame, batch: str) -> None:
-        """Apply a batch of raw feed rows to the summary and to the order lines.
+        """Take a batch of raw feed rows into the summary. The stored order lines are read but not rewritten.
+
+        A line's first change takes back the loaded lines of its key. Any later one takes back the change before it.
+        """
+        self.sales.record(feed, batch)
+        changes, name = self.sales.log.unseen_by(self.table)
+        loaded = materialize(self.sales.lines_named_by(changes.where("superseded IS NULL")))
+        self._add(union_all([signed_lines(changes), loaded.withColumn("sign", F.lit(-1))]), name)
+
+    def merge(self, feed: DataFrame, batch: str) -> None:
+        """Refresh the summary, and then apply all changes so far to the order lines.
 
-        The summary goes first. If the job stops in between, the rerun skips the summary and finishes the
-        lines; the other way around, the removed lines could no longer be found.
+        The summary has to go first, while the lines that it takes back are still there.
         """
-        delta = self.sales.prepare(feed, batch)
-        delta = replace(delta, removed=materialize(delta.removed))
-        signed = delta.added.withColumn("sign", F.lit(1)).unionByName(delta.removed.withColumn("sign", F.lit(-1)))
-        self._add(signed, batch)
-        self.sales.apply(delta)
+        self.refresh(feed, batch)
+        self.sales.apply()
 
     def read(self) -> DataFrame:
         """Return the summary. As in a rebuilt one, a sum without any non-null value is null."""

@@ -54,10 +54,6 @@ class _Note:
     parts: dict[str, str] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
-    def holds(self, batch: str) -> bool:
-        series, number = _series_and_number(batch)
-        return self.batches.get(series, -1) >= number
-
 
 def partition_label(partition: Column) -> Column:
     """Spell a whole-number partition value, or null, as it appears in folder names."""
@@ -80,7 +76,16 @@ class Table:
 
     def holds(self, batch: str) -> bool:
         """Tell whether a batch has gone into the table since its last full reload."""
-        return self._latest().holds(batch)
+        series, number = _series_and_number(batch)
+        return self.last_number(series) >= number
+
+    def last_number(self, series: str) -> int:
+        """Give the highest number of a series that the table holds, or -1."""
+        return self._latest().batches.get(series, -1)
+
+    def version(self) -> int:
+        """Count how often the table has changed."""
+        return self._latest().version
 
     def first_batch(self) -> str | None:
         """Name the batch or series that the present rows began with."""
@@ -145,12 +150,12 @@ class Table:
 
         ``rows`` take the place of the partitions labelled ``replacing``, or of everything by default.
         """
-        note = self._latest()
-        if note.holds(batch):
+        if self.holds(batch):
             # The earlier attempt may have stopped between the note and the catalog.
             with _update_lock:
                 self.publish()
             return False
+        note = self._latest()
         schema = _declared(note, rows.schema)
         if note.schema and not schema:
             raise ValueError(f"batch {batch} does not have the columns of {self.sql_name}")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cupel import schemas
 from cupel.functions.dates import has_eight_digits, hour_start
 from cupel.functions.measures import is_inconsistent
-from cupel.incremental.feed import ChangeLog, live_lines
+from cupel.incremental.feed import ChangeLog, signed_lines
 from cupel.incremental.upsert import add_to_totals
 from cupel.operators.checks import any_of, is_out_of_order
 from cupel.operators.joins import join
@@ -103,17 +103,15 @@ class DailySales:
         return self.table.read()
 
     def _update(self, feed: DataFrame, batch: str) -> bool:
-        def amounts(changes: DataFrame, sign: int) -> DataFrame:
-            return live_lines(changes).selectExpr(
-                "sls_order_dt AS order_date",
-                f"{sign} AS line_count",
-                f"{sign} * sls_sales AS sales_amount",
-                f"{sign} * bigint(sls_quantity) AS quantity",
-            )
-
-        news = self.log.record(feed, batch)
-        signed = amounts(news, 1).unionByName(amounts(news.select("superseded.*"), -1))
-        return add_to_totals(self.table, signed, ["order_date"], "line_count", batch)
+        self.log.record(feed, batch)
+        changes, name = self.log.unseen_by(self.table)
+        amounts = signed_lines(changes).selectExpr(
+            "sls_order_dt AS order_date",
+            "sign AS line_count",
+            "sign * sls_sales AS sales_amount",
+            "sign * bigint(sls_quantity) AS quantity",
+        )
+        return add_to_totals(self.table, amounts, ["order_date"], "line_count", name)
 
 
 class HourlyQuality:

@@ -20,21 +20,35 @@ from tests.support import Stopped, assert_same_result, bag, duck, raw, stopping_
 def test_sales_and_summary_survive_late_batches_overlaps_and_stops(spark, warehouse, odd_dir):
     summary, feed = RunningSummary(warehouse), read_sales_feed(spark, odd_dir)
     summary.load(Snapshot(spark, odd_dir).silver)
-    # A refresh commits the log and the quarantine, then the summary, then the lines.
+    # A merge commits the log and the quarantine, then the summary, then the lines.
     for commits in (1, 2, 3):
         batch = feed.where(f"change_id % 3 = {3 - commits}")
         with stopping_after(commits), pytest.raises(Stopped):
-            summary.refresh(batch, f"batch {commits}")
-        summary.refresh(batch, f"batch {commits}")
+            summary.merge(batch, f"batch {commits}")
+        # Once a batch is recorded, the next merge finishes it too.
+        if commits != 2:
+            summary.merge(batch, f"batch {commits}")
     unusable = "change_type NOT IN ('I', 'U', 'D') OR sls_ord_num IS NULL OR sls_prd_key IS NULL"
     held = duck(odd_dir).table("crm_sales_feed").filter(unusable).fetchall()
     assert bag(summary.sales.quarantine.read()) == bag(held)
 
-    summary.refresh(feed, "everything again")
+    summary.merge(feed, "everything again")
     assert_same_result(summary.sales.read(), odd_dir, statement("merge_sales_changes"))
     assert_same_result(summary.read(), odd_dir, statement("refresh_sales_summary"))
 
 
+def test_refreshing_the_summary_leaves_the_lines_for_one_later_rewrite(spark, warehouse, null_keys_dir):
+    summary, feed = RunningSummary(warehouse), read_sales_feed(spark, null_keys_dir)
+    summary.load(Snapshot(spark, null_keys_dir).silver)
+    files = set(summary.sales.read().inputFiles())
+    for half in range(2):
+        summary.refresh(feed.where(f"change_id % 2 = {half}"), f"half {half}")
+    assert set(summary.sales.read().inputFiles()) == files
+    assert_same_result(summary.read(), null_keys_dir, statement("refresh_sales_summary"))
+    summary.sales.apply()
+    assert_same_result(summary.sales.read(), null_keys_dir, statement("merge_sales_changes"))
+
+
 def test_product_versions_may_arrive_in_any_order_and_a_replay_adds_none(spark, warehouse, null_keys_dir):
     versions, history = Snapshot(spark, null_keys_dir).bronze.products, ProductHistory(warehouse)
     history.load(versions.where("prd_id = 2"))
