@@ -33,6 +33,8 @@ _WORTH_MEASURING = 64
 # A broadcast beats a shuffle only if the rows come from at least this many times the table's input.
 _LOPSIDED = 3
 
+_SALT_COLUMNS = ("_row_piece", "_row_copy", "_row_copies", "_table_piece", "_table_copy", "_table_copies")
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -75,22 +77,22 @@ def join_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows
 
 
-def _match_columns(lookup: Lookup, side: str) -> dict[str, Column]:
-    """Give the values that one side is matched on names of their own, so self-joins are unambiguous."""
-    return {f"_{side}_{key}": loose_key(F.col(key)) if lookup.loose else F.col(key) for key in lookup.keys}
+def _match_values(lookup: Lookup) -> dict[str, Column]:
+    """Give the values that are matched, by the names they take in the table, so that self-joins are unambiguous."""
+    return {f"_table_{key}": loose_key(F.col(key)) if lookup.loose else F.col(key) for key in lookup.keys}
 
 
 def _choose_strategy(rows: DataFrame, lookup: Lookup) -> _Strategy:
-    row_keys, table_keys = _match_columns(lookup, "row"), _match_columns(lookup, "table")
-    table = lookup.table.withColumns(table_keys).drop(*lookup.keys)
+    keys = _match_values(lookup)
+    table = lookup.table.withColumns(keys).drop(*lookup.keys)
     filters_only = lookup.how in ("left_semi", "left_anti")
     if filters_only and lookup.where is None:
-        table = table.select(*table_keys).distinct()
+        table = table.select(*keys).distinct()
 
     if sizing.will_broadcast(table):
         return _Strategy(table)
 
-    table = table.dropna(subset=list(table_keys))
+    table = table.dropna(subset=list(keys))
     threshold = sizing.broadcast_threshold(rows.sparkSession)
     row_input, table_input = sizing.scanned_bytes(rows), sizing.scanned_bytes(table)
     lopsided = table_input * _LOPSIDED <= row_input and table_input <= _WORTH_MEASURING * threshold
@@ -101,49 +103,49 @@ def _choose_strategy(rows: DataFrame, lookup: Lookup) -> _Strategy:
         if size <= _MEMORY_PER_FILE_BYTE * threshold:
             return _Strategy(F.broadcast(table))
 
-    strategy = _Strategy(table, sizing.hot_keys(rows.withColumns(row_keys), list(row_keys)))
+    strategy = _Strategy(table, sizing.hot_keys(rows.withColumns(keys), list(keys)))
     # Cutting the table's side of a key is exact only if a row's fate does not depend on all its partners.
     if lookup.how == "inner" or (lookup.how == "left" and lookup.where is None):
-        return replace(strategy, table_pieces=sizing.hot_keys(table, list(table_keys)))
+        return replace(strategy, table_pieces=sizing.hot_keys(table, list(keys)))
     return strategy
 
 
 def _apply(rows: DataFrame, lookup: Lookup, strategy: _Strategy) -> DataFrame:
-    row_keys, table_keys = _match_columns(lookup, "row"), list(_match_columns(lookup, "table"))
-    rows, table, row_keys = rows.withColumns(row_keys), strategy.table, list(row_keys)
+    table, keys = strategy.table, _match_values(lookup)
+    conditions = [value == F.col(name) for name, value in keys.items()]
     if strategy.row_pieces or strategy.table_pieces:
-        rows, row_keys = _salted(rows, row_keys, "row", strategy)
-        table, table_keys = _salted(table, table_keys, "table", strategy)
-    conditions = [F.col(left) == F.col(right) for left, right in zip(row_keys, table_keys, strict=True)]
+        grid = _piece_grid(strategy, list(keys))
+        rows = _salted(rows, list(keys.values()), grid, "row", "table")
+        table = _salted(table, list(map(F.col, keys)), grid, "table", "row")
+        conditions.append(F.expr("_row_piece = _table_copy AND _row_copy = _table_piece"))
     if lookup.where is not None:
         conditions.append(lookup.where)
     joined = rows.join(table, conditions, lookup.how)
     if strategy.table_pieces and lookup.how == "left":
         # A copied row has a partner for certain, so a copy that met an empty piece is not an orphan.
-        joined = joined.where((F.col("_row_copies") == 1) | F.col(table_keys[0]).isNotNull())
-    return joined.drop(*row_keys, *table_keys, "_row_copies", "_table_copies")
+        joined = joined.where("_row_copies = 1 OR _table_piece IS NOT NULL")
+    return joined.drop(*keys, *_SALT_COLUMNS)
+
 
+def _piece_grid(strategy: _Strategy, keys: list[str]) -> DataFrame:
+    """List the hot keys with each side's number of pieces. They are at most a few per shuffle partition."""
+    columns = [StructField(f"_hot{key}", strategy.table.schema[key].dataType) for key in keys]
+    columns += [StructField(name, IntegerType()) for name in ("_row_pieces", "_table_pieces")]
+    grid = [
+        (*key, strategy.row_pieces.get(key, 1), strategy.table_pieces.get(key, 1))
+        for key in strategy.row_pieces | strategy.table_pieces
+    ]
+    return local_rows(strategy.table.sparkSession, grid, StructType(columns))
 
-def _salted(rows: DataFrame, keys: list[str], side: str, strategy: _Strategy) -> tuple[DataFrame, list[str]]:
+
+def _salted(rows: DataFrame, keys: list[Column], grid: DataFrame, side: str, other_side: str) -> DataFrame:
     """Put each row of a hot key into one piece of its own side, and copy it for each piece of the other.
 
     The piece follows from the row's input partition. That separates even identical rows and, unlike a
     random number, comes out the same when a lost task is run again.
     """
-    hot_keys = [f"_hot{key}" for key in keys]
-    key_fields = [StructField(hot, rows.schema[key].dataType) for hot, key in zip(hot_keys, keys, strict=True)]
-    schema = StructType([*key_fields, *(StructField(name, IntegerType()) for name in ("_across", "_down"))])
-    grid = [
-        (*key, strategy.row_pieces.get(key, 1), strategy.table_pieces.get(key, 1))
-        for key in strategy.row_pieces | strategy.table_pieces
-    ]
-    is_hot = [F.col(key).eqNullSafe(F.col(hot)) for key, hot in zip(keys, hot_keys, strict=True)]
-    marked = rows.join(F.broadcast(local_rows(rows.sparkSession, grid, schema)), is_hot, "left")
-
-    across, down = F.coalesce("_across", F.lit(1)), F.coalesce("_down", F.lit(1))
-    pieces, copies = (across, down) if side == "row" else (down, across)
-    piece, copy = f"_{side}_piece", f"_{side}_copy"
-    salted = marked.withColumns({piece: F.spark_partition_id() % pieces, f"_{side}_copies": copies})
-    salted = salted.withColumn(copy, F.explode(F.sequence(F.lit(0), copies - 1)))
-    salts = [piece, copy] if side == "row" else [copy, piece]
-    return salted.drop(*schema.names), [*keys, *salts]
+    is_hot = [key.eqNullSafe(F.col(hot)) for key, hot in zip(keys, grid.columns[: len(keys)], strict=True)]
+    pieces, copies = (F.coalesce(f"_{name}_pieces", F.lit(1)) for name in (side, other_side))
+    marked = rows.join(F.broadcast(grid), is_hot, "left")
+    salted = marked.withColumns({f"_{side}_piece": F.spark_partition_id() % pieces, f"_{side}_copies": copies})
+    return salted.withColumn(f"_{side}_copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop(*grid.columns)

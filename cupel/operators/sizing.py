@@ -12,10 +12,10 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from cupel.storage.scratch import materialize
 
-# Hot keys are looked for in a sample worth about this many bytes of input files.
-_SAMPLE_BYTES = 16 << 20
 # A hot key is cut into pieces of a quarter of an even partition, so that hashing spreads them well.
 _PIECES_PER_PARTITION = 4
+# Hot keys are looked for in a sample that gives each piece about this many bytes of input files.
+_SAMPLE_BYTES_PER_PIECE = 64 << 10
 # The other side is copied for every piece, which pays only for a piece with at least this many sampled rows.
 _SMALLEST_PIECE = 32
 # What a row and each of its fields take in a join's hash table, apart from text.
@@ -76,7 +76,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
     from a sample, which only steers how rows are spread: a wrong guess never changes a result.
     """
     pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLE_BYTES / max(scanned_bytes(rows), 1))
+    fraction = min(1.0, pieces * _SAMPLE_BYTES_PER_PIECE / max(scanned_bytes(rows), 1))
     sample = rows.select(*keys).sample(fraction, seed=0)
     counts = sample.groupingSets([list(keys), []], *keys).agg(
         F.count("*").alias("_rows"), F.grouping_id().alias("_is_total")

@@ -52,8 +52,8 @@ def test_finding_unknown_keys_does_not_shuffle_the_sales(snapshot, large_dimensi
 
 
 def test_sales_are_shuffled_by_customer_only_for_reports_that_show_customers(snapshot, large_dimensions):
-    assert "_row_sls_cust_id" in shuffle_keys(snapshot.sales("country"))
-    assert "_row_sls_cust_id" not in shuffle_keys(snapshot.sales("category"))
+    assert "sls_cust_id" in shuffle_keys(snapshot.sales("country"))
+    assert "sls_cust_id" not in shuffle_keys(snapshot.sales("category"))
 
 
 @pytest.mark.parametrize("name", ["check_sales_product_fk", "fact_sales_as_of", "top_products_by_market"])
