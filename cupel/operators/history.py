@@ -46,7 +46,7 @@ def close_validity(rows: DataFrame, keys: Sequence[str], start: str, end: str, t
     order = [start, *ties]
     within_salt = Window.partitionBy(*keys, "_salt").orderBy(*order)
     overtaken = F.lead(F.struct(start)).over(within_salt).eqNullSafe(F.struct(start))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _VERSION_SALTS)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(start, F.spark_partition_id()), _VERSION_SALTS))
     thinned = salted.withColumn("_salt", F.when(overtaken, F.col("_salt")))
     next_start = F.when(F.col("_salt").isNull(), F.lead(start).over(within_salt)).otherwise(F.col(start))
     return thinned.withColumn(end, F.date_sub(next_start, 1)).drop("_salt")

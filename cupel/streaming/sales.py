@@ -22,6 +22,15 @@ from cupel.storage.warehouse import AUDIT, Warehouse
 from cupel.streaming.landing import Landing, start
 
 
+def each_change_once(changes: DataFrame) -> DataFrame:
+    """Drop the changes that a stream has seen before, however long ago.
+
+    Each input split is thinned out first, so a change that is resent endlessly does not pile up in one task.
+    """
+    thinned = changes.withColumn("split", F.spark_partition_id()).dropDuplicates(["change_id", "split"])
+    return thinned.drop("split").dropDuplicates(["change_id"])
+
+
 class CleanChanges:
     """The stored table ``silver.sales_changes``: every change of the feed once, cleaned.
 
@@ -35,7 +44,7 @@ class CleanChanges:
     def start(self, landing: Landing) -> StreamingQuery:
         """Start or resume the stream of feed rows."""
         feed = landing.read_parquet(self.warehouse.spark, schemas.SALES_FEED)
-        changes = clean_sales(feed.dropDuplicates(["change_id"]))
+        changes = clean_sales(each_change_once(feed))
         self.table.create_if_missing(changes.schema)
         return start(changes, self.warehouse, landing, "sales_changes", self.table.append)
 
@@ -142,7 +151,7 @@ class HourlyQuality:
             F.lit(1).alias("change_count"),
             *(is_faulty.cast("int").alias(name) for name, is_faulty in faults.items()),
         )
-        once = flagged.dropDuplicates(["change_id"]).drop("change_id")
+        once = each_change_once(flagged).drop("change_id")
         return start(once, self.warehouse, landing, "hourly_feed_quality", self._update)
 
     def read(self) -> DataFrame:

@@ -58,6 +58,14 @@ def test_each_change_is_stored_once(spark, warehouse, tmp_path):
     assert bag(stored) == bag(clean_sales(raw(spark, FEED, list(set(TABLES[FEED])))))
 
 
+def test_copies_in_several_files_of_one_batch_are_stored_once(warehouse, tmp_path):
+    for name in ("sent", "sent again"):
+        write_parquet(tmp_path / name, TABLES[FEED], SNAPSHOT_TABLES[FEED])
+    stream = CleanChanges(warehouse)
+    await_all(stream.start(Landing(str(tmp_path))))
+    assert stream.read().count() == len(set(TABLES[FEED]))
+
+
 def test_a_polling_stream_picks_up_files_that_land_while_it_runs(warehouse, tmp_path):
     stream = CleanChanges(warehouse)
     query = stream.start(Landing(str(tmp_path), poll_every="100 milliseconds"))
