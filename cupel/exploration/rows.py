@@ -9,7 +9,6 @@ from cupel import schemas
 from cupel.functions.codes import COUNTRIES, UNKNOWN
 from cupel.functions.keys import ERP_CUSTOMER_PREFIX
 from cupel.functions.measures import line_amount
-from cupel.functions.text import map_codes
 from cupel.operators import checks, history
 from cupel.operators.columns import select_as, union_all
 from cupel.operators.numbering import number_rows, sort_rows
@@ -77,8 +76,9 @@ def lines_by_measure_fault(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def changes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the feed's rows by what they do to their order line."""
-    kind = map_codes(F.col("change_type"), {"I": "new", "U": "corrected", "D": "deleted"}, UNKNOWN)
+    """Count the feed's rows by what they do to their order line. As in the merge, the type has to be exact."""
+    known = F.expr("CASE change_type WHEN 'I' THEN 'new' WHEN 'U' THEN 'corrected' WHEN 'D' THEN 'deleted' END")
+    kind = F.coalesce(known, F.lit(UNKNOWN))
     return read_sales_feed(spark, data_dir).groupBy(kind.alias("kind")).agg(F.count("*").alias("row_count"))
 
 

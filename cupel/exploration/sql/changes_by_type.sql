@@ -1,4 +1,4 @@
-SELECT coalesce(MAP {'I': 'new', 'U': 'corrected', 'D': 'deleted'}[upper(trim(change_type, ' '))], 'n/a') AS kind,
+SELECT CASE change_type WHEN 'I' THEN 'new' WHEN 'U' THEN 'corrected' WHEN 'D' THEN 'deleted' ELSE 'n/a' END AS kind,
     count(*) AS row_count
 FROM crm_sales_feed
-GROUP BY ALL
+GROUP BY kind

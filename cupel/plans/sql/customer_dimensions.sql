@@ -6,13 +6,20 @@ SELECT
     ) AS customer_key,
     *
 FROM (
-    SELECT extract_no, cst_id, cst_key, cst_firstname, cst_lastname, cntry, cst_marital_status,
-        coalesce(nullif(cst_gndr, 'n/a'), gen, 'n/a'), bdate, cst_create_date
+    -- Silver's columns under their business names.
+    SELECT
+        extract_no,
+        cst_id AS customer_id,
+        cst_key AS customer_number,
+        cst_firstname AS first_name,
+        cst_lastname AS last_name,
+        cntry AS country,
+        cst_marital_status AS marital_status,
+        coalesce(nullif(cst_gndr, 'n/a'), gen, 'n/a') AS gender,
+        bdate AS birthdate,
+        cst_create_date AS create_date
     FROM tidy_customer_records
     LEFT JOIN silver_erp_cust_az12 AS details ON details.cid = cst_key
     LEFT JOIN silver_erp_loc_a101 AS locations ON locations.cid = cst_key
     WHERE recency = 1
-) AS customers (
-    extract_no, customer_id, customer_number, first_name, last_name, country, marital_status,
-    gender, birthdate, create_date
 )

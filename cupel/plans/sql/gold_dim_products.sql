@@ -7,10 +7,19 @@ SELECT
     ) AS product_key,
     *
 FROM (
-    SELECT prd_id, prd_key, prd_nm, cat_id, cat, subcat, maintenance, prd_cost, prd_line, prd_start_dt
-    FROM (FROM silver_crm_prd_info WHERE prd_end_dt IS NULL)
+    -- Silver's columns under their business names.
+    SELECT
+        prd_id AS product_id,
+        prd_key AS product_number,
+        prd_nm AS product_name,
+        cat_id AS category_id,
+        cat AS category,
+        subcat AS subcategory,
+        maintenance,
+        prd_cost AS cost,
+        prd_line AS product_line,
+        prd_start_dt AS start_date
+    FROM silver_crm_prd_info
     LEFT JOIN erp_px_cat_g1v2 ON id = cat_id
-) AS products (
-    product_id, product_number, product_name, category_id, category, subcategory, maintenance,
-    cost, product_line, start_date
+    WHERE prd_end_dt IS NULL
 )

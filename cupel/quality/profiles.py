@@ -56,7 +56,8 @@ def label_usage(layer: Layer, label: str) -> DataFrame:
 def extract_files(lines: DataFrame) -> DataFrame:
     """Describe each extract file, and say whether its header names the declared columns in their order.
 
-    Fields bind by position, so no load notices two swapped columns of one type, or a missing header.
+    Fields bind by position, so no load notices two swapped columns of one type, or a missing header. A file in
+    no table's folder is never loaded, and has a null ``header_matches``.
     """
     text = F.col("line_text")
     files = lines.groupBy("file_name").agg(
@@ -68,7 +69,7 @@ def extract_files(lines: DataFrame) -> DataFrame:
     table = table_of(F.col("file_name"))
     declared = F.coalesce(*(F.when(table == name, ",".join(schema.names)) for name, schema in schemas.BRONZE.items()))
     named = F.lower(F.translate("header", " \r\N{BYTE ORDER MARK}", ""))
-    return files.withColumn("header_matches", named == declared).dropna(subset=["header_matches"]).drop("header")
+    return files.withColumn("header_matches", named == declared).drop("header")
 
 
 def sales_repair(raw_sales: DataFrame) -> DataFrame:

@@ -1,2 +1,4 @@
-FROM (SELECT cst_id, count(*) AS row_count FROM crm_cust_info GROUP BY ALL)
-WHERE row_count > (cst_id IS NOT NULL)::INT
+SELECT cst_id, count(*) AS row_count
+FROM crm_cust_info
+GROUP BY cst_id
+HAVING row_count > 1 OR cst_id IS NULL

@@ -9,5 +9,5 @@ WITH declared AS (
 SELECT file_name, count(*) - 1 AS data_lines, count(*) FILTER (ends_with(line_text, chr(13))) AS crlf_lines,
     max(length(line_text))::INTEGER AS longest_line,
     lower(translate(arg_min(line_text, line_no), ' ' || chr(13) || chr(65279), '')) = header AS header_matches
-FROM extract_lines JOIN declared ON starts_with(file_name, table_name || '/')
+FROM extract_lines LEFT JOIN declared ON starts_with(file_name, table_name || '/')
 GROUP BY file_name, header
