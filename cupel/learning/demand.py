@@ -19,6 +19,8 @@ HORIZON_MONTHS = 6
 _POOLED_UNITS = 500
 # In the trend, a month counts half as much as the one a year later.
 _TREND_HALF_LIFE = 12
+# A slope from this many months of history counts half.
+_HALF_TRUSTED_MONTHS = 15
 
 
 def forecast_demand(sales: DataFrame, cutoff: date, horizon: int = HORIZON_MONTHS) -> DataFrame:
@@ -83,6 +85,7 @@ def _with_trend(series: DataFrame) -> DataFrame:
         return F.try_divide(F.sum(weight * value).over(category), F.sum(weight).over(category))
 
     slope = F.try_divide(mean(step * adjusted) - mean(step) * mean(adjusted), mean(step * step) - mean(step) ** 2)
-    # With a year of history or less, a slope would mostly be season.
-    trusted_slope = F.zeroifnull(F.when(F.count(weight).over(category) > 12, slope))
+    # Over few months a slope is mostly season. Its precision grows with the cube of their number.
+    precision = F.pow(F.count(weight).over(category) / _HALF_TRUSTED_MONTHS, 3)
+    trusted_slope = F.zeroifnull(slope) * precision / (precision + 1)
     return series.withColumn("trend", mean(adjusted) + trusted_slope * (step - mean(step)))

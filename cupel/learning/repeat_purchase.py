@@ -1,11 +1,13 @@
 """How likely a buyer is to order again in the next half year, by logistic regression.
 
-The model learns from the same season one year before the cutoff: features from the orders up to then, labels
-from the half year that followed. So nothing from the cutoff on can leak into it.
+The model learns from two earlier days: the start of the last half year, and the same season a year before the
+cutoff. Features come from the orders up to such a day and labels from those that followed, so nothing from the
+cutoff on can leak into it. A short history is cut in the middle instead, and its odds are scaled to half a year.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -20,6 +22,7 @@ from cupel.storage.warehouse import Warehouse
 
 HORIZON_MONTHS = 6
 
+_HORIZON_DAYS = 182
 _SEASON_MONTHS = 12
 _RECENT_MONTHS = (3, 6, 12)
 _INTERCEPT = "intercept"
@@ -27,8 +30,10 @@ _FEATURES = {
     "recency_years": "recency_days / 365",
     "log_recency": "log1p(recency_days)",
     "log_tenure": "log1p(tenure_days)",
-    "log_order_days": "log1p(order_days)",
-    **{f"log_order_days_{months}m": f"log1p(order_days_{months}m)" for months in _RECENT_MONTHS},
+    # Counts over long periods are taken per year of history, so that they mean the same at every cutoff.
+    "log_repeats_per_year": "log1p((order_days - 1) * 365 / history_days)",
+    "log_repeats_12m": "log1p(greatest(order_days_12m - 1, 0) * greatest(1, 365 / history_days))",
+    **{f"log_order_days_{months}m": f"log1p(order_days_{months}m)" for months in (3, 6)},
     # How many orders the buyer's usual pace would have brought since the last one. A quarter is added to
     # the active span, so that a single order does not look like a furious pace.
     "log_missed_orders": "log1p(recency_days * order_days / (tenure_days - recency_days + 90))",
@@ -41,7 +46,13 @@ def order_days(silver: Layer) -> DataFrame:
     return days.join(silver.customers.selectExpr("cst_id AS customer_id"), "customer_id", "left_semi")
 
 
-def buyers_at(days: DataFrame, cutoff: Column) -> DataFrame:
+def history_days(days: DataFrame, cutoff: date) -> int:
+    """Measure how far the orders before ``cutoff`` reach back, whatever a few stray dates say."""
+    age = F.datediff(F.lit(cutoff), "day")
+    return math.ceil(days.where(age > 0).agg(F.percentile(age, 0.99)).first()[0] or 1)
+
+
+def buyers_at(days: DataFrame, cutoff: Column, history_start: Column) -> DataFrame:
     """Describe everyone who ordered before ``cutoff``, and whether they ``bought_again`` within the horizon."""
     day = F.col("day")
     earlier = F.when(day < cutoff, day)
@@ -53,7 +64,8 @@ def buyers_at(days: DataFrame, cutoff: Column) -> DataFrame:
         *recent,
         F.bool_or((day >= cutoff) & (day < F.add_months(cutoff, HORIZON_MONTHS))).alias("bought_again"),
     )
-    return described.where("order_days > 0")
+    known_for = F.greatest(F.datediff(cutoff, history_start), F.lit(30))
+    return described.where("order_days > 0").withColumn("history_days", known_for)
 
 
 class RepeatPurchaseModel:
@@ -63,15 +75,18 @@ class RepeatPurchaseModel:
         self.table = warehouse.table("gold", "repeat_purchase_model")
 
     def fit(self, days: DataFrame, cutoff: date) -> None:
-        """Learn and store the weights. Without a year of history all are 0, which predicts one half."""
-        history = days.where(F.col("day") < cutoff)
-        examples = materialize(buyers_at(history, F.add_months(F.lit(cutoff), -_SEASON_MONTHS)))
+        """Learn and store the weights. With orders on fewer than two days all are 0, which predicts one half."""
+        history, span, end = days.where(F.col("day") < cutoff), history_days(days, cutoff), F.lit(cutoff)
+        start, labelled_days = F.date_sub(end, span), max(min(_HORIZON_DAYS, span // 2), 1)
+        earlier = [F.add_months(end, -_SEASON_MONTHS), F.date_sub(end, labelled_days)]
+        seasons = [buyers_at(history, day, start).withColumn("off_season", F.lit(n)) for n, day in enumerate(earlier)]
+        examples = materialize(seasons[0].union(seasons[1]))
         weights = [0.0] * (len(_FEATURES) + 1)
         if not examples.isEmpty():
-            features = array_to_vector(F.array(*map(F.expr, _FEATURES.values()))).alias("features")
-            regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-3)
+            features = array_to_vector(F.array(*map(F.expr, _FEATURES.values()), "off_season")).alias("features")
+            regression = GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-3)
             model = regression.fit(examples.select(features, F.col("bought_again").cast("double").alias("label")))
-            weights = [model.intercept, *model.coefficients.tolist()]
+            weights = [model.intercept + math.log(_HORIZON_DAYS / labelled_days), *model.coefficients.tolist()[:-1]]
         rows = zip([_INTERCEPT, *_FEATURES], weights, strict=True)
         self.table.replace(local_rows(days.sparkSession, rows, "feature string, weight double").coalesce(1))
 
@@ -79,6 +94,6 @@ class RepeatPurchaseModel:
         """Give each buyer's ``probability`` by the stored model, beside what is known of the outcome."""
         weights = dict(self.table.read().collect())
         log_odds = sum((F.expr(sql) * weights[name] for name, sql in _FEATURES.items()), F.lit(weights[_INTERCEPT]))
-        return buyers_at(days, F.lit(cutoff)).select(
+        return buyers_at(days, F.lit(cutoff), F.date_sub(F.lit(cutoff), history_days(days, cutoff))).select(
             "customer_id", "recency_days", "bought_again", (1 / (1 + F.exp(-log_odds))).alias("probability")
         )

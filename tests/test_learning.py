@@ -101,6 +101,17 @@ def test_repeat_purchases_are_ranked_and_calibrated(spark, scale):
     assert ((buyers.probability - outcome) ** 2).mean() <= 0.8 * outcome.var(ddof=0)
 
 
+@pytest.mark.parametrize("start", [date(2023, 7, 1), date(2023, 6, 1)])
+def test_about_a_year_of_history_is_enough_to_learn_from(spark, warehouse, start):
+    days = repeat_purchase.order_days(Snapshot(spark, sample_dir("sf0.1")).silver)
+    days, model = materialize(days.where(days.day >= start)), repeat_purchase.RepeatPurchaseModel(warehouse)
+    model.fit(days, CUTOFF)
+    buyers = model.score(days, CUTOFF).toPandas()
+    outcome = buyers.bought_again
+    assert area_under_curve(buyers.probability, outcome) >= area_under_curve(-buyers.recency_days, outcome) - 0.01
+    assert ((buyers.probability - outcome) ** 2).mean() <= 0.8 * outcome.var(ddof=0)
+
+
 def test_regulars_are_told_from_buyers_who_came_once(spark, warehouse):
     random, start = Random(0), date(2021, 1, 1)
     regulars = [(buyer, start + timedelta(day)) for buyer in range(60) for day in range(buyer * 12, 1460, 40)]
@@ -181,6 +192,13 @@ def test_a_forecast_repeats_a_steady_season_whatever_was_sold_later(spark):
     ]
 
 
+def test_a_short_history_still_gives_a_damped_trend(spark):
+    history = [("Tents", date(2023 + n // 12, n % 12 + 1, 9), 100 * n) for n in range(6, 18)]
+    sales = local_rows(spark, history, "category string, order_date date, quantity long")
+    first, second = (row.forecast for row in sorted(demand.forecast_demand(sales, CUTOFF).collect())[:2])
+    assert 10 < second - first < 90
+
+
 def test_categories_of_later_products_are_mostly_right(spark):
     products = jobs.predict_product_category(spark, sample_dir("sf0.1")).toPandas()
     tested = products.dropna(subset="category")
