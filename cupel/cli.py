@@ -9,17 +9,24 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel import schemas
 from cupel.incremental import deliveries
 from cupel.job_list import all_jobs, takes
-from cupel.plans import setup
-from cupel.plans.bronze import MAX_REJECTED_LINES
+from cupel.plans import run_log, setup
+from cupel.plans.bronze import MAX_REJECTED_LINES, load_bronze
+from cupel.plans.erasure import erase_customers
 from cupel.plans.export import export_sales
+from cupel.plans.freshness import stale_tables
 from cupel.plans.full_load import full_load
+from cupel.plans.inputs import open_inputs
+from cupel.plans.layers import refresh_stale, refresh_wide_tables
 from cupel.plans.run_log import LoadError
+from cupel.quality.reports import CheckError
 from cupel.session import start_session
+from cupel.sources.extracts import Extracts
 from cupel.storage.files import Folder
 from cupel.storage.scratch import clear_scratch
-from cupel.storage.warehouse import AUDIT, Warehouse
+from cupel.storage.warehouse import AUDIT, DATA_LAYERS, Warehouse
 from cupel.streaming.customers import LatestCustomers
 from cupel.streaming.extracts import ExtractStreams
 from cupel.streaming.landing import Landing, await_all
@@ -44,7 +51,7 @@ logger = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load failed or a table is missing."""
+    """Run one command. The exit status is 1 if a load failed, a check could not run or a table is missing."""
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "jobs":
@@ -57,11 +64,16 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(f"{options.job} runs on a snapshot only")
         if options.cutoff and not takes(job, "cutoff"):
             parser.error(f"{options.job} takes no cutoff")
+        if options.as_of and not takes(job, "source"):
+            parser.error(f"{options.job} takes no day to report on")
+    if options.command == "load" and options.layer in (None, "bronze"):
+        if not options.source and set(dict(options.path)) != set(schemas.TABLES):
+            parser.error("give --source, or a --path for every table")
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = start_session()
     try:
         options.run(spark, options)
-    except (LoadError, FileNotFoundError) as error:
+    except (LoadError, CheckError, FileNotFoundError) as error:
         logger.error("%s", error)
         return 1
     finally:
@@ -87,14 +99,31 @@ def _parser() -> argparse.ArgumentParser:
 
     command("init", _init, stored).add_argument("--reset", action="store_true", help="first drop every table")
 
-    load = command("load", _load, stored)
-    load.add_argument("--source", required=True, help="folder with one folder of CSV files per raw table")
-    load.add_argument("--load-time", type=datetime.fromisoformat, help="stamp of the silver rows (default: now)")
+    timed = argparse.ArgumentParser(add_help=False, parents=[stored])
+    timed.add_argument(
+        "--load-time", type=datetime.fromisoformat, default=datetime.now(), help="stamp of silver rows (default: now)"
+    )
+
+    load = command("load", _load, timed)
+    load.add_argument("--layer", choices=DATA_LAYERS, help="load only this; silver and gold as far as they are stale")
+    load.add_argument("--source", help="folder with one folder of CSV files per raw table")
+    load.add_argument(
+        "--path", type=_table_path, action="append", default=[], metavar="TABLE=PATH", help="a table's file or folder"
+    )
     load.add_argument("--max-rejected", type=int, default=MAX_REJECTED_LINES, help="bad lines tolerated per file")
     load.add_argument("--strict-dates", action="store_true", help="fail on an impossible sales date")
     load.add_argument("--loose-keys", action="store_true", help="link keys regardless of case and trailing spaces")
-    load.add_argument("--restart", metavar="RUN_ID", help="resume a failed run after its last finished raw table")
+    load.add_argument("--restart", metavar="RUN_ID", help="resume a stopped run after its last finished raw table")
+
+    update = command("update", _update, timed)
+    update.add_argument("--customers", required=True, help="Parquet file or folder with a full extract of raw customers")
+    update.add_argument("--changes", required=True, help="Parquet file or folder with sales changes")
+
+    erase = command("erase", _erase, timed)
+    erase.add_argument("--ids", required=True, help="Parquet file or folder with one column of customer ids")
+    erase.add_argument("--loose-keys", action="store_true", help="give this if the warehouse was loaded with it")
 
+    command("stale", _stale, stored)
     command("sql", _sql, stored, result).add_argument("query")
     command("export", _export, stored).add_argument("--target", required=True, help="folder of the exports")
     command("compact", _compact, stored)
@@ -117,10 +146,24 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--warehouse", help="folder of a loaded warehouse, which keeps what the job stores")
     source.add_argument("--snapshot", help="folder with the raw tables as Parquet")
     job.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model does not learn from")
+    job.add_argument("--as-of", type=date.fromisoformat, help="day to report on (default: that of the last load)")
     commands.add_parser("jobs", help="List the jobs that can be run.")
     return parser
 
 
+def _table_path(argument: str) -> tuple[str, str]:
+    table, _, path = argument.partition("=")
+    if table not in schemas.TABLES or not path:
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATH for one of {', '.join(schemas.TABLES)}")
+    return table, path
+
+
+def _extracts(options: argparse.Namespace) -> Extracts:
+    if not options.path:
+        return options.source
+    return {table: f"{options.source}/{table}" for table in schemas.TABLES} | dict(options.path)
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.name)
 
@@ -140,10 +183,13 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rebuild all layers from CSV extracts, and show the quality reports."""
+    """Rebuild all layers from CSV extracts and show the quality reports, or load one layer and show its log."""
     warehouse = _warehouse(spark, options)
+    if options.layer:
+        _load_layer(warehouse, options)
+        return
     full_load(
-        options.source,
+        _extracts(options),
         warehouse,
         options.load_time,
         max_rejected=options.max_rejected,
@@ -155,6 +201,37 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         warehouse.table(AUDIT, f"{layer}_quality_report").read().show(50, truncate=False)
 
 
+def _load_layer(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    setup.create_tables(warehouse, keep_existing=True)
+    if options.layer == "bronze":
+        load = load_bronze(warehouse, _extracts(options), options.max_rejected, options.restart)
+    else:
+        load = refresh_stale(warehouse, options.layer, options.load_time, options.strict_dates, options.loose_keys)
+    logged = run_log.outcomes(warehouse, options.layer)
+    logged.where(logged.run_id == load.run.id).show(50, truncate=False)
+    load.raise_if_failed()
+    if options.layer == "gold":
+        refresh_wide_tables(warehouse)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a customer extract and sales changes into silver and the star schema, without renumbering its keys."""
+    deliveries.update_star(_warehouse(spark, options), options.customers, options.changes, options.load_time)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase customers from the three layers, and list the folders of earlier versions that have to be deleted."""
+    ids = spark.read.parquet(options.ids)
+    for folder in erase_customers(_warehouse(spark, options), ids, options.load_time, options.loose_keys):
+        print(folder)
+
+
+def _stale(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the silver and gold tables that are older than what they are built from."""
+    for place in stale_tables(_warehouse(spark, options)):
+        print(".".join(place))
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL query on the warehouse's tables."""
     _warehouse(spark, options).publish()
@@ -194,4 +271,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job on a loaded warehouse or a snapshot folder."""
     settings = {"cutoff": options.cutoff} if options.cutoff else {}
-    _deliver(all_jobs()[options.job](spark, options.snapshot or _warehouse(spark, options), **settings), options)
+    source = options.snapshot or _warehouse(spark, options)
+    if options.as_of:
+        source = open_inputs(spark, source, options.as_of)
+    _deliver(all_jobs()[options.job](spark, source, **settings), options)

@@ -5,12 +5,15 @@ The first delivery of a kind starts its tables from the last full load. Later fu
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cupel import schemas
 from cupel.incremental.customers import CustomerRegister
 from cupel.incremental.products import ProductHistory
+from cupel.incremental.star import incremental_load
 from cupel.incremental.summary import RunningSummary
 from cupel.plans.silver import clean_customers
 from cupel.storage.warehouse import Warehouse
@@ -48,6 +51,12 @@ def refresh_summary(warehouse: Warehouse, location: str, batch: str) -> DataFram
     return summary.read()
 
 
+def update_star(warehouse: Warehouse, extract: str, feed: str, load_time: datetime) -> None:
+    """Merge a full extract of raw customers and rows of the change feed into silver and the star schema."""
+    customers = _read(warehouse, extract, schemas.BRONZE[schemas.CUSTOMERS])
+    incremental_load(warehouse, customers, _read(warehouse, feed, schemas.SALES_FEED), load_time)
+
+
 def _started_summary(warehouse: Warehouse) -> RunningSummary:
     summary = RunningSummary(warehouse)
     if not summary.table.exists():

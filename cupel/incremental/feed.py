@@ -28,9 +28,9 @@ def is_usable() -> Column:
     return names_line & F.col("change_type").isin(*CHANGE_TYPES).eqNullSafe(True)
 
 
-def deciding_changes(changes: DataFrame) -> DataFrame:
-    """Keep each line's latest change; of simultaneous ones, that with the highest id."""
-    return first_per_key(changes, _KEY, [F.desc("changed_at"), F.desc("change_id")])
+def deciding_changes(changes: DataFrame, *per: str) -> DataFrame:
+    """Keep each line's latest change, if asked ``per`` further columns; of simultaneous ones, the highest id."""
+    return first_per_key(changes, [*_KEY, *per], [F.desc("changed_at"), F.desc("change_id")])
 
 
 def live_lines(changes: DataFrame) -> DataFrame:

@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.incremental import customers
+from cupel.incremental.restatements import restatements
 from cupel.incremental.sales import CurrentSales
+from cupel.incremental.star import incremental_load
 from cupel.incremental.summary import RunningSummary
 from cupel.operators.changes import change_set
 from cupel.operators.columns import wall_clock
+from cupel.plans import gold
 from cupel.plans.inputs import Snapshot, Source, open_inputs
-from cupel.plans.silver import clean_customers
-from cupel.sources.snapshot import read_bronze, read_next_customers, read_sales_feed
+from cupel.plans.silver import clean_customers, load_silver
+from cupel.sources.snapshot import SNAPSHOT_TIME, read_bronze, read_next_customers, read_sales_feed
 from cupel.storage.warehouse import Warehouse
 
 # The summary is refreshed in the middle of the feed's quarter, and again at its end.
 MID_QUARTER = datetime(2025, 2, 15)
+NEXT_LOAD_TIME = datetime(2025, 4, 1)
 
 
 def customer_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +63,7 @@ def resolve_late_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean order lines, apply the feed of changes to them, and return them."""
     sales = CurrentSales(Warehouse.scratch(spark))
-    sales.load(Snapshot(spark, data_dir, for_loading=True).silver.sales)
+    sales.load(Snapshot(spark, data_dir).silver.sales)
     sales.merge(read_sales_feed(spark, data_dir), "feed")
     return sales.read()
 
@@ -69,8 +73,22 @@ def refresh_sales_summary(
 ) -> DataFrame:
     """Store the sales summary, and refresh it with the changes up to each cutoff and then with the rest."""
     summary, feed = RunningSummary(Warehouse.scratch(spark)), read_sales_feed(spark, data_dir)
-    summary.load(Snapshot(spark, data_dir, for_loading=True).silver)
+    summary.load(Snapshot(spark, data_dir).silver)
     cutoffs_passed = sum(((F.col("changed_at") >= wall_clock(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0))
     for period in range(len(cutoffs) + 1):
         summary.refresh(feed.where(cutoffs_passed == period), f"period {period}")
     return summary.read()
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each order month's revenue as it was known on every day that changed it."""
+    return restatements(Snapshot(spark, data_dir).silver.sales, read_sales_feed(spark, data_dir))
+
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and the star, update both from the next extract and the feed, and return the flat sales."""
+    warehouse = Warehouse.scratch(spark)
+    load_silver(warehouse, SNAPSHOT_TIME, read_bronze(spark, data_dir)).raise_if_failed()
+    gold.publish_star(warehouse).raise_if_failed()
+    incremental_load(warehouse, read_next_customers(spark, data_dir), read_sales_feed(spark, data_dir), NEXT_LOAD_TIME)
+    return gold.flatten_star(gold.read_star(warehouse))

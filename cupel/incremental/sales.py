@@ -2,28 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel import schemas
-from cupel.incremental.feed import ChangeLog, deciding_changes, is_usable, live_lines
-from cupel.incremental.upsert import partitions_of, upsert
+from cupel.incremental.feed import DELETE, ChangeLog, deciding_changes, is_usable, live_lines
 from cupel.operators.joins import join
 from cupel.session import run_steps
+from cupel.storage.scratch import materialize, scratch_step
+from cupel.storage.table import partition_label
 from cupel.storage.warehouse import AUDIT, Warehouse
 
-_LINE = schemas.BRONZE[schemas.SALES].names
+# A month is rewritten once changes add or remove this share of its lines.
+REWRITE_SHARE = 0.1
+
+_KEY = list(schemas.SALES_LINE_KEY)
+_LINE = [*schemas.BRONZE[schemas.SALES].names, "change_id"]
+_OVERLAID = f"""
+    SELECT {", ".join(_LINE)} FROM {{base}} LEFT ANTI JOIN {{overlay}} USING ({", ".join(_KEY)})
+    UNION ALL
+    SELECT {", ".join(_LINE)} FROM (
+        SELECT *, row_number() OVER (PARTITION BY {", ".join(_KEY)} ORDER BY changed_at DESC, change_id DESC) AS age
+        FROM {{overlay}}
+    )
+    WHERE age = 1 AND change_type != '{DELETE}'
+"""
 
 
 class CurrentSales:
-    """The stored table ``silver.current_sales``. ``change_id`` is null on lines that no change has touched.
+    """The view ``silver.current_sales``. ``change_id`` is null on lines that no change has touched.
 
-    Recording a batch writes only that batch. Applying rewrites every order year that loses or gains a line,
-    and corrections reach far back, so on a large table it pays to record many batches and apply them together.
+    Corrections reach far back, so rewriting all that a batch touches would rewrite everything. Instead the lines are
+    stored by order month, and changes are appended to an overlay that is read with them. A month takes its changes
+    in only when they are many, so what is written follows the changes and not the size of the table.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("silver", "current_sales")
+        self.warehouse = warehouse
+        self.base = warehouse.table("silver", "current_sales_base")
+        self.overlay = warehouse.table("silver", "current_sales_overlay")
         self.log = ChangeLog(warehouse.table("silver", "current_sales_changes"))
         self.quarantine = warehouse.table(AUDIT, "unusable_sales_changes")
 
@@ -31,11 +48,15 @@ class CurrentSales:
         """Start afresh from clean order lines, and forget the changes made to earlier ones."""
         if self.log.table.exists():
             self.log.table.drop()
-        self.table.replace(clean_sales.selectExpr(*_LINE, "bigint(NULL) AS change_id"), F.year("sls_order_dt"))
+        lines = clean_sales.withColumn("change_id", F.lit(None).cast("long")).select(_LINE)
+        self.overlay.create(lines.selectExpr("*", "localtimestamp() AS changed_at", "'' AS change_type").schema)
+        self.base.replace(lines, _month())
+        query = _OVERLAID.format(base=self.base.sql_name, overlay=self.overlay.sql_name)
+        self.warehouse.publish_view("silver", "current_sales", query)
 
     def read(self) -> DataFrame:
-        """Return the stored lines, as of the last time that changes were applied."""
-        return self.table.read()
+        """Return the lines as of the last time that changes were applied."""
+        return self._overlaid(self.base.read())
 
     def merge(self, feed: DataFrame, batch: str) -> None:
         """Record a batch of raw feed rows and apply it at once."""
@@ -51,13 +72,34 @@ class CurrentSales:
         )
 
     def lines_named_by(self, changes: DataFrame) -> DataFrame:
-        """Return the stored lines that have the key of any of ``changes``."""
-        return join(self.read(), changes, schemas.SALES_LINE_KEY, "left_semi", reduced=True)
+        """Return the lines beneath the overlay that have the key of any of ``changes``."""
+        return join(self.base.read(), changes, _KEY, "left_semi", reduced=True)
 
     def apply(self) -> None:
-        """Bring the stored lines up to date with all recorded batches, in one step."""
-        changes, batch = self.log.unseen_by(self.table)
-        added = live_lines(deciding_changes(changes)).select(*_LINE, "change_id")
-        year = F.year("sls_order_dt")
-        touched = partitions_of(self.lines_named_by(changes).unionByName(added), year)
-        upsert(self.table, changes.select(*schemas.SALES_LINE_KEY), added, batch, year, touched)
+        """Bring the lines up to date with all recorded batches, in one step."""
+        changes, batch = self.log.unseen_by(self.overlay)
+        self.overlay.append(changes.select(*_LINE, "changed_at", "change_type"), batch)
+        if self.overlay.read().count() > REWRITE_SHARE * self.base.read().count():
+            with scratch_step(self.warehouse.spark):
+                self._rewrite_busy_months()
+
+    def _overlaid(self, base: DataFrame) -> DataFrame:
+        return self.warehouse.spark.sql(_OVERLAID, base=base, overlay=self.overlay.read())
+
+    def _rewrite_busy_months(self) -> None:
+        """Move changes from the overlay into their months. A change that stands in both gives the same lines."""
+        changes, month = deciding_changes(self.overlay.read()), partition_label(_month())
+        touched = self.lines_named_by(changes).union(live_lines(changes).select(_LINE))
+        touched = materialize(touched.select(*_KEY, month.alias("month")))
+        sizes = dict(self.base.read().groupBy(month).count().collect())
+        counts = touched.groupBy("month").count().collect()
+        busy = [label for label, count in counts if count >= REWRITE_SHARE * sizes.get(label, 0)]
+
+        rows = self._overlaid(self.base.read(busy)).where(month.isin(busy))
+        self.base.update(rows, f"rewrite#{self.base.version()}", partition=_month(), replacing=busy)
+        waiting = join(changes, touched.where(~F.col("month").isin(busy)), _KEY, "left_semi", reduced=True)
+        self.overlay.update(waiting, f"rewrite#{self.overlay.version()}")
+
+
+def _month() -> Column:
+    return F.year("sls_order_dt") * 100 + F.month("sls_order_dt")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.incremental.feed import signed_lines
 from cupel.incremental.sales import CurrentSales
-from cupel.incremental.upsert import add_to_totals
+from cupel.incremental.totals import add_to_totals
 from cupel.layer import Layer
 from cupel.operators.columns import union_all
 from cupel.plans import gold

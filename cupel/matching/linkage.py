@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cupel.functions.codes import UNKNOWN
 from cupel.functions.dates import EARLIEST_BIRTHDATE
 from cupel.layer import Layer
-from cupel.operators.blocking import Likeness, earliest_alike
+from cupel.operators.blocking import Likeness, alike_pairs
 from cupel.operators.joins import Lookup, join_all
 from cupel.plans.gold import customer_rows
 from cupel.session import local_rows
@@ -37,11 +38,15 @@ FIELDS = tuple(LEVELS)
 
 # Sharing a rare value of these fields counts for more than sharing a common one.
 _WEIGHTED_BY_RARITY = ("first_name", "last_name", "birthdate")
-# What makes two customers worth comparing. Each combination needs just two of birth date and names, so that
-# any one may be missing or changed. It comes again with gender and country, which single out the closest.
+# What makes two customers worth comparing. Any one of birth date and names may be missing or changed. Names alone
+# would pair all who share a common one, so they have to come with most of the birth date, unless one side has none.
 _BORN, _NAMES = ("birthdate",), ("first_name", "last_name")
-_ROUGHLY = [Likeness(_BORN, _NAMES), Likeness(_BORN, _NAMES[:1]), Likeness(_BORN, _NAMES[1:]), Likeness((), _NAMES)]
-LIKENESSES = _ROUGHLY + [Likeness((*way.equal, *way.near, "gender", "country")) for way in _ROUGHLY]
+_DATE_PARTS = {"birth_year": F.year, "birth_month": F.month, "birth_day": F.day}
+LIKENESSES = [
+    *(Likeness(_BORN, names) for names in (_NAMES, _NAMES[:1], _NAMES[1:])),
+    *(Likeness((*_NAMES, *parts)) for parts in combinations(_DATE_PARTS, 2)),
+    Likeness((), _NAMES, unless_known="birthdate"),
+]
 
 _STRANGERS_PER_GROUP = 256
 _ITERATIONS = 50
@@ -62,13 +67,15 @@ class LinkModel:
 def link_customers(warehouse: Warehouse, silver: Layer) -> DataFrame:
     """Store the learned rates and the scored pairs, and return the pairs with their ``match_probability``.
 
-    A customer is compared with the earliest id that shares each of the ``LIKENESSES``. So three equal records
-    give two pairs, both with the first of them.
+    All customers that share one of the ``LIKENESSES`` are compared. Records that are equal in every field count as
+    the earliest of them, so three equal records give two pairs, both with the first.
     """
     people = materialize(_with_value_counts(materialize(_people(silver))))
-    pairs = materialize(earliest_alike(people, LIKENESSES))
-    sides = [Lookup(people.select(F.col("id").alias(s), F.struct("*").alias(f"of_{s}")), [s], "inner") for s in "ab"]
-    compared = materialize(_compare(join_all(pairs, *sides)))
+    dated = people.withColumns({name: part("birthdate") for name, part in _DATE_PARTS.items()})
+    pairs = alike_pairs(dated, FIELDS, LIKENESSES)
+    sides = {side: people.select(F.col("id").alias(side), F.struct("*").alias(f"of_{side}")) for side in "ab"}
+    lookups = (Lookup(table, [side], "inner", stored=True) for side, table in sides.items())
+    compared = materialize(_compare(join_all(pairs, *lookups)))
 
     size, strangers, mean_sharers = _stranger_rates(people)
     model = fit(_count_patterns(compared), strangers, all_pairs=size * (size - 1) / 2)

@@ -1,4 +1,4 @@
-"""Choosing which records to compare, with work in proportion to their number however many are alike."""
+"""Choosing which records to compare: those that are alike in at least one of a few ways."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.checks import any_of
 from cupel.operators.graph import links_within
+from cupel.operators.joins import Lookup, join_all
 from cupel.storage.scratch import materialize
 
 
@@ -19,29 +21,44 @@ class Likeness:
     """One way for two records to be alike: the ``equal`` fields are, and the ``near`` texts nearly.
 
     The near texts count as one. They are nearly equal if they are equal once each side may lose one character,
-    which covers any single edit and two swapped letters. A missing field is like nothing.
+    which covers any single edit and two swapped letters. A missing field is like nothing. With ``unless_known``, the
+    likeness is only a fallback for pairs in which a record lacks that field.
     """
 
     equal: Sequence[str]
     near: Sequence[str] = ()
+    unless_known: str | None = None
 
 
-def earliest_alike(records: DataFrame, likenesses: Sequence[Likeness]) -> DataFrame:
-    """Pair each ``id`` with the smallest one that is like it, in every way in which it is like a smaller one.
+def alike_pairs(records: DataFrame, fields: Sequence[str], likenesses: Sequence[Likeness]) -> DataFrame:
+    """Give the distinct pairs ``(a, b)`` of ``id`` values, with ``a < b``, whose records are alike.
 
-    Records that are alike in the same way are interchangeable as partners, so the smallest stands for all. A
-    closer partner is found through a likeness of its own. The pairs ``(a, b)`` are distinct, with ``a < b``.
+    Records that are equal in all ``fields`` are one profile. Its smallest id is paired with each of its others, and
+    stands for them in the pairs with other profiles. No pair of alike profiles is left out.
     """
-    ways = records.select("id", F.inline(F.array(*(_key(*way) for way in enumerate(likenesses))))).where("complete")
+    comparable = records.where(any_of(map(_is_complete, likenesses)))
+    profiled = comparable.withColumn("profile", F.to_json(F.struct(*fields)))
+    copies = materialize(links_within(profiled, ["profile"], "id").selectExpr("b AS a", "a AS b"))
+    profiles = comparable.join(copies.selectExpr("b AS id"), "id", "left_anti")
+
+    ways = profiles.select("id", F.inline(F.array(*(_key(*way) for way in enumerate(likenesses))))).where("complete")
     variants = ways.withColumn("lost", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
-    blocks = variants.select("id", F.xxhash64("exact", F.overlay("text", F.lit(""), "lost", 1)).alias("block"))
+    block = F.xxhash64("exact", F.overlay("text", F.lit(""), "lost", 1))
     # Spark's size estimates ignore that rows were exploded, and it would broadcast them unless they are stored.
-    return links_within(materialize(blocks), ["block"], "id").selectExpr("b AS a", "a AS b").distinct()
+    blocks = materialize(variants.select("id", "seeks", block.alias("block")))
+    seekers = blocks.where("seeks").selectExpr("block", "id AS seeker")
+    met = join_all(blocks, Lookup(seekers, ["block"], "inner", F.expr("seeker < id OR NOT seeks")))
+    return met.selectExpr("least(id, seeker) AS a", "greatest(id, seeker) AS b").distinct().union(copies)
+
+
+def _is_complete(likeness: Likeness) -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in (*likeness.equal, *likeness.near)))
 
 
 def _key(number: int, likeness: Likeness) -> Column:
     return F.struct(
-        reduce(and_, (F.col(name).isNotNull() for name in (*likeness.equal, *likeness.near))).alias("complete"),
+        _is_complete(likeness).alias("complete"),
+        (F.col(likeness.unless_known).isNull() if likeness.unless_known else F.lit(True)).alias("seeks"),
         F.xxhash64(F.lit(number), *likeness.equal).alias("exact"),
         F.concat_ws(" ", *likeness.near).alias("text"),
     )

@@ -15,7 +15,7 @@ from cupel.functions.keys import loose_key
 from cupel.functions.measures import is_inconsistent
 from cupel.functions.text import Sides, is_padded
 from cupel.operators.joins import Lookup, join_all
-from cupel.operators.sizing import will_broadcast
+from cupel.storage.scratch import materialize
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -71,18 +71,18 @@ def inconsistent_measures(rows: DataFrame, total: str, quantity: str, price: str
 def mark_orphans(child: DataFrame, parents: Mapping[str, DataFrame], loose: bool = False) -> DataFrame:
     """Add ``<key>_is_orphan`` for each key column: whether it is null or absent from its one-column parent.
 
-    A large parent is compared with the child's distinct keys only. Few of those are usually missing, so they
-    can be broadcast, and the child's rows need no shuffle.
+    The parents are compared with the child's distinct keys only, which one pass finds for all columns. Few of those
+    are usually missing, so Spark can broadcast them, and the child's rows need no shuffle.
     """
+    spelled = {key: loose_key(F.col(key)) if loose else F.col(key) for key in parents}
+    used = child.withColumns(spelled).groupingSets([[key] for key in parents], *parents).agg(F.count("*"))
+    used = materialize(used.select(*parents)) if len(parents) > 1 else used
     lookups, marks = [], {}
     for key, parent in parents.items():
-        mark = f"{key}_is_orphan"
-        spelled = (loose_key(F.col(key)) if loose else F.col(key)).alias(key)
-        known, used = (rows.select(spelled).dropna().distinct() for rows in (parent.toDF(key), child))
-        lists_orphans = not will_broadcast(known)
-        listed = used.join(known, key, "left_anti") if lists_orphans else known
-        lookups.append(Lookup(listed.withColumn(mark, F.lit(lists_orphans)), [key], loose=loose, reduced=True))
-        marks[mark] = F.col(key).isNull() | F.coalesce(mark, F.lit(not lists_orphans))
+        mark, known = f"{key}_is_orphan", parent.toDF(key).select(spelled[key].alias(key)).distinct()
+        missing = used.select(key).join(known, key, "left_anti")
+        lookups.append(Lookup(missing.withColumn(mark, F.lit(True)), [key], loose=loose, reduced=True))
+        marks[mark] = F.col(key).isNull() | F.col(mark).isNotNull()
     return join_all(child, *lookups).withColumns(marks)
 
 
@@ -94,9 +94,11 @@ def orphans(
     By default a null key is an orphan. With ``null_aware``, null is an unknown value as in SQL's
     ``NOT IN``: a null key is an orphan only if there are no parents, and one null parent key hides every
     orphan. Spark would broadcast the whole parent for ``NOT IN``; here a one-row summary does instead.
+    A child that ``mark_orphans`` has marked already is not searched again.
     """
     known, mark = parent.select(parent_key), f"{key}_is_orphan"
-    unmatched = mark_orphans(child, {key: known}, loose).where(mark).drop(mark)
+    marked = child if mark in child.columns else mark_orphans(child, {key: known}, loose)
+    unmatched = marked.where(mark).drop(*(name for name in marked.columns if name.endswith("_is_orphan")))
     if not null_aware:
         return unmatched
     parent_has_null = known.agg(F.bool_or(F.col(parent_key).isNull())).scalar()

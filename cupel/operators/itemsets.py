@@ -6,7 +6,7 @@ MLlib's FP-growth cannot stop at a set size, so twenty equal orders of forty pro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.columns import union_all
@@ -16,8 +16,6 @@ from cupel.storage.scratch import materialize
 # A basket with more items than this is worth keeping out of the joins.
 LARGE_BASKET = 128
 
-_MASK_BITS = 63
-
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Find every set of 2 to ``max_size`` items that at least ``min_baskets`` baskets contain.
@@ -25,58 +23,66 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     ``contents`` has the columns ``basket`` and ``item``, without nulls. The result has ``item_1`` and so
     on, ascending and padded with nulls, the number of ``baskets``, and the ``lift`` over independent items.
 
-    A set is only ever extended by items with which all its leading items are already frequent. The largest
-    baskets, fewer than ``min_baskets`` of them, take no part in that: alone they cannot make a set frequent,
-    and a bit mask on each item counts them exactly for the sets that the other baskets bring up.
+    A set is only ever extended by items with which all its leading items are already frequent. Each item also holds
+    back from its largest baskets, fewer than ``min_baskets`` of them. That loses no frequent set, since none of its
+    items holds back from the smallest basket that contains it. What was held back is counted afterwards, and only
+    for the sets that it could make frequent.
     """
     contents = materialize(contents.select("basket", "item").distinct())
-    basket_count, large_bit = _count_baskets(contents, at_most=min(min_baskets - 1, _MASK_BITS))
-    items = contents.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(large_bit).alias("in_large"))
-    frequent_items = items.where(F.col("baskets") >= min_baskets).select(
-        "item", "in_large", F.try_divide("baskets", F.lit(basket_count)).alias("chance")
+    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")))
+    in_large = join(contents, sizes.where(F.col("size") > LARGE_BASKET), ["basket"], "inner", reduced=True)
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    held = materialize(in_large.withColumn("place", place).where(F.col("place") < min_baskets))
+    basket_count, holds_any = sizes.count(), not held.isEmpty()
+
+    items = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
+    items = items.join(held.groupBy("item").agg(F.count("*").alias("held")), "item", "left").select(
+        "item", F.zeroifnull("held").alias("held"), F.try_divide("count", F.lit(basket_count)).alias("chance")
     )
-    occurrences = join(contents.where(large_bit == 0), materialize(frequent_items), ["item"], "inner")
-    occurrences = occurrences.selectExpr("basket", "item AS item_1", "in_large", "chance", "chance AS last_chance")
+    paired = join(contents, held, ["basket", "item"], "left_anti", stored=True)
+    occurrences = join(paired, items, ["item"], "inner", reduced=True)
+    occurrences = occurrences.selectExpr("basket", "item AS item_1", "held", "chance", "chance AS last_chance")
 
     levels = []
     for size in range(2, max_size + 1):
         members = [f"item_{place}" for place in range(1, size + 1)]
         candidates = _extend(occurrences, members)
         counted = candidates.groupBy(*members).agg(
-            (F.count("*") + F.bit_count(F.min("in_large"))).alias("baskets"), F.min("chance").alias("chance")
+            F.count("*").alias("baskets"), F.max("held").alias("held"), F.min("chance").alias("chance")
         )
+        if holds_any:
+            possible = materialize(counted.where(F.col("baskets") + F.col("held") >= min_baskets))
+            counted = _add_held_back(possible, members, held, in_large)
         levels.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
         if size < max_size:
-            occurrences = materialize(join(candidates, levels[-1].select(*members), members, "inner"))
+            occurrences = materialize(join(candidates, levels[-1].select(*members), members, "inner", stored=True))
 
     lift = F.try_divide("baskets", F.col("chance") * basket_count)
     return union_all(levels).select(*members, "baskets", lift.alias("lift"))
 
 
-def _count_baskets(contents: DataFrame, at_most: int) -> tuple[int, Column]:
-    """Count the baskets, and give each of the largest ones its own bit; any other basket has 0."""
-    sizes = contents.groupBy("basket").count()
-    large_basket = F.when(F.col("count") > LARGE_BASKET, F.col("basket"))
-    figures = sizes.agg(F.count("*").alias("all"), F.count(large_basket).alias("large")).first()
-    bit = F.lit(0).cast("long")
-    if figures.large:
-        largest = sizes.orderBy(F.desc("count"), "basket").limit(min(at_most, figures.large)).collect()
-        for place, row in enumerate(largest):
-            bit = F.when(F.col("basket") == row.basket, 1 << place).otherwise(bit)
-    return figures.all, bit
-
-
 def _extend(occurrences: DataFrame, members: list[str]) -> DataFrame:
     """Combine two frequent sets of one basket that differ only in their last item."""
     *shared, last, added = members
     partners = occurrences.selectExpr(
-        "basket", *shared, f"{last} AS {added}", "in_large AS added_in_large", "last_chance AS added_chance"
+        "basket", *shared, f"{last} AS {added}", "held AS added_held", "last_chance AS added_chance"
     )
     joined = join_all(occurrences, Lookup(partners, ["basket", *shared], "inner", F.col(last) < F.col(added)))
     return joined.select(
         "basket",
         *members,
-        F.col("in_large").bitwiseAND(F.col("added_in_large")).alias("in_large"),
+        F.greatest("held", "added_held").alias("held"),
         (F.col("chance") * F.col("added_chance")).alias("chance"),
         F.col("added_chance").alias("last_chance"),
     )
+
+
+def _add_held_back(sets: DataFrame, members: list[str], held: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Count in the baskets that contain a whole set although one of its items held back from them."""
+    named = sets.select(*members, F.explode(F.array(*members)).alias("item"))
+    tried = join(named, held, ["item"], "inner", stored=True).select(*members, "basket").distinct()
+    for member in members:
+        holders = in_large.selectExpr("basket", f"item AS {member}")
+        tried = join(tried, holders, ["basket", member], "left_semi", stored=True)
+    found = sets.join(tried.groupBy(*members).count(), members, "left")
+    return found.withColumn("baskets", F.col("baskets") + F.zeroifnull("count")).drop("count")

@@ -1,38 +1,27 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-The strategy follows from measured sizes, relative to ``spark.sql.autoBroadcastJoinThreshold``:
-
-* A join that Spark will broadcast by itself, or whose inputs are all small, is left to Spark.
-* A lookup table that is much smaller than the rows is computed and measured. If it fits, it is broadcast and
-  the rows are not shuffled at all. Spark cannot see this early enough when the table comes out of joins.
-* Otherwise both sides are shuffled, and each hot key, null included, is salted over as many partitions as
-  it needs. Only the partners of hot keys are copied. Unlike adaptive skew handling, this also works when
-  a side comes straight from a window or an aggregation on the key.
+Spark chooses the join method. It can broadcast a stored table by its true size, and adaptive execution splits the
+rows' hot keys against one. It can do neither for a table that comes straight out of a window or an aggregation, and
+never splits the table of a left join. For such tables each hot key, null included, is salted over as many partitions
+as it needs. Only the partners of hot keys are copied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cupel.functions.keys import loose_key
-from cupel.operators import sizing
+from cupel.operators.skew import hot_keys
 from cupel.session import local_rows, run_concurrently
+from cupel.storage.scratch import materialize
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
-# Spark applies its threshold to compressed files. The same rows take about this many times more memory.
-_MEMORY_PER_FILE_BYTE = 16
-# A table made from inputs this many times the threshold is taken to be too large without measuring it.
-_WORTH_MEASURING = 64
-# A broadcast beats a shuffle only if the rows come from at least this many times the table's input.
-_LOPSIDED = 3
-
 _SALT_COLUMNS = ("_row_piece", "_row_copy", "_row_copies", "_table_piece", "_table_copy", "_table_copies")
 
 
@@ -41,8 +30,11 @@ class Lookup:
     """A table to join, on key columns that have the same names on both sides.
 
     ``where`` is a further condition on the other columns. With ``loose``, text keys match regardless of
-    case and trailing spaces. Null matches nothing. ``reduced`` says that the table is usually far smaller than
-    what it is made from, like a list of repeated keys, and so is always worth measuring.
+    case and trailing spaces. Null matches nothing.
+
+    A ``stored`` table is left to Spark, which saves a pass over the rows. So is a ``reduced`` one, which is usually
+    far smaller than what it is made from, like a list of repeated keys. It is stored first, so that Spark sees its
+    size before it starts to shuffle the rows.
     """
 
     table: DataFrame
@@ -51,29 +43,35 @@ class Lookup:
     where: Column | None = None
     loose: bool = False
     reduced: bool = False
-
-
-@dataclass(frozen=True)
-class _Strategy:
-    """A lookup table ready to join, and into how many pieces each side's hot keys are cut."""
-
-    table: DataFrame
-    row_pieces: dict[tuple, int] = field(default_factory=dict)
-    table_pieces: dict[tuple, int] = field(default_factory=dict)
+    stored: bool = False
 
 
 def join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType = "left", reduced: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: JoinType = "left",
+    reduced: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Join one table to ``rows``. The result has the columns of ``rows``, then the table's other columns."""
-    return join_all(rows, Lookup(table, keys, how, reduced=reduced))
+    return join_all(rows, Lookup(table, keys, how, reduced=reduced, stored=stored))
 
 
 def join_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Join several tables to ``rows``, each on columns of ``rows``, as a fact is joined to its dimensions."""
-    strategies = run_concurrently(rows.sparkSession, lambda lookup: _choose_strategy(rows, lookup), lookups)
-    for lookup, strategy in zip(lookups, strategies, strict=True):
-        rows = _apply(rows, lookup, strategy)
+    """Join several tables to ``rows``, each on columns of ``rows``. One pass finds the hot keys of them all."""
+    tables = run_concurrently(rows.sparkSession, _prepared, lookups)
+    row_keys, table_keys = [], []
+    for number, (lookup, table) in enumerate(zip(lookups, tables, strict=True)):
+        if lookup.reduced or lookup.stored:
+            continue
+        row_keys.append(_row_hash(lookup, table).alias(f"rows_{number}"))
+        # Cutting the table's side of a key is exact only if a row's fate does not depend on all its partners.
+        if lookup.how == "inner" or (lookup.how == "left" and lookup.where is None):
+            table_keys.append(table.select(F.xxhash64(*_match_values(lookup)).alias(f"table_{number}")))
+    hot = hot_keys([rows.select(row_keys), *table_keys]) if row_keys else {}
+    for number, (lookup, table) in enumerate(zip(lookups, tables, strict=True)):
+        rows = _apply(rows, lookup, table, hot.get(f"rows_{number}", {}), hot.get(f"table_{number}", {}))
     return rows
 
 
@@ -82,70 +80,46 @@ def _match_values(lookup: Lookup) -> dict[str, Column]:
     return {f"_table_{key}": loose_key(F.col(key)) if lookup.loose else F.col(key) for key in lookup.keys}
 
 
-def _choose_strategy(rows: DataFrame, lookup: Lookup) -> _Strategy:
+def _row_hash(lookup: Lookup, table: DataFrame) -> Column:
+    """Hash a row's key so that it equals the hash of the key that it matches in the table."""
+    return F.xxhash64(*(value.try_cast(table.schema[name].dataType) for name, value in _match_values(lookup).items()))
+
+
+def _prepared(lookup: Lookup) -> DataFrame:
     keys = _match_values(lookup)
-    table = lookup.table.withColumns(keys).drop(*lookup.keys)
-    filters_only = lookup.how in ("left_semi", "left_anti")
-    if filters_only and lookup.where is None:
+    table = lookup.table.withColumns(keys).drop(*lookup.keys).dropna(subset=list(keys))
+    if lookup.how in ("left_semi", "left_anti") and lookup.where is None and not lookup.stored:
         table = table.select(*keys).distinct()
+    return materialize(table) if lookup.reduced else table
 
-    if sizing.will_broadcast(table):
-        return _Strategy(table)
-
-    table = table.dropna(subset=list(keys))
-    threshold = sizing.broadcast_threshold(rows.sparkSession)
-    row_input, table_input = sizing.scanned_bytes(rows), sizing.scanned_bytes(table)
-    lopsided = table_input * _LOPSIDED <= row_input and table_input <= _WORTH_MEASURING * threshold
-    if not lopsided and row_input + table_input <= threshold:
-        return _Strategy(table)
-    if lopsided or lookup.reduced:
-        table, size = sizing.measure(table)
-        if size <= _MEMORY_PER_FILE_BYTE * threshold:
-            return _Strategy(F.broadcast(table))
-
-    strategy = _Strategy(table, sizing.hot_keys(rows.withColumns(keys), list(keys)))
-    # Cutting the table's side of a key is exact only if a row's fate does not depend on all its partners.
-    if lookup.how == "inner" or (lookup.how == "left" and lookup.where is None):
-        return replace(strategy, table_pieces=sizing.hot_keys(table, list(keys)))
-    return strategy
-
-
-def _apply(rows: DataFrame, lookup: Lookup, strategy: _Strategy) -> DataFrame:
-    table, keys = strategy.table, _match_values(lookup)
+
+def _apply(
+    rows: DataFrame, lookup: Lookup, table: DataFrame, row_pieces: dict[int, int], table_pieces: dict[int, int]
+) -> DataFrame:
+    keys = _match_values(lookup)
     conditions = [value == F.col(name) for name, value in keys.items()]
-    if strategy.row_pieces or strategy.table_pieces:
-        grid = _piece_grid(strategy, list(keys))
-        rows = _salted(rows, list(keys.values()), grid, "row", "table")
-        table = _salted(table, list(map(F.col, keys)), grid, "table", "row")
+    if row_pieces or table_pieces:
+        pieces = [(key, row_pieces.get(key, 1), table_pieces.get(key, 1)) for key in row_pieces | table_pieces]
+        grid = local_rows(rows.sparkSession, pieces, "_hot_key long, _row_pieces int, _table_pieces int")
+        rows = _salted(rows, _row_hash(lookup, table), grid, "row", "table")
+        table = _salted(table, F.xxhash64(*keys), grid, "table", "row")
         conditions.append(F.expr("_row_piece = _table_copy AND _row_copy = _table_piece"))
     if lookup.where is not None:
         conditions.append(lookup.where)
     joined = rows.join(table, conditions, lookup.how)
-    if strategy.table_pieces and lookup.how == "left":
+    if table_pieces and lookup.how == "left":
         # A copied row has a partner for certain, so a copy that met an empty piece is not an orphan.
         joined = joined.where("_row_copies = 1 OR _table_piece IS NOT NULL")
     return joined.drop(*keys, *_SALT_COLUMNS)
 
 
-def _piece_grid(strategy: _Strategy, keys: list[str]) -> DataFrame:
-    """List the hot keys with each side's number of pieces. They are at most a few per shuffle partition."""
-    columns = [StructField(f"_hot{key}", strategy.table.schema[key].dataType) for key in keys]
-    columns += [StructField(name, IntegerType()) for name in ("_row_pieces", "_table_pieces")]
-    grid = [
-        (*key, strategy.row_pieces.get(key, 1), strategy.table_pieces.get(key, 1))
-        for key in strategy.row_pieces | strategy.table_pieces
-    ]
-    return local_rows(strategy.table.sparkSession, grid, StructType(columns))
-
-
-def _salted(rows: DataFrame, keys: list[Column], grid: DataFrame, side: str, other_side: str) -> DataFrame:
+def _salted(rows: DataFrame, key: Column, grid: DataFrame, side: str, other_side: str) -> DataFrame:
     """Put each row of a hot key into one piece of its own side, and copy it for each piece of the other.
 
     The piece follows from the row's input partition. That separates even identical rows and, unlike a
-    random number, comes out the same when a lost task is run again.
+    random number, comes out the same when a lost task is run again. The grid has a few rows per shuffle partition.
     """
-    is_hot = [key.eqNullSafe(F.col(hot)) for key, hot in zip(keys, grid.columns[: len(keys)], strict=True)]
     pieces, copies = (F.coalesce(f"_{name}_pieces", F.lit(1)) for name in (side, other_side))
-    marked = rows.join(F.broadcast(grid), is_hot, "left")
+    marked = rows.join(F.broadcast(grid), key == F.col("_hot_key"), "left")
     salted = marked.withColumns({f"_{side}_piece": F.spark_partition_id() % pieces, f"_{side}_copies": copies})
     return salted.withColumn(f"_{side}_copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop(*grid.columns)

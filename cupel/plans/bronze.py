@@ -1,7 +1,8 @@
 """Bronze: the CSV extracts as typed rows, with nothing cleaned.
 
-The text is read and parsed once, into a staging folder. Headers, per-file counts, accepted rows and
-rejected lines all come from there, so they agree even if the source folder changes during the load.
+The text is read, parsed and written once, with the rejected lines set aside in a folder of their own. Headers,
+per-file counts, stored rows and rejected lines all come from there, so they agree even if the source folder changes
+during the load.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from cupel.operators.checks import reconcile_counts
 from cupel.operators.columns import union_all
 from cupel.operators.joins import join
 from cupel.plans import run_log
-from cupel.plans.refresh import draft_counting, refresh_layer
+from cupel.plans.refresh import refresh_layer
 from cupel.plans.run_log import Counts, LayerLoad, Run
-from cupel.session import local_rows
+from cupel.session import local_rows, run_steps
 from cupel.sources import extracts
+from cupel.sources.extracts import ExtractFiles, Extracts
+from cupel.storage.files import OwnFolder
 from cupel.storage.scratch import materialize, scratch_step
 from cupel.storage.table import Draft, Table
 from cupel.storage.warehouse import AUDIT, Warehouse
@@ -38,27 +41,39 @@ class TooManyRejectedLines(ValueError):
 
 
 class StagedExtract:
-    """The parsed lines of one table's files, held in scratch space.
+    """The parsed lines of one table's files, written into ``folder``.
 
     ``data_lines`` and ``rows_rejected`` total all files. ``worst_file`` is the one with most rejected lines.
     """
 
-    def __init__(self, table: str, lines: DataFrame):
-        self.schema = schemas.BRONZE[table]
+    def __init__(self, table: str, lines: DataFrame, folder: OwnFolder):
+        self.schema, self.folder = schemas.BRONZE[table], folder
         is_bad = F.col("reason").isNotNull()
-        parsed = extracts.parse_lines(lines, self.schema).withColumn("line_text", F.when(is_bad, F.col("line_text")))
-        self._lines = materialize(parsed).withColumn("is_bad", is_bad)
+        # Which line of a file came first is known only afterwards, so whatever looks like a header is set aside too.
+        first_column = self.schema.names[0]
+        aside = is_bad | F.lower(F.col(first_column).cast("string")).endswith(first_column)
+        parsed = extracts.parse_lines(lines, self.schema).withColumns(
+            {"line_text": F.when(is_bad, F.col("line_text")), "kind": F.when(aside, "aside").otherwise("rows")}
+        )
+        parsed.write.partitionBy("kind").parquet(folder.location)
+        self._lines = lines.sparkSession.read.schema(parsed.schema).parquet(folder.location).withColumn("is_bad", is_bad)
 
-        header_is_bad = F.min_by("is_bad", "line_no")
+        header_is_bad, header_is_row = F.min_by("is_bad", "line_no"), F.min_by(F.col("kind") == "rows", "line_no")
         files = self._lines.groupBy("file_name").agg(
             F.min("line_no").alias("line_no"),
             header_is_bad.alias("is_bad"),
+            header_is_row.alias("is_among_rows"),
+            F.count_if(F.col("kind") == "rows").alias("rows"),
             (F.count("*") - 1).alias("data_lines"),
             (F.count_if("is_bad") - header_is_bad.cast("int")).alias("rows_rejected"),
         )
         self._headers = materialize(files)
-        self.data_lines, self.rows_rejected, self.worst_file = self._headers.agg(
-            total("data_lines"), total("rows_rejected"), F.max(F.struct("rows_rejected", "file_name"))
+        self.data_lines, self.rows_rejected, self.worst_file, self._rows, self._stray_headers = self._headers.agg(
+            total("data_lines"),
+            total("rows_rejected"),
+            F.max(F.struct("rows_rejected", "file_name")),
+            total("rows"),
+            F.count_if("is_among_rows"),
         ).first()
 
     def files(self) -> DataFrame:
@@ -71,51 +86,77 @@ class StagedExtract:
 
     def rejected(self) -> DataFrame:
         """Return the lines that cannot be loaded, with the reason."""
-        return extracts.rejected_lines(self._data_lines("is_bad"))
+        return extracts.rejected_lines(self._data_lines("is_bad").where("kind = 'aside'"))
+
+    def draft(self, table: Table) -> Draft:
+        """Offer the rows where they lie, beside the table. Only a header that passed for a row forces a rewrite."""
+        if self._stray_headers:
+            return table.draft(self.accepted().drop("file_name"))
+        rows, accepted = (self.folder / "kind=rows").create(), self.data_lines - self.rows_rejected
+        if self._rows < accepted:
+            lookalikes = self._data_lines("NOT is_bad").where("kind = 'aside'").select(self.schema.names)
+            lookalikes.write.mode("append").parquet(rows.location)
+        parts = {"rows": f"{self.folder.name}/kind=rows"}
+        return Draft(self.folder, schemas.without_widths(self.schema), parts, accepted)
 
     def _data_lines(self, kind: str) -> DataFrame:
         """Take the headers out of one kind of lines. Few headers pass for rows, so those need no shuffle."""
-        headers = self._headers.where(kind)
-        return join(self._lines.where(kind), headers, ["file_name", "line_no"], "left_anti", reduced=True)
+        return join(self._lines.where(kind), self._headers.where(kind), ["file_name", "line_no"], "left_anti", stored=True)
 
 
 def load_bronze(
     warehouse: Warehouse,
-    source_dir: str,
+    source: Extracts,
     max_rejected: int | None = MAX_REJECTED_LINES,
     restart: str | None = None,
 ) -> LayerLoad:
-    """Fully reload the six raw tables from the folders under ``source_dir``, and quarantine bad lines.
+    """Fully reload the six raw tables from the extracts, and quarantine bad lines.
 
-    A table fails if one of its files has more than ``max_rejected`` bad lines; ``None`` sets no limit.
-    ``restart`` names a failed run in the log, whose finished tables are then not loaded again.
+    A table fails if its own path is missing, or if one of its files has more than ``max_rejected`` bad lines;
+    ``None`` sets no limit. ``restart`` names a failed or stopped run in the log, whose finished tables are then not
+    loaded again. A line is quarantined once per run, however many attempts read it.
     """
     run, finished = run_log.resume(warehouse, restart, "bronze") if restart else (Run(), set())
     staged: dict[str, StagedExtract] = {}
 
     def prepare(name: str, table: Table) -> tuple[Draft, Counts]:
-        extract = staged[name] = StagedExtract(name, extracts.read_lines(warehouse.spark, source_dir, name))
+        extract = staged[name] = _stage(source, table)
         file = extract.worst_file
         if file and max_rejected is not None and file.rows_rejected > max_rejected:
             raise TooManyRejectedLines(
                 f"{file.file_name} has {file.rows_rejected} rejected lines; {max_rejected} are tolerated"
             )
-        draft, stored = draft_counting(table, extract.accepted().drop("file_name"))
-        return draft, Counts(extract.data_lines, stored, extract.rows_rejected)
+        return extract.draft(table), Counts(extract.data_lines, rows_rejected=extract.rows_rejected)
 
-    with scratch_step(warehouse.spark):
-        load = refresh_layer(warehouse, "bronze", schemas.TABLES, prepare, run, kept=finished)
+    def quarantine() -> None:
         if staged:
-            rejected_lines = union_all(extract.rejected() for extract in staged.values())
-            quarantine_lines(warehouse, rejected_lines, f"{run.id}/{run.attempt}")
+            rejected = union_all(extract.rejected() for extract in staged.values())
+            if restart and warehouse.table(AUDIT, _QUARANTINE).exists():
+                earlier = quarantined_lines(warehouse).where(F.col("batch").startswith(f"{run.id}#"))
+                rejected = rejected.exceptAll(earlier.drop("batch"))
+            quarantine_lines(warehouse, rejected, run.batch)
+
+    def announce() -> None:
+        run_steps(warehouse.spark, quarantine, lambda: run_log.record_start(warehouse, run, "bronze"))
+
+    with scratch_step(warehouse.spark):
+        load = refresh_layer(warehouse, "bronze", schemas.TABLES, prepare, run, finished, before_commits=announce)
+    for name, extract in staged.items():
+        if extract.folder.location in warehouse.table("bronze", name).unused_folders():
+            extract.folder.remove()
     return load
 
 
-def load_table(warehouse: Warehouse, source_dir: str, table: str) -> DataFrame:
+def load_table(warehouse: Warehouse, source: Extracts, name: str) -> DataFrame:
     """Reload one raw table with all the lines that fit its schema, and return its stored rows."""
+    table = warehouse.table("bronze", name)
     with scratch_step(warehouse.spark):
-        extract = StagedExtract(table, extracts.read_lines(warehouse.spark, source_dir, table))
-        return warehouse.table("bronze", table).replace(extract.accepted().drop("file_name"))
+        table.commit(_stage(source, table).draft(table))
+    return table.read()
+
+
+def _stage(source: Extracts, table: Table) -> StagedExtract:
+    return StagedExtract(table.name, ExtractFiles.find(table.spark, source, table.name).read_lines(), table.new_folder())
 
 
 def quarantine_lines(warehouse: Warehouse, rejected: DataFrame, batch: str) -> None:
@@ -138,14 +179,20 @@ def report(warehouse: Warehouse, load: LayerLoad) -> DataFrame:
     return local_rows(warehouse.spark, rows, _REPORT)
 
 
-def lost_rows(warehouse: Warehouse, source_dir: str) -> DataFrame:
-    """Count the files' data lines and the stored rows afresh, and return the tables where they differ."""
+def lost_rows(warehouse: Warehouse, source: Extracts) -> DataFrame:
+    """Count the files' data lines and the stored rows afresh, and return the tables where they differ.
+
+    The files are taken from a listing of the storage. One that has content but that the scan missed is an error.
+    """
     stored = warehouse.layer("bronze")
     in_files, in_tables = [], []
     for name in schemas.TABLES:
-        label = F.lit(name).alias("table_name")
-        files = extracts.read_lines(warehouse.spark, source_dir, name).groupBy("file_name").count()
-        data_lines = total(F.col("count") - 1)
+        label, listed = F.lit(name).alias("table_name"), ExtractFiles.find(warehouse.spark, source, name)
+        sizes = [(f"{name}/{file}", listed.folder.size(file)) for file in listed.names]
+        lines = listed.read_lines().groupBy("file_name").count()
+        files = local_rows(warehouse.spark, sizes, "file_name string, size long").join(lines, "file_name", "left")
+        missed = F.raise_error(F.concat("file_name", F.lit(" was not read")))
+        data_lines = total(F.when(F.col("size") > 0, F.coalesce("count", missed) - 1))
         in_files.append(files.agg(label, F.count("*").alias("file_count"), data_lines.alias("file_rows")))
         in_tables.append(stored[name].agg(label, F.count("*").alias("table_rows")))
     return reconcile_counts(union_all(in_files), union_all(in_tables), "table_name", "file_rows", "table_rows")

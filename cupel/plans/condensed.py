@@ -9,22 +9,29 @@ A dimension from which a report shows nothing shrinks to its few repeated keys,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.layer import Layer
-from cupel.operators.joins import Lookup, join_all
+from cupel.operators.joins import Lookup, join, join_all
 from cupel.plans import gold
+from cupel.session import run_steps
+from cupel.storage.scratch import materialize
 
 CUSTOMER_ATTRIBUTES = ("customer_id", "country")
 
+_MEASURES = ("sales_amount", "quantity", "line_count")
+_NATURAL_KEYS = {"sls_prd_key": "product_number", "sls_cust_id": "customer_id"}
+
 
 def customer_copies(silver: Layer, by_country: bool = False) -> DataFrame:
     """Count the ``customer_copies`` that each ``customer_id`` has in the dimension, if asked per ``country``."""
 
     def matches(source: DataFrame, name: str, *shown: Column) -> Lookup:
         counts = source.groupBy(F.col("cid").alias("cst_key"), *shown).agg(F.count("*").alias(name))
-        return Lookup(counts if shown else counts.where(F.col(name) > 1), ["cst_key"], reduced=not shown)
+        return Lookup(counts if shown else counts.where(F.col(name) > 1), ["cst_key"], reduced=True)
 
     country = [F.col("cntry").alias("country")] if by_country else []
     counted = join_all(
@@ -37,30 +44,39 @@ def customer_copies(silver: Layer, by_country: bool = False) -> DataFrame:
 
 
 def condensed_dimensions(silver: Layer, *attributes: str) -> gold.Dimensions:
-    """Reduce both dimensions to their natural key, the named ``attributes`` and a count of copies."""
+    """Store both dimensions reduced to their natural key, the named ``attributes`` and a count of copies."""
     if unknown := sorted(set(attributes) - {*CUSTOMER_ATTRIBUTES, *gold.PRODUCT_COLUMNS}):
         raise ValueError(f"sales cannot be condensed by {unknown}")
+
+    def stored(counts: DataFrame) -> DataFrame:
+        is_shown = not set(attributes).isdisjoint(counts.columns)
+        return materialize(counts if is_shown else counts.where(F.col(counts.columns[-1]) > 1))
+
     shown = [name for name in gold.PRODUCT_COLUMNS if name in ("product_number", *attributes)]
-    products = gold.product_rows(silver).groupBy(*shown).agg(F.count("*").alias("product_copies"))
-    return gold.Dimensions(customer_copies(silver, "country" in attributes), products)
+    customers, products = run_steps(
+        silver.categories.sparkSession,
+        lambda: stored(customer_copies(silver, "country" in attributes)),
+        lambda: stored(gold.product_rows(silver).groupBy(*shown).agg(F.count("*").alias("product_copies"))),
+    )
+    return gold.Dimensions(customers, products)
 
 
 def condense(sales: DataFrame, known: gold.Dimensions, *attributes: str) -> DataFrame:
     """Link clean order lines to ``condensed_dimensions``, and give them the named ``attributes``."""
+    lines = _link(from_flat(sales.withColumnsRenamed(gold.SALES_NAMES)), known.products, "sls_prd_key", attributes)
+    return _link(lines, known.customers, "sls_cust_id", attributes)
 
-    def lookup(dimension: DataFrame, natural_key: str, sales_key: str, copies: str) -> Lookup:
-        shown = [name for name in attributes if name in dimension.columns]
-        table = dimension.selectExpr(f"{natural_key} AS {sales_key}", *shown, copies)
-        return Lookup(table if shown else table.where(F.col(copies) > 1), [sales_key], reduced=not shown)
 
-    linked = join_all(
-        sales,
-        lookup(known.products, "product_number", "sls_prd_key", "product_copies"),
-        lookup(known.customers, "customer_id", "sls_cust_id", "customer_copies"),
-    ).withColumnsRenamed(gold.SALES_NAMES)
-    copies = _at_least_one("product_copies") * _at_least_one("customer_copies")
-    totals = {name: F.col(name) * copies for name in ("sales_amount", "quantity")}
-    return linked.withColumns(totals | {"line_count": copies}).drop("product_copies", "customer_copies")
+def summarize(silver: Layer) -> DataFrame:
+    """Give the ``sales_summary`` of the clean tables.
+
+    Lines are totalled per customer, year and category before they meet the customers, which leaves no hot one.
+    """
+    known = condensed_dimensions(silver, "country", "category")
+    lines = from_flat(silver.sales.withColumnsRenamed(gold.SALES_NAMES))
+    year = F.trunc("order_date", "year").alias("order_date")
+    bought = _link(lines, known.products, "sls_prd_key", ["category"]).groupBy("sls_cust_id", year, "category")
+    return sales_summary(_link(bought.agg(*_totals()), known.customers, "sls_cust_id", ["country"]))
 
 
 def from_flat(flat: DataFrame) -> DataFrame:
@@ -70,8 +86,19 @@ def from_flat(flat: DataFrame) -> DataFrame:
 
 def sales_summary(sales: DataFrame) -> DataFrame:
     """Total condensed sales by order year, country and category."""
-    totals = (F.sum(name).alias(name) for name in ("sales_amount", "quantity", "line_count"))
-    return gold.with_order_year(sales).groupBy(*gold.SUMMARY_GROUP).agg(*totals)
+    return gold.with_order_year(sales).groupBy(*gold.SUMMARY_GROUP).agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _MEASURES]
+
+
+def _link(lines: DataFrame, dimension: DataFrame, sales_key: str, attributes: Sequence[str]) -> DataFrame:
+    """Add one dimension's attributes, and count each line as often as the dimension has its key."""
+    shown = [name for name in attributes if name in dimension.columns]
+    key, copies = f"{_NATURAL_KEYS[sales_key]} AS {sales_key}", dimension.columns[-1]
+    linked = join(lines, dimension.selectExpr(key, *shown, copies), [sales_key], stored=True)
+    return linked.withColumns({name: F.col(name) * _at_least_one(copies) for name in _MEASURES}).drop(copies)
 
 
 def _at_least_one(matches: str) -> Column:

@@ -6,16 +6,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from cupel.plans import condensed, gold, setup
+from cupel import schemas
+from cupel.layer import Layer
+from cupel.plans import gold, setup
 from cupel.plans.bronze import MAX_REJECTED_LINES, load_bronze
+from cupel.plans.layers import refresh_wide_tables
 from cupel.plans.silver import load_silver, with_loose_keys
 from cupel.quality import reports
-from cupel.session import run_steps
+from cupel.session import run_concurrently, run_steps
+from cupel.sources.extracts import Extracts
 from cupel.storage.warehouse import Warehouse
 
 
 def full_load(
-    source_dir: str,
+    source: Extracts,
     warehouse: Warehouse,
     load_time: datetime | None = None,
     *,
@@ -24,11 +28,12 @@ def full_load(
     loose_keys: bool = False,
     restart: str | None = None,
 ) -> DataFrame:
-    """Rebuild every layer from the CSV extracts under ``source_dir``, and return the flat sales table.
+    """Rebuild every layer from the CSV extracts, and return the flat sales table.
 
     If a table fails, it is logged, the later layers stay as they were and ``LoadError`` is raised; its run
     id can be passed as ``restart`` once the source is corrected. Quality findings are stored and stop
-    nothing. Every table changes in one step, so a run that is killed can simply be repeated.
+    nothing; a check that cannot run raises ``CheckError`` once all else is done. Every table changes in one step,
+    so a run that is killed can be restarted or simply repeated.
 
     With ``loose_keys``, silver holds the text keys in upper case and without trailing spaces, so the sources
     link as they would in a database that ignores both.
@@ -37,7 +42,7 @@ def full_load(
     setup.create_layers(warehouse)
     setup.create_tables(warehouse, keep_existing=True)
 
-    loaded = load_bronze(warehouse, source_dir, max_rejected, restart)
+    loaded = load_bronze(warehouse, source, max_rejected, restart)
     loaded.raise_if_failed()
     bronze = warehouse.layer("bronze")
     raw = with_loose_keys(bronze) if loose_keys else bronze
@@ -48,13 +53,18 @@ def full_load(
         reports.bronze_report(warehouse, bronze, silver, load_time.date())
 
     def build_gold() -> None:
-        gold.publish_star(warehouse, silver, loaded.run).raise_if_failed()
-        star = gold.read_star(warehouse)
-        run_steps(warehouse.spark, lambda: widen(star), lambda: reports.gold_report(warehouse, silver, star))
+        gold.publish_star(warehouse, silver, loaded.run, wanted=schemas.KEYED_TABLES).raise_if_failed()
+        run_steps(warehouse.spark, lambda: refresh_wide_tables(warehouse), check_gold)
 
-    def widen(star: gold.Star) -> None:
-        sales = condensed.from_flat(flat.replace(gold.flatten_star(star)))
-        warehouse.table("gold", "sales_summary").replace(condensed.sales_summary(sales))
+    def check_gold() -> None:
+        reports.gold_report(warehouse, silver, gold.unlinked_part(gold.read_star(warehouse)))
 
     run_steps(warehouse.spark, build_gold, check_bronze)
     return flat.read()
+
+
+def load_typed_tables(warehouse: Warehouse, raw: Layer, load_time: datetime) -> None:
+    """Store raw tables that are typed already as bronze, and build silver and the star schema from them."""
+    run_concurrently(warehouse.spark, lambda name: warehouse.table("bronze", name).replace(raw[name]), schemas.TABLES)
+    load_silver(warehouse, load_time).raise_if_failed()
+    gold.publish_star(warehouse).raise_if_failed()

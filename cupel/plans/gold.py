@@ -3,15 +3,14 @@
 The sources enforce no keys. A customer with two ERP rows stands in the dimension twice and doubles their
 sales in the fact; the integration checks report this, and nothing here hides it.
 
-Surrogate keys are dense and are handed out afresh by every build, so the fact is always published together
-with its dimensions.
+Surrogate keys are dense and are handed out afresh by every build, so the facts and their dimensions always
+change in one step.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cache
-from threading import Lock
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +22,12 @@ from cupel.operators.columns import select_as
 from cupel.operators.history import current_versions
 from cupel.operators.joins import Lookup, join, join_all
 from cupel.operators.numbering import number_rows
-from cupel.plans.refresh import draft_counting, refresh_layer
-from cupel.plans.run_log import Counts, LayerLoad, LoadError, Run
-from cupel.session import run_concurrently
+from cupel.plans.freshness import present_sources
+from cupel.plans.orders import fact_orders
+from cupel.plans.refresh import refresh_layer
+from cupel.plans.run_log import Counts, LayerLoad, Run
+from cupel.schemas import KEYED_TABLES, STAR_TABLES
+from cupel.session import once, run_concurrently
 from cupel.storage.scratch import materialize, scratch_step
 from cupel.storage.table import Draft, Table
 from cupel.storage.warehouse import Warehouse
@@ -66,13 +68,33 @@ SALES_NAMES = {
 
 CUSTOMER_COLUMNS = tuple(_CUSTOMER_NAMES.values())
 PRODUCT_COLUMNS = tuple(_PRODUCT_NAMES.values())
-FACT_COLUMNS = ("order_number", "product_key", "customer_key", *list(SALES_NAMES.values())[1:])
+FACT_COLUMNS = (
+    "order_number",
+    "product_key",
+    "customer_key",
+    "order_date",
+    "shipping_date",
+    "due_date",
+    "sales_amount",
+    "quantity",
+    "price",
+)
 SUMMARY_GROUP = ("order_year", "country", "category")
-STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
 # Keys follow these columns, which tell any two different rows apart, so a rebuild hands out the same keys.
-_CUSTOMER_ORDER = ("customer_id", "country", "gender", "birthdate")
-_PRODUCT_ORDER = tuple(dict.fromkeys(("start_date", "product_number", *PRODUCT_COLUMNS)))
+CUSTOMER_ORDER = ("customer_id", "country", "gender", "birthdate")
+_PRODUCT_ORDER = (
+    "start_date",
+    "product_number",
+    "product_id",
+    "product_name",
+    "category_id",
+    "category",
+    "subcategory",
+    "maintenance",
+    "cost",
+    "product_line",
+)
 
 
 @dataclass(frozen=True)
@@ -102,7 +124,8 @@ def integrate_customers(silver: Layer) -> DataFrame:
 
 def with_categories(versions: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the ERP's category labels to product versions. A product of an unlisted category stays."""
-    return join(versions, categories.selectExpr("id AS cat_id", "cat", "subcat", "maintenance"), ["cat_id"])
+    labels = categories.selectExpr("id AS cat_id", "cat", "subcat", "maintenance")
+    return join(versions, labels, ["cat_id"], stored=True)
 
 
 def customer_rows(silver: Layer) -> DataFrame:
@@ -118,7 +141,7 @@ def product_rows(silver: Layer) -> DataFrame:
 
 def dim_customers(silver: Layer) -> DataFrame:
     """Build the customer dimension."""
-    return number_rows(customer_rows(silver), _CUSTOMER_ORDER, "customer_key")
+    return number_rows(customer_rows(silver), CUSTOMER_ORDER, "customer_key")
 
 
 def dim_products(silver: Layer) -> DataFrame:
@@ -133,7 +156,7 @@ def dimensions(silver: Layer) -> Dimensions:
 
 
 def link_sales(sales: DataFrame, known: Dimensions, *attributes: str) -> DataFrame:
-    """Give clean order lines their business names and the named ``attributes`` of either dimension.
+    """Give clean order lines their business names and the named ``attributes`` of either stored dimension.
 
     The result has one row per line and matching pair of dimension rows, exactly like the fact, whichever
     attributes are asked for. The product is the current version, whatever the order date.
@@ -141,7 +164,7 @@ def link_sales(sales: DataFrame, known: Dimensions, *attributes: str) -> DataFra
 
     def lookup(dimension: DataFrame, natural_key: str, sales_key: str) -> Lookup:
         wanted = [name for name in attributes if name in dimension.columns]
-        return Lookup(dimension.selectExpr(f"{natural_key} AS {sales_key}", *wanted), [sales_key])
+        return Lookup(dimension.selectExpr(f"{natural_key} AS {sales_key}", *wanted), [sales_key], stored=True)
 
     products = lookup(known.products, "product_number", "sls_prd_key")
     customers = lookup(known.customers, "customer_id", "sls_cust_id")
@@ -153,26 +176,27 @@ def fact_sales(sales: DataFrame, known: Dimensions) -> DataFrame:
     return link_sales(sales, known, "product_key", "customer_key").select(*FACT_COLUMNS)
 
 
-def build_star(silver: Layer) -> Star:
-    """Build the star schema, without publishing it."""
-    known = dimensions(silver)
-    return Star(known.customers, known.products, fact_sales(silver.sales, known))
-
-
 def unlinked_star(silver: Layer) -> Star:
-    """Build the dimensions, and of the fact only the rows that lack a key: all that the orphan checks can find."""
+    """Build the dimensions, and of the fact only the rows that lack a key, marked as by ``mark_orphans``."""
     known = dimensions(silver)
     numbers, ids = known.products.select("product_number"), known.customers.select("customer_id")
     marked = mark_orphans(silver.sales, {"sls_prd_key": numbers, "sls_cust_id": ids})
-    unlinked = materialize(marked.where("sls_prd_key_is_orphan OR sls_cust_id_is_orphan"))
-    return Star(known.customers, known.products, fact_sales(unlinked, known))
+    unlinked = fact_sales(marked.where("sls_prd_key_is_orphan OR sls_cust_id_is_orphan"), known)
+    marks = {f"{key}_is_orphan": F.col(key).isNull() for key in ("product_key", "customer_key")}
+    return Star(known.customers, known.products, materialize(unlinked.withColumns(marks)))
+
+
+def unlinked_part(star: Star) -> Star:
+    """Narrow a stored star like ``unlinked_star``, to all that the orphan checks can find."""
+    keys = {"product_key": star.dim_products, "customer_key": star.dim_customers}
+    marked = mark_orphans(star.fact_sales, {key: dimension.select(key) for key, dimension in keys.items()})
+    return replace(star, fact_sales=materialize(marked.where("product_key_is_orphan OR customer_key_is_orphan")))
 
 
 def flatten_star(star: Star) -> DataFrame:
     """Widen a stored fact by all customer and product attributes."""
-    return join_all(
-        star.fact_sales, Lookup(star.dim_customers, ["customer_key"]), Lookup(star.dim_products, ["product_key"])
-    )
+    keys = {"customer_key": star.dim_customers, "product_key": star.dim_products}
+    return join_all(star.fact_sales, *(Lookup(dimension, [key], stored=True) for key, dimension in keys.items()))
 
 
 def sales_flat(sales: DataFrame, known: Dimensions) -> DataFrame:
@@ -187,24 +211,47 @@ def with_order_year(flat: DataFrame) -> DataFrame:
     return flat.withColumn("order_year", F.year("order_date"))
 
 
-def publish_star(warehouse: Warehouse, silver: Layer | None = None, run: Run | None = None) -> LayerLoad:
-    """Store and name the dimensions and the fact. None is replaced unless all three could be written."""
-    clean = silver or warehouse.layer("silver")
-    build_once, building = cache(lambda: build_star(clean)), Lock()
+def published_tables(warehouse: Warehouse, wanted: Collection[str] = ()) -> list[str]:
+    """Name the tables with surrogate keys that the warehouse has or is to have."""
+    return [name for name in KEYED_TABLES if name in wanted or warehouse.table("gold", name).exists()]
+
+
+def publish_star(
+    warehouse: Warehouse,
+    silver: Layer | None = None,
+    run: Run | None = None,
+    wanted: Collection[str] = STAR_TABLES,
+    kept: Collection[str] = (),
+) -> LayerLoad:
+    """Build the ``wanted`` tables, and any other that carries their keys, and switch to all of them in one step.
+
+    Tables that are ``kept`` are read as they are stored.
+    """
+    clean, names = silver or warehouse.layer("silver"), published_tables(warehouse, wanted)
+    sources = {name: present_sources(warehouse, "gold", name) for name in names}
+
+    def dimension(name: str, build: Callable[[Layer], DataFrame]) -> Callable[[], DataFrame]:
+        return once(lambda: warehouse.table("gold", name).read() if name in kept else build(clean))
+
+    customers, products = dimension("dim_customers", dim_customers), dimension("dim_products", dim_products)
+    builders = {
+        "dim_customers": customers,
+        "dim_products": products,
+        "fact_sales": lambda: fact_sales(clean.sales, Dimensions(customers(), products())),
+        "fact_orders": lambda: fact_orders(clean.sales, customers()),
+    }
 
     def prepare(name: str, table: Table) -> tuple[Draft, Counts]:
-        with building:
-            star = build_once()
-        draft, stored = draft_counting(table, getattr(star, name))
-        return draft, Counts(rows_out=stored)
+        return table.draft(builders[name]()).holding(*sources[name]), Counts()
 
     with scratch_step(warehouse.spark):
-        return refresh_layer(warehouse, "gold", STAR_TABLES, prepare, run or Run(), all_or_nothing=True)
+        return refresh_layer(warehouse, "gold", names, prepare, run or Run(), kept, all_or_nothing=True)
 
 
 def read_star(warehouse: Warehouse) -> Star:
-    """Open the published star schema, after making sure that all of it comes from one build."""
+    """Open the published star schema, all of it from one build."""
     tables = [warehouse.table("gold", name) for name in STAR_TABLES]
-    if len({table.first_batch() for table in tables}) > 1:
-        raise LoadError("the fact and its dimensions come from different builds; publish them again")
-    return Star(*(table.read() for table in tables))
+    while True:
+        versions, star = [table.version() for table in tables], Star(*(table.read() for table in tables))
+        if versions == [table.version() for table in tables]:
+            return star

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel import schemas
 from cupel.layer import Layer
-from cupel.operators.sizing import spread
+from cupel.operators.columns import union_all
 from cupel.plans import condensed, gold
+from cupel.plans.freshness import is_stale
 from cupel.plans.silver import clean_layer
 from cupel.sources.snapshot import SNAPSHOT_TIME, read_bronze
+from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
 
-Source = str | Warehouse
+logger = logging.getLogger(__name__)
 
 
 class Inputs(ABC):
@@ -37,7 +41,7 @@ class Inputs(ABC):
 
     @abstractmethod
     def star_to_check(self) -> gold.Star:
-        """Return both dimensions, and at least the fact rows that connect to no row of one of them."""
+        """Return both dimensions, and the marked fact rows that connect to no row of one of them."""
 
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows``, and return them as stored."""
@@ -45,17 +49,13 @@ class Inputs(ABC):
 
 
 class Snapshot(Inputs):
-    """A snapshot folder. Silver and gold are derived as far as needed, and results go to scratch space.
+    """A snapshot folder. Silver and gold are derived as far as needed, and results go to scratch space."""
 
-    ``for_loading`` is for jobs that write every order line, and so need all cores even on a small snapshot.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, for_loading: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of: date | None = None):
         self._spark = spark
-        raw = read_bronze(spark, data_dir)
-        self.bronze = raw.with_table(schemas.SALES, spread(raw.sales)) if for_loading else raw
+        self.bronze = read_bronze(spark, data_dir)
         self.silver = clean_layer(self.bronze, SNAPSHOT_TIME)
-        self.today = SNAPSHOT_TIME.date()
+        self.today = as_of or SNAPSHOT_TIME.date()
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -69,27 +69,50 @@ class Snapshot(Inputs):
         return gold.dim_products(self.silver)
 
     def star_to_check(self) -> gold.Star:
+        # The dimension and each of the checks that follow would otherwise clean the customers again.
+        self.silver = self.silver.with_table(schemas.CUSTOMERS, materialize(self.silver.customers))
         return gold.unlinked_star(self.silver)
 
 
 class Loaded(Inputs):
-    """A warehouse after a full load. Its stored tables are read, and results are stored beside them."""
+    """A warehouse after a full load. Its stored tables are read, and results are stored beside them.
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+    Jobs report ``as_of`` a day, by default that on which silver was loaded, so that unchanged data gives equal results.
+    """
+
+    def __init__(self, warehouse: Warehouse, as_of: date | None = None):
+        self.warehouse, self._as_of = warehouse, as_of
         self.bronze, self.silver = warehouse.layer("bronze"), warehouse.layer("silver")
-        self.today = date.today()
+
+    @cached_property
+    def today(self) -> date:
+        if self._as_of:
+            return self._as_of
+        stamps = union_all(self.silver[name].select(schemas.LOAD_TIME) for name in schemas.TABLES)
+        (loaded_at,) = stamps.agg(F.max(schemas.LOAD_TIME)).first()
+        return loaded_at.date() if loaded_at else date.today()
 
     def sales(self, *attributes: str) -> DataFrame:
-        return condensed.from_flat(self.warehouse.table("gold", "sales_flat").read())
+        return condensed.from_flat(self._gold("sales_flat"))
 
     def dim_products(self) -> DataFrame:
-        return self.warehouse.table("gold", "dim_products").read()
+        return self._gold("dim_products")
 
     def star_to_check(self) -> gold.Star:
-        return gold.read_star(self.warehouse)
+        return gold.unlinked_part(gold.read_star(self.warehouse))
+
+    def _gold(self, name: str) -> DataFrame:
+        rows = self.warehouse.table("gold", name).read()
+        if is_stale(self.warehouse, "gold", name):
+            logger.warning("gold.%s is older than the tables that it is built from", name)
+        return rows
+
+
+Source = str | Warehouse | Inputs
 
 
-def open_inputs(spark: SparkSession, source: Source, for_loading: bool = False) -> Inputs:
-    """Open a loaded warehouse, or the snapshot folder that ``source`` names."""
-    return Loaded(source) if isinstance(source, Warehouse) else Snapshot(spark, source, for_loading)
+def open_inputs(spark: SparkSession, source: Source, as_of: date | None = None) -> Inputs:
+    """Open a loaded warehouse, or the snapshot folder that ``source`` names, unless it is open already."""
+    if isinstance(source, Inputs):
+        return source
+    return Loaded(source, as_of) if isinstance(source, Warehouse) else Snapshot(spark, source, as_of)

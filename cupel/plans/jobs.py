@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from cupel import schemas
 from cupel.functions.measures import total
 from cupel.operators.columns import conform, union_all, wall_clock
-from cupel.plans import bronze, condensed, gold, run_log, setup, silver
+from cupel.plans import bronze, condensed, erasure, gold, run_log, setup, silver
 from cupel.plans.export import export_sales
+from cupel.plans.full_load import load_typed_tables
 from cupel.plans.inputs import Snapshot
 from cupel.sources import extracts
 from cupel.sources.snapshot import SNAPSHOT_TIME, read_bronze, read_extract_lines, read_next_customers
-from cupel.storage.scratch import scratch_folder
+from cupel.storage.scratch import materialize, scratch_folder
 from cupel.storage.warehouse import Warehouse
 
 RELOAD_INTERVAL = timedelta(hours=6)
@@ -84,7 +85,7 @@ def silver_crm_prd_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_crm_sales_details(spark: SparkSession, data_dir: str, strict_dates: bool = False) -> DataFrame:
     """Store the order lines with real dates and repaired amounts and prices."""
-    sales = silver.clean_layer(Snapshot(spark, data_dir, for_loading=True).bronze, SNAPSHOT_TIME, strict_dates).sales
+    sales = silver.clean_layer(Snapshot(spark, data_dir).bronze, SNAPSHOT_TIME, strict_dates).sales
     return Warehouse.scratch(spark).table("silver", schemas.SALES).replace(sales)
 
 
@@ -105,7 +106,7 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver, reload it one interval later, and describe each table as it is then stored."""
-    warehouse, raw = Warehouse.scratch(spark), Snapshot(spark, data_dir, for_loading=True).bronze
+    warehouse, raw = Warehouse.scratch(spark), Snapshot(spark, data_dir).bronze
     silver.load_silver(warehouse, SNAPSHOT_TIME, raw).raise_if_failed()
     reload = silver.load_silver(warehouse, SNAPSHOT_TIME + RELOAD_INTERVAL, raw)
     reload.raise_if_failed()
@@ -127,11 +128,10 @@ def _describe_stored(load: run_log.TableLoad, stored: DataFrame) -> DataFrame:
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load silver and return the run log's counts per table, per source system and for the layer."""
+    """Load silver and return its counts, durations and errors per table, per source system and for the layer."""
     warehouse = Warehouse.scratch(spark)
-    silver.load_silver(warehouse, SNAPSHOT_TIME, Snapshot(spark, data_dir, for_loading=True).bronze)
-    columns = ("layer", "scope", "source_system", "table_name", "status", "rows_in", "rows_out", "error_class")
-    return run_log.read(warehouse).select(*columns)
+    silver.load_silver(warehouse, SNAPSHOT_TIME, Snapshot(spark, data_dir).bronze)
+    return run_log.read(warehouse).drop("run_id", "attempt", "logged_at_utc")
 
 
 def current_products_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,12 +158,19 @@ def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales fact together with the dimensions whose keys it carries."""
     warehouse = Warehouse.scratch(spark)
-    gold.publish_star(warehouse, Snapshot(spark, data_dir, for_loading=True).silver).raise_if_failed()
+    gold.publish_star(warehouse, Snapshot(spark, data_dir).silver).raise_if_failed()
     return gold.read_star(warehouse).fact_sales
 
 
+def gold_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one row per order, together with the customer dimension whose keys it carries."""
+    warehouse, wanted = Warehouse.scratch(spark), ("dim_customers", "fact_orders")
+    gold.publish_star(warehouse, Snapshot(spark, data_dir).silver, wanted=wanted).raise_if_failed()
+    return warehouse.table("gold", "fact_orders").read()
+
+
 def _sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = Snapshot(spark, data_dir, for_loading=True).silver
+    clean = Snapshot(spark, data_dir).silver
     return gold.sales_flat(clean.sales, gold.dimensions(clean))
 
 
@@ -174,14 +181,14 @@ def gold_sales_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales, quantity and line count by order year, country and category."""
-    summary = condensed.sales_summary(Snapshot(spark, data_dir).sales("country", "category"))
+    summary = condensed.summarize(Snapshot(spark, data_dir).silver)
     return Warehouse.scratch(spark).table("gold", "sales_summary").replace(summary)
 
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema, and again after the next customer extract; describe what SQL sees each time."""
     warehouse = Warehouse.scratch(spark)
-    silver.load_silver(warehouse, SNAPSHOT_TIME, Snapshot(spark, data_dir, for_loading=True).bronze).raise_if_failed()
+    silver.load_silver(warehouse, SNAPSHOT_TIME, Snapshot(spark, data_dir).bronze).raise_if_failed()
     gold.publish_star(warehouse).raise_if_failed()
     before = _describe_published(warehouse, phase=1)
 
@@ -205,9 +212,31 @@ def _describe_published(warehouse: Warehouse, phase: int) -> DataFrame:
             sum(total(key) for key in keys).alias("key_sum"),
         )
 
-    return union_all(describe(name) for name in gold.STAR_TABLES)
+    return union_all(describe(name) for name in schemas.STAR_TABLES)
 
 
 def export_gold_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flat sales table as CSV by order year, and return the control totals of the files."""
     return export_sales(_sales_flat(spark, data_dir), scratch_folder(spark, "exports"))
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers, erase the customers that the next extract lacks, and count what each table lost."""
+    warehouse, raw = Warehouse.scratch(spark), read_bronze(spark, data_dir)
+    load_typed_tables(warehouse, raw, SNAPSHOT_TIME)
+    before = materialize(_count_rows(warehouse).selectExpr("layer", "table_name", "rows_after AS rows_before"))
+    deleted = raw.customers.select("cst_id").subtract(read_next_customers(spark, data_dir).select("cst_id").distinct())
+    erasure.erase_customers(warehouse, deleted, SNAPSHOT_TIME)
+    return before.join(_count_rows(warehouse), ["layer", "table_name"])
+
+
+def _count_rows(warehouse: Warehouse) -> DataFrame:
+    def count(layer: str, name: str) -> DataFrame:
+        customer = {schemas.SALES: "sls_cust_id", "fact_sales": "customer_key"}.get(name)
+        anonymous = f"count_if({customer} IS NULL)" if customer else "bigint(NULL)"
+        return warehouse.table(layer, name).read().selectExpr(
+            f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS rows_after", f"{anonymous} AS anonymous_rows"
+        )
+
+    layers = {"bronze": schemas.TABLES, "silver": schemas.TABLES, "gold": schemas.STAR_TABLES}
+    return union_all(count(layer, name) for layer, names in layers.items() for name in names)

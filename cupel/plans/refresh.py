@@ -1,7 +1,8 @@
 """The full refresh of a layer, shared by bronze, silver and gold.
 
 The tables do not depend on each other, so they are written side by side as drafts. They are committed in
-load order, up to the first one that failed; that one and the later ones keep their earlier rows.
+load order, up to the first one that failed; that one and the later ones keep their earlier rows. Each commit names
+its run, so a run that is stopped at any point can tell which tables it has finished.
 """
 
 from __future__ import annotations
@@ -11,13 +12,10 @@ import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-
 from cupel.plans import run_log
 from cupel.plans.run_log import Counts, LayerLoad, Run, TableLoad
 from cupel.session import run_concurrently
-from cupel.storage.table import Draft, Table
+from cupel.storage.table import Draft, Table, commit_together
 from cupel.storage.warehouse import Warehouse
 
 Prepare = Callable[[str, Table], tuple[Draft, Counts]]
@@ -25,13 +23,6 @@ Prepare = Callable[[str, Table], tuple[Draft, Counts]]
 logger = logging.getLogger(__name__)
 
 
-def draft_counting(table: Table, rows: DataFrame) -> tuple[Draft, int]:
-    """Write a draft, and count its rows in the same pass."""
-    written = Observation()
-    draft = table.draft(rows.observe(written, F.count("*").alias("rows")))
-    return draft, written.get["rows"]
-
-
 def refresh_layer(
     warehouse: Warehouse,
     layer: str,
@@ -40,11 +31,12 @@ def refresh_layer(
     run: Run,
     kept: Collection[str] = (),
     all_or_nothing: bool = False,
+    before_commits: Callable[[], object] = lambda: None,
 ) -> LayerLoad:
     """Replace the tables ``names``, except the ``kept`` ones, with the drafts that ``prepare`` writes.
 
-    A failure is logged and reported in the result, not raised. With ``all_or_nothing`` it also keeps the
-    tables before the failed one from being replaced.
+    A failure is logged and reported in the result, not raised. With ``all_or_nothing`` the tables change in one
+    step, or not at all.
     """
     began = time.perf_counter()
     tables = {name: warehouse.table(layer, name) for name in names}
@@ -58,20 +50,31 @@ def refresh_layer(
         except Exception as error:
             logger.warning("%s.%s cannot be loaded: %s", layer, name, error)
             return TableLoad(name, "failed", Counts(), started, time.perf_counter() - began, error), None
+        counts = replace(counts, rows_out=draft.rows, rows_stored=draft.rows)
         return TableLoad(name, "loaded", counts, started, time.perf_counter() - began), draft
 
+    def left_alone(load: TableLoad) -> TableLoad:
+        table = tables[load.table]
+        return replace(load, counts=Counts(rows_stored=table.read().count() if table.exists() else 0))
+
     attempts = run_concurrently(warehouse.spark, attempt, names)
+    before_commits()
     first_failure = next((place for place, (load, _) in enumerate(attempts) if load.error), None)
-    outcomes = []
+    outcomes, drafts = [], {}
     for place, (load, draft) in enumerate(attempts):
         stopped = first_failure not in (None, place) and (all_or_nothing or place > first_failure)
         if stopped and load.status != "kept":
-            load = replace(load, status="skipped", counts=Counts(), error=None)
+            load = replace(load, status="skipped", error=None)
         if draft and stopped:
             draft.discard()
         elif draft:
-            tables[load.table].commit(draft, f"{run.id}/{run.attempt}")
-        outcomes.append(load)
+            drafts[tables[load.table]] = draft.holding(run.batch)
+        outcomes.append(load if load.status == "loaded" else left_alone(load))
+    if all_or_nothing and drafts:
+        commit_together(drafts)
+    else:
+        for table, draft in drafts.items():
+            table.commit(draft)
 
     result = LayerLoad(run, layer, outcomes)
     run_log.record(warehouse, result)

@@ -21,7 +21,7 @@ _LOG_TABLE = "run_log"
 _LOG_SCHEMA = """
     run_id string, attempt int, logged_at_utc timestamp_ntz, layer string, scope string,
     source_system string, table_name string, status string,
-    rows_in bigint, rows_out bigint, rows_rejected bigint, seconds double,
+    rows_in bigint, rows_out bigint, rows_rejected bigint, rows_stored bigint, seconds double,
     error_class string, sql_state string, message string
 """
 
@@ -37,14 +37,20 @@ class Run:
     id: str = field(default_factory=lambda: uuid4().hex)
     attempt: int = 1
 
+    @property
+    def batch(self) -> str:
+        """The name under which a table notes that this attempt has loaded it."""
+        return f"{self.id}#{self.attempt}"
+
 
 @dataclass(frozen=True)
 class Counts:
-    """The rows that a table's load read, stored and rejected."""
+    """The rows that a table's load read, wrote and rejected, and those that the table holds afterwards."""
 
     rows_in: int | None = None
     rows_out: int | None = None
     rows_rejected: int | None = None
+    rows_stored: int | None = None
 
 
 @dataclass(frozen=True)
@@ -96,26 +102,48 @@ def record(warehouse: Warehouse, load: LayerLoad) -> None:
         tables = [table for table in load.tables if table.source_system == system]
         entries.append(("source", system, None, *_summary(tables)))
     entries.append(("layer", None, None, *_summary(load.tables)))
+    _append(warehouse, load.run, load.layer, entries)
 
-    heading = (load.run.id, load.run.attempt, datetime.now(UTC).replace(tzinfo=None), load.layer)
-    rows = local_rows(warehouse.spark, [(*heading, *entry) for entry in entries], _LOG_SCHEMA)
-    batch = f"{load.run.id}/{load.run.attempt}/{load.layer}"
-    warehouse.table(AUDIT, _LOG_TABLE).append(rows.coalesce(1), batch)
+
+def record_start(warehouse: Warehouse, run: Run, layer: str) -> None:
+    """Log that a run is about to change tables, so that it can be restarted wherever it stops."""
+    _append(warehouse, run, layer, [("run", None, None, "started", *[None] * 8)])
 
 
 def read(warehouse: Warehouse) -> DataFrame:
-    """Return the entries of all runs. ``scope`` is ``table``, ``source`` or ``layer``."""
+    """Return the entries of all runs. ``scope`` is ``table``, ``source``, ``layer`` or, for a start, ``run``."""
     return warehouse.table(AUDIT, _LOG_TABLE).read()
 
 
+def outcomes(warehouse: Warehouse, layer: str) -> DataFrame:
+    """Say how each run ended for every table, source system and the layer, which ``scope`` then names."""
+    entries = read(warehouse).where((F.col("layer") == layer) & (F.col("scope") != "run"))
+    return entries.selectExpr(
+        "run_id",
+        "coalesce(table_name, source_system, layer) AS scope",
+        "status",
+        "nvl2(table_name, rows_out, zeroifnull(rows_out)) AS rows_loaded",
+        "nvl2(table_name, rows_rejected, zeroifnull(rows_rejected)) AS rows_rejected",
+        "rows_stored",
+        "IF(status = 'skipped', NULL, seconds) AS seconds",
+        "message",
+    )
+
+
 def resume(warehouse: Warehouse, run_id: str, layer: str) -> tuple[Run, set[str]]:
-    """Return the next attempt of a logged run, and the tables of ``layer`` that it has already loaded."""
-    finished = (F.col("layer") == layer) & (F.col("status") == "loaded")
-    entries = read(warehouse).where(F.col("run_id") == run_id)
-    attempts, tables = entries.agg(F.max("attempt"), F.collect_set(F.when(finished, F.col("table_name")))).first()
+    """Return the next attempt of a logged run, and the tables of ``layer`` that still hold what it loaded."""
+    (attempts,) = read(warehouse).where(F.col("run_id") == run_id).agg(F.max("attempt")).first()
     if attempts is None:
         raise LoadError(f"the run log has no run {run_id}")
-    return Run(run_id, attempts + 1), set(tables)
+    finished = {name for name in schemas.TABLES if warehouse.table(layer, name).holds(Run(run_id).batch)}
+    return Run(run_id, attempts + 1), finished
+
+
+def _append(warehouse: Warehouse, run: Run, layer: str, entries: list[tuple]) -> None:
+    heading = (run.id, run.attempt, datetime.now(UTC).replace(tzinfo=None), layer)
+    rows = local_rows(warehouse.spark, [(*heading, *entry) for entry in entries], _LOG_SCHEMA)
+    log = warehouse.table(AUDIT, _LOG_TABLE)
+    log.append(rows.coalesce(1), f"entries#{log.version()}")
 
 
 def _summary(tables: list[TableLoad]) -> tuple:
@@ -123,7 +151,7 @@ def _summary(tables: list[TableLoad]) -> tuple:
     statuses = {table.status for table in tables}
     status = next(status for status in ("failed", "skipped", "loaded", "kept") if status in statuses)
     counts = []
-    for name in ("rows_in", "rows_out", "rows_rejected"):
+    for name in ("rows_in", "rows_out", "rows_rejected", "rows_stored"):
         known = [count for table in tables if (count := getattr(table.counts, name)) is not None]
         counts.append(sum(known) if known else None)
     seconds = max(table.ended for table in tables) - min(table.started for table in tables)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, VarcharType
 
 from cupel import schemas
 from cupel.session import local_rows, run_concurrently
+from cupel.storage import catalog
 from cupel.storage.warehouse import DATA_LAYERS, Warehouse
 
 _DECLARED = {"bronze": schemas.BRONZE, "silver": schemas.SILVER}
 _TABLES = [(layer, name) for layer, tables in _DECLARED.items() for name in tables]
+_KINDS = {"string": "text", "timestamp_ntz": "timestamp"}
 _COLUMN_LIST = "layer string, table_name string, column_name string, position int, kind string, width int"
 
 
@@ -38,18 +39,12 @@ def list_columns(warehouse: Warehouse) -> DataFrame:
     """List the columns of the bronze and silver tables as the catalog describes them."""
 
     def describe(place: tuple[str, str]) -> list[tuple]:
-        described = warehouse.spark.sql(f"DESCRIBE TABLE {warehouse.table(*place).sql_name}").collect()
+        name = warehouse.table(*place).sql_name
+        widths = catalog.declared_widths(warehouse.spark, name)
         return [
-            (*place, column.col_name, position, *_kind_and_width(column.data_type))
-            for position, column in enumerate(described, start=1)
+            (*place, column, position, _KINDS.get(sql_type, sql_type), widths.get(column))
+            for position, (column, sql_type) in enumerate(warehouse.spark.table(name).dtypes, start=1)
         ]
 
     tables = run_concurrently(warehouse.spark, describe, _TABLES)
     return local_rows(warehouse.spark, [column for table in tables for column in table], _COLUMN_LIST)
-
-
-def _kind_and_width(sql_type: str) -> tuple[str, int | None]:
-    declared = DataType.fromDDL(sql_type)
-    if isinstance(declared, VarcharType):
-        return "text", declared.length
-    return sql_type.removesuffix("_ntz"), None

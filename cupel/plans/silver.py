@@ -6,9 +6,10 @@ rows, and only customers and products are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel import schemas
@@ -18,7 +19,8 @@ from cupel.functions.measures import default_cost, repair_price, repair_sales
 from cupel.layer import Layer
 from cupel.operators.columns import conform, wall_clock
 from cupel.operators.history import close_validity, latest_per_key
-from cupel.plans.refresh import draft_counting, refresh_layer
+from cupel.plans.freshness import present_sources
+from cupel.plans.refresh import refresh_layer
 from cupel.plans.run_log import Counts, LayerLoad, Run
 from cupel.storage.table import Draft, Table
 from cupel.storage.warehouse import Warehouse
@@ -140,13 +142,17 @@ def load_silver(
     bronze: Layer | None = None,
     strict_dates: bool = False,
     run: Run | None = None,
+    kept: Collection[str] = (),
 ) -> LayerLoad:
-    """Fully refresh the six clean tables from ``bronze``, by default the warehouse's own."""
-    raw = bronze or warehouse.layer("bronze")
-    clean = clean_layer(raw, load_time, strict_dates)
+    """Fully refresh the clean tables, except the ``kept`` ones, from ``bronze``, by default the warehouse's own."""
+    raw, read = bronze or warehouse.layer("bronze"), {name: Observation() for name in schemas.TABLES}
+    counted = Layer(lambda name: raw[name].observe(read[name], F.count("*").alias("rows")))
+    clean = clean_layer(counted, load_time, strict_dates)
 
     def prepare(name: str, table: Table) -> tuple[Draft, Counts]:
-        draft, stored = draft_counting(table, clean[name])
-        return draft, Counts(raw[name].count(), stored)
+        sources = present_sources(warehouse, "silver", name)
+        draft = table.draft(clean[name])
+        # Spark drops a branch that turns out empty from the plan, and the count with it.
+        return draft.holding(*sources), Counts(read[name].get["rows"] if draft.rows else raw[name].count())
 
-    return refresh_layer(warehouse, "silver", schemas.TABLES, prepare, run or Run())
+    return refresh_layer(warehouse, "silver", schemas.TABLES, prepare, run or Run(), kept)

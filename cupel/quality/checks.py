@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel import schemas
-from cupel.functions.dates import EARLIEST_BIRTHDATE
+from cupel.functions.dates import EARLIEST_BIRTHDATE, has_eight_digits
 from cupel.functions.keys import strip_separators
+from cupel.functions.measures import is_inconsistent
 from cupel.layer import Layer
 from cupel.operators import checks
 from cupel.operators.columns import union_all
@@ -52,6 +53,19 @@ def versions_ending_before_start(products: DataFrame) -> DataFrame:
     return checks.out_of_order(products, "prd_start_dt", ["prd_end_dt"])
 
 
+def suspect_sales(sales: DataFrame, clean_products: DataFrame) -> DataFrame:
+    """Store the few order lines that any check on single lines could flag, so that none of them reads all."""
+    marked = checks.mark_orphans(sales, {"sls_prd_key": clean_products.select("prd_key")})
+    faults = [
+        F.col("sls_prd_key_is_orphan"),
+        checks.is_out_of_order("sls_order_dt", ["sls_ship_dt", "sls_due_dt"]),
+        is_inconsistent(*map(F.col, schemas.SALES_MEASURES)),
+    ]
+    if dict(sales.dtypes)["sls_order_dt"] == "int":
+        faults.append(~has_eight_digits(F.col("sls_order_dt")))
+    return materialize(marked.where(checks.any_of(faults)))
+
+
 def sales_of_unknown_products(sales: DataFrame, clean_products: DataFrame) -> DataFrame:
     """Find the order lines whose product certainly stands in no product version."""
     return checks.orphans(sales, "sls_prd_key", clean_products, "prd_key", null_aware=True)
@@ -80,9 +94,11 @@ def implausible_birthdates(customer_details: DataFrame, today: date) -> DataFram
 
 def locations_of_unknown_customers(locations: DataFrame, clean_customers: DataFrame) -> DataFrame:
     """Find the locations whose key, as it stands, names no customer, and say if key cleaning rescues them."""
-    unmatched = checks.orphans(locations.select("cid", "cntry"), "cid", clean_customers, "cst_key", null_aware=True)
-    known = clean_customers.select("cst_key").distinct().withColumn("is_known", F.lit(True))
-    retried = join(unmatched.withColumn("cst_key", strip_separators(F.col("cid"))), known, ["cst_key"])
+    known = materialize(clean_customers.select("cst_key").distinct()).withColumn("is_known", F.lit(True))
+    marked = join(locations.select("cid", "cntry"), known.toDF("cid", "is_found"), ["cid"], stored=True)
+    marked = marked.selectExpr("cid", "cntry", "is_found IS NULL AS cid_is_orphan")
+    unmatched = checks.orphans(marked, "cid", known, "cst_key", null_aware=True)
+    retried = join(unmatched.withColumn("cst_key", strip_separators(F.col("cid"))), known, ["cst_key"], stored=True)
     return retried.select("cid", "cntry", F.col("is_known").isNotNull().alias("matches_when_cleaned"))
 
 

@@ -1,7 +1,7 @@
 """Running a layer's checks as one job, and storing their findings and verdicts in the audit layer.
 
-A check passes if it finds nothing; a profile is only ``info``. A check that cannot run at all has the
-status ``error``. Neither findings nor errors stop the other checks.
+A check passes if it finds nothing; a profile is only ``info``. A check that cannot run at all stops no other.
+Its earlier findings are dropped, the stored report marks it ``error``, and the job then fails.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.layer import Layer
 from cupel.plans.gold import Star
-from cupel.plans.refresh import draft_counting
 from cupel.quality import checks, profiles
-from cupel.session import local_rows, run_concurrently
+from cupel.session import local_rows, once, run_concurrently
 from cupel.storage.warehouse import AUDIT, Warehouse
 
 Suite = dict[str, Callable[[], DataFrame]]
@@ -25,32 +24,47 @@ Suite = dict[str, Callable[[], DataFrame]]
 logger = logging.getLogger(__name__)
 
 
-def table_suite(tested: Layer, silver: Layer, today: date) -> Suite:
-    """List the checks that apply to bronze and silver alike. Keys are always looked up in ``silver``."""
+class CheckError(RuntimeError):
+    """Some checks of a report could not run."""
+
+
+def table_suite(tested: Layer, silver: Layer, today: date, is_raw: bool = False) -> Suite:
+    """List the checks that apply to bronze and silver alike; if it ``is_raw``, also those on raw order lines.
+
+    Keys are always looked up in ``silver``. The checks on order lines share one pass over them.
+    """
+    marked = once(lambda: checks.suspect_sales(tested.sales, silver.products))
+
+    def suspects() -> DataFrame:
+        return marked().select(tested.sales.columns)
+
+    on_raw_sales = {
+        "check_sales_int_date": lambda: checks.malformed_order_dates(suspects()),
+        "profile_sales_repair": lambda: profiles.sales_repair(suspects()),
+    }
     return {
         "check_customer_primary_key": lambda: checks.repeated_or_missing_ids(tested.customers),
         "check_customer_name_spaces": lambda: checks.padded_first_names(tested.customers),
         "check_product_name_spaces": lambda: checks.padded_product_names(tested.products),
         "check_product_cost": lambda: checks.missing_or_negative_costs(tested.products),
         "check_product_date_order": lambda: checks.versions_ending_before_start(tested.products),
-        "check_sales_product_fk": lambda: checks.sales_of_unknown_products(tested.sales, silver.products),
-        "check_sales_date_order": lambda: checks.sales_ordered_too_late(tested.sales),
-        "check_sales_measures": lambda: checks.inconsistent_sales_measures(tested.sales),
+        "check_sales_product_fk": lambda: checks.sales_of_unknown_products(marked(), silver.products),
+        "check_sales_date_order": lambda: checks.sales_ordered_too_late(suspects()),
+        "check_sales_measures": lambda: checks.inconsistent_sales_measures(suspects()),
         "check_birthdate_range": lambda: checks.implausible_birthdates(tested.customer_details, today),
         "check_location_customer_fk": (
             lambda: checks.locations_of_unknown_customers(tested.locations, silver.customers)
         ),
         "check_category_spaces": lambda: checks.padded_categories(tested.categories),
+        **(on_raw_sales if is_raw else {}),
     }
 
 
 def bronze_suite(bronze: Layer, silver: Layer, today: date) -> Suite:
     """List all checks and profiles of the raw layer."""
     return {
-        **table_suite(bronze, silver, today),
-        "check_sales_int_date": lambda: checks.malformed_order_dates(bronze.sales),
+        **table_suite(bronze, silver, today, is_raw=True),
         "check_category_unused": lambda: checks.unused_categories(bronze.categories, silver.products),
-        "profile_sales_repair": lambda: profiles.sales_repair(bronze.sales),
         **{f"profile_{name}": partial(profiles.spellings, bronze, name) for name in profiles.CODED_COLUMNS},
     }
 
@@ -94,11 +108,14 @@ def run_suite(warehouse: Warehouse, layer: str, suite: Suite) -> DataFrame:
 
     def store(name: str, findings: DataFrame) -> int:
         table = warehouse.table(AUDIT, f"{layer}_{name}")
-        draft, count = draft_counting(table, findings)
+        draft = table.draft(findings)
         table.commit(draft)
-        return count
+        return draft.rows
 
     found = _count_findings(warehouse.spark, suite, store)
+    for name, count in found.items():
+        if count is None:
+            warehouse.table(AUDIT, f"{layer}_{name}").drop()
     rows = [(name, count, _verdict(name, count)) for name, count in found.items()]
     return _store_report(warehouse, layer, rows, "check_name string, result_rows bigint, status string")
 
@@ -126,4 +143,7 @@ def _verdict(name: str, findings: int | None) -> str:
 
 def _store_report(warehouse: Warehouse, layer: str, rows: list[tuple], schema: str) -> DataFrame:
     report = local_rows(warehouse.spark, rows, schema).coalesce(1)
-    return warehouse.table(AUDIT, f"{layer}_quality_report").replace(report)
+    stored = warehouse.table(AUDIT, f"{layer}_quality_report").replace(report)
+    if broken := [row[0] for row in rows if None in row]:
+        raise CheckError(f"these checks on {layer} could not run: {', '.join(broken)}")
+    return stored

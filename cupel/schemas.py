@@ -88,6 +88,9 @@ _CLEAN = _RAW | {
 BRONZE = {table: _struct(columns) for table, columns in _RAW.items()}
 SILVER = {table: _struct(columns | {LOAD_TIME: TimestampNTZType()}) for table, columns in _CLEAN.items()}
 TABLES = tuple(BRONZE)
+STAR_TABLES = ("dim_customers", "dim_products", "fact_sales")
+# The gold tables that share surrogate keys, and so only ever change together.
+KEYED_TABLES = (*STAR_TABLES, "fact_orders")
 
 SALES_FEED = _struct(
     {"change_id": _LONG, "changed_at": TimestampNTZType(), "change_type": StringType()} | _RAW[SALES]
@@ -100,6 +103,11 @@ def source_system(table: str) -> str:
     return table.partition("_")[0]
 
 
+def text_widths(schema: StructType) -> dict[str, int]:
+    """Give the declared width of each ``VARCHAR(n)`` column, in table order."""
+    return {field.name: field.dataType.length for field in schema if isinstance(field.dataType, VarcharType)}
+
+
 def without_widths(schema: StructType) -> StructType:
     """Turn ``VARCHAR(n)`` into plain strings, the only text type that Spark's file readers accept."""
     return _struct(

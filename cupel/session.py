@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,10 +28,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A full load generates more classes than the default cache of 100 holds, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams remember every change id, which outgrows an executor's heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Joins to stored tables leave hot keys to Spark, which should split them even where that costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load writes accepted and rejected lines side by side, instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 
@@ -37,6 +40,19 @@ def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("cupel").config(map=_SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Make a DataFrame of a handful of values, such as log entries, without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -59,3 +75,14 @@ def run_concurrently(
 def run_steps(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run a few different steps side by side, like ``run_concurrently``."""
     return run_concurrently(spark, lambda step: step(), steps)
+
+
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """Let steps that run side by side share a result, which the first of them to ask computes."""
+    cached, lock = cache(step), Lock()
+
+    def shared() -> Result:
+        with lock:
+            return cached()
+
+    return shared

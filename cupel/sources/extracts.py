@@ -1,14 +1,20 @@
 """Reading the source systems' CSV extracts.
 
 An extract has one header line, then comma-separated fields in table order. There is no quoting, spaces are
-content and an empty field is null. Each table has a folder of files, named after it.
+content and an empty field is null. Each table has a folder of files, named after it, or a path of its own.
 
 Files are read as lines and checked against the declared schema here, because Spark's CSV reader would
 hide faults that the source must hear about: it skips empty lines and accepts ``+7`` or ``2024-1-5``.
+
+Spark also passes over every file and folder whose name begins with ``_`` or ``.``. Such files are copied under a
+name that it does read. Only the ``MARKERS`` are no extracts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import reduce
 from operator import and_
 
@@ -20,7 +26,13 @@ from cupel import schemas
 from cupel.operators.joins import join
 from cupel.session import local_rows
 from cupel.storage.files import Folder
+from cupel.storage.scratch import scratch_folder
+
+# A folder with one folder of files per table, or a file or folder for each table.
+Extracts = str | Mapping[str, str]
 
+# The names under which Hadoop and transfer tools keep receipts, checksums and unfinished files.
+MARKERS = ("_SUCCESS", "_temporary", ".*.crc", ".*.tmp", "*._COPYING_")
 # Only a line feed ends a line. A carriage return elsewhere than before it is content.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -32,14 +44,81 @@ _SAFE_VALUES = {
     "date": "[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
 }
 _LATER_SPLIT = 1 << 62
+_UNHIDDEN = "copy-"
+
+
+@dataclass(frozen=True)
+class ExtractFiles:
+    """The files of one table, by their ``names`` within ``folder``. A scan of ``location`` sees the visible ones."""
+
+    table: str
+    folder: Folder
+    location: str
+    names: Sequence[str]
+
+    @classmethod
+    def find(cls, spark: SparkSession, source: Extracts, table: str) -> ExtractFiles:
+        """List a table's files. Its own path has to exist, but among other tables' folders it may have none."""
+        if isinstance(source, str):
+            parent = Folder(spark, source)
+            if not parent.exists() or (parent.names("[!._]*") and not any(map(parent.has, schemas.TABLES))):
+                raise FileNotFoundError(f"there is no source folder {source} with a folder per table")
+            return cls.in_folder(parent / table, table)
+        place = Folder(spark, source[table])
+        if not place.exists():
+            raise FileNotFoundError(f"there is no file or folder {source[table]}")
+        if place.is_file():
+            parent, _, name = place.location.rpartition("/")
+            return cls(table, Folder(spark, parent), place.location, [name])
+        return cls.in_folder(place, table)
+
+    @classmethod
+    def in_folder(cls, folder: Folder, table: str) -> ExtractFiles:
+        """List the files at any depth of a folder, which need not exist."""
+        names = folder.files() if folder.exists() else []
+        return cls(table, folder, folder.location, [name for name in names if not _is_marker(name)])
+
+    def copy_hidden(self, copies: Folder) -> None:
+        """Put the files that Spark would pass over into ``copies``, unless they are there already."""
+        for name in filter(_is_hidden, self.names):
+            visible = "/".join(_UNHIDDEN + part for part in name.split("/"))
+            if not copies.has(visible):
+                copies.copy_from(self.folder, name, visible)
+
+    def read_lines(self) -> DataFrame:
+        """Read all files as ``(file_name, line_no, line_text)``."""
+        spark, parts = self.folder.spark, []
+        reader = spark.read.options(**TEXT_OPTIONS)
+        if not all(map(_is_hidden, self.names)):
+            parts.append(locate_lines(reader.text(self.location), self.folder, self.table))
+        if any(map(_is_hidden, self.names)):
+            copies = scratch_folder(spark, "hidden-files")
+            self.copy_hidden(copies)
+            parts.append(locate_lines(reader.text(copies.location), copies, self.table, are_copies=True))
+        return number_lines(reduce(DataFrame.union, parts)) if parts else local_rows(spark, [], schemas.EXTRACT_LINES)
+
+
+def _is_marker(name: str) -> bool:
+    return any(fnmatchcase(part, marker) for part in name.split("/") for marker in MARKERS)
+
+
+def _is_hidden(name: str) -> bool:
+    """Follow Spark's rule, which spares partition folders and Parquet's summary files."""
+    return any(
+        (part.startswith(".") or (part.startswith("_") and "=" not in part))
+        and not part.startswith(("_metadata", "_common_metadata"))
+        for part in name.split("/")
+    )
 
 
-def locate_lines(text: DataFrame, source: Folder) -> DataFrame:
-    """Say of each line of a text scan or stream in which file under ``source`` and which split it stands."""
-    path = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
-    relative = F.substr(path, F.lit(len(source.uri_path.rstrip("/")) + 2))
+def locate_lines(text: DataFrame, folder: Folder, table: str, are_copies: bool = False) -> DataFrame:
+    """Say of each line of a text scan or stream in which of the table's files and in which split it stands."""
+    skipped = len(folder.uri_path.rstrip("/"))
+    relative = F.regexp_replace("_metadata.file_path", f"^[^:/]+:(//[^/]*)?+.{{{skipped}}}", "")
+    if are_copies:
+        relative = F.replace(relative, F.lit(f"/{_UNHIDDEN}"), F.lit("/"))
     return text.select(
-        relative.alias("file_name"),
+        F.concat(F.lit(table), relative).alias("file_name"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.col("value").alias("line_text"),
     )
@@ -56,17 +135,6 @@ def number_lines(located: DataFrame) -> DataFrame:
     return located.select(decoded.alias("file_name"), line_no.alias("line_no"), "line_text")
 
 
-def read_lines(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read a table's files as ``(file_name, line_no, line_text)``. A table without a folder has no lines."""
-    source = Folder(spark, source_dir)
-    if not source.exists():
-        raise FileNotFoundError(f"there is no source folder {source_dir}")
-    folder = source / table
-    if not folder.exists():
-        return local_rows(spark, [], schemas.EXTRACT_LINES)
-    return number_lines(locate_lines(spark.read.options(**TEXT_OPTIONS).text(folder.location), source))
-
-
 def table_of(file_name: Column) -> Column:
     """Name the table that a file belongs to, which is its folder."""
     return F.when(file_name.contains("/"), F.substring_index(file_name, "/", 1))

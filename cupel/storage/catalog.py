@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from cupel.schemas import text_widths, without_widths
+
+# Spark forgets VARCHAR(n) when a table moves, so each width is also kept as a table property with this prefix.
+_WIDTH = "width."
+
+# The partitions that each helper table has been given, by application.
+_known_parts: dict[tuple[str, str], set[str]] = {}
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A SQL ``name`` and the folders under ``location`` that it shows."""
+
+    name: str
+    schema: StructType
+    location: str
+    parts: Sequence[str]
+
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database unless it exists."""
@@ -29,35 +48,65 @@ def unregister(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {name}")
 
 
-def point_at_folder(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Make ``name`` a table over one folder of Parquet files. If it is one already, it moves in one step."""
-    kind = _own_kind(spark, name)
-    if kind == "EXTERNAL":
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+def point(spark: SparkSession, entry: Entry) -> None:
+    """Make a name show its folders: one as a table, several as a view. While it stays either, it moves in one step."""
+    kind, wanted = _own_kind(spark, entry.name), "EXTERNAL" if len(entry.parts) == 1 else "VIEW"
+    query = _select_parts(spark, entry) if wanted == "VIEW" else None
+    if kind not in (None, wanted):
+        unregister(spark, entry.name)
+    location = _quoted(f"{entry.location}/{entry.parts[0]}")
+    if query:
+        spark.sql(f"{'ALTER' if kind == wanted else 'CREATE'} VIEW {entry.name} AS {query}")
+    elif kind == wanted:
+        spark.sql(f"ALTER TABLE {entry.name} SET LOCATION {location}")
+    else:
+        spark.sql(f"CREATE TABLE {entry.name} {_layout(entry.schema)} LOCATION {location}")
+
+
+def point_together(spark: SparkSession, switch: str, entries: Sequence[Entry]) -> None:
+    """Move several names in one step.
+
+    Each is a fixed view of its own branch of the view ``switch``, which alone names folders. The optimizer drops the
+    other branches, so reading through it costs nothing.
+    """
+    if not entries:
+        spark.sql(f"DROP VIEW IF EXISTS {switch}")
         return
-    if kind:
-        unregister(spark, name)
-    spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet LOCATION {_quoted(location)}")
+    members = {entry.name.rpartition(".")[2]: entry for entry in entries}
+    absent = {name: f"CAST(NULL AS {without_widths(entry.schema).simpleString()})" for name, entry in members.items()}
+    new, branches = [name for name, entry in members.items() if not _own_kind(spark, entry.name)], []
+    for member, entry in members.items():
+        columns = ", ".join(f"{value} AS {name}" for name, value in (absent | {member: "struct(*)"}).items())
+        branches.append(f"SELECT '{member}' AS member, {columns} FROM ({_select_parts(spark, entry)})")
+    verb = "ALTER" if spark.catalog.tableExists(switch) else "CREATE"
+    spark.sql(f"{verb} VIEW {switch} AS {' UNION ALL '.join(branches)}")
+    for member in new:
+        spark.sql(f"CREATE VIEW {members[member].name} AS SELECT {member}.* FROM {switch} WHERE member = '{member}'")
+
+
+def declared_widths(spark: SparkSession, name: str) -> dict[str, int]:
+    """Read back the widths of a table's text columns."""
+    holder = _parts_table(name) if _own_kind(spark, name) == "VIEW" else name
+    properties = spark.sql(f"SHOW TBLPROPERTIES {holder}").collect()
+    return {key.removeprefix(_WIDTH): int(value) for key, value in properties if key.startswith(_WIDTH)}
 
 
-def point_at_parts(spark: SparkSession, name: str, schema: StructType, location: str, parts: Collection[str]) -> None:
-    """Make ``name`` a view of several folders under ``location``.
+def _select_parts(spark: SparkSession, entry: Entry) -> str:
+    """Make the folders partitions of a helper table, and give the query that selects them.
 
-    The folders become partitions of a helper table. Partitions change one at a time, but a view that selects
-    them changes in one step.
+    Partitions are added one at a time, but a view of that query changes in one step.
     """
-    kind, helper = _own_kind(spark, name), _parts_table(name)
-    if kind != "VIEW":
-        unregister(spark, helper)
-        layout = f"({_columns(schema)}, _part string) USING parquet PARTITIONED BY (_part)"
-        spark.sql(f"CREATE TABLE {helper} {layout} LOCATION {_quoted(location)}")
-    folders = (f"PARTITION (_part = {_quoted(part)}) LOCATION {_quoted(f'{location}/{part}')}" for part in parts)
-    spark.sql(f"ALTER TABLE {helper} ADD IF NOT EXISTS {' '.join(folders)}")
-    if kind == "EXTERNAL":
-        unregister(spark, name)
-    chosen = ", ".join(map(_quoted, parts))
-    verb = "ALTER" if kind == "VIEW" else "CREATE"
-    spark.sql(f"{verb} VIEW {name} AS SELECT * EXCEPT (_part) FROM {helper} WHERE _part IN ({chosen})")
+    helper = _parts_table(entry.name)
+    known = _known_parts.setdefault((spark.sparkContext.applicationId, helper), set())
+    if not _own_kind(spark, helper):
+        layout = f"{_layout(entry.schema, '_part string')} PARTITIONED BY (_part)"
+        spark.sql(f"CREATE TABLE {helper} {layout} LOCATION {_quoted(entry.location)}")
+        known.clear()
+    if new := [part for part in entry.parts if part not in known]:
+        folders = (f"PARTITION (_part = {_quoted(one)}) LOCATION {_quoted(f'{entry.location}/{one}')}" for one in new)
+        spark.sql(f"ALTER TABLE {helper} ADD IF NOT EXISTS {' '.join(folders)}")
+        known.update(new)
+    return f"SELECT * EXCEPT (_part) FROM {helper} WHERE _part IN ({', '.join(map(_quoted, entry.parts))})"
 
 
 def _own_kind(spark: SparkSession, name: str) -> str | None:
@@ -74,8 +123,10 @@ def _parts_table(name: str) -> str:
     return f"{name}__parts"
 
 
-def _columns(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+def _layout(schema: StructType, *more_columns: str) -> str:
+    columns = ", ".join([*(f"`{field.name}` {field.dataType.simpleString()}" for field in schema), *more_columns])
+    widths = ", ".join(f"'{_WIDTH}{name}' = '{width}'" for name, width in text_widths(schema).items())
+    return f"({columns}) USING parquet" + (f" TBLPROPERTIES ({widths})" if widths else "")
 
 
 def _quoted(text: str) -> str:

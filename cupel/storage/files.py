@@ -43,6 +43,22 @@ class Folder:
         """List the entries that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def is_file(self) -> bool:
+        """Tell whether the location names a file instead."""
+        return self._files.isFile(self._path)
+
+    def size(self, name: str) -> int:
+        """Give the length of a file in bytes."""
+        return self._files.getFileStatus(self._new_path(self._path, name)).getLen()
+
+    def files(self) -> list[str]:
+        """List the files at any depth by their relative names, hidden ones included."""
+        names = []
+        for status in self._files.listStatus(self._path):
+            name = status.getPath().getName()
+            names += [f"{name}/{inner}" for inner in (self / name).files()] if status.isDirectory() else [name]
+        return names
+
     def last_name(self, pattern: str) -> str | None:
         """Name the greatest entry that matches a glob pattern, if there is one."""
         matches = self._matches(pattern)
@@ -58,12 +74,24 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small UTF-8 file that appears whole or not at all. An existing file is an error."""
-        draft, target = self._new_path(self._path, f"_{uuid4().hex}"), self._new_path(self._path, name)
+        draft = self._new_path(self._path, f"_{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self._reveal(draft, name)
+
+    def copy_from(self, source: Folder, source_name: str, name: str) -> None:
+        """Copy a file of another folder here, where it appears whole or not at all."""
+        draft, original = self._new_path(self._path, f"_{uuid4().hex}"), self._new_path(source._path, source_name)
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(source._files, original, self._files, draft, False, self._files.getConf())
+        self._reveal(draft, name)
+
+    def _reveal(self, draft, name: str) -> None:
+        target = self._new_path(self._path, name)
+        self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name} was written by someone else")
 

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,7 @@ def shared_location(spark: SparkSession) -> str:
         return location
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(tempfile.gettempdir()).resolve()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:

@@ -15,30 +15,42 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
-from threading import Lock
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from threading import RLock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cupel.schemas import without_widths
+from cupel.schemas import text_widths, without_widths
 from cupel.storage import catalog
 from cupel.storage.files import Folder, OwnFolder
 
 _PARTITION = "partition"
 
-_update_lock = Lock()
+
+class TextTooWide(ValueError):
+    """A write was refused, because so many ``rows`` exceed the declared width of one of these ``columns``."""
+
+    def __init__(self, table: str, rows: int, columns: list[str]):
+        super().__init__(f"{rows} rows are too wide for {', '.join(columns)} of {table}")
+        self.rows, self.columns = rows, columns
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet part of their table."""
+    """So many ``rows`` that are written but not yet part of their table, and the ``batches`` they stand for."""
 
     folder: OwnFolder
     schema: StructType
     parts: dict[str, str]
+    rows: int
+    batches: tuple[str, ...] = ()
+
+    def holding(self, *batches: str) -> Draft:
+        """Name further batches. A later number of a series takes the place of an earlier one."""
+        return replace(self, batches=(*self.batches, *batches))
 
     def discard(self) -> None:
         """Remove the rows instead of committing them."""
@@ -46,29 +58,95 @@ class Draft:
 
 
 @dataclass(frozen=True)
-class _Note:
+class _State:
     """One state of a table. ``parts`` maps a label to a folder; no schema means that there is no table."""
 
     version: int = 0
+    revision: int = 0
     schema: dict | None = None
     parts: dict[str, str] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema) if self.schema else StructType()
+
+    def reloaded(self, schema: StructType | None, parts: dict[str, str], batches: Collection[str] = ()) -> _State:
+        marks = dict(map(_series_and_number, batches))
+        return _State(self.version + 1, self.revision + 1, schema and schema.jsonValue(), parts, marks)
+
+    def with_widths(self, written: StructType) -> StructType:
+        """Give the text columns of ``written`` the widths that the table declares for them."""
+        declared = {name: self.columns[name] for name in text_widths(self.columns)}
+        plain = [StructField(column.name, column.dataType) for column in written]
+        return StructType([declared.get(one.name, one) if one.dataType == StringType() else one for one in plain])
+
+
+class Notes:
+    """The notes of one table, or of several that change together. SQL reaches those through the view ``switch``."""
+
+    def __init__(self, folder: Folder, switch: str | None = None):
+        self.folder, self.switch = folder, switch
+        self.tables: list[Table] = []
+        self.lock = RLock()
+        self._number, self._states = 0, {}
+
+    def state(self, name: str) -> _State:
+        """Return a table's present state."""
+        with self.lock:
+            if self.folder.has(_note_name(self._number + 1)):
+                last = self.folder.last_name("*.json")
+                self._number, self._states = int(last.removesuffix(".json")), json.loads(self.folder.read_text(last))
+            return _State(**self._states.get(name, {}))
+
+    def write(self, states: Mapping[Table, _State]) -> None:
+        """Change some of the tables, all in one step."""
+        with self.lock:
+            redefined = [table for table, state in states.items() if state.schema != self.state(table.name).schema]
+            noted = self._states | {table.name: asdict(state) for table, state in states.items()}
+            self.folder.write_text(_note_name(self._number + 1), json.dumps(noted))
+            self._number, self._states = self._number + 1, noted
+            for table in redefined:
+                catalog.unregister(table.spark, table.sql_name)
+            self.publish()
+
+    def publish(self) -> None:
+        """Point the tables' SQL names at their present rows."""
+        with self.lock:
+            entries = [table.catalog_entry() for table in self.tables if table.exists()]
+            if self.switch:
+                catalog.point_together(self.folder.spark, self.switch, entries)
+            elif entries:
+                catalog.point(self.folder.spark, *entries)
+
 
 def partition_label(partition: Column) -> Column:
     """Spell a whole-number partition value, or null, as it appears in folder names."""
     return F.coalesce(partition.cast("string"), F.lit("none"))
 
 
+def commit_together(drafts: Mapping[Table, Draft]) -> None:
+    """Make each draft the only rows of its table, all in one step. The tables have to share their notes."""
+    (notes,) = {table.notes for table in drafts}
+    with notes.lock:
+        states = {}
+        for table, draft in drafts.items():
+            state = notes.state(table.name)
+            states[table] = state.reloaded(state.with_widths(draft.schema), draft.parts, draft.batches)
+        notes.write(states)
+
+
 class Table:
     """A stored table, kept in step with its catalog entry ``sql_name``."""
 
-    def __init__(self, folder: Folder, sql_name: str):
+    def __init__(self, folder: Folder, sql_name: str, notes: Notes | None = None):
         self.spark = folder.spark
         self.folder = folder
         self.sql_name = sql_name
-        self._notes = folder / "_versions"
-        self._last_seen = _Note()
+        self.name = sql_name.rpartition(".")[2]
+        self.notes = notes or Notes(folder / "_versions")
+        self.notes.tables.append(self)
+        self._own_folders: list[OwnFolder] = []
 
     def exists(self) -> bool:
         """Tell whether the table has been written and not dropped since."""
@@ -84,23 +162,23 @@ class Table:
         return self._latest().batches.get(series, -1)
 
     def version(self) -> int:
-        """Count how often the table has changed."""
+        """Count how often the table has been written."""
         return self._latest().version
 
-    def first_batch(self) -> str | None:
-        """Name the batch or series that the present rows began with."""
-        return next(iter(self._latest().batches), None)
+    def revision(self) -> int:
+        """Count how often its rows may have changed. Compaction and empty appends do not count."""
+        return self._latest().revision
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Return the rows as of now, whatever is written later: all, or those of some partition labels."""
-        note = self._existing()
-        parts = [part for label, part in note.parts.items() if partitions is None or label in partitions]
-        schema = without_widths(StructType.fromJson(note.schema))
-        return self.spark.read.schema(schema).parquet(*self._locations(parts))
+        state = self._existing()
+        parts = [part for label, part in state.parts.items() if partitions is None or label in partitions]
+        locations = (f"{self.folder.location}/{part}" for part in parts or [self._empty_part(state)])
+        return self.spark.read.schema(without_widths(state.columns)).parquet(*locations)
 
     def create(self, schema: StructType) -> None:
         """Start afresh as an empty table with declared columns."""
-        self._write_note(self._latest(), schema, {}, {})
+        self.notes.write({self: self._latest().reloaded(schema, {})})
 
     def create_if_missing(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
@@ -109,25 +187,39 @@ class Table:
 
     def drop(self) -> None:
         """Forget the table and its catalog entry. Its files become unused folders."""
-        self._write_note(self._latest(), None, {}, {})
+        self.notes.write({self: self._latest().reloaded(None, {})})
 
-    def draft(self, rows: DataFrame, partition: Column | None = None) -> Draft:
-        """Write ``rows`` beside the table, split by ``partition`` if given, without changing the table."""
+    def new_folder(self) -> OwnFolder:
+        """Name a folder for rows that are to become part of the table."""
         folder = OwnFolder(self.folder, "rows")
-        schema = StructType([StructField(column.name, column.dataType) for column in rows.schema])
+        self._own_folders.append(folder)
+        return folder
+
+    def draft(self, rows: DataFrame, partition: Column | None = None) -> Draft:
+        """Write ``rows`` beside the table, split by ``partition`` if given, without changing the table.
+
+        The same pass counts them and measures their text. If any is wider than declared, ``TextTooWide`` is raised.
+        """
+        too_wide = {name: F.length(name) > width for name, width in text_widths(self._latest().columns).items()}
+        faults = too_wide | {"_wide_rows": F.greatest(F.lit(False), F.lit(False), *too_wide.values())}
+        seen, folder = Observation(), self.new_folder()
+        watched = rows.observe(seen, F.count("*").alias("_rows"), *(F.count_if(faults[n]).alias(n) for n in faults))
         if partition is None:
-            rows.write.parquet(folder.location)
-            return Draft(folder, schema, {folder.name: folder.name})
-        labelled = rows.withColumn(_PARTITION, partition_label(partition))
-        labelled.write.partitionBy(_PARTITION).parquet(folder.location)
-        written = folder.names(f"{_PARTITION}=*")
-        return Draft(folder, schema, {name.partition("=")[2]: f"{folder.name}/{name}" for name in written})
-
-    def commit(self, draft: Draft, batch: str | None = None) -> None:
-        """Make a draft the table's only rows. This is a full reload, so earlier batches are forgotten."""
-        note = self._latest()
-        schema = _declared(note, draft.schema) or draft.schema
-        self._write_note(note, schema, draft.parts, dict([_series_and_number(batch)] if batch else []))
+            watched.write.parquet(folder.location)
+            parts = {folder.name: folder.name}
+        else:
+            labelled = watched.withColumn(_PARTITION, partition_label(partition))
+            labelled.write.partitionBy(_PARTITION).parquet(folder.location)
+            parts = {name.partition("=")[2]: f"{folder.name}/{name}" for name in folder.names(f"{_PARTITION}=*")}
+        counts = seen.get
+        if counts["_wide_rows"]:
+            folder.remove()
+            raise TextTooWide(self.sql_name, counts["_wide_rows"], [name for name in too_wide if counts[name]])
+        return Draft(folder, rows.schema, parts, counts["_rows"])
+
+    def commit(self, draft: Draft) -> None:
+        """Make a draft the table's only rows. This is a full reload, so batches other than its own are forgotten."""
+        commit_together({self: draft})
 
     def replace(self, rows: DataFrame, partition: Column | None = None) -> DataFrame:
         """Fully reload the table and return its stored rows."""
@@ -145,6 +237,7 @@ class Table:
         *,
         partition: Column | None = None,
         replacing: Collection[str] | None = None,
+        same_rows: bool = False,
     ) -> bool:
         """Apply one batch of an incremental load, unless it is already in the table; tell which it was.
 
@@ -152,85 +245,72 @@ class Table:
         """
         if self.holds(batch):
             # The earlier attempt may have stopped between the note and the catalog.
-            with _update_lock:
-                self.publish()
+            self.notes.publish()
             return False
-        note = self._latest()
-        schema = _declared(note, rows.schema)
-        if note.schema and not schema:
+        state = self._latest()
+        schema = state.with_widths(rows.schema)
+        if state.schema and schema.simpleString() != state.columns.simpleString():
             raise ValueError(f"batch {batch} does not have the columns of {self.sql_name}")
         draft = self.draft(rows, partition)
-        with _update_lock:
-            note = self._latest()
-            replaced = note.parts if replacing is None else replacing
-            kept = {label: part for label, part in note.parts.items() if label not in replaced}
+        with self.notes.lock:
+            state = self._latest()
+            replaced = state.parts if replacing is None else replacing
+            kept = {label: part for label, part in state.parts.items() if label not in replaced}
             if strays := sorted(kept.keys() & draft.parts.keys()):
                 draft.discard()
                 raise ValueError(f"batch {batch} has rows for partitions that it does not replace: {strays}")
-            batches = note.batches | dict([_series_and_number(batch)])
-            self._write_note(note, schema or draft.schema, kept | draft.parts, batches)
+            revision = state.revision + (bool(draft.rows or replaced) and not same_rows)
+            batches = state.batches | dict([_series_and_number(batch)])
+            columns = state.schema or schema.jsonValue()
+            self.notes.write({self: _State(state.version + 1, revision, columns, kept | draft.parts, batches)})
         return True
 
     def compact(self) -> None:
         """Rewrite what was appended since the first write as one folder of evenly sized files."""
-        note = self._existing()
-        appended = [label for label, part in note.parts.items() if label == part][1:]
+        state = self._existing()
+        appended = [label for label, part in state.parts.items() if label == part][1:]
         if len(appended) > 1:
-            self.update(self.read(appended).hint("rebalance"), f"compaction#{note.version}", replacing=appended)
+            rows = self.read(appended).hint("rebalance")
+            self.update(rows, f"compaction#{state.version}", replacing=appended, same_rows=True)
 
     def unused_folders(self) -> list[str]:
         """List the folders of superseded versions and abandoned drafts."""
         used = {part.partition("/")[0] for part in self._latest().parts.values()}
         return [f"{self.folder.location}/{name}" for name in self.folder.names("rows-*") if name not in used]
 
-    def publish(self) -> None:
-        """Point the table's SQL name at its present rows. A session without a lasting metastore starts with this."""
-        note = self._existing()
-        schema, parts = StructType.fromJson(note.schema), list(note.parts.values())
-        if len(parts) > 1:
-            catalog.point_at_parts(self.spark, self.sql_name, schema, self.folder.location, parts)
-        else:
-            catalog.point_at_folder(self.spark, self.sql_name, schema, *self._locations(parts))
-
-    def _latest(self) -> _Note:
-        note = self._last_seen
-        if self._notes.has(_note_name(note.version + 1)):
-            note = self._last_seen = _Note(**json.loads(self._notes.read_text(self._notes.last_name("*.json"))))
-        return note
-
-    def _existing(self) -> _Note:
-        note = self._latest()
-        if note.schema is None:
+    def remove_own_unused_folders(self) -> None:
+        """Remove those unused folders that this run wrote itself. Queries that still read them will fail."""
+        unused = self.unused_folders()
+        for folder in self._own_folders:
+            if folder.location in unused:
+                folder.remove()
+
+    def catalog_entry(self) -> catalog.Entry:
+        """Say what the table's SQL name has to show."""
+        state = self._existing()
+        parts = list(state.parts.values()) or [self._empty_part(state)]
+        return catalog.Entry(self.sql_name, state.columns, self.folder.location, parts)
+
+    def _latest(self) -> _State:
+        return self.notes.state(self.name)
+
+    def _existing(self) -> _State:
+        state = self._latest()
+        if state.schema is None:
             raise FileNotFoundError(f"there is no table {self.sql_name} in {self.folder.location}")
-        return note
-
-    def _locations(self, parts: list[str]) -> list[str]:
-        return [f"{self.folder.location}/{part}" for part in parts] or [(self.folder / "empty").create().location]
-
-    def _write_note(
-        self, previous: _Note, schema: StructType | None, parts: dict[str, str], batches: dict[str, int]
-    ) -> None:
-        note = _Note(previous.version + 1, schema and schema.jsonValue(), parts, batches)
-        self._notes.write_text(_note_name(note.version), json.dumps(asdict(note)))
-        self._last_seen = note
-        if note.schema != previous.schema:
-            catalog.unregister(self.spark, self.sql_name)
-        if schema is not None:
-            self.publish()
+        return state
+
+    def _empty_part(self, state: _State) -> str:
+        """Give each empty state a folder of its own, so that rows which SQL inserts do not outlive it."""
+        part = f"empty-{state.version}"
+        (self.folder / part).create()
+        return part
 
 
-def _note_name(version: int) -> str:
-    return f"{version:012d}.json"
+def _note_name(number: int) -> str:
+    return f"{number:012d}.json"
 
 
 def _series_and_number(batch: str) -> tuple[str, int]:
     numbered = re.fullmatch(r"(.+)#([0-9]+)", batch)
     return (numbered[1], int(numbered[2])) if numbered else (batch, 0)
-
-
-def _declared(note: _Note, written: StructType) -> StructType | None:
-    """Return the table's schema, text widths included, if ``written`` has the same columns and types."""
-    if note.schema is None:
-        return None
-    declared = StructType.fromJson(note.schema)
-    return declared if without_widths(declared).simpleString() == written.simpleString() else None

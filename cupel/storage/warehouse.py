@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import json
 import re
-from threading import Lock
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.layer import Layer
+from cupel.schemas import KEYED_TABLES
 from cupel.storage import catalog
 from cupel.storage.files import Folder
 from cupel.storage.scratch import scratch_folder
-from cupel.storage.table import Table
+from cupel.storage.table import Notes, Table
 
 DATA_LAYERS = ("bronze", "silver", "gold")
 # Run logs, quality reports and quarantined rows are kept apart from the business data.
 AUDIT = "audit"
 
+# Stands for the warehouse's name in stored views, since a warehouse can be opened under any name.
+_OWN_NAME = "${warehouse}"
+
 
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
@@ -32,7 +37,8 @@ class Warehouse:
         self.spark = spark
         self.name = _checked(name)
         self.folder = Folder(spark, location)
-        self._catalog_lock = Lock()
+        self._catalog_lock = RLock()
+        self._star_notes = Notes(self.folder / "gold/_versions", switch=f"{name}_gold.current_build")
         self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
@@ -50,10 +56,13 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> Table:
         """Return a table of a layer, whether or not it exists yet."""
-        if (layer, name) not in self._tables:
-            sql_name = f"{self.database(layer)}.{_checked(name)}"
-            self._tables[layer, name] = Table(self.folder / f"{layer}/{name}", sql_name)
-        return self._tables[layer, name]
+        with self._catalog_lock:
+            if (layer, _checked(name)) not in self._tables:
+                together = layer == "gold" and name in KEYED_TABLES
+                for member in KEYED_TABLES if together else [name]:
+                    folder, sql_name = self.folder / f"{layer}/{member}", f"{self.database(layer)}.{member}"
+                    self._tables[layer, member] = Table(folder, sql_name, self._star_notes if together else None)
+            return self._tables[layer, name]
 
     def tables(self, dropped: bool = False) -> list[Table]:
         """List the tables of all layers; with ``dropped`` also those of which only unused folders are left."""
@@ -66,15 +75,21 @@ class Warehouse:
         return Layer(lambda name: self.table(layer, name).read())
 
     def publish(self) -> None:
-        """Enter every stored table in this session's catalog."""
-        for table in self.tables():
-            table.publish()
+        """Enter every stored table and view in this session's catalog."""
+        for notes in {table.notes for table in self.tables()}:
+            notes.publish()
+        for view, query in self._views().items():
+            self._define(view, query)
 
     def publish_view(self, layer: str, name: str, query: str) -> DataFrame:
-        """Define or redefine a SQL view. It is evaluated on every read, so it follows each reload."""
-        view = f"{self.database(layer)}.{_checked(name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        return self.spark.table(view)
+        """Define or redefine a SQL view, and store its text. It is evaluated on every read, so it follows reloads."""
+        view, views = f"{_checked(layer)}.{_checked(name)}", self._views()
+        portable = re.sub(rf"\b{self.name}(?=_({'|'.join((*DATA_LAYERS, AUDIT))})\.)", _OWN_NAME, query)
+        rows = self._define(view, portable)
+        if views.get(view) != portable:
+            folder = self._view_folder()
+            folder.write_text(f"{len(folder.names('*.json')):06d}.json", json.dumps(views | {view: portable}))
+        return rows
 
     def reset(self) -> None:
         """Drop every view and table, and make streams start again from their first file."""
@@ -90,3 +105,17 @@ class Warehouse:
 
     def _resets(self) -> int:
         return len((self.folder / "streams").names("*.reset"))
+
+    def _view_folder(self) -> Folder:
+        return self.folder / f"views/{self._resets():06d}"
+
+    def _views(self) -> dict[str, str]:
+        folder = self._view_folder()
+        last = folder.last_name("*.json")
+        return json.loads(folder.read_text(last)) if last else {}
+
+    def _define(self, view: str, portable: str) -> DataFrame:
+        layer, _, name = view.partition(".")
+        sql_name = f"{self.database(layer)}.{name}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {sql_name} AS {portable.replace(_OWN_NAME, self.name)}")
+        return self.spark.table(sql_name)

@@ -7,48 +7,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel import schemas
-from cupel.functions.measures import whole_quotient
-from cupel.incremental.upsert import partitions_of, upsert
-from cupel.operators.joins import join
 from cupel.plans.silver import tidy_customer_records
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.landing import Landing, start
 
-# New and changed customers cluster in the recent ids, so the table is partitioned by ranges of ids. The
-# ranges wrap around, which bounds the number of folders however sparse the ids are.
-IDS_PER_PARTITION = 10_000_000
-MAX_PARTITIONS = 1024
-
 _RAW = schemas.BRONZE[schemas.CUSTOMERS]
+_NEWEST_FIRST = "struct(raw.cst_create_date IS NULL AS undated, -unix_date(raw.cst_create_date) AS age, raw)"
+_LATEST = f"""
+    SELECT cst_id, latest.*, record_count FROM (
+        SELECT cst_id, min_by(struct({", ".join(_RAW.names[1:])}), {_NEWEST_FIRST}) AS latest,
+            sum(record_count) AS record_count
+        FROM {{winners}} GROUP BY cst_id
+    )
+"""
+# The series under which the table notes how many rows it had when it was last reduced to one per id.
+_REDUCED_TO = "reduced to"
 
 
 class LatestCustomers:
-    """The stored table ``silver.latest_customers``, with the ``record_count`` seen for each id.
+    """The view ``silver.latest_customers``, with the ``record_count`` seen for each id.
 
-    Ties between records are decided on raw values, so each row keeps its raw record beside the clean one.
+    Each micro-batch appends its own winners, and they are reduced to one row per id whenever they have doubled. So
+    what is written follows the records, however they scatter over the ids. Ties between records are decided on raw
+    values, so each winner keeps its raw record beside the clean one.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table("silver", "latest_customers")
+        self.table = warehouse.table("silver", "latest_customers_by_batch")
 
     def start(self, landing: Landing) -> StreamingQuery:
         """Start or resume the stream of raw customer records."""
         records = landing.read_parquet(self.warehouse.spark, _RAW).dropna(subset=["cst_id"])
         self.table.create_if_missing(_winners(_contenders(records)).schema)
+        self.warehouse.publish_view("silver", "latest_customers", _LATEST.format(winners=self.table.sql_name))
         return start(records, self.warehouse, landing, "latest_customers", self._upsert)
 
     def read(self) -> DataFrame:
         """Return the customers so far."""
-        return self.table.read().drop("raw")
+        return self.warehouse.spark.sql(_LATEST, winners=self.table.read())
 
     def _upsert(self, records: DataFrame, batch: str) -> bool:
-        partition = F.pmod(whole_quotient(F.col("cst_id"), IDS_PER_PARTITION), MAX_PARTITIONS)
-        ids = records.select("cst_id")
-        touched = partitions_of(ids, partition)
-        standing = join(self.table.read(touched), ids, ["cst_id"], "left_semi", reduced=True)
-        winners = _winners(standing.select("cst_id", "raw", "record_count").unionByName(_contenders(records)))
-        return upsert(self.table, ids, winners, batch, partition, touched)
+        is_new = self.table.append(_winners(_contenders(records)), batch)
+        stored = self.table.read()
+        if is_new and stored.count() > 2 * self.table.last_number(_REDUCED_TO):
+            reduced = self.table.draft(_winners(stored))
+            self.table.commit(reduced.holding(batch, f"{_REDUCED_TO}#{reduced.rows}"))
+        return is_new
 
 
 def _contenders(records: DataFrame) -> DataFrame:
@@ -57,7 +62,6 @@ def _contenders(records: DataFrame) -> DataFrame:
 
 def _winners(contenders: DataFrame) -> DataFrame:
     """Pick each id's newest record and total its count in one aggregation, which combines before the shuffle."""
-    saved_on = F.col("raw.cst_create_date")
-    rank = F.struct(saved_on.isNull().alias("undated"), (-F.unix_date(saved_on)).alias("age"), "raw")
-    best = contenders.groupBy("cst_id").agg(F.min(rank)["raw"].alias("raw"), F.sum("record_count").alias("seen"))
+    newest = F.min(F.expr(_NEWEST_FIRST))["raw"]
+    best = contenders.groupBy("cst_id").agg(newest.alias("raw"), F.sum("record_count").alias("seen"))
     return tidy_customer_records(best.selectExpr("cst_id", "raw.*", "seen AS record_count", "raw"))

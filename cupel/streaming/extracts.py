@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+import time
+from collections.abc import Callable
+from threading import Thread
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,21 +18,26 @@ from cupel.plans.bronze import MAX_REJECTED_LINES, StagedExtract, quarantine_lin
 from cupel.session import run_steps
 from cupel.sources import extracts
 from cupel.storage.files import Folder
+from cupel.storage.scratch import scratch_folder
 from cupel.storage.warehouse import AUDIT, Warehouse
 from cupel.streaming.landing import Landing, start
 
 _FILE_LOG = "file_name string, table_name string, status string, rows_loaded bigint, rows_rejected bigint"
 
+logger = logging.getLogger(__name__)
+
 
 class ExtractStreams:
     """One stream per raw table, each watching the table's folder in the landing folder.
 
-    A file with too many bad lines is ``refused`` as a whole and holds up no other file.
+    A file with too many bad lines is ``refused`` as a whole and holds up no other file. Files that Spark
+    passes over for their names are looked for at the start, and by a polling stream every ``hidden_file_seconds``.
     """
 
-    def __init__(self, warehouse: Warehouse, max_rejected: int = MAX_REJECTED_LINES):
+    def __init__(self, warehouse: Warehouse, max_rejected: int = MAX_REJECTED_LINES, hidden_file_seconds: float = 60):
         self.warehouse = warehouse
         self.max_rejected = max_rejected
+        self.hidden_file_seconds = hidden_file_seconds
         self.file_log = warehouse.table(AUDIT, "landed_files")
 
     def start(self, landing: Landing) -> list[StreamingQuery]:
@@ -42,22 +52,41 @@ class ExtractStreams:
     def _start(self, landing: Landing, table: str) -> StreamingQuery:
         spark = self.warehouse.spark
         self.warehouse.table("bronze", table).create_if_missing(schemas.BRONZE[table])
-        source = Folder(spark, landing.folder)
-        # As a pattern in braces, the table's folder need not exist before its first file lands.
-        text = landing.reader(spark).options(**extracts.TEXT_OPTIONS).text(f"{source.location}/{{{table}}}")
+        source, name = Folder(spark, landing.folder), f"extracts_{table}"
+        copies = Folder(spark, self.warehouse.stream_checkpoint(f"{name}_hidden")).create()
+
+        def copy_hidden() -> None:
+            extracts.ExtractFiles.in_folder(source / table, table).copy_hidden(copies)
 
         def store(lines: DataFrame, batch: str) -> bool:
             if self.file_log.holds(batch):
                 return False
-            return self._store(StagedExtract(table, extracts.number_lines(lines)), table, batch)
+            extract = StagedExtract(table, extracts.number_lines(lines), scratch_folder(spark, "extract"))
+            return self._store(extract, table, batch)
+
+        copy_hidden()
+        reader = landing.reader(spark).options(**extracts.TEXT_OPTIONS)
+        # As a pattern in braces, the table's folder need not exist before its first file lands.
+        visible = extracts.locate_lines(reader.text(f"{source.location}/{{{table}}}"), source / table, table)
+        hidden = extracts.locate_lines(reader.text(copies.location), copies, table, are_copies=True)
+        query = start(visible.union(hidden), self.warehouse, landing, name, store)
+        if landing.poll_every:
+            Thread(target=self._repeat, args=(copy_hidden, query), daemon=True).start()
+        return query
 
-        return start(extracts.locate_lines(text, source), self.warehouse, landing, f"extracts_{table}", store)
+    def _repeat(self, step: Callable[[], None], query: StreamingQuery) -> None:
+        while query.isActive:
+            try:
+                step()
+            except Exception:
+                logger.exception("%s could not copy its hidden files, and will try again", query.name)
+            time.sleep(self.hidden_file_seconds)
 
     def _store(self, extract: StagedExtract, table: str, batch: str) -> bool:
         """Store rows and rejects, and only then log the files, which marks the batch as done."""
         is_refused = F.col("rows_rejected") > self.max_rejected
         files = extract.files()
-        rows = join(extract.accepted(), files.where(is_refused), ["file_name"], "left_anti", reduced=True)
+        rows = join(extract.accepted(), files.where(is_refused), ["file_name"], "left_anti", stored=True)
         run_steps(
             self.warehouse.spark,
             lambda: self.warehouse.table("bronze", table).append(rows.drop("file_name"), batch),

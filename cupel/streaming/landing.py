@@ -10,12 +10,15 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cupel.schemas import without_widths
+from cupel.session import changed_settings
 from cupel.storage.scratch import scratch_step
 from cupel.storage.warehouse import Warehouse
 
 # Stores a micro-batch under a batch name, and tells whether it did or found it already stored.
 StoreBatch = Callable[[DataFrame, str], bool]
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -50,7 +53,10 @@ def start(rows: DataFrame, warehouse: Warehouse, landing: Landing, name: str, st
 
     trigger = {"processingTime": landing.poll_every} if landing.poll_every else {"availableNow": True}
     writer = rows.writeStream.queryName(f"{warehouse.name}_{name}").foreachBatch(store_once)
-    return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).trigger(**trigger)
+    # State never expires and would outgrow the heap. A stream keeps the settings that it starts with.
+    with changed_settings(rows.sparkSession, {"spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK}):
+        return writer.start()
 
 
 def await_all(queries: StreamingQuery | list[StreamingQuery]) -> None:

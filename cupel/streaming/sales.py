@@ -2,33 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from cupel import schemas
 from cupel.functions.dates import has_eight_digits, hour_start
 from cupel.functions.measures import is_inconsistent
-from cupel.incremental.feed import ChangeLog, signed_lines
-from cupel.incremental.upsert import add_to_totals
+from cupel.incremental.feed import DELETE, is_usable
+from cupel.incremental.totals import add_to_totals
 from cupel.operators.checks import any_of, is_out_of_order
 from cupel.operators.joins import join
-from cupel.operators.sizing import will_broadcast
 from cupel.plans import gold
 from cupel.plans.silver import clean_sales
+from cupel.session import run_steps
 from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import AUDIT, Warehouse
 from cupel.streaming.landing import Landing, start
 
 
 def each_change_once(changes: DataFrame) -> DataFrame:
-    """Drop the changes that a stream has seen before, however long ago.
+    """Drop the changes that a stream has seen before, however long ago."""
+    return changes.dropDuplicates(["change_id"])
+
 
-    Each input split is thinned out first, so a change that is resent endlessly does not pile up in one task.
+def line_swaps(feed: DataFrame) -> DataFrame:
+    """Turn a stream of raw feed rows into the lines they add, with a ``sign`` of 1, and take back, with -1.
+
+    The state holds one deciding change per line, and a micro-batch touches only those of its own lines.
     """
-    thinned = changes.withColumn("split", F.spark_partition_id()).dropDuplicates(["change_id", "split"])
-    return thinned.drop("split").dropDuplicates(["change_id"])
+
+    def swap(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        standing = state.getOption or ("", 0, "")
+        newest = max(max(zip(rows["moment"], rows["change_id"], rows["line"], strict=True)) for rows in batches)
+        if newest[:2] > standing[:2]:
+            state.update(newest)
+            yield pd.DataFrame({"sign": [-1, 1], "line": [standing[2], newest[2]]})
+
+    figures = "sls_order_dt date, sls_sales bigint, sls_quantity int"
+    line = F.to_json(F.struct("sls_order_dt", "sls_sales", "sls_quantity"))
+    changes = clean_sales(feed.where(is_usable())).select(
+        *schemas.SALES_LINE_KEY,
+        F.col("changed_at").cast("string").alias("moment"),
+        "change_id",
+        F.when(F.col("change_type") == DELETE, "").otherwise(line).alias("line"),
+    )
+    swaps = changes.groupBy(*schemas.SALES_LINE_KEY).applyInPandasWithState(
+        swap, "sign long, line string", "moment string, change_id long, line string", "append", GroupStateTimeout.NoTimeout
+    )
+    return swaps.where("line != ''").withColumn("line", F.from_json("line", figures)).select("sign", "line.*")
 
 
 class CleanChanges:
@@ -74,18 +101,17 @@ class FactAppender:
 
     def _append(self, lines: DataFrame, batch: str) -> bool:
         def in_use(members: DataFrame, key: str, sales_key: str) -> DataFrame:
-            """Narrow a large dimension to the batch's members, so that it is scanned but not shuffled."""
-            if will_broadcast(members):
-                return members
+            """Narrow a dimension to the batch's members, so that it is scanned but not shuffled."""
             used = lines.select(F.col(sales_key).alias(key))
             return materialize(join(members, used, [key], "left_semi", reduced=True))
 
         star = gold.read_star(self.warehouse)
-        known = gold.Dimensions(
-            in_use(star.dim_customers.select("customer_id", "customer_key"), "customer_id", "sls_cust_id"),
-            in_use(star.dim_products.select("product_number", "product_key"), "product_number", "sls_prd_key"),
+        members = run_steps(
+            lines.sparkSession,
+            lambda: in_use(star.dim_customers.select("customer_id", "customer_key"), "customer_id", "sls_cust_id"),
+            lambda: in_use(star.dim_products.select("product_number", "product_key"), "product_number", "sls_prd_key"),
         )
-        return self.table.append(gold.fact_sales(lines, known), batch)
+        return self.table.append(gold.fact_sales(lines, gold.Dimensions(*members)), batch)
 
 
 class DailySales:
@@ -99,28 +125,25 @@ class DailySales:
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.table = warehouse.table("gold", "daily_sales")
-        self.log = ChangeLog(warehouse.table("silver", "daily_sales_changes"))
 
     def start(self, landing: Landing) -> StreamingQuery:
         """Start or resume the stream of feed rows."""
         self.table.create_if_missing(StructType.fromDDL(self._SCHEMA))
         feed = landing.read_parquet(self.warehouse.spark, schemas.SALES_FEED)
-        return start(feed, self.warehouse, landing, "daily_sales", self._update)
+        return start(line_swaps(feed), self.warehouse, landing, "daily_sales", self._update)
 
     def read(self) -> DataFrame:
         """Return the totals so far."""
         return self.table.read()
 
-    def _update(self, feed: DataFrame, batch: str) -> bool:
-        self.log.record(feed, batch)
-        changes, name = self.log.unseen_by(self.table)
-        amounts = signed_lines(changes).selectExpr(
+    def _update(self, swaps: DataFrame, batch: str) -> bool:
+        amounts = swaps.selectExpr(
             "sls_order_dt AS order_date",
             "sign AS line_count",
             "sign * sls_sales AS sales_amount",
             "sign * bigint(sls_quantity) AS quantity",
         )
-        return add_to_totals(self.table, amounts, ["order_date"], "line_count", name)
+        return add_to_totals(self.table, amounts, ["order_date"], "line_count", batch)
 
 
 class HourlyQuality:

@@ -19,9 +19,10 @@ from pyspark.sql.types import StructType
 
 from cupel import schemas
 from cupel.layer import Layer
-from cupel.session import local_rows, start_session
+from cupel.session import changed_settings, local_rows, start_session
 from cupel.storage.files import Folder
 from cupel.storage.scratch import materialize
+from cupel.storage.table import Table
 
 SNAPSHOT_TABLES = schemas.BRONZE | {
     "crm_cust_info_next": schemas.BRONZE[schemas.CUSTOMERS],
@@ -106,17 +107,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+settings = changed_settings
+
+
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def counting_written_rows() -> Iterator[list[int]]:
+    """List the number of rows of every table write in a block."""
+    draft, written = Table.draft, []
+
+    def draft_and_count(*arguments):
+        result = draft(*arguments)
+        written.append(result.rows)
+        return result
+
+    with patch.object(Table, "draft", draft_and_count):
+        yield written
 
 
 class Stopped(Exception):
@@ -129,7 +134,9 @@ def stopping_after(commits: int) -> Iterator[None]:
     write_text, allowed = Folder.write_text, list(range(commits))
 
     def write_then_stop(folder: Folder, name: str, text: str) -> None:
-        if allowed:
+        if not folder.location.endswith("_versions"):
+            write_text(folder, name, text)
+        elif allowed:
             allowed.pop()
             write_text(folder, name, text)
         if not allowed:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import gzip
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cupel import schemas
 from cupel.plans import bronze, run_log
 from cupel.plans.run_log import LoadError
-from tests.support import bag, raw, settings, write_files
+from tests.support import Stopped, bag, raw, settings, stopping_after, write_files
 
 GOOD_PRODUCTS = {
     '007,K,"Tent" ,-0,M ,2024-02-29,': (7, "K", '"Tent" ', 0, "M ", date(2024, 2, 29), None),
@@ -88,3 +90,46 @@ def test_a_mistyped_source_folder_empties_nothing(spark, warehouse, tmp_path):
     warehouse.table("bronze", schemas.LOCATIONS).replace(raw(spark, schemas.LOCATIONS, [("old", "DE")]))
     assert statuses(bronze.load_bronze(warehouse, str(tmp_path / "missing"))) == ["failed"] + ["skipped"] * 5
     assert warehouse.layer("bronze").locations.count() == 1
+
+
+def test_files_load_whatever_their_name_and_each_row_is_written_once(warehouse, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_late/d.csv", "day=1/_e.csv"]
+    files = {f"erp_loc_a101/{name}": f"CID,CNTRY\n{name},DE\ncid,cntry\nbad\n" for name in [*names, "_SUCCESS"]}
+    source = write_files(tmp_path, files)
+    bronze.load_bronze(warehouse, source).raise_if_failed()
+    stored = warehouse.table("bronze", schemas.LOCATIONS)
+    assert bag(stored.read()) == bag([(name, "DE") for name in names] + [("cid", "cntry")] * 5)
+    assert bag(warehouse.spark.table(stored.sql_name)) == bag(stored.read())
+    assert bag(bronze.quarantined_lines(warehouse).select("file_name")) == bag([(f"erp_loc_a101/{n}",) for n in names])
+    assert bag(bronze.lost_rows(warehouse, source)) == bag([("erp_loc_a101", 5, 15, 10)])
+    written = [pq.ParquetFile(file).read() for file in Path(stored.folder.location.removeprefix("file:")).rglob("*.parquet")]
+    assert sum(file["cntry"].to_pylist().count("DE") for file in written) == 5
+
+
+def test_a_stopped_load_restarts_from_its_log_and_rejects_stand_once(warehouse, tmp_path):
+    source = write_files(tmp_path, {f"{name}/a.csv": "header\nbad\nbad\n" for name in schemas.TABLES})
+    # The log and the quarantine commit first, then the tables.
+    with stopping_after(5), pytest.raises(Stopped):
+        bronze.load_bronze(warehouse, source)
+    restarted = bronze.load_bronze(warehouse, source, restart=run_log.read(warehouse).first().run_id)
+    assert statuses(restarted) == ["kept"] * 3 + ["loaded"] * 3
+    assert bronze.quarantined_lines(warehouse).count() == 12
+
+
+def test_each_table_may_have_its_own_path_which_then_has_to_exist(warehouse, tmp_path):
+    write_files(tmp_path, {"crm/people.csv": "header\n1,K1,,,,,\nbad\n", "erp/places/a.csv": "cid,cntry\nK1,DE\n"})
+    assert statuses(bronze.load_bronze(warehouse, str(tmp_path)))[0] == "failed"
+
+    paths = dict.fromkeys(schemas.TABLES, write_files(tmp_path / "none", {}))
+    paths |= {schemas.CUSTOMERS: f"{tmp_path}/crm/people.csv", schemas.LOCATIONS: f"{tmp_path}/erp/places"}
+    bronze.load_bronze(warehouse, paths).raise_if_failed()
+    run = bronze.load_bronze(warehouse, paths | {schemas.PRODUCTS: f"{tmp_path}/moved"}).run
+    logged = run_log.outcomes(warehouse, "bronze").where(f"run_id = '{run.id}'")
+    found = bag(logged.selectExpr(*logged.columns[1:6], "seconds >= 0", "message LIKE '%/moved'"))
+    assert len(found) == 9 and set(found) > {
+        ("crm_cust_info", "loaded", 1, 1, 1, True, None),
+        ("crm_prd_info", "failed", None, None, 0, True, True),
+        ("erp_loc_a101", "skipped", None, None, 1, None, None),
+        ("erp", "skipped", 0, 0, 1, None, None),
+        ("bronze", "failed", 1, 1, 2, True, True),
+    }

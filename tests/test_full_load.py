@@ -13,9 +13,10 @@ from cupel import cli, schemas
 from cupel.job_list import all_jobs
 from cupel.plans import run_log
 from cupel.plans.export import current_export
+from cupel.plans.inputs import open_inputs
 from cupel.storage.files import Folder
 from cupel.storage.warehouse import AUDIT, Warehouse
-from tests.support import SNAPSHOT_TABLES, bag, write_files, write_parquet
+from tests.support import SNAPSHOT_TABLES, bag, raw, write_files, write_parquet
 
 EXTRACTS = {
     "crm_cust_info/a.csv": "header\n7,K7,Old,Name,,,2020-01-01\n7,K7, Ana ,Orm,m,,2021-01-01\n3,K3,Bo,Ilv,S,M,\n",
@@ -97,6 +98,12 @@ def test_jobs_read_the_stored_tables_and_store_beside_them(spark, loaded, tmp_pa
     assert [row.order_number for row in spark.read.parquet(str(tmp_path / "orphans")).collect()] == ["O2"]
 
 
+def test_reports_are_as_of_the_stored_load_unless_a_day_is_given(spark, loaded, tmp_path):
+    assert open_inputs(spark, loaded).today == date(2025, 1, 1)
+    assert command(loaded, "run", "customer_value_report", "--as-of", "2023-01-15", "--output", tmp_path / "out") == 0
+    assert spark.read.parquet(str(tmp_path / "out")).where("customer_id = 7").first().recency_days == 10
+
+
 def test_a_delivery_is_merged_once(spark, loaded, tmp_path):
     deliveries = {
         "customers": (schemas.CUSTOMERS, (1, "K1", "Cy", "Ost", "S", "F", None)),
@@ -124,6 +131,27 @@ def test_sql_export_and_housekeeping(spark, loaded, tmp_path, capsys):
     assert len((current_export(Folder(spark, str(tmp_path))) / "sales").names("order_year=*")) == 3
 
 
+def test_landed_rows_are_carried_up_one_layer_at_a_time(spark, loaded, capsys):
+    def stale():
+        capsys.readouterr()
+        assert command(loaded, "stale") == 0
+        return capsys.readouterr().out.split()
+
+    assert stale() == []
+    untouched = [loaded.table("silver", schemas.SALES), loaded.table("gold", "dim_customers")]
+    versions = [table.version() for table in untouched]
+    landed = raw(spark, schemas.PRODUCTS, [(9, "SH-DT-P9", "Tarp", 1, "M", date(2020, 1, 1), None)])
+    loaded.table("bronze", schemas.PRODUCTS).append(landed, "landed")
+    loaded.table("bronze", schemas.SALES).append(raw(spark, schemas.SALES, []), "landed")
+    in_gold = ["gold.dim_products", "gold.fact_sales", "gold.sales_flat", "gold.sales_summary"]
+    assert stale() == ["silver.crm_prd_info", *in_gold]
+    assert command(loaded, "load", "--layer", "silver") == 0
+    assert stale() == in_gold
+    assert command(loaded, "load", "--layer", "gold") == 0
+    assert stale() == [] and [table.version() for table in untouched] == versions
+    assert spark.table("shop_gold.sales_flat").where("order_number = 'O2'").first().product_name == "Tarp"
+
+
 def test_a_warehouse_that_was_never_loaded_is_reported_plainly(spark, tmp_path, caplog):
     assert command(Warehouse(spark, str(tmp_path), "never_loaded"), "run", "sales_cube") == 1
     assert "there is no table never_loaded_gold.sales_flat" in caplog.text

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from cupel import schemas
 from cupel.incremental.customers import CustomerRegister
 from cupel.incremental.products import ProductHistory
+from cupel.incremental.sales import CurrentSales
 from cupel.incremental.summary import RunningSummary
 from cupel.plans.inputs import Snapshot
-from cupel.plans.silver import clean_products
+from cupel.plans.silver import clean_products, clean_sales
 from cupel.sources.snapshot import read_sales_feed
 from cupel.sql_definitions import statement
-from tests.support import Stopped, assert_same_result, bag, duck, raw, stopping_after
+from tests.support import Stopped, assert_same_result, bag, counting_written_rows, duck, raw, stopping_after
 
 
 def test_sales_and_summary_survive_late_batches_overlaps_and_stops(spark, warehouse, odd_dir):
@@ -49,6 +50,21 @@ def test_refreshing_the_summary_leaves_the_lines_for_one_later_rewrite(spark, wa
     assert_same_result(summary.sales.read(), null_keys_dir, statement("merge_sales_changes"))
 
 
+def test_a_batch_writes_as_much_against_a_table_ten_times_larger(spark, warehouse):
+    changes = [(n, datetime(2025, 1, 5), "U", str(n), "P", 1, 20240101 + n % 12 * 100, 0, 0, 9, 1, 9) for n in range(24)]
+    columns = ["string(id)", "'P'", "1L", "int(20240101 + id % 12 * 100)", "0", "0", "5", "1", "5"]
+    written = []
+    for size in (1000, 10_000):
+        sales = CurrentSales(warehouse)
+        sales.load(clean_sales(spark.range(0, size, 1, 1).selectExpr(columns).toDF(*schemas.BRONZE[schemas.SALES].names)))
+        with counting_written_rows() as rows:
+            sales.merge(raw(spark, "crm_sales_feed", changes), f"on {size}")
+        written.append(sum(rows))
+        totals = spark.sql(f"SELECT count(*), sum(sls_sales) FROM {warehouse.name}_silver.current_sales")
+        assert totals.first() == (size, 5 * size + 4 * 24)
+    assert written == [48, 48]
+
+
 def test_product_versions_may_arrive_in_any_order_and_a_replay_adds_none(spark, warehouse, null_keys_dir):
     versions, history = Snapshot(spark, null_keys_dir).bronze.products, ProductHistory(warehouse)
     history.load(versions.where("prd_id = 2"))

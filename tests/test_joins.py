@@ -1,4 +1,4 @@
-"""Every join strategy gives the rows of a plain join, and each is chosen for the sizes it suits."""
+"""A salted join gives the rows of a plain join, and no kind of join leaves a hot key to one task."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.operators import sizing
 from cupel.operators.checks import orphans
 from cupel.operators.joins import Lookup, join, join_all
+from cupel.operators.skew import hot_keys
 from cupel.session import local_rows
 from cupel.storage.scratch import materialize
 from tests.support import bag, plan_of, scattered, settings
@@ -27,8 +27,14 @@ def sides(spark):
     return scattered(spark, rows, "key int, own int"), scattered(spark, table, "key int, other int")
 
 
+def pieces_by_key(rows):
+    pieces = hot_keys([rows.select(F.xxhash64("key").alias("hashed"))])["hashed"]
+    keys = rows.select("key", F.xxhash64("key").alias("hashed")).where(F.col("hashed").isin(*pieces)).distinct()
+    return {key: pieces[hashed] for key, hashed in keys.collect()}
+
+
 def test_hot_keys_are_found_on_either_side(sides):
-    assert [set(sizing.hot_keys(side, ["key"])) for side in sides] == [{(1,), (2,), (None,)}, {(1,), (3,)}]
+    assert [set(pieces_by_key(side)) for side in sides] == [{1, 2, None}, {1, 3}]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -54,11 +60,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_partitions(spark, no_broa
 
 def test_the_list_of_hot_keys_does_not_grow_with_the_data(spark):
     keys = spark.range(200_000).selectExpr("IF(id % 2 = 0, NULL, id) AS key")
-    assert sizing.hot_keys(keys, ["key"]) == {(None,): 16}
+    assert pieces_by_key(keys) == {None: 16}
 
 
 def test_no_key_of_a_short_list_is_hot(spark):
-    assert sizing.hot_keys(spark.range(10).selectExpr("id % 4 AS key"), ["key"]) == {}
+    assert pieces_by_key(spark.range(10).selectExpr("id % 4 AS key")) == {}
 
 
 @pytest.mark.parametrize(("distinct_keys", "strategy"), [(20, "BroadcastHashJoin"), (20_000, "SortMergeJoin")])
@@ -69,10 +75,19 @@ def test_a_computed_table_is_broadcast_only_if_it_measures_small(spark, distinct
     assert [name for name in ("BroadcastHashJoin", "SortMergeJoin") if name in plan] == [strategy]
 
 
-@pytest.mark.parametrize(("setting", "size"), [("10485760b", 10 << 20), ("64MB", 64 << 20), ("5", 5), ("-1", 0)])
-def test_the_broadcast_limit_comes_from_the_session(spark, setting, size):
-    with settings(spark, {THRESHOLD: setting}):
-        assert sizing.broadcast_threshold(spark) == size
+def test_keys_of_different_types_are_salted_alike(sides, no_broadcasts):
+    rows, table = sides
+    assert bag(join(rows, table.withColumn("key", table.key.cast("long")), ["key"])) == bag(join(rows, table, ["key"]))
+
+
+def test_spark_splits_a_hot_key_against_a_stored_table(spark, no_broadcasts):
+    skewed = spark.range(60_000, numPartitions=32).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id))")
+    limits = {"advisoryPartitionSizeInBytes": "1k", "skewJoin.skewedPartitionThresholdInBytes": "1k"}
+    limits["skewJoin.skewedPartitionFactor"] = "2"
+    with settings(spark, {f"spark.sql.adaptive.{name}": value for name, value in limits.items()}):
+        joined = join(skewed, skewed.groupBy("key").count(), ["key"], reduced=True)
+        assert joined.toArrow().num_rows == 60_000
+        assert "skew=true" in plan_of(joined)
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])

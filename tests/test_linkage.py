@@ -58,6 +58,12 @@ def test_a_third_of_all_records_being_equal_gives_one_pair_each(spark, tmp_path)
     assert pairs == [(0, number) for number in range(1, 1000)]
 
 
+def test_an_earlier_namesake_does_not_hide_the_best_pair(spark, tmp_path):
+    smiths = [("John", "Smith", date(1950, 2, 3), "M", "Peru"), ("John", "Smith", date(1980, 5, 6), "M", "DE")]
+    links = links_among(spark, tmp_path, [*smiths, ("Jon", "Smith", None, "M", "DE")])
+    assert {(0, 2), (1, 2)} <= {row[:2] for row in links}
+
+
 def test_odd_rows_get_probabilities_and_no_rows_get_none(spark, null_keys_dir, empty_dir):
     links = jobs.link_customers_learned(spark, null_keys_dir).collect()
     assert links

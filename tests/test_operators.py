@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.operators import history
-from cupel.operators.blocking import Likeness, earliest_alike
+from cupel.operators import history, itemsets
+from cupel.operators.blocking import Likeness, alike_pairs
 from cupel.operators.changes import change_set
 from cupel.operators.columns import conform
 from cupel.operators.graph import connected_components
@@ -147,6 +147,25 @@ def test_itemsets_count_very_large_baskets_exactly(spark, random):
         assert row.lift == pytest.approx(row.baskets / len(baskets) / chance)
 
 
+def test_sets_that_only_large_baskets_make_frequent_are_found(spark, random, monkeypatch):
+    monkeypatch.setattr(itemsets, "LARGE_BASKET", 4)
+    baskets = [sorted(random.sample(range(1, 16), random.randrange(1, 11))) for _ in range(40)]
+    counts = Counter(items for basket, size in product(baskets, (2, 3)) for items in combinations(basket, size))
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = frequent_itemsets(scattered(spark, contents, "basket int, item int"), 6, 3).collect()
+    expected = [(items, count) for items, count in counts.items() if count >= 6]
+    assert bag([(tuple(filter(None, row[:3])), row.baskets) for row in found]) == bag(expected)
+
+
+def test_many_large_baskets_are_not_expanded_into_pairs(spark, monkeypatch):
+    large = spark.range(40 * 4000).selectExpr("-1 - id div 4000 AS basket", "id AS item")
+    singles = spark.range(40 * 4000).selectExpr("id AS basket", "id AS item")
+    extend, pairs = itemsets._extend, []
+    monkeypatch.setattr(itemsets, "_extend", lambda *arguments: pairs.append(extend(*arguments)) or pairs[-1])
+    assert frequent_itemsets(large.union(singles), 2, 2).isEmpty()
+    assert pairs[0].isEmpty()
+
+
 def test_exactly_the_texts_one_edit_apart_are_paired(spark):
     texts = sorted("".join(letters) for length in range(1, 5) for letters in product("aé𝒜", repeat=length))
 
@@ -160,17 +179,19 @@ def test_exactly_the_texts_one_edit_apart_are_paired(spark):
     assert bag(one_edit_pairs(rows, ["block"], "text")) == bag(expected)
 
 
-def test_each_record_is_paired_with_the_earliest_that_is_like_it(spark, random):
+def test_all_alike_profiles_are_paired_and_equal_records_only_with_their_first(spark, random):
     names = [None, "anna", "ann", "nana", "änna", "bob", "rob"]
     rows = [(number, random.choice([None, 1, 2, 3]), random.choice(names)) for number in range(200)]
-    blocks = defaultdict(list)
-    for number, town, name in rows:
-        for key in [name, *((town, text) for text in {name, *shortened(name)} if town)] if name else []:
-            blocks[key].append(number)
-    expected = {(members[0], later) for members in blocks.values() for later in members[1:]}
+    firsts = {(town, name): number for number, town, name in reversed(rows) if name}
+    expected = [(firsts[town, name], number) for number, town, name in rows if name and firsts[town, name] < number]
+    for (town, name), (other_town, other) in combinations(firsts, 2):
+        are_near = not {name, *shortened(name)}.isdisjoint({other, *shortened(other)})
+        if (town and town == other_town and are_near) or (name == other and None in (town, other_town)):
+            expected.append(sorted((firsts[town, name], firsts[other_town, other])))
 
     records = scattered(spark, rows, "id long, town int, name string")
-    assert bag(earliest_alike(records, [Likeness(["name"]), Likeness(["town"], ["name"])])) == bag(list(expected))
+    likenesses = [Likeness(["name"], unless_known="town"), Likeness(["town"], ["name"])]
+    assert bag(alike_pairs(records, ["town", "name"], likenesses)) == bag(expected)
 
 
 def test_a_change_set_names_what_changed_and_takes_null_for_a_value(spark):

@@ -6,10 +6,13 @@ import re
 
 import pytest
 
+from cupel import schemas
 from cupel.job_list import all_jobs
 from cupel.plans import gold
 from cupel.plans.inputs import Snapshot
 from cupel.quality.quarantine import with_reasons
+from cupel.sources.snapshot import read_bronze
+from cupel.storage.table import Table
 from tests.support import plan_of, sample_dir, settings
 
 
@@ -29,8 +32,26 @@ def shuffle_keys(rows):
     return re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows))
 
 
-def test_cleaning_the_sales_needs_no_shuffle_and_no_python(snapshot):
-    assert not re.search("Exchange|Python|Arrow", plan_of(snapshot.silver.sales))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_cleaning_the_sales_needs_no_shuffle_and_no_python(spark, monkeypatch, scale):
+    monkeypatch.setattr(Table, "replace", lambda _, rows: rows)
+    written = all_jobs()["silver_crm_sales_details"](spark, sample_dir(scale))
+    assert not re.search("Exchange|Python|Arrow", plan_of(written))
+
+
+@pytest.mark.parametrize("name", ["gold_fact_sales", "gold_sales_summary", "bronze_quality_report", "gold_quality_report"])
+def test_the_sales_are_read_at_most_twice(spark, monkeypatch, large_dimensions, name):
+    raw, rows_read = read_bronze(spark, sample_dir("sf0.001")), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = raw.with_table(schemas.SALES, raw.sales.mapInArrow(count, raw.sales.schema))
+    monkeypatch.setattr("cupel.plans.inputs.read_bronze", lambda *_: counted)
+    all_jobs()[name](spark, sample_dir("sf0.001"))
+    assert 1 <= rows_read.value / raw.sales.count() <= 2
 
 
 def test_old_customer_records_are_dropped_before_the_shuffle(snapshot):

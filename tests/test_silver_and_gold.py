@@ -7,19 +7,20 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cupel import schemas
 from cupel.plans import condensed, export, gold, jobs
 from cupel.plans.inputs import Snapshot
-from cupel.plans.run_log import LoadError
 from cupel.plans.silver import clean_layer, with_loose_keys
-from cupel.quality.reports import run_suite
+from cupel.quality.reports import CheckError, run_suite
 from cupel.session import local_rows
 from cupel.sources.exports import read_csv, write_csv
 from cupel.sources.snapshot import SNAPSHOT_TIME
 from cupel.sql_definitions import statement
 from cupel.storage.files import Folder
-from tests.support import Stopped, bag, bronze_of, duck, stopping_after
+from cupel.storage.warehouse import AUDIT, Warehouse
+from tests.support import Stopped, bag, bronze_of, duck, plan_of, stopping_after
 
 # Made up to be hard on CSV.
 AWKWARD_TEXT = [None, "", " ", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#", "null", "\t𝒜 "]
@@ -50,10 +51,28 @@ def test_the_star_schema_is_never_read_from_two_builds(spark, warehouse, odd_dir
     assert [table.status for table in gold.publish_star(warehouse, unreadable).tables] == ["skipped"] * 2 + ["failed"]
     assert gold.read_star(warehouse).dim_customers.inputFiles() == files
 
+    def buyers(name):
+        joined = f"{name}_gold.fact_sales JOIN {name}_gold.dim_customers USING (customer_key)"
+        return bag(spark.sql(f"SELECT order_number, customer_id FROM {joined}"))
+
+    before = buyers(warehouse.name)
+    renumbering = silver.customers.union(silver.customers.limit(1).withColumn("cst_id", F.lit(-(10**9))))
     with stopping_after(1), pytest.raises(Stopped):
-        gold.publish_star(warehouse, silver)
-    with pytest.raises(LoadError, match="different builds"):
-        gold.read_star(warehouse)
+        gold.publish_star(warehouse, silver.with_table(schemas.CUSTOMERS, renumbering))
+    reopened = Warehouse(spark, warehouse.folder.location, f"{warehouse.name}_again")
+    reopened.publish()
+    assert gold.read_star(reopened).dim_customers.inputFiles() != files
+    assert before and buyers(warehouse.name) == before == buyers(reopened.name)
+
+    plan = plan_of(spark.sql(f"SELECT price FROM {reopened.name}_gold.fact_sales WHERE quantity = 2"))
+    assert plan.count("FileScan") == 1 and "EqualTo(quantity,2)" in plan and "struct<quantity:int,price:bigint>" in plan
+
+
+def test_the_load_report_has_counts_and_durations_at_every_scope(spark, odd_dir):
+    report = jobs.load_report(spark, odd_dir).where("seconds > 0 AND message IS NULL AND status = 'loaded'")
+    rows = sum(len(duck(odd_dir).table(name)) for name in schemas.TABLES)
+    totals = report.groupBy("scope").agg(F.count("*"), F.sum("rows_in"))
+    assert bag(totals) == bag([("table", 6, rows), ("source", 2, rows), ("layer", 1, rows)])
 
 
 def test_loose_keys_link_what_differs_only_in_case_and_trailing_spaces(spark):
@@ -91,14 +110,18 @@ def test_reports_count_the_copies_of_a_line_without_making_them(spark):
     assert bag(condensed.sales_summary(sales)) == bag([(2024, "Germany", None, 6 * lines, 2 * lines, lines)])
 
 
-def test_a_check_that_cannot_run_stops_no_other(spark, warehouse):
+def test_a_check_that_cannot_run_stops_no_other_but_fails_the_report(spark, warehouse):
     suite = {
         "check_broken": lambda: spark.table("no_such_table"),
         "check_clean": lambda: spark.range(0),
         "check_dirty": lambda: spark.range(2),
         "profile_any": lambda: spark.range(3),
     }
-    assert bag(run_suite(warehouse, "bronze", suite)) == bag(
+    run_suite(warehouse, "bronze", {"check_broken": lambda: spark.range(1)})
+    with pytest.raises(CheckError, match="check_broken"):
+        run_suite(warehouse, "bronze", suite)
+    assert not warehouse.table(AUDIT, "bronze_check_broken").exists()
+    assert bag(warehouse.table(AUDIT, "bronze_quality_report").read()) == bag(
         [("check_broken", None, "error"), ("check_clean", 0, "pass"), ("check_dirty", 2, "fail")]
         + [("profile_any", 3, "info")]
     )

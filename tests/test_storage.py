@@ -12,6 +12,7 @@ from cupel import schemas
 from cupel.plans import setup
 from cupel.session import run_steps
 from cupel.storage.scratch import materialize, scratch_step, shared_location
+from cupel.storage.table import TextTooWide
 from cupel.storage.warehouse import Warehouse
 from tests.support import Stopped, bag, stopping_after
 
@@ -114,6 +115,9 @@ def test_a_view_follows_each_reload(spark, warehouse, table):
     warehouse.publish_view("gold", "even", f"SELECT id FROM {table.sql_name} WHERE id % 2 = 0")
     table.replace(spark.range(3, 7))
     assert bag(spark.table(f"{warehouse.name}_gold.even")) == bag([(4,), (6,)])
+    Warehouse(spark, warehouse.folder.location, f"{warehouse.name}_again").publish()
+    table.replace(spark.range(0))
+    assert bag(spark.table(f"{warehouse.name}_again_gold.even")) == bag([(4,), (6,)])
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
@@ -152,6 +156,25 @@ def test_set_up_declares_twelve_empty_tables_and_drops_others_only_on_reset(spar
     assert all(map(exists, files))
 
 
+def test_set_up_can_be_repeated_and_widths_outlast_every_kind_of_write(spark, warehouse):
+    setup.create_tables(warehouse)
+    columns, locations = bag(setup.list_columns(warehouse)), warehouse.table("bronze", schemas.LOCATIONS)
+    spark.sql(f"INSERT INTO {locations.sql_name} VALUES ('by', 'SQL')")
+    setup.create_tables(warehouse)
+    assert spark.table(locations.sql_name).isEmpty()
+
+    fitting = spark.sql("SELECT repeat('𝒜', 50) AS cid, string(NULL) AS cntry")
+    locations.replace(fitting)
+    locations.append(fitting, "more")
+    too_wide = fitting.union(spark.sql("SELECT 'K1', 'DE' || space(49)"))
+    for write in (locations.replace, lambda rows: locations.append(rows, "wide")):
+        with pytest.raises(TextTooWide) as refusal:
+            write(too_wide)
+        assert (refusal.value.rows, refusal.value.columns) == (1, ["cntry"])
+    assert bag(spark.table(locations.sql_name)) == bag(fitting.collect() * 2)
+    assert bag(setup.list_columns(warehouse)) == columns
+
+
 def test_names_that_could_leave_the_warehouse_are_refused(warehouse):
     with pytest.raises(ValueError, match="lower-case"):
         warehouse.table("silver", "../elsewhere")

@@ -98,7 +98,7 @@ def test_the_streamed_fact_equals_the_built_one(spark, warehouse, tmp_path, odd_
 
 
 def test_daily_totals_take_corrected_and_deleted_lines_back(warehouse, tmp_path, odd_dir):
-    totals = run_with_a_stop(DailySales(warehouse), tmp_path, FEED, commits=4)
+    totals = run_with_a_stop(DailySales(warehouse), tmp_path, FEED, commits=3)
     changed_lines = f"""
         SELECT sls_order_dt AS order_date, count(*) AS line_count,
             coalesce(sum(sls_sales), 0)::BIGINT AS sales_amount, coalesce(sum(sls_quantity), 0)::BIGINT AS quantity
@@ -128,14 +128,14 @@ def test_each_extract_file_is_loaded_or_refused_once(warehouse, tmp_path):
     await_all(streams.start(landing))
     write_files(tmp_path, {"erp_loc_a101/a.csv": "cid,cntry\nK1,DE\nK1,DE\nbad\n"})
     run_until_stopped(streams, landing, commits=1)
-    write_files(tmp_path, {"erp_loc_a101/b.csv": "cid,cntry\nK2,US\nbad\n\n", "crm_cust_info/c.csv": "header\n"})
+    write_files(tmp_path, {"erp_loc_a101/_b.csv": "cid,cntry\nK2,US\nbad\n\n", "crm_cust_info/.c.csv": "header\n"})
     await_all(streams.start(landing))
 
     assert bag(streams.read()) == bag(
         [
             ("erp_loc_a101/a.csv", "erp_loc_a101", "loaded", 2, 1),
-            ("erp_loc_a101/b.csv", "erp_loc_a101", "refused", 0, 2),
-            ("crm_cust_info/c.csv", "crm_cust_info", "loaded", 0, 0),
+            ("erp_loc_a101/_b.csv", "erp_loc_a101", "refused", 0, 2),
+            ("crm_cust_info/.c.csv", "crm_cust_info", "loaded", 0, 0),
         ]
     )
     assert bag(warehouse.layer("bronze").locations) == bag([("K1", "DE")] * 2)
