@@ -68,12 +68,18 @@ class Groups:
     """The items that are equal in all of a few columns. Groups come in ascending order of those columns."""
 
     def __init__(self, *columns: np.ndarray):
-        self.order = np.argsort(columns[0]) if len(columns) == 1 else np.lexsort(columns[::-1])
-        self.starts = run_starts(*(column[self.order] for column in columns))
+        # Sorting values is many times faster than sorting indexes, so each index rides below the leading bits.
+        leading = (columns[0] - columns[0].min(initial=0)).astype(np.uint64)
+        bits = len(leading).bit_length()
+        lost = max(int(leading.max(initial=0)).bit_length() + bits - 64, 0)
+        packed = np.sort(leading >> lost << bits | np.arange(len(leading), dtype=np.uint64))
+        self.order, self.starts = (packed & (1 << bits) - 1).view(np.int64), run_starts(packed >> bits)
+        if lost or len(columns) > 1:
+            self._break_ties([column[self.order] for column in columns])
         self.sizes = np.diff(self.starts, append=len(self.order))
 
     def pick(self, values: np.ndarray) -> np.ndarray:
-        """Give the value of one item of each group."""
+        """Give the value of the earliest item of each group."""
         return values[self.order[self.starts]]
 
     def reduce(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
@@ -89,9 +95,21 @@ class Groups:
     def is_first(self) -> np.ndarray:
         """Mark the earliest item of each group."""
         marks = np.zeros(len(self.order), bool)
-        marks[np.minimum.reduceat(self.order, self.starts)] = True
+        marks[self.order[self.starts]] = True
         return marks
 
+    def _break_ties(self, columns: list[np.ndarray]) -> None:
+        """Sort those runs with equal leading bits in which anything else differs."""
+        changes = run_starts(*columns)
+        if len(changes) > len(self.starts):
+            offsets, changed = np.append(self.starts, len(self.order)), np.zeros(len(self.order), bool)
+            changed[changes], changed[self.starts] = True, False
+            mixed = np.flatnonzero(np.repeat(np.logical_or.reduceat(changed, self.starts), np.diff(offsets)))
+            moved = mixed[np.lexsort([column[mixed] for column in reversed(columns)])]
+            for values in (self.order, *columns):
+                values[mixed] = values[moved]
+            self.starts = run_starts(*columns)
+
 
 def groups_within(owners: np.ndarray, hashes: np.ndarray) -> Groups:
     """Group equal hashes that belong to the same owner, such as a text."""

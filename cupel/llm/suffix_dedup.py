@@ -4,12 +4,13 @@ A suffix is first ranked by its leading eight bytes. Spark then sorts the pairs
 growing offset from it), and the sorted order gives new ranks for up to twice the length. A suffix leaves once it is
 unique to its document, and the doubling stops at the threshold, where equal ranks mean equal strings.
 
-Ranking every byte of a corpus would shuffle it dozens of times over. Two exact steps first settle the plain cases.
-Both go by a string's minimizer, the least hash among its shorter substrings, which equal strings share:
+Ranking every byte of a corpus would shuffle it dozens of times over, so the plain cases are settled first, exactly.
+Texts are cut into runs of strings with the same minimizer, the least hash among a string's shorter substrings. Equal
+strings have equal minimizers, and so:
 
-* Texts are cut into segments where the minimizers say so. A segment that stands whole in an earlier document is
-  removed at once, and only its first copy goes on.
-* A string whose minimizer occurs in no other document is unique.
+* A run whose minimizer occurs in no other document is unique.
+* A run that stands whole in an earlier document is removed at once, and only its first copy goes on.
+* If no other document has a run left with that minimizer, the first copy stays.
 """
 
 from __future__ import annotations
@@ -45,7 +46,6 @@ from cupel.storage.scratch import scratch_folder
 MIN_BYTES = 50
 
 _FIRST_LENGTH = 8
-_MINIMIZERS_PER_SEGMENT = 3
 _HASHED_AT_ONCE = 1 << 15
 # One row per shard. ``cuts`` are settled spans, ``open`` the starts of undecided strings with their own and their
 # first document, and ``ranks`` those of the positions that the next doubling reads.
@@ -68,7 +68,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, layout: L
         raise ValueError(f"strings must have at least {2 * _FIRST_LENGTH} bytes")
     doublings = _doublings(min_bytes)
     shards = Shards.of(docs, partial(_Strings, length=min_bytes), layout)
-    screened = shards.total(_Strings.segments, np.minimum).total(_Strings.minimizers, np.add)
+    screened = shards.total(_Strings.minimizers, np.add).total(_Strings.shared_runs, np.minimum)
+    screened = screened.total(_Strings.minimizers_left, np.add)
 
     folder = scratch_folder(docs.sparkSession, "suffix-ranks")
     state = store(screened.apply(partial(_Strings.first_ranks, first=doublings[0]), _STATE), folder)
@@ -125,32 +126,35 @@ class _Strings:
         self.starts, self.ends, self.owners = starts[filled], ends[filled], owners[filled]
         self.hashes = mix(minimizers[np.searchsorted(changes, self.starts, side="right") - 1])
 
-        cuts_so_far = np.cumsum(self.hashes % _MINIMIZERS_PER_SEGMENT == 0)
-        self.segment_runs = np.append(run_starts(self.owners, cuts_so_far), len(self.starts))
+    def minimizers(self, runs: np.ndarray | slice = slice(None)) -> Items:
+        """List the minimizers, counting each once per document."""
+        return [self.hashes[runs]], groups_within(self.owners[runs], self.hashes[runs]).is_first().astype(np.int64)
 
-    def segments(self) -> Items:
-        """List the segments, each with its document."""
-        first, last = self.segment_runs[:-1], self.segment_runs[1:] - 1
-        content = self.texts.hash_spans(self.starts[first], self.ends[last] - 1 + self.length)
-        return [content + list_sums(self.hashes, self.segment_runs, np.uint64), content], self.ids[self.owners[first]]
+    def shared_runs(self, holders: np.ndarray) -> Items:
+        """List the bytes of the runs whose minimizer other documents have too, each with its document."""
+        runs = np.flatnonzero(holders > 1)
+        content = self.texts.hash_spans(self.starts[runs], self.ends[runs] - 1 + self.length)
+        return [content + self.hashes[runs], content], self.ids[self.owners[runs]]
 
-    def minimizers(self, first_ids: np.ndarray) -> Items:
-        """List the minimizers outside copied segments, counting each once per document."""
-        left = ~self._copied(first_ids)
-        return [self.hashes[left]], groups_within(self.owners[left], self.hashes[left]).is_first().astype(np.int64)
+    def minimizers_left(self, holders: np.ndarray, first_ids: np.ndarray) -> Items:
+        """List the minimizers of the first copies among them."""
+        return self.minimizers(self._copies(holders, first_ids)[0])
 
-    def first_ranks(self, first_ids: np.ndarray, holders: np.ndarray, first: _Doubling) -> list:
+    def first_ranks(self, holders: np.ndarray, first_ids: np.ndarray, left: np.ndarray, first: _Doubling) -> list:
         """Settle the copied and the unique strings, and rank the positions of the others by eight bytes."""
-        copied = self._copied(first_ids)
+        originals, copied = self._copies(holders, first_ids)
         cuts = merge_spans(self.starts[copied], self.ends[copied] - 1 + self.length)
-        runs = np.flatnonzero(~copied)[holders > 1]
+        runs = originals[left > 1]
         sizes = self.ends[runs] - self.starts[runs]
         starts, ids = ranges(self.starts[runs], sizes), np.repeat(self.ids[self.owners[runs]], sizes)
         leading = self.texts.numbers(">u8")[first.read(starts)].astype(np.uint64)
         return _state(self.shard, pack(cuts), starts, ids, ids, (leading ^ np.uint64(1 << 63)).view(np.int64))
 
-    def _copied(self, first_ids: np.ndarray) -> np.ndarray:
-        return np.repeat(first_ids, np.diff(self.segment_runs)) < self.ids[self.owners]
+    def _copies(self, holders: np.ndarray, first_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Split the shared runs into first copies and later ones."""
+        runs = np.flatnonzero(holders > 1)
+        is_later = first_ids < self.ids[self.owners[runs]]
+        return runs[~is_later], runs[is_later]
 
 
 def _minimizer_changes(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +162,8 @@ def _minimizer_changes(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarra
     eights = texts.numbers()
     starts, values = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for begin in range(0, len(eights) - length + 1, _HASHED_AT_ONCE):
-        hashes, reach = mix(eights[begin : begin + _HASHED_AT_ONCE + length - 8].copy()), 8
+        hashes = eights[begin : begin + _HASHED_AT_ONCE + length - 8].copy() * np.uint64(GOLDEN)
+        hashes, reach = hashes ^ (hashes >> 32), 8
         while 3 * reach <= length:
             hashes, reach = hashes[:-reach] * np.uint64(GOLDEN + reach) + hashes[reach:], 2 * reach
         seed = reach

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cupel.llm.arrays import GOLDEN, covered, list_sums, mix, offsets_of, owners_of, ranges, run_starts
+from cupel.llm.arrays import GOLDEN, as_lists, covered, list_sums, mix, offsets_of, owners_of, ranges, run_starts
 
 # Tasks work through their rows in pieces of about this size, which bounds their memory and suits the CPU's cache.
 PIECE_BYTES = 1 << 20
@@ -38,10 +38,11 @@ class Texts:
     """
 
     def __init__(self, column: pa.Array | pa.ChunkedArray, lower: bool = False):
-        values = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        data = b"\n".join([*values, b""])
+        values = pa.chunked_array(column).cast(pa.large_binary()).fill_null(b"")
+        ended = as_lists(pa.concat_arrays([*values.chunks, pa.array([b""], values.type)]), [len(values) + 1])
+        data = pc.binary_join(ended, pa.scalar(b"\n", values.type))[0].as_py()
         self.data = data.lower() if lower else data
-        self.sizes = np.array(list(map(len, values)), np.int64)
+        self.sizes = pc.binary_length(values).to_numpy()
         self.offsets = offsets_of(self.sizes + 1)
 
     def __len__(self) -> int:
