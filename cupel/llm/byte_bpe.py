@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding by Spark's higher-order functions.
 
-A task splits its texts into words and passes on only those that it has not seen yet. Spark folds the ranked merges
-over each such word's bytes, and the task then strings the known encodings together. Nothing is shuffled.
+Spark folds the ranked merges over the bytes of distinct words. The commonest words of the corpus are encoded once and
+given to every task, and each batch of texts has only its other words encoded. So the texts are never shuffled.
 
 The ranks are a literal. Spark searches a map entry by entry, so the literal is an array of many small maps.
 """
@@ -13,26 +13,33 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arrays import as_lists, from_lists
-from cupel.llm.texts import pieces
+from cupel.llm.arrays import as_lists, from_lists, offsets_of
+from cupel.llm.steps import store
+from cupel.llm.texts import Texts, pieces
+from cupel.llm.word_split import character_classes, split_words
 
-# The split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A task forgets the words it knows once they take about this much memory.
-DICTIONARY_BYTES = 96 << 20
+# So many words, of at most so many bytes, go to every task with their ids: about 40 MB, and never above 200 MB.
+COMMON_WORDS, _COMMON_WORD_BYTES = 1 << 20, 32
 
-_ENTRY_BYTES = 128
+_BATCH_BYTES = 4 << 20
 _MAPS = 12289
-_WORDS = "doc_id long, n_known int, new_words array<array<short>>, word_numbers binary"
+_ID_BITS = 20
+_NO_RANK = (1 << _ID_BITS) - 1
+# A word of more tokens than this merges all places of its best pair at once.
+_LONG_WORD = 48
+_BATCHES = """
+    doc_ids array<long>, word_counts array<long>, word_numbers binary, common_words binary,
+    rare_words array<array<int>>
+"""
 
 
 @dataclass(frozen=True)
@@ -53,6 +60,8 @@ class Vocabulary:
         """Recover the merges from the ranks. Every token must be a byte or merge from two earlier tokens."""
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
+        if max(ranks.values()) >= _NO_RANK:
+            raise ValueError(f"ids have to be below {_NO_RANK}")
         by_id = {rank: token for token, rank in ranks.items()}
         merges = {_last_merge(token, ranks): rank for token, rank in ranks.items() if len(token) > 1}
         return cls([by_id.get(rank, b"") for rank in range(max(by_id) + 1)], merges)
@@ -68,60 +77,88 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
     return ranks[parts[0]], ranks[parts[1]]
 
 
-def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, dictionary_bytes: int = DICTIONARY_BYTES
-) -> DataFrame:
-    """Give every row's ``doc_id`` and ``token_ids``, each match of ``pattern`` being encoded by itself.
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
+    """Give every row's ``doc_id`` and ``token_ids``, and the ids again as ``packed_ids``: little-endian, 32 bits each.
 
-    There are no special tokens. A null text has no ids, and null or repeated ids are passed through.
+    Each match of ``word_split.SPLIT_PATTERN`` is encoded by itself, and there are no special tokens. A null text has
+    no ids, and null or repeated document ids are passed through. The number of ``common_words`` changes no result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).toDF("doc_id", "text")
-    words = texts.mapInArrow(partial(_split, pattern, dictionary_bytes), _WORDS)
-    encoded = words.withColumn("new_words", F.transform("new_words", lambda word: encode_word(word, vocabulary)))
-    return encoded.mapInArrow(_assemble, "doc_id long, token_ids array<int>")
+    classes, encode = character_classes(), word_encoder(vocabulary)
+    chosen = _commonest(texts, classes, common_words).withColumn("bytes", F.arrow_udf(_byte_values, "array<int>")("word"))
+    common = chosen.select("word", encode(F.col("bytes")).alias("ids")).toArrow()
+    words, ids = (column.combine_chunks() for column in common.columns)
+    batches = texts.mapInArrow(partial(_number_words, classes, _WordIndex(words)), _BATCHES)
+    encoded = batches.withColumn("rare_words", F.transform("rare_words", encode))
+    return encoded.mapInArrow(partial(_assemble, ids), "doc_id long, token_ids array<int>, packed_ids binary")
 
 
-def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
-    """Encode an array of byte values: merge the best-ranked pair of neighbours until no pair has a rank."""
-    size = len(vocabulary.tokens)
+def word_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
+    """Make the function that encodes an array of byte values, by merging the best-ranked pair while there is one."""
     maps: list[dict[int, int]] = [{} for _ in range(_MAPS)]
     for (left, right), rank in vocabulary.merges.items():
-        maps[(left * size + right) % _MAPS][left * size + right] = rank
-    rank_map = _literal(maps, "array<map<string, int>>").cast("array<map<long, int>>")
-    ids_of_bytes = _literal([vocabulary.tokens.index(bytes([value])) for value in range(256)], "array<int>")
+        maps[(left << _ID_BITS | right) % _MAPS][left << _ID_BITS | right] = rank << _ID_BITS | left
+    rank_map = _literal(maps, "array<map<string, long>>").cast("array<map<long, long>>")
+    ids_of_bytes = _literal([vocabulary.tokens.index(bytes([value])) for value in range(256)], "array<long>")
+
+    def encode(word: Column) -> Column:
+        ids = F.transform(word, lambda value: ids_of_bytes[value])
+        return _let(rank_map, lambda ranks: _let(ids, _Merges(ranks).fold))
+
+    return encode
+
+
+@dataclass(frozen=True)
+class _Merges:
+    """The fold. Its state has an entry per token: the token's id, and above it the rank of its pair with the next."""
+
+    rank_map: Column
+
+    def fold(self, ids: Column) -> Column:
+        """Take as many steps as there are bytes, since each merge saves at least one token."""
+        merged = F.aggregate(ids, self._ranked(ids), lambda entries, _: self._step(entries))
+        return F.transform(merged, lambda entry: _id(entry).cast("int"))
+
+    def _step(self, entries: Column) -> Column:
+        def merge(place: Column) -> Column:
+            is_long = F.size(entries) > _LONG_WORD
+            return F.when(is_long, self._merge_all(entries, place)).otherwise(self._merge_one(entries, place))
+
+        best = F.array_min(entries)
+        merged = _let(F.array_position(entries, best).cast("int"), merge)
+        return F.when(best < _NO_RANK << _ID_BITS, merged).otherwise(entries)
+
+    def _merge_one(self, entries: Column, second: Column) -> Column:
+        """Merge the token at index ``second`` into the one before it. Only two pairs change."""
+        merged = F.shiftright(entries[second - 1], _ID_BITS)
 
-    def rank_of(left: Column, right: Column) -> Column:
-        pair = left * F.lit(size).cast("long") + right
-        return F.coalesce(rank_map[(pair % _MAPS).cast("int")][pair], F.lit(size))
+        def renewed(entry: Column, place: Column) -> Column:
+            before = F.when(place == second - 2, self._entry(_id(entry), merged))
+            return before.when(place == second - 1, self._entry(merged, _id(F.get(entries, second + 1)))).otherwise(entry)
 
-    def ranked(ids: Column) -> Column:
-        ranks = F.transform(F.slice(ids, 2, F.size(ids)), lambda right, place: rank_of(ids[place], right))
-        return F.struct(ids.alias("ids"), ranks.alias("ranks"))
+        return F.transform(F.filter(entries, lambda _, place: place != second), renewed)
 
-    def step(state: Column, _: Column) -> Column:
-        ids, ranks = state["ids"], state["ranks"]
-        merged = F.when(ranks.isNull(), ids).otherwise(_let(F.array_min(ranks), partial(_merge, ids, ranks)))
-        done = ranks.isNotNull() & (F.coalesce(F.array_min(ranks), F.lit(size)) == size)
-        return F.when(done, state).otherwise(_let(merged, ranked))
+    def _merge_all(self, entries: Column, second: Column) -> Column:
+        """Merge that pair wherever it stands. Replacing it in a text takes overlapping places from the left."""
 
-    ids = F.transform(word, lambda value: ids_of_bytes[value.cast("int")])
-    # The first step only ranks the pairs, and each further one saves at least one of the word's bytes.
-    return F.aggregate(word, F.struct(ids.alias("ids"), F.lit(None).cast("array<int>").alias("ranks")), step)["ids"]
+        def spelled(ids: Column) -> Column:
+            return F.concat(F.lit(" "), F.array_join(ids.cast("array<string>"), "  "), F.lit(" "))
 
+        first = entries[second - 1]
+        pair, merged = F.array(_id(first), _id(entries[second])), F.array(F.shiftright(first, _ID_BITS))
+        replaced = F.replace(spelled(F.transform(entries, _id)), spelled(pair), spelled(merged))
+        return _let(F.split(F.trim(replaced), "  ").cast("array<long>"), self._ranked)
 
-def _merge(ids: Column, ranks: Column, best: Column) -> Column:
-    """Replace the pair with the best rank. If it stands several times, a text replacement takes all from the left."""
+    def _ranked(self, ids: Column) -> Column:
+        return F.transform(ids, lambda left, place: self._entry(left, F.get(ids, place + 1)))
 
-    def spelled(some: Column) -> Column:
-        return F.concat(F.lit(" "), F.array_join(some.cast("array<string>"), "  "), F.lit(" "))
+    def _entry(self, left: Column, right: Column) -> Column:
+        pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
+        return F.coalesce(self.rank_map[(pair % _MAPS).cast("int")][pair], left.bitwiseOR(_NO_RANK << _ID_BITS))
 
-    def at(place: Column) -> Column:
-        once = F.concat(F.slice(ids, 1, place - 1), F.array(best), F.slice(ids, place + 2, F.size(ids)))
-        replaced = F.replace(spelled(ids), spelled(F.slice(ids, place, 2)), spelled(F.array(best)))
-        recurs = F.array_contains(F.slice(ranks, place + 1, F.size(ids)), best)
-        return F.when(recurs, F.split(F.trim(replaced), "  ").cast("array<int>")).otherwise(once)
 
-    return _let(F.array_position(ranks, best).cast("int"), at)
+def _id(entry: Column) -> Column:
+    return entry.bitwiseAND(_NO_RANK)
 
 
 def decode(token_ids: Column | str, tokens: Sequence[bytes]) -> Column:
@@ -140,46 +177,77 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-class _Dictionary(dict):
-    """Numbers words in the order of their first use, and keeps the ``new`` ones until they are taken."""
-
-    def __init__(self):
-        self.new: list[bytes] = []
-        self.memory = 0
-
-    def __missing__(self, word: str) -> int:
-        self.new.append(word.encode())
-        self.memory += _ENTRY_BYTES + len(word)
-        return self.setdefault(word, len(self))
-
-
-def _split(pattern: str, dictionary_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each text into word numbers, and list the words that it is the first of its task to use."""
-    find_words, known = regex.compile(pattern).findall, _Dictionary()
-    for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
-        if known.memory > dictionary_bytes:
-            known = _Dictionary()
-        n_known, numbers = [len(known)], []
-        for text in rows["text"].fill_null("").to_pylist():
-            numbers.append(np.fromiter(map(known.__getitem__, find_words(text)), np.int32).tobytes())
-            n_known.append(len(known))
-        new, known.new = known.new, []
-        spelled = as_lists(np.frombuffer(b"".join(new), np.uint8).astype(np.int16), list(map(len, new)))
-        columns = [rows["doc_id"], pa.array(n_known[:-1], pa.int32()), as_lists(spelled, np.diff(n_known)), numbers]
-        yield pa.record_batch(columns, ["doc_id", "n_known", "new_words", "word_numbers"])
-
-
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace word numbers by token ids. Rows come in the order in which ``_split`` made them, in the same task."""
-    known: list[bytes] = []
-    for rows in (batch[piece] for batch in batches for piece in pieces(batch["word_numbers"])):
-        values, offsets = from_lists(rows["new_words"].flatten())
-        packed = values.tobytes()
-        new = (packed[start:end] for start, end in pairwise((4 * offsets).tolist()))
-        texts = []
-        columns = (rows["n_known"], rows["new_words"].value_lengths(), rows["word_numbers"])
-        for n_known, n_new, numbers in zip(*(column.to_pylist() for column in columns), strict=True):
-            known[n_known:] = [next(new) for _ in range(n_new)]
-            texts.append(b"".join(map(known.__getitem__, memoryview(numbers).cast("i"))))
-        token_ids = as_lists(np.frombuffer(b"".join(texts), np.int32), [len(ids) // 4 for ids in texts])
-        yield pa.record_batch([rows["doc_id"], token_ids], ["doc_id", "token_ids"])
+def _byte_values(words: pa.Array) -> pa.Array:
+    values = np.frombuffer(b"".join(words.to_pylist()), np.uint8).astype(np.int32)
+    return as_lists(values, pc.binary_length(words).to_numpy())
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    spelled = Texts(words)
+    return spelled.hash_spans(spelled.offsets[:-1], spelled.offsets[1:] - 1)
+
+
+def _commonest(texts: DataFrame, classes: np.ndarray, most: int) -> DataFrame:
+    """Count all words, and keep the repeated ones from that frequency on at which they number at most ``most``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for column in (batch["text"] for batch in batches):
+            parts = pa.chunked_array(split_words(column[piece], classes)[0].value_counts() for piece in pieces(column))
+            totals = pa.Table.from_struct_array(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
+            yield from totals.rename_columns(["word", "uses"]).to_batches()
+
+    short = texts.select("text").mapInArrow(count, "word binary, uses long").where(F.length("word") <= _COMMON_WORD_BYTES)
+    banded = store(short.groupBy("word").agg(F.floor(8 * F.log2(F.sum("uses"))).alias("band")).where("band > 0"))
+    bands = sorted(banded.groupBy("band").count().collect(), reverse=True)
+    fitting = [band for (band, _), words in zip(bands, accumulate(size for _, size in bands)) if words <= most]
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    return banded.where(F.col("band").isin(fitting)).repartition(tasks)
+
+
+class _WordIndex:
+    """Finds words in a list, by their hashes and then by their bytes."""
+
+    def __init__(self, words: pa.Array):
+        hashes = _hashes(words)
+        self.words, self.order = words, np.argsort(hashes).astype(np.int32)
+        self.hashes = hashes[self.order]
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Give each word's place in the list, or -1."""
+        if not len(self.words):
+            return np.full(len(words), -1, np.int32)
+        hashes = _hashes(words)
+        order, places = np.argsort(hashes), np.empty(len(words), np.int32)
+        places[order] = self.order[np.searchsorted(self.hashes[:-1], hashes[order])]
+        return np.where(pc.equal(self.words.take(places), words), places, -1)
+
+
+def _number_words(classes: np.ndarray, common: _WordIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one row of each batch of texts, with its distinct words, common ones first, and each word's number."""
+    for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"], _BATCH_BYTES)):
+        words, counts = split_words(rows["text"], classes)
+        distinct = words.dictionary_encode()
+        places = common.find(distinct.dictionary)
+        is_rare = places < 0
+        numbers = np.where(is_rare, np.cumsum(is_rare) + (~is_rare).sum(), np.cumsum(~is_rare)).astype(np.int32) - 1
+        yield pa.record_batch(
+            {
+                "doc_ids": as_lists(rows["doc_id"], [len(rows)]),
+                "word_counts": as_lists(counts, [len(rows)]),
+                "word_numbers": [numbers[distinct.indices.to_numpy()].tobytes()],
+                "common_words": [places[~is_rare].tobytes()],
+                "rare_words": as_lists(_byte_values(distinct.dictionary.filter(is_rare)), [is_rare.sum()]),
+            }
+        )
+
+
+def _assemble(common_ids: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the word numbers of each batch of texts by the words' token ids."""
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        common, numbers = (np.frombuffer(row[name].as_buffer(), np.int32) for name in ("common_words", "word_numbers"))
+        encodings = pa.concat_arrays([common_ids.take(common), row["rare_words"].values.cast(common_ids.type)])
+        ids, word_offsets = from_lists(encodings.take(numbers))
+        offsets = word_offsets[offsets_of(row["word_counts"].values.to_numpy())]
+        packed = [ids[start:end].astype("<u4").tobytes() for start, end in pairwise(offsets)]
+        columns = {"doc_id": row["doc_ids"].values, "token_ids": as_lists(ids, np.diff(offsets)), "packed_ids": packed}
+        yield pa.record_batch(columns)

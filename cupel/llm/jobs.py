@@ -38,11 +38,10 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
 
 def tokenize_and_verify(docs: DataFrame, vocabulary: byte_bpe.Vocabulary) -> DataFrame:
     """Encode the texts, and digest both the ids, as little-endian 32-bit numbers, and the bytes they decode to."""
-    as_numbers = [token.to_bytes(4, "little") for token in range(len(vocabulary.tokens))]
     return byte_bpe.encode_texts(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.decode("token_ids", as_numbers), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("token_ids", vocabulary.tokens), 256).alias("decoded_sha256"),
         "token_ids",
     )
