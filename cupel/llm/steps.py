@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.session import changed_settings
 from cupel.storage.files import OwnFolder
 from cupel.storage.scratch import materialize
 
@@ -15,13 +16,8 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def store(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Write ``rows`` to shared scratch space, and free the shuffle files behind them, which nothing needs again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with changed_settings(rows.sparkSession, {_FREE_SHUFFLES: "true"}):
         return materialize(rows, folder)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def with_group_totals(
