@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cupel import schemas
+from cupel.functions.keys import loose_key
 from cupel.job_list import all_jobs
 from cupel.plans import gold
 from cupel.plans.inputs import Snapshot
@@ -68,8 +69,11 @@ def test_a_check_reads_one_column_and_filters_in_the_scan(spark):
     assert "PushedFilters: [Or(LessThan(sls_order_dt" in plan
 
 
-def test_finding_unknown_keys_does_not_shuffle_the_sales(snapshot, large_dimensions):
-    assert shuffle_keys(with_reasons(snapshot.silver)) == []
+def test_finding_unknown_keys_shuffles_the_sales_only_if_those_keys_exceed_the_limit(snapshot, large_dimensions):
+    silver = snapshot.silver
+    assert set(shuffle_keys(with_reasons(silver))) == {"sls_prd_key", "_table_sls_prd_key"}
+    respelled = silver.sales.withColumn("sls_prd_key", loose_key(silver.sales.sls_prd_key))
+    assert shuffle_keys(with_reasons(silver.with_table(schemas.SALES, respelled))) == []
 
 
 def test_sales_are_shuffled_by_customer_only_for_reports_that_show_customers(snapshot, large_dimensions):
