@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--restart", metavar="RUN_ID", help="resume a stopped run after its last finished raw table")
 
     update = command("update", _update, timed)
-    update.add_argument("--customers", required=True, help="Parquet file or folder with a full extract of raw customers")
+    update.add_argument("--customers", required=True, help="Parquet file or folder with a full customer extract")
     update.add_argument("--changes", required=True, help="Parquet file or folder with sales changes")
 
     erase = command("erase", _erase, timed)

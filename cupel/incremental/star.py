@@ -103,12 +103,14 @@ def _update_star(warehouse: Warehouse, log: ChangeLog, run: Run) -> None:
 def _with_former_keys(customers: DataFrame, former: DataFrame) -> DataFrame:
     """Give a customer's nth row the key of their former nth row, and number the others on from the highest key."""
     customer = Window.partitionBy("customer_id")
-    keys = former.select("customer_id", "customer_key", F.row_number().over(customer.orderBy("customer_key")).alias("nth"))
+    keys = former.select("customer_id", "customer_key")
+    keys = keys.withColumn("nth", F.row_number().over(customer.orderBy("customer_key")))
     placed = customers.withColumn("nth", F.row_number().over(customer.orderBy(*gold.CUSTOMER_ORDER)))
     matched = materialize(placed.join(keys, ["customer_id", "nth"], "left").select(former.columns))
     (highest,) = former.agg(F.zeroifnull(F.max("customer_key"))).first()
     new = matched.where("customer_key IS NULL").drop("customer_key")
-    return matched.dropna(subset="customer_key").union(number_rows(new, gold.CUSTOMER_ORDER, "customer_key", highest + 1))
+    numbered = number_rows(new, gold.CUSTOMER_ORDER, "customer_key", first=highest + 1)
+    return matched.dropna(subset="customer_key").union(numbered)
 
 
 def _relinked(before: gold.Star, customers: DataFrame, sales: DataFrame, changes: DataFrame) -> DataFrame:
@@ -120,7 +122,8 @@ def _relinked(before: gold.Star, customers: DataFrame, sales: DataFrame, changes
     keys = before.dim_customers.union(customers).groupBy("customer_id", "customer_key").count()
     rekeyed = keys.where("count = 1").selectExpr("customer_id AS sls_cust_id")
     their_lines = join(sales, rekeyed, ["sls_cust_id"], "left_semi", reduced=True)
-    orders = materialize(their_lines.select(order("sls_ord_num")).union(changes.select(order("sls_ord_num"))).distinct())
+    named = their_lines.select("sls_ord_num").union(changes.select("sls_ord_num"))
+    orders = materialize(named.select(order("sls_ord_num")).distinct())
     kept = join(before.fact_sales.select("*", order("order_number")), orders, ["order"], "left_anti", stored=True)
     lines = join(sales.select("*", order("sls_ord_num")), orders, ["order"], "left_semi", stored=True)
     return kept.drop("order").union(gold.fact_sales(lines, gold.Dimensions(customers, before.dim_products)))

@@ -56,7 +56,7 @@ class StagedExtract:
             {"line_text": F.when(is_bad, F.col("line_text")), "kind": F.when(aside, "aside").otherwise("rows")}
         )
         parsed.write.partitionBy("kind").parquet(folder.location)
-        self._lines = lines.sparkSession.read.schema(parsed.schema).parquet(folder.location).withColumn("is_bad", is_bad)
+        self._lines = folder.spark.read.schema(parsed.schema).parquet(folder.location).withColumn("is_bad", is_bad)
 
         header_is_bad, header_is_row = F.min_by("is_bad", "line_no"), F.min_by(F.col("kind") == "rows", "line_no")
         files = self._lines.groupBy("file_name").agg(
@@ -101,7 +101,8 @@ class StagedExtract:
 
     def _data_lines(self, kind: str) -> DataFrame:
         """Take the headers out of one kind of lines. Few headers pass for rows, so those need no shuffle."""
-        return join(self._lines.where(kind), self._headers.where(kind), ["file_name", "line_no"], "left_anti", stored=True)
+        headers = self._headers.where(kind)
+        return join(self._lines.where(kind), headers, ["file_name", "line_no"], "left_anti", stored=True)
 
 
 def load_bronze(
@@ -156,7 +157,8 @@ def load_table(warehouse: Warehouse, source: Extracts, name: str) -> DataFrame:
 
 
 def _stage(source: Extracts, table: Table) -> StagedExtract:
-    return StagedExtract(table.name, ExtractFiles.find(table.spark, source, table.name).read_lines(), table.new_folder())
+    lines = ExtractFiles.find(table.spark, source, table.name).read_lines()
+    return StagedExtract(table.name, lines, table.new_folder())
 
 
 def quarantine_lines(warehouse: Warehouse, rejected: DataFrame, batch: str) -> None:

@@ -200,10 +200,11 @@ class Table:
 
         The same pass counts them and measures their text. If any is wider than declared, ``TextTooWide`` is raised.
         """
-        too_wide = {name: F.length(name) > width for name, width in text_widths(self._latest().columns).items()}
-        faults = too_wide | {"_wide_rows": F.greatest(F.lit(False), F.lit(False), *too_wide.values())}
+        widths = text_widths(self._latest().with_widths(rows.schema))
+        too_wide = {name: f"length({name}) > {width}" for name, width in widths.items()}
+        counted = too_wide | {"_wide_rows": " OR ".join(too_wide.values()) or "false", "_rows": "true"}
         seen, folder = Observation(), self.new_folder()
-        watched = rows.observe(seen, F.count("*").alias("_rows"), *(F.count_if(faults[n]).alias(n) for n in faults))
+        watched = rows.observe(seen, *(F.expr(f"count_if({test}) AS {name}") for name, test in counted.items()))
         if partition is None:
             watched.write.parquet(folder.location)
             parts = {folder.name: folder.name}

@@ -52,9 +52,8 @@ def line_swaps(feed: DataFrame) -> DataFrame:
         "change_id",
         F.when(F.col("change_type") == DELETE, "").otherwise(line).alias("line"),
     )
-    swaps = changes.groupBy(*schemas.SALES_LINE_KEY).applyInPandasWithState(
-        swap, "sign long, line string", "moment string, change_id long, line string", "append", GroupStateTimeout.NoTimeout
-    )
+    by_line, kept = changes.groupBy(*schemas.SALES_LINE_KEY), "moment string, change_id long, line string"
+    swaps = by_line.applyInPandasWithState(swap, "sign long, line string", kept, "append", GroupStateTimeout.NoTimeout)
     return swaps.where("line != ''").withColumn("line", F.from_json("line", figures)).select("sign", "line.*")
 
 

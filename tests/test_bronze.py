@@ -102,7 +102,8 @@ def test_files_load_whatever_their_name_and_each_row_is_written_once(warehouse,
     assert bag(warehouse.spark.table(stored.sql_name)) == bag(stored.read())
     assert bag(bronze.quarantined_lines(warehouse).select("file_name")) == bag([(f"erp_loc_a101/{n}",) for n in names])
     assert bag(bronze.lost_rows(warehouse, source)) == bag([("erp_loc_a101", 5, 15, 10)])
-    written = [pq.ParquetFile(file).read() for file in Path(stored.folder.location.removeprefix("file:")).rglob("*.parquet")]
+    folder = Path(stored.folder.location.removeprefix("file:"))
+    written = [pq.ParquetFile(file).read() for file in folder.rglob("*.parquet")]
     assert sum(file["cntry"].to_pylist().count("DE") for file in written) == 5
 
 

@@ -51,12 +51,13 @@ def test_refreshing_the_summary_leaves_the_lines_for_one_later_rewrite(spark, wa
 
 
 def test_a_batch_writes_as_much_against_a_table_ten_times_larger(spark, warehouse):
-    changes = [(n, datetime(2025, 1, 5), "U", str(n), "P", 1, 20240101 + n % 12 * 100, 0, 0, 9, 1, 9) for n in range(24)]
+    changed_at, names = datetime(2025, 1, 5), schemas.BRONZE[schemas.SALES].names
+    changes = [(n, changed_at, "U", str(n), "P", 1, 20240101 + n % 12 * 100, 0, 0, 9, 1, 9) for n in range(24)]
     columns = ["string(id)", "'P'", "1L", "int(20240101 + id % 12 * 100)", "0", "0", "5", "1", "5"]
     written = []
     for size in (1000, 10_000):
         sales = CurrentSales(warehouse)
-        sales.load(clean_sales(spark.range(0, size, 1, 1).selectExpr(columns).toDF(*schemas.BRONZE[schemas.SALES].names)))
+        sales.load(clean_sales(spark.range(0, size, 1, 1).selectExpr(columns).toDF(*names)))
         with counting_written_rows() as rows:
             sales.merge(raw(spark, "crm_sales_feed", changes), f"on {size}")
         written.append(sum(rows))

@@ -40,7 +40,9 @@ def test_cleaning_the_sales_needs_no_shuffle_and_no_python(spark, monkeypatch, s
     assert not re.search("Exchange|Python|Arrow", plan_of(written))
 
 
-@pytest.mark.parametrize("name", ["gold_fact_sales", "gold_sales_summary", "bronze_quality_report", "gold_quality_report"])
+@pytest.mark.parametrize(
+    "name", ["gold_fact_sales", "gold_sales_summary", "bronze_quality_report", "gold_quality_report"]
+)
 def test_the_sales_are_read_at_most_twice(spark, monkeypatch, large_dimensions, name):
     raw, rows_read = read_bronze(spark, sample_dir("sf0.001")), spark.sparkContext.accumulator(0)
 

@@ -46,7 +46,8 @@ TABLES = {
 def test_an_update_keeps_keys_links_earlier_sales_and_survives_stops(spark, warehouse):
     load_typed_tables(warehouse, bronze_of(spark, TABLES), SNAPSHOT_TIME)
     extract = [customer(2, "K2", "Cy"), customer(5, "K5", "Backdated", None), customer(8, "K9", "Bob")]
-    changes = [(1, CHANGED, "U", *line("O1", 5, 11)), (2, CHANGED, "D", *line("O4", 5, 0)), (3, CHANGED, "?", *[None] * 9)]
+    changes = [(1, CHANGED, "U", *line("O1", 5, 11)), (2, CHANGED, "D", *line("O4", 5, 0))]
+    changes.append((3, CHANGED, "?", *[None] * 9))
     delivery = (raw(spark, schemas.CUSTOMERS, extract), raw(spark, FEED, changes), SNAPSHOT_TIME)
     # The fourth commit is the last of silver.
     with stopping_after(4), pytest.raises(Stopped):
