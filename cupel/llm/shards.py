@@ -7,7 +7,7 @@ answers off. The texts are shuffled once, however many totals are taken.
 
 With more shards than ``fan_out``, keys pass through further levels of groups, as in a tree aggregation. So arrays
 stay long, and no group receives much more than a shard's worth of keys, however common one of them is. A shard
-depends only on the documents' ids, so a lost task gives the same arrays when it is run again.
+depends only on the documents themselves, so a lost task gives the same arrays when it is run again.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ _MESSAGES = "shard long, sender long, records binary"
 
 # Hashes that identify items, and a value for each item. One column of hashes is shortened on the way, so that
 # about one item in 5,000 is taken for another, which suits filters. A second column is kept whole and rules that out.
-Items = tuple[Sequence[np.ndarray], np.ndarray]
+# Values that take work may be given as a function, since they are needed only for asking.
+Items = tuple[Sequence[np.ndarray], np.ndarray | Callable[[], np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,8 @@ class Shards:
         shards = max(math.ceil(size / layout.shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
         levels = next(levels for levels in count(1) if layout.fan_out**levels >= shards)
         width = next(width for width in count(1) if width**levels >= shards)
-        dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).repartition("shard")
+        place = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
+        dealt = rows.withColumn("shard", F.pmod(place, F.lit(shards))).repartition("shard")
         return cls(dealt, view, _Tree(width, levels))
 
     def total(self, question: Callable[..., Items], combine: np.ufunc) -> Shards:
@@ -102,10 +104,12 @@ class Shards:
 
         def ask(rows: pa.Table, answers: pa.Table | None) -> pa.Table:
             hashes, values = replay(rows, answers)
-            return tree.send(shard_of(rows), 1, tree.keys(hashes), values, combine)
+            return tree.send(shard_of(rows), 1, tree.keys(hashes), values() if callable(values) else values, combine)
 
         requests = _per_shard(self.rows, self.answers, ask, _MESSAGES)
+        # Every later step reads these answers too. With a shuffle of their own, Spark computes them only once.
         answers = _answer(requests, tree, combine, 1).withColumn("question", F.lit(len(self.questions)))
+        answers = answers.repartition("shard")
         answers = answers if self.answers is None else self.answers.unionByName(answers)
         return replace(self, questions=(*self.questions, question), answers=answers)
 

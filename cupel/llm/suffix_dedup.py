@@ -10,7 +10,7 @@ strings have equal minimizers, and so:
 
 * A run whose minimizer occurs in no other document is unique.
 * A run that stands whole in an earlier document is removed at once, and only its first copy goes on.
-* If no other document has a run left with that minimizer, the first copy stays.
+* Among the first copies, minimizers of longer substrings then tell further unique strings.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from cupel.llm.arrays import (
     merge_spans,
     mix,
     offsets_of,
+    owners_of,
     pack,
     ranges,
     run_starts,
@@ -46,7 +48,7 @@ from cupel.storage.scratch import scratch_folder
 MIN_BYTES = 50
 
 _FIRST_LENGTH = 8
-_HASHED_AT_ONCE = 1 << 15
+_HASHED_AT_ONCE, _RERANKED_AT_ONCE = 1 << 15, 1 << 19
 # One row per shard. ``cuts`` are settled spans, ``open`` the starts of undecided strings with their own and their
 # first document, and ``ranks`` those of the positions that the next doubling reads.
 _STATE = "shard long, n_open long, cuts binary, open binary, ranks binary"
@@ -112,61 +114,92 @@ def _doublings(length: int, parts: tuple[int, ...] = (0,)) -> list[_Doubling]:
     return [*_doublings(half, halves), _Doubling(length - half, parts)]
 
 
-class _Strings:
-    """The strings of one shard, as runs of consecutive starts that have the same minimizer."""
+class _Runs(NamedTuple):
+    """Runs of consecutive string starts that have the same minimizer, each with the text that it lies in."""
 
-    def __init__(self, rows: pa.Table, length: int):
-        self.shard, self.length, self.ids = shard_of(rows), length, ids_of(rows)
-        self.texts = texts = Texts(rows["text"])
-        changes, minimizers = _minimizer_changes(texts, length)
-        starts = np.sort(np.concatenate((changes, texts.offsets[:-1])))
-        owners = texts.owners(starts)
-        ends = np.minimum(np.append(starts[1:], len(texts.data)), texts.offsets[owners + 1] - length)
+    starts: np.ndarray
+    ends: np.ndarray
+    owners: np.ndarray
+    minimizers: np.ndarray
+
+    @classmethod
+    def of(cls, eights: np.ndarray, offsets: np.ndarray, length: int, seed: int) -> _Runs:
+        """Cut texts, each followed by one more byte, by the least hash of ``seed`` bytes in a string of ``length``."""
+        changes, values = _minimizer_changes(eights, length, seed)
+        starts = np.sort(np.concatenate((changes, offsets[:-1])), kind="stable")
+        owners = owners_of(np.searchsorted(starts, offsets))
+        ends = np.minimum(np.append(starts[1:], offsets[-1]), offsets[owners + 1] - length)
         filled = starts < ends
-        self.starts, self.ends, self.owners = starts[filled], ends[filled], owners[filled]
-        self.hashes = mix(minimizers[np.searchsorted(changes, self.starts, side="right") - 1])
+        minimizers = mix(values[np.searchsorted(changes, starts[filled], side="right") - 1])
+        return cls(starts[filled], ends[filled], owners[filled], minimizers)
+
+    def where(self, chosen: np.ndarray) -> _Runs:
+        """Keep some of the runs."""
+        places = np.flatnonzero(chosen)
+        return _Runs(*(column[places] for column in self))
 
-    def minimizers(self, runs: np.ndarray | slice = slice(None)) -> Items:
+    def holders(self) -> Items:
         """List the minimizers, counting each once per document."""
-        return [self.hashes[runs]], groups_within(self.owners[runs], self.hashes[runs]).is_first().astype(np.int64)
+        return [self.minimizers], lambda: groups_within(self.owners, self.minimizers).is_first().astype(np.int64)
+
+
+class _Strings:
+    """The strings of one shard."""
+
+    def __init__(self, rows: pa.Table, length: int):
+        self.shard, self.length, self.ids, self.texts = shard_of(rows), length, ids_of(rows), Texts(rows["text"])
+        self.runs = _Runs.of(self.texts.numbers(), self.texts.offsets, length, seed=length * 2 // 3 // 8 * 8)
+        self._finer_runs = None
+
+    def minimizers(self) -> Items:
+        """List the minimizers of all runs."""
+        return self.runs.holders()
 
     def shared_runs(self, holders: np.ndarray) -> Items:
         """List the bytes of the runs whose minimizer other documents have too, each with its document."""
-        runs = np.flatnonzero(holders > 1)
-        content = self.texts.hash_spans(self.starts[runs], self.ends[runs] - 1 + self.length)
-        return [content + self.hashes[runs], content], self.ids[self.owners[runs]]
+        runs = self.runs.where(holders > 1)
+        content = self.texts.hash_spans(runs.starts, runs.ends - 1 + self.length)
+        return [content + runs.minimizers, content], self.ids[runs.owners]
 
     def minimizers_left(self, holders: np.ndarray, first_ids: np.ndarray) -> Items:
-        """List the minimizers of the first copies among them."""
-        return self.minimizers(self._copies(holders, first_ids)[0])
+        """List the longer minimizers of the first copies."""
+        return self._left(holders, first_ids).holders()
 
     def first_ranks(self, holders: np.ndarray, first_ids: np.ndarray, left: np.ndarray, first: _Doubling) -> list:
         """Settle the copied and the unique strings, and rank the positions of the others by eight bytes."""
-        originals, copied = self._copies(holders, first_ids)
-        cuts = merge_spans(self.starts[copied], self.ends[copied] - 1 + self.length)
-        runs = originals[left > 1]
-        sizes = self.ends[runs] - self.starts[runs]
-        starts, ids = ranges(self.starts[runs], sizes), np.repeat(self.ids[self.owners[runs]], sizes)
+        copied, runs = self._copies(holders, first_ids)[1], self._left(holders, first_ids).where(left > 1)
+        cuts, sizes = merge_spans(copied.starts, copied.ends - 1 + self.length), runs.ends - runs.starts
+        starts, ids = ranges(runs.starts, sizes), np.repeat(self.ids[runs.owners], sizes)
         leading = self.texts.numbers(">u8")[first.read(starts)].astype(np.uint64)
         return _state(self.shard, pack(cuts), starts, ids, ids, (leading ^ np.uint64(1 << 63)).view(np.int64))
 
-    def _copies(self, holders: np.ndarray, first_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _copies(self, holders: np.ndarray, first_ids: np.ndarray) -> tuple[_Runs, _Runs]:
         """Split the shared runs into first copies and later ones."""
-        runs = np.flatnonzero(holders > 1)
-        is_later = first_ids < self.ids[self.owners[runs]]
-        return runs[~is_later], runs[is_later]
-
-
-def _minimizer_changes(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
+        runs = self.runs.where(holders > 1)
+        is_later = first_ids < self.ids[runs.owners]
+        return runs.where(~is_later), runs.where(is_later)
+
+    def _left(self, holders: np.ndarray, first_ids: np.ndarray) -> _Runs:
+        """Cut the first copies again, as if each stretch of them were a text."""
+        if self._finer_runs is None:
+            begins, ends = merge_spans(*self._copies(holders, first_ids)[0][:2])
+            sizes = ends - begins + self.length
+            eights, offsets = self.texts.numbers()[ranges(begins, sizes)], offsets_of(sizes)
+            runs = _Runs.of(eights, offsets, self.length, seed=self.length - self.length // 12)
+            starts, ends = np.add(runs[:2], (begins - offsets[:-1])[runs.owners])
+            self._finer_runs = _Runs(starts, ends, self.texts.owners(starts), runs.minimizers)
+        return self._finer_runs
+
+
+def _minimizer_changes(eights: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Give the starts at which the minimizer of the next ``length`` bytes changes, and its new values."""
-    eights = texts.numbers()
     starts, values = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for begin in range(0, len(eights) - length + 1, _HASHED_AT_ONCE):
         hashes = eights[begin : begin + _HASHED_AT_ONCE + length - 8].copy() * np.uint64(GOLDEN)
         hashes, reach = hashes ^ (hashes >> 32), 8
-        while 3 * reach <= length:
-            hashes, reach = hashes[:-reach] * np.uint64(GOLDEN + reach) + hashes[reach:], 2 * reach
-        seed = reach
+        while reach < seed:
+            step = min(reach, seed - reach)
+            hashes, reach = hashes[:-step] * np.uint64(GOLDEN + reach) + hashes[step:], reach + step
         while reach < length:
             step = min(reach - seed + 1, length - reach)
             hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
@@ -187,7 +220,11 @@ def _double(state: DataFrame, doubling: _Doubling) -> DataFrame:
 
     A shard sends each of its pairs once, so even a string that fills the corpus makes few equal rows.
     """
-    pairs = per_shard(state, None, lambda shard, _: _Pairs(shard, doubling).distinct(), _PAIRS)
+
+    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_Pairs(batch[row : row + 1], doubling).distinct() for batch in batches for row in range(len(batch)))
+
+    pairs = state.mapInArrow(list_pairs, _PAIRS)
     in_sequence = pairs.repartitionByRange("rank", "next_rank").sortWithinPartitions("rank", "next_rank")
     ranks = in_sequence.selectExpr("*", "spark_partition_id() AS part").mapInArrow(_rerank, _NEW_RANKS)
     return per_shard(state, ranks, lambda shard, new: _Pairs(shard, doubling).reranked(new), _STATE)
@@ -196,7 +233,7 @@ def _double(state: DataFrame, doubling: _Doubling) -> DataFrame:
 class _Pairs:
     """The rank pairs of one shard in one doubling."""
 
-    def __init__(self, state: pa.Table, doubling: _Doubling):
+    def __init__(self, state: pa.Table | pa.RecordBatch, doubling: _Doubling):
         (self.state,), self.doubling = state.to_pylist(), doubling
         self.starts, self.ids, _ = unpack(self.state["open"])
         self.positions = doubling.ranked(self.starts)
@@ -204,11 +241,12 @@ class _Pairs:
         self.pair = [ranks[np.searchsorted(known, self.positions + shift)] for shift in (0, doubling.offset)]
         self.groups = Groups(*self.pair)
 
-    def distinct(self) -> list:
+    def distinct(self) -> pa.RecordBatch:
         """List each pair with the first document that has it here, and whether another has it too."""
         ids = self.ids[np.searchsorted(self.starts, self.positions, side="right") - 1]
         first, last = self.groups.reduce(np.minimum, ids), self.groups.reduce(np.maximum, ids)
-        return [*map(self.groups.pick, self.pair), np.full(len(first), self.state["shard"]), first, first < last]
+        columns = [*map(self.groups.pick, self.pair), np.full(len(first), self.state["shard"]), first, first < last]
+        return pa.record_batch(columns, ["rank", "next_rank", "shard", "first_id", "shared"])
 
     def reranked(self, new: pa.Table) -> list:
         """Take on the new ranks, which sort like the pairs, and close the strings that have a unique part."""
@@ -238,16 +276,22 @@ def _rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Regroup sorted batches so that equal pairs stay together, and say where each new pair starts."""
-    unfinished: list[pa.RecordBatch] = []
+    """Gather sorted batches into larger ones in which equal pairs stay together, and say where each pair starts."""
+
+    def gathered() -> tuple[pa.Table, np.ndarray]:
+        pairs = pa.Table.from_batches(waiting)
+        return pairs, run_starts(pairs["rank"].to_numpy(), pairs["next_rank"].to_numpy())
+
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        pairs = pa.Table.from_batches([*unfinished, batch])
-        starts = run_starts(pairs["rank"].to_numpy(), pairs["next_rank"].to_numpy())
-        if len(starts) > 1:
-            yield pairs[: starts[-1]], starts[:-1]
-        unfinished = pairs[starts[-1] :].to_batches()
-    if unfinished:
-        yield pa.Table.from_batches(unfinished), np.zeros(1, np.int64)
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= _RERANKED_AT_ONCE:
+            pairs, starts = gathered()
+            waiting = pairs[starts[-1] :].to_batches()
+            if len(starts) > 1:
+                yield pairs[: starts[-1]], starts[:-1]
+    if waiting:
+        yield gathered()
 
 
 def _cut(length: int, rows: pa.Table, state: pa.Table) -> list:
