@@ -8,10 +8,13 @@ texts AS (
     ) AS words
     FROM documents
 ),
-words AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        string_agg(word, ' ')
+            OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
     FROM words
     QUALIFY place <= greatest(n_words - 4, 1)
 ),
@@ -56,11 +59,14 @@ words AS MATERIALIZED (
 ),
 windows AS (
     SELECT doc_id, place,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
+        string_agg(word, ' ')
+            OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
     FROM words
     QUALIFY place + 19 <= n_words
 ),
-repeats AS (SELECT doc_id, place, row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen FROM windows),
+repeats AS (
+    SELECT doc_id, place, row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen FROM windows
+),
 judged AS (
     SELECT doc_id, place, word,
         bool_or(coalesce(seen, false)) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed

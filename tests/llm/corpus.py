@@ -57,7 +57,8 @@ def patchwork(seed: int, count: int = 120) -> list[tuple]:
         start = random.randrange(len(source))
         passage = source[start : start + random.choice([9, 19, 20, 21, 45])]
         fresh = prose(random, random.randint(10, 150))
-        texts.append(random.choice([fresh, source, edited(random, source, 2), fresh + passage, passage + fresh + passage]))
+        kinds = [fresh, source, edited(random, source, 2), fresh + passage, passage + fresh + passage]
+        texts.append(random.choice(kinds))
     spelled = [random.choice([" ", " ", " ", " \n"]).join(words) for words in texts] + ODD_TEXTS * 2
     return list(zip(random.sample(range(-50, 10**6), len(spelled)), spelled, strict=True))
 

@@ -35,7 +35,8 @@ def statistics(text):
 
 def test_quality_statistics_are_exact_and_decide_alone_without_labels(spark):
     distinct = [f"w{number}" for number in range(50)]
-    edges = [distinct, distinct[1:], distinct[:30] + ["x"] * 30, distinct[:29] + ["x"] * 30, ["<a|b>", "#*$%&"] * 200_000]
+    edges = [distinct, distinct[1:], distinct[:30] + ["x"] * 30, distinct[:29] + ["x"] * 30]
+    edges.append(["<a|b>", "#*$%&"] * 200_000)
     docs = documents(spark, [*patchwork(3), *((None, " ".join(words)) for words in edges)])
     model = train_quality_model(docs, local_rows(spark, [], "doc_id long, quality int"))
     for row in judge_quality(docs, model).collect():

@@ -46,7 +46,8 @@ def crowds():
 
 
 def members(sets):
-    columns = {"doc_id": list(sets), "size": list(map(len, sets.values())), "shingles": list(map(sorted, sets.values()))}
+    shingles = list(map(sorted, sets.values()))
+    columns = {"doc_id": list(sets), "size": list(map(len, shingles)), "shingles": shingles}
     constant = {name: [1] * len(sets) for name in ("copies", "load", "region")}
     return pa.table(columns | constant | {"met": pa.array([[]] * len(sets), pa.list_(pa.int64()))})
 

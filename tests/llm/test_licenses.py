@@ -18,11 +18,17 @@ def scanned(spark, texts):
 def test_every_notice_is_found_at_its_word(spark):
     random = Random(0)
     parts = [*PHRASES, "CC", "BY", "MIT_License", "submit license", "apache licensed", "émit license", "ſ"]
-    texts = ["".join(part + random.choice([" ", "-", ",\n", ""]) for part in random.choices(parts, k=9)) for _ in range(99)]
+    gaps = [" ", "-", ",\n", ""]
+    texts = ["".join(part + random.choice(gaps) for part in random.choices(parts, k=9)) for _ in range(99)]
     for row in scanned(spark, [*texts, *ODD_TEXTS, "word " * 300_000 + "cc by"]):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (row.text or "").encode().lower().decode())
         starts = [at for at, word in enumerate(words) if word != "word"]
-        found = [(at, p, PHRASES[p]) for at in starts for p in PHRASES if words[at : at + p.count(" ") + 1] == p.split()]
+        found = [
+            (at, phrase, name)
+            for at in starts
+            for phrase, name in PHRASES.items()
+            if words[at : at + phrase.count(" ") + 1] == phrase.split()
+        ]
         assert (row.n_words, row.notices) == (len(words), sorted(found))
         assert row.licenses == sorted({name for *_, name in found})
 

@@ -43,7 +43,8 @@ def test_records_quoted_in_a_payload_are_not_reached(spark, tmp_path, compress):
     # Level 0 leaves quoted gzip members as they are. The last decoy ends with its host, and so joins the true chain.
     wrap = (lambda data: gzip.compress(data, 0)) if compress else bytes
     decoy = wrap(record(b"decoy"))
-    blocks = [b"first", decoy * 30, b"", decoy * 3 + decoy[:-4], b"WARC/1.1\r\nContent-Length: 99999999\r\n\r\n", b"last"]
+    endless = b"WARC/1.1\r\nContent-Length: 99999999\r\n\r\n"
+    blocks = [b"first", decoy * 30, b"", decoy * 3 + decoy[:-4], endless, b"last"]
     (tmp_path / ("a b.warc" + ".gz" * compress)).write_bytes(b"".join(wrap(record(block)) for block in blocks))
     found = read_warc(spark, str(tmp_path), split_bytes=250).orderBy("offset").collect()
     assert [row.payload for row in found] == blocks
