@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding by Spark's higher-order functions.
 
 Spark folds the ranked merges over the bytes of distinct words. The commonest words of the corpus are encoded once and
-given to every task, and each batch of texts has only its other words encoded. So the texts are never shuffled.
+read by every task, and each batch of texts has only its other words encoded. So the texts are never shuffled.
 
 The ranks are a literal. Spark searches a map entry by entry, so the literal is an array of many small maps.
 """
@@ -19,18 +19,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import as_lists, from_lists, offsets_of
-from cupel.llm.steps import store
+from cupel.llm.steps import arrow_storage, store
 from cupel.llm.texts import Texts, pieces
 from cupel.llm.word_split import character_classes, split_words
 
-# So many words, of at most so many bytes, go to every task with their ids: about 40 MB, and never above 200 MB.
-COMMON_WORDS, _COMMON_WORD_BYTES = 1 << 20, 32
+# Every task holds so many words, of at most so many bytes, with their ids: about 20 MB, and never above 100 MB.
+COMMON_WORDS, _COMMON_WORD_BYTES = 1 << 19, 32
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _MAPS = 12289
 _ID_BITS = 20
 _NO_RANK = (1 << _ID_BITS) - 1
@@ -84,13 +85,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, common_words: int = CO
     no ids, and null or repeated document ids are passed through. The number of ``common_words`` changes no result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).toDF("doc_id", "text")
-    classes, encode = character_classes(), word_encoder(vocabulary)
-    chosen = _commonest(texts, classes, common_words).withColumn("bytes", F.arrow_udf(_byte_values, "array<int>")("word"))
-    common = chosen.select("word", encode(F.col("bytes")).alias("ids")).toArrow()
-    words, ids = (column.combine_chunks() for column in common.columns)
-    batches = texts.mapInArrow(partial(_number_words, classes, _WordIndex(words)), _BATCHES)
+    encode, spelled = word_encoder(vocabulary), F.arrow_udf(_byte_values, "array<int>")("word")
+    chosen = _commonest(texts, common_words).withColumn("bytes", spelled)
+    common = store(chosen.select("word", encode(F.col("bytes")).alias("ids"))).inputFiles()
+    batches = texts.mapInArrow(partial(_number_words, common), _BATCHES)
     encoded = batches.withColumn("rare_words", F.transform("rare_words", encode))
-    return encoded.mapInArrow(partial(_assemble, ids), "doc_id long, token_ids array<int>, packed_ids binary")
+    return encoded.mapInArrow(partial(_assemble, common), "doc_id long, token_ids array<int>, packed_ids binary")
 
 
 def word_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
@@ -133,8 +133,8 @@ class _Merges:
         merged = F.shiftright(entries[second - 1], _ID_BITS)
 
         def renewed(entry: Column, place: Column) -> Column:
-            before = F.when(place == second - 2, self._entry(_id(entry), merged))
-            return before.when(place == second - 1, self._entry(merged, _id(F.get(entries, second + 1)))).otherwise(entry)
+            before, own = self._entry(_id(entry), merged), self._entry(merged, _id(F.get(entries, second + 1)))
+            return F.when(place == second - 2, before).when(place == second - 1, own).otherwise(entry)
 
         return F.transform(F.filter(entries, lambda _, place: place != second), renewed)
 
@@ -183,20 +183,25 @@ def _byte_values(words: pa.Array) -> pa.Array:
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    spelled = Texts(words)
-    return spelled.hash_spans(spelled.offsets[:-1], spelled.offsets[1:] - 1)
+    hashes = np.empty(len(words), np.uint64)
+    for piece in pieces(words):
+        spelled = Texts(words[piece])
+        hashes[piece] = spelled.hash_spans(spelled.offsets[:-1], spelled.offsets[1:] - 1)
+    return hashes
 
 
-def _commonest(texts: DataFrame, classes: np.ndarray, most: int) -> DataFrame:
+def _commonest(texts: DataFrame, most: int) -> DataFrame:
     """Count all words, and keep the repeated ones from that frequency on at which they number at most ``most``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = character_classes()
         for column in (batch["text"] for batch in batches):
             parts = pa.chunked_array(split_words(column[piece], classes)[0].value_counts() for piece in pieces(column))
-            totals = pa.Table.from_struct_array(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-            yield from totals.rename_columns(["word", "uses"]).to_batches()
+            by_word = pa.Table.from_struct_array(parts).group_by("values", use_threads=False)
+            yield from by_word.aggregate([("counts", "sum")]).rename_columns(["word", "uses"]).to_batches()
 
-    short = texts.select("text").mapInArrow(count, "word binary, uses long").where(F.length("word") <= _COMMON_WORD_BYTES)
+    counts = texts.select("text").mapInArrow(count, "word binary, uses long")
+    short = counts.where(F.length("word") <= _COMMON_WORD_BYTES)
     banded = store(short.groupBy("word").agg(F.floor(8 * F.log2(F.sum("uses"))).alias("band")).where("band > 0"))
     bands = sorted(banded.groupBy("band").count().collect(), reverse=True)
     fitting = [band for (band, _), words in zip(bands, accumulate(size for _, size in bands)) if words <= most]
@@ -204,6 +209,15 @@ def _commonest(texts: DataFrame, classes: np.ndarray, most: int) -> DataFrame:
     return banded.where(F.col("band").isin(fitting)).repartition(tasks)
 
 
+def _read_column(files: Sequence[str], name: str, kind: pa.DataType) -> pa.Array:
+    """Read a column of the common words straight from shared storage, so that no single process has to serve it."""
+    parts = [pa.array([], kind)]
+    for storage, path in map(arrow_storage, files):
+        with pq.ParquetFile(path, filesystem=storage) as file:
+            parts += file.read([name], use_threads=False)[name].cast(kind).chunks
+    return pa.concat_arrays(parts)
+
+
 class _WordIndex:
     """Finds words in a list, by their hashes and then by their bytes."""
 
@@ -222,8 +236,9 @@ class _WordIndex:
         return np.where(pc.equal(self.words.take(places), words), places, -1)
 
 
-def _number_words(classes: np.ndarray, common: _WordIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _number_words(common_files: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make one row of each batch of texts, with its distinct words, common ones first, and each word's number."""
+    classes, common = character_classes(), _WordIndex(_read_column(common_files, "word", pa.binary()))
     for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"], _BATCH_BYTES)):
         words, counts = split_words(rows["text"], classes)
         distinct = words.dictionary_encode()
@@ -241,8 +256,9 @@ def _number_words(classes: np.ndarray, common: _WordIndex, batches: Iterator[pa.
         )
 
 
-def _assemble(common_ids: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(common_files: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the word numbers of each batch of texts by the words' token ids."""
+    common_ids = _read_column(common_files, "ids", pa.list_(pa.int32()))
     for row in (row for batch in batches for row in batch.to_struct_array()):
         common, numbers = (np.frombuffer(row[name].as_buffer(), np.int32) for name in ("common_words", "word_numbers"))
         encodings = pa.concat_arrays([common_ids.take(common), row["rare_words"].values.cast(common_ids.type)])

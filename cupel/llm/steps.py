@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def store(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
         return materialize(rows, folder)
 
 
+def arrow_storage(uri: str) -> tuple[FileSystem, str]:
+    """Give the storage and the path through which a task reaches what Spark knows by this URI."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], member: str, **totals: tuple[Callable[[str], Column], str]
 ) -> DataFrame:

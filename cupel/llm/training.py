@@ -43,7 +43,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     )
     short = docs.select("doc_id", "text").where(F.octet_length("text") <= bound.text_bytes)
     chosen = short.join(F.broadcast(zeros.union(ones)), "doc_id").groupBy("doc_id", "label").agg(F.min("text"))
-    rows = chosen.toDF("doc_id", "label", "text").toArrow().group_by(["text", "label"]).aggregate([])
+    rows = chosen.toDF("doc_id", "label", "text").drop("doc_id").distinct().toArrow()
     rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
     thinned = [max(available.get(value, 0) / bound.per_label, 1) for value in (0, 1)]
     return Sample(rows["text"].combine_chunks(), rows["label"].to_numpy(), math.log(thinned[1] / thinned[0]))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cupel.llm.steps import store, with_group_totals
+from cupel.llm.steps import arrow_storage, store, with_group_totals
 from cupel.storage.files import Folder
 
 MIN_REVISIT_BYTES = 100
@@ -145,7 +145,7 @@ def _record(revisits: Column, fetched_at: datetime) -> Column:
 
 
 def _storage(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe=":/@"))
+    return arrow_storage(quote(location, safe=":/@"))
 
 
 def _write(folder: str, compress: bool, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

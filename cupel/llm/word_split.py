@@ -23,7 +23,8 @@ _OTHER, _LETTER, _NUMBER, _SPACE, _END = range(5)
 
 def character_classes() -> np.ndarray:
     """Give the class of every code point."""
-    characters, classes = "".join(map(chr, range(sys.maxunicode + 1))), np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    classes = np.full(len(characters), _OTHER, np.uint8)
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
         for run in regex.finditer(pattern, characters):
             classes[run.start() : run.end()] = kind
@@ -51,7 +52,8 @@ def split_words(column: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.nda
 
     within = kinds != _END
     offsets = np.append(np.flatnonzero(starts[within]), texts.sizes.sum()).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data[within])])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[within])]
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
     return words, np.diff(np.searchsorted(offsets, texts.offsets - np.arange(len(texts) + 1)))
 
 
