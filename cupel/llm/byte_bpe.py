@@ -27,6 +27,7 @@ from cupel.llm.arrays import as_lists, from_lists, offsets_of
 from cupel.llm.steps import arrow_storage, store
 from cupel.llm.texts import Texts, pieces
 from cupel.llm.word_split import character_classes, split_words
+from cupel.session import changed_settings
 
 # Every task holds so many words, of at most so many bytes, with their ids: about 20 MB, and never above 100 MB.
 COMMON_WORDS, _COMMON_WORD_BYTES = 1 << 19, 32
@@ -37,6 +38,8 @@ _ID_BITS = 20
 _NO_RANK = (1 << _ID_BITS) - 1
 # A word of more tokens than this merges all places of its best pair at once.
 _LONG_WORD = 48
+# The session keeps the text of every plan that it has run, which would spell out all the ranks.
+_SHORT_PLANS = {"spark.sql.maxPlanStringLength": "16k"}
 _BATCHES = """
     doc_ids array<long>, word_counts array<long>, word_numbers binary, common_words binary,
     rare_words array<array<int>>
@@ -87,7 +90,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, common_words: int = CO
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).toDF("doc_id", "text")
     encode, spelled = word_encoder(vocabulary), F.arrow_udf(_byte_values, "array<int>")("word")
     chosen = _commonest(texts, common_words).withColumn("bytes", spelled)
-    common = store(chosen.select("word", encode(F.col("bytes")).alias("ids"))).inputFiles()
+    with changed_settings(docs.sparkSession, _SHORT_PLANS):
+        common = store(chosen.select("word", encode(F.col("bytes")).alias("ids"))).inputFiles()
     batches = texts.mapInArrow(partial(_number_words, common), _BATCHES)
     encoded = batches.withColumn("rare_words", F.transform("rare_words", encode))
     return encoded.mapInArrow(partial(_assemble, common), "doc_id long, token_ids array<int>, packed_ids binary")

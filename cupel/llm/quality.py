@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cupel.llm.arrays import GOLDEN, Groups, covered, groups_within, list_sums, ranges, sigmoid
 from cupel.llm.texts import NOT_SPACE, Texts, Words, annotate, byte_class, pieces
-from cupel.llm.training import Calibration, SampleBound, labelled_sample
+from cupel.llm.training import Calibration, Sample, SampleBound, labelled_rows
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -30,6 +32,7 @@ _CHARACTER_NGRAMS = (2, 4)
 _FEATURE_BITS = 18
 _FOLDS, _EPOCHS, _STEP = 3, 6, 2.0
 
+_FOLD_FIT = "fold long, weights binary, scores array<double>, labels array<long>"
 _COLUMNS = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, quality_score double
@@ -54,17 +57,17 @@ class QualityModel:
 def train_quality_model(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> QualityModel:
     """Fit the model on a bounded sample of ``labels`` (``doc_id``, ``quality``), where 1 is good.
 
-    It is the mean of three models, and is calibrated on the scores that each gives the third it has not seen. Rows
-    with a null id, label or text are ignored. Without any, every text gets the probability 0.5.
+    It is the mean of three models, each fitted by a task of its own, and is calibrated on the scores that each gives
+    the third it has not seen. Rows with a null id, label or text are ignored. Without any, every text gets the
+    probability 0.5.
     """
-    sample = labelled_sample(docs, labels, "quality", bound)
-    examples = [pair for piece in pieces(sample.texts) for pair in _examples(sample.texts[piece], sample.labels[piece])]
-    random = np.random.default_rng(0)
-    folds = random.permutation(len(examples)) % _FOLDS
-    models = [_descend([examples[at] for at in np.flatnonzero(folds != fold)], random) for fold in range(_FOLDS)]
-    unseen = np.array([models[fold][features] @ shares for fold, (features, shares, _) in zip(folds, examples)])
-    calibration = Calibration.fit(unseen, np.array([label for *_, label in examples]), sample.log_odds_shift)
-    return QualityModel(np.mean(models, axis=0).astype(np.float32), calibration)
+    rows, log_odds_shift = labelled_rows(docs, labels, "quality", bound)
+    copies = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS - 1))))
+    by_fold = copies.repartitionById(_FOLDS, "fold").groupBy("fold")
+    fits = sorted(by_fold.applyInArrow(lambda sample: _fit_fold(sample), _FOLD_FIT).collect())
+    weights = sum((np.frombuffer(fit.weights, np.float32) for fit in fits), np.zeros(1 << _FEATURE_BITS, np.float32))
+    scores, truths = (np.array([value for fit in fits for value in fit[name]]) for name in ("scores", "labels"))
+    return QualityModel(weights / _FOLDS, Calibration.fit(scores, truths, log_odds_shift))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -138,6 +141,19 @@ def _examples(column: pa.Array, labels: np.ndarray) -> Iterator[tuple[np.ndarray
         yield equal.pick(features).astype(np.int32), equal.reduce(np.add, shares), labels[text]
 
 
+def _fit_fold(rows: pa.Table) -> pa.Table:
+    """Fit weights on the sample without one fold, and score that fold by them."""
+    sample, fold = Sample.of(rows), rows["fold"][0].as_py()
+    examples = [pair for piece in pieces(sample.texts) for pair in _examples(sample.texts[piece], sample.labels[piece])]
+    random = np.random.default_rng(0)
+    is_unseen = random.permutation(len(examples)) % _FOLDS == fold
+    weights = _descend(list(compress(examples, ~is_unseen)), random)
+    unseen = list(compress(examples, is_unseen))
+    scores = np.array([weights[features] @ shares for features, shares, _ in unseen], np.float64)
+    labels = np.array([label for *_, label in unseen], np.int64)
+    return pa.table({"fold": [fold], "weights": [weights.tobytes()], "scores": [scores], "labels": [labels]})
+
+
 def _descend(examples: list[tuple], random: np.random.Generator) -> np.ndarray:
     """Minimise the log loss by stochastic gradient steps that are scaled to each text's features, and shrink."""
     weights = np.zeros(1 << _FEATURE_BITS, np.float32)

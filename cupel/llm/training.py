@@ -29,11 +29,18 @@ class Sample:
     labels: np.ndarray
     log_odds_shift: float
 
+    @classmethod
+    def of(cls, rows: pa.Table, log_odds_shift: float = 0.0) -> Sample:
+        """Put rows of ``label`` and ``text`` into one order, however they arrive."""
+        rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
+        return cls(rows["text"].combine_chunks(), rows["label"].to_numpy(), log_odds_shift)
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> Sample:
-    """Fetch the texts of a repeatable random choice of the ``labels`` rows whose ``label`` column is 0 or 1.
 
-    The ids are chosen first, so the corpus is read once and not shuffled. An id with several texts gives its least.
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> tuple[DataFrame, float]:
+    """Make a repeatable random choice of the ``labels`` rows whose ``label`` column is 0 or 1.
+
+    Gives their distinct ``label`` and ``text``, and the ``log_odds_shift`` of a ``Sample``. The ids are chosen first,
+    so the corpus is read once and not shuffled. An id with several texts gives its least.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)").dropna()
     available = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
@@ -43,10 +50,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     )
     short = docs.select("doc_id", "text").where(F.octet_length("text") <= bound.text_bytes)
     chosen = short.join(F.broadcast(zeros.union(ones)), "doc_id").groupBy("doc_id", "label").agg(F.min("text"))
-    rows = chosen.toDF("doc_id", "label", "text").drop("doc_id").distinct().toArrow()
-    rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
     thinned = [max(available.get(value, 0) / bound.per_label, 1) for value in (0, 1)]
-    return Sample(rows["text"].combine_chunks(), rows["label"].to_numpy(), math.log(thinned[1] / thinned[0]))
+    return chosen.toDF("doc_id", "label", "text").drop("doc_id").distinct(), math.log(thinned[1] / thinned[0])
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> Sample:
+    """Fetch the rows that ``labelled_rows`` chooses."""
+    rows, log_odds_shift = labelled_rows(docs, labels, label, bound)
+    return Sample.of(rows.toArrow(), log_odds_shift)
 
 
 @dataclass(frozen=True)
