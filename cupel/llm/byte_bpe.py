@@ -27,6 +27,7 @@ from cupel.llm.arrays import as_lists, from_lists, offsets_of
 from cupel.llm.steps import arrow_storage, store
 from cupel.llm.texts import Texts, pieces
 from cupel.llm.word_split import character_classes, split_words
+from cupel.llm.workers import Releasing
 from cupel.session import changed_settings
 
 # Every task holds so many words, of at most so many bytes, with their ids: about 20 MB, and never above 100 MB.
@@ -40,6 +41,7 @@ _NO_RANK = (1 << _ID_BITS) - 1
 _LONG_WORD = 48
 # The session keeps the text of every plan that it has run, which would spell out all the ranks.
 _SHORT_PLANS = {"spark.sql.maxPlanStringLength": "16k"}
+_ENCODED = "doc_id long, token_ids array<int>, packed_ids binary"
 _BATCHES = """
     doc_ids array<long>, word_counts array<long>, word_numbers binary, common_words binary,
     rare_words array<array<int>>
@@ -92,9 +94,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, common_words: int = CO
     chosen = _commonest(texts, common_words).withColumn("bytes", spelled)
     with changed_settings(docs.sparkSession, _SHORT_PLANS):
         common = store(chosen.select("word", encode(F.col("bytes")).alias("ids"))).inputFiles()
-    batches = texts.mapInArrow(partial(_number_words, common), _BATCHES)
+    batches = texts.mapInArrow(Releasing(partial(_number_words, common)), _BATCHES)
     encoded = batches.withColumn("rare_words", F.transform("rare_words", encode))
-    return encoded.mapInArrow(partial(_assemble, common), "doc_id long, token_ids array<int>, packed_ids binary")
+    return encoded.mapInArrow(Releasing(partial(_assemble, common)), _ENCODED)
 
 
 def word_encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
@@ -204,7 +206,7 @@ def _commonest(texts: DataFrame, most: int) -> DataFrame:
             by_word = pa.Table.from_struct_array(parts).group_by("values", use_threads=False)
             yield from by_word.aggregate([("counts", "sum")]).rename_columns(["word", "uses"]).to_batches()
 
-    counts = texts.select("text").mapInArrow(count, "word binary, uses long")
+    counts = texts.select("text").mapInArrow(Releasing(count), "word binary, uses long")
     short = counts.where(F.length("word") <= _COMMON_WORD_BYTES)
     banded = store(short.groupBy("word").agg(F.floor(8 * F.log2(F.sum("uses"))).alias("band")).where("band > 0"))
     bands = sorted(banded.groupBy("band").count().collect(), reverse=True)

@@ -24,6 +24,7 @@ from cupel.llm.regions import PIVOT_SAMPLE, PROGRESS, MetricSpace
 from cupel.llm.shards import Items, Layout, Shards, ids_of
 from cupel.llm.steps import store, with_group_totals
 from cupel.llm.texts import Texts, Words
+from cupel.llm.workers import Releasing
 from cupel.operators.columns import union_all
 from cupel.operators.graph import connected_components
 
@@ -135,12 +136,13 @@ def _first_regions(sets: DataFrame) -> DataFrame:
 def _join_regions(members: DataFrame, space: MetricSpace, region_load: int) -> Iterator[DataFrame]:
     """Join the regions that fit into a task, and split the others, level by level."""
     members = members.selectExpr("*", "CAST(NULL AS long) AS parent_load", "false AS settled", "false AS core")
+    join = Releasing(space.join)
     while True:
         weighed = members.selectExpr("*", "1 + size(shingles) div 1000 AS own", "IF(settled, 0, own) AS own_open")
         totals = {"load": (F.sum, "own"), "open_load": (F.sum, "own_open")}
         members = store(with_group_totals(weighed, ["region"], "doc_id", **totals))
         fits = F.col("load") <= region_load
-        yield members.where(fits).groupBy("region").applyInArrow(lambda region: space.join(region), _LINKS)
+        yield members.where(fits).groupBy("region").applyInArrow(lambda region: join(region), _LINKS)
 
         is_tight = F.expr(f"load > {PROGRESS} * parent_load").eqNullSafe(True)
         tight, loose = members.where(~fits & is_tight), members.where(~fits & ~is_tight)
@@ -164,8 +166,8 @@ def _split(members: DataFrame, space: MetricSpace, region_load: int) -> DataFram
     )
     sample = drawn.select("region", "drawn.*").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = members.withColumn("block", _block_of(blocks)).groupBy("region", "block")
-    together = dealt.cogroup(sample.groupBy("region", "block"))
-    return together.applyInArrow(lambda block, shown: space.split(block, shown), _SUBREGIONS)
+    together, split = dealt.cogroup(sample.groupBy("region", "block")), Releasing(space.split)
+    return together.applyInArrow(lambda block, shown: split(block, shown), _SUBREGIONS)
 
 
 def _join_core(core: DataFrame) -> DataFrame:
@@ -183,4 +185,5 @@ def _join_tiles(members: DataFrame, space: MetricSpace, region_load: int) -> Dat
     dealt = members.where("open_load > 0").withColumn("block", block)
     copied = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiles = copied.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-    return tiles.groupBy("region", "low", "high").applyInArrow(lambda tile: space.join_tile(tile), _LINKS)
+    join = Releasing(space.join_tile)
+    return tiles.groupBy("region", "low", "high").applyInArrow(lambda tile: join(tile), _LINKS)

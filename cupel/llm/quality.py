@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cupel.llm.arrays import GOLDEN, Groups, covered, groups_within, list_sums, ranges, sigmoid
 from cupel.llm.texts import NOT_SPACE, Texts, Words, annotate, byte_class, pieces
 from cupel.llm.training import Calibration, Sample, SampleBound, labelled_rows
+from cupel.llm.workers import Releasing
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -63,8 +64,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, bound: SampleBound =
     """
     rows, log_odds_shift = labelled_rows(docs, labels, "quality", bound)
     copies = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS - 1))))
-    by_fold = copies.repartitionById(_FOLDS, "fold").groupBy("fold")
-    fits = sorted(by_fold.applyInArrow(lambda sample: _fit_fold(sample), _FOLD_FIT).collect())
+    by_fold, fit_fold = copies.repartitionById(_FOLDS, "fold").groupBy("fold"), Releasing(_fit_fold)
+    fits = sorted(by_fold.applyInArrow(lambda sample: fit_fold(sample), _FOLD_FIT).collect())
     weights = sum((np.frombuffer(fit.weights, np.float32) for fit in fits), np.zeros(1 << _FEATURE_BITS, np.float32))
     scores, truths = (np.array([value for fit in fits for value in fit[name]]) for name in ("scores", "labels"))
     return QualityModel(weights / _FOLDS, Calibration.fit(scores, truths, log_odds_shift))

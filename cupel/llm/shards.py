@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.llm.arrays import Groups, offsets_of, pack, run_starts, unpack
+from cupel.llm.workers import Releasing
 
 # Stands in for a null id, which counts as later than all others.
 LAST_ID = np.iinfo(np.int64).max
@@ -166,9 +167,10 @@ def per_shard(rows: DataFrame, beside: DataFrame | None, work: Callable, columns
 
 
 def _per_shard(rows: DataFrame, beside: DataFrame | None, work: Callable, columns: str | StructType) -> DataFrame:
+    shards, task = rows.groupBy("shard"), Releasing(work)
     if beside is None:
-        return rows.groupBy("shard").applyInArrow(lambda own: work(own, None), columns)
-    return rows.groupBy("shard").cogroup(beside.groupBy("shard")).applyInArrow(work, columns)
+        return shards.applyInArrow(lambda own: task(own, None), columns)
+    return shards.cogroup(beside.groupBy("shard")).applyInArrow(lambda own, other: task(own, other), columns)
 
 
 def _answer(requests: DataFrame, tree: _Tree, combine: np.ufunc, level: int) -> DataFrame:

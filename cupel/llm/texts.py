@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.llm.arrays import GOLDEN, as_lists, covered, list_sums, mix, offsets_of, owners_of, ranges, run_starts
+from cupel.llm.workers import Releasing
 
 # Tasks work through their rows in pieces of about this size, which bounds their memory and suits the CPU's cache.
 PIECE_BYTES = 1 << 20
@@ -118,11 +119,11 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
 def annotate(docs: DataFrame, describe: Callable[[pa.Array], Sequence], columns: str) -> DataFrame:
     """Add ``columns``, given as DDL, which ``describe`` computes from each Arrow batch of texts. Nothing shuffles."""
     struct = StructType.fromDDL(columns)
-    schema = to_arrow_schema(struct)
+    schema, task = to_arrow_schema(struct), Releasing(describe)
 
     @F.arrow_udf(struct)
     def describe_texts(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(list(describe(texts[piece])), schema=schema) for piece in pieces(texts)]
+        parts = [pa.record_batch(list(task(texts[piece])), schema=schema) for piece in pieces(texts)]
         return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
 
     described = describe_texts(F.col("text").cast("string"))
