@@ -3,6 +3,9 @@
 An item that may take ``k`` edits is split into ``k + 1`` pieces, so any match holds one of them unchanged. Rolling
 hashes find those exact hits, and Myers' bit-parallel algorithm (1999) measures the edit distance around each. No
 match within the budget is missed, and the corpus is not shuffled.
+
+Any ``k + 1`` pieces that do not overlap will do. So pieces avoid wording that many items share, such as the template
+of a question: one hit on it would call for a comparison with each of them.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arrays import merge_spans, ranges
+from cupel.llm.arrays import Groups, merge_spans, offsets_of, ranges, run_starts
 from cupel.llm.steps import store
 from cupel.llm.texts import ALPHANUMERIC, Texts, Words, annotate
 
@@ -27,6 +31,11 @@ MIN_ITEM_WORDS = 5
 BLOCK_BYTES = 32 << 20
 
 _SIEVE_BITS = 22
+# A piece is crowded if its words stand in a block of items more often than this.
+_CROWD = 8
+# The sizes at which an item's pieces are tried, in percent of the greatest possible.
+_PIECE_PERCENTS = (100, 75, 50)
+_HITS_AT_ONCE = 1 << 18
 _LEAKS = "array<struct<item_id: long, distance: int, end_word: long>>"
 
 
@@ -83,6 +92,35 @@ def _words(column: pa.Array | pa.ChunkedArray) -> Words:
     return Words(Texts(pc.utf8_lower(column)), ALPHANUMERIC)
 
 
+def _rarest_pieces(words: Words, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Cut each item into pieces of its size, and give the first word, hash and uses of its ``counts`` rarest."""
+    slots = np.where(counts > 0, words.counts // np.maximum(sizes, 1), 0)
+    owners = np.repeat(np.arange(len(slots)), slots)
+    starts = words.offsets[owners] + ranges(0, slots) * sizes[owners]
+    pieces = np.array([starts, starts, starts])
+    for size in np.unique(sizes[owners]).tolist():
+        hashes, own = words.window_hashes(size), sizes[owners] == size
+        equal = Groups(hashes)
+        pieces[1:, own] = hashes.view(np.int64)[starts[own]], equal.spread(equal.sizes)[starts[own]]
+    return pieces[:, np.lexsort((pieces[2], owners))[ranges(offsets_of(slots)[:-1], counts)]]
+
+
+def _choose_pieces(words: Words, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the first word, hash and size of ``counts`` pieces of each item.
+
+    An item takes the longest pieces of which none is crowded. If shorter ones do not help, it keeps the longest.
+    """
+    owners, longest = np.repeat(np.arange(len(counts)), counts), words.counts // np.maximum(counts, 1)
+    chosen, waiting = np.zeros((3, len(owners)), np.int64), counts > 0
+    for percent in _PIECE_PERCENTS:
+        sizes, tried = np.maximum(longest * percent // 100, np.minimum(longest, 2)), np.flatnonzero(waiting[owners])
+        starts, hashes, uses = _rarest_pieces(words, counts * waiting, sizes)
+        waiting = np.bincount(owners[tried][uses > _CROWD], minlength=len(counts)) > 0
+        taken = ~waiting[owners[tried]] | (percent == 100)
+        chosen[:, tried[taken]] = starts[taken], hashes[taken], sizes[owners[tried[taken]]]
+    return chosen[0], chosen[1].view(np.uint64), chosen[2]
+
+
 class _PieceIndex:
     """The pieces of one block of benchmark items, sorted by hash, behind a sieve that turns most probes away."""
 
@@ -90,16 +128,10 @@ class _PieceIndex:
         words = _words(items["text"])
         self.ids, self.symbols, self.offsets = items["item_id"].to_pylist(), words.hashes, words.offsets
         self.lengths, self.budgets = words.counts, words.counts * error_percent // 100
-        counts = np.where(words.counts >= min_words, self.budgets + 1, 0)
-        owners = np.repeat(np.arange(len(counts)), counts)
-        sizes = words.counts[owners] // counts[owners]
-        places = ranges(0, counts) * sizes
-        hashes = np.zeros(len(owners), np.uint64)
-        self.piece_sizes = np.unique(sizes).tolist()
-        for size in self.piece_sizes:
-            hashes[sizes == size] = words.window_hashes(size)[(words.offsets[owners] + places)[sizes == size]]
-        order = np.argsort(hashes)
-        self.hashes, self.items, self.places = hashes[order], owners[order], places[order]
+        starts, hashes, sizes = _choose_pieces(words, np.where(words.counts >= min_words, self.budgets + 1, 0))
+        self.piece_sizes, order = np.unique(sizes).tolist(), np.argsort(hashes)
+        self.hashes, self.items = hashes[order], words.owners[starts[order]]
+        self.places = starts[order] - words.offsets[self.items]
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.sieve[hashes >> 64 - _SIEVE_BITS] = True
 
@@ -107,7 +139,8 @@ class _PieceIndex:
         """Give the leaks of each text."""
         words = _words(column)
         best: list[dict] = [{} for _ in range(len(column))]
-        for item, text, first, end in self._surroundings(words):
+        stretches = (stretch for hits in self._hits(words) for stretch in self._surroundings(words, *hits))
+        for item, text, first, end in stretches:
             pattern = self.symbols[self.offsets[item] : self.offsets[item + 1]].tolist()
             distance, length = best_match(pattern, words.hashes[first:end].tolist())
             if distance <= self.budgets[item]:
@@ -115,19 +148,18 @@ class _PieceIndex:
                 best[text][item] = min(leak, best[text].get(item, leak))
         return [[[(self.ids[item], *leak) for item, leak in leaks.items()] for leaks in best]]
 
-    def _hits(self, words: Words) -> np.ndarray:
-        """Give the word at which each exact hit starts, and its piece."""
-        hits = [np.empty((2, 0), np.int64)]
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Give the word at which each exact hit starts, and its piece, in batches of bounded size."""
         for size in self.piece_sizes:
             hashes = words.window_hashes(size)
             starts = np.flatnonzero(self.sieve.take((hashes >> 64 - _SIEVE_BITS).view(np.int64)))
             first, end = (np.searchsorted(self.hashes, hashes[starts], side) for side in ("left", "right"))
-            hits.append([np.repeat(starts, end - first), ranges(first, end - first)])
-        return np.hstack(hits)
+            counts = end - first
+            for low, high in pairwise([*run_starts(offsets_of(counts)[:-1] // _HITS_AT_ONCE), len(counts)]):
+                yield np.repeat(starts[low:high], counts[low:high]), ranges(first[low:high], counts[low:high])
 
-    def _surroundings(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+    def _surroundings(self, words: Words, starts: np.ndarray, hit: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Give the item, text and word range of each stretch that could hold a match, with overlaps united."""
-        starts, hit = self._hits(words)
         items, texts, aligned = self.items[hit], words.owners[starts], starts - self.places[hit]
         first = np.maximum(aligned - self.budgets[items], words.offsets[texts])
         end = np.minimum(aligned + self.lengths[items] + self.budgets[items], words.offsets[texts + 1])

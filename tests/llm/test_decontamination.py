@@ -46,6 +46,36 @@ def test_exactly_the_matches_within_the_budget_are_found(spark, block_bytes):
     assert 40 < sum(bool(row.leaks) for row in found) < len(texts) == len(found)
 
 
+@pytest.mark.parametrize("template_words", [4, 12, 17, 28])
+def test_items_with_a_common_template_are_all_found(spark, monkeypatch, template_words):
+    monkeypatch.setattr("cupel.llm.decontamination._HITS_AT_ONCE", 7)
+    random = Random(template_words)
+    template = prose(random, template_words)
+    items = [template + prose(random, 30 - template_words) for _ in range(20)]
+    texts = [template + edited(random, item, random.randint(0, 8)) for item in items * 2]
+    benchmark = local_rows(spark, list(enumerate(map(" ".join, items))), SCHEMAS["benchmark"])
+    found = find_benchmark_leaks(documents(spark, list(enumerate(map(" ".join, texts)))), benchmark).collect()
+    for row in found:
+        matches = [(item_id, *by_table(item, texts[row.doc_id])) for item_id, item in enumerate(items)]
+        assert row.leaks == [match for match in matches if match[1] <= 6]
+    assert sum(bool(row.leaks) for row in found) > 20
+
+
+def test_a_template_alone_is_compared_with_no_item(spark, monkeypatch):
+    comparisons, random = spark.sparkContext.accumulator(0), Random(0)
+
+    def count(pattern, text):
+        comparisons.add(1)
+        return 0, 0
+
+    monkeypatch.setattr("cupel.llm.decontamination.best_match", count)
+    template = " ".join(prose(random, 15))
+    items = [(number, " ".join([template, *(f"w{number}x{place}" for place in range(15))])) for number in range(2000)]
+    docs = documents(spark, [*((doc_id, template) for doc_id in range(200)), items[7]])
+    find_benchmark_leaks(docs, local_rows(spark, items, SCHEMAS["benchmark"])).collect()
+    assert comparisons.value == 1
+
+
 def test_case_punctuation_and_odd_rows(spark):
     question = "Which öld river runs past the mill?"
     benchmark = local_rows(spark, [(1, question), (1, question), (2, None), (3, "one")], SCHEMAS["benchmark"])
