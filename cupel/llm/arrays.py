@@ -133,13 +133,13 @@ def pack(columns: np.ndarray | Sequence[np.ndarray]) -> bytes:
     """Compress equally long columns of 64-bit integers. Bytes of equal weight are put together, which packs best."""
     table = np.ascontiguousarray(columns, np.int64)
     planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
-    return bytes([len(table)]) + zstandard.compress(planes.tobytes(), 1)
+    return bytes([len(table)]) + zstandard.compress(planes.flatten(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """Undo ``pack``. Each row of the result is one of the columns."""
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+    return np.stack([planes[:, byte] for byte in range(8)], axis=2).view(np.int64)[:, :, 0]
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

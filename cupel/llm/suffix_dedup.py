@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -49,9 +49,10 @@ MIN_BYTES = 50
 
 _FIRST_LENGTH = 8
 _HASHED_AT_ONCE, _RERANKED_AT_ONCE = 1 << 15, 1 << 19
-# One row per shard. ``cuts`` are settled spans, ``open`` the starts of undecided strings with their own and their
-# first document, and ``ranks`` those of the positions that the next doubling reads.
-_STATE = "shard long, n_open long, cuts binary, open binary, ranks binary"
+# One row per shard. ``texts`` says where each text starts and whose it is. ``copied`` and ``open`` are the starts of
+# settled and undecided strings, and ``repeats`` those open ones of which every part stands in an earlier document.
+# ``ranks`` belong to the positions that the next doubling reads.
+_STATE = "shard long, texts binary, copied binary, n_open long, open binary, repeats binary, ranks binary"
 _PAIRS = "rank long, next_rank long, shard long, first_id long, shared boolean"
 _NEW_RANKS = "shard long, ranks array<long>, first_ids array<long>"
 _COLUMNS = "kept binary, n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>"
@@ -84,6 +85,33 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, layout: L
     return restore_others(per_shard(shards.rows, state, partial(_cut, min_bytes), shards.with_others(_COLUMNS)))
 
 
+class _Positions:
+    """Ascending positions in a shard. Most have a neighbour, so they are held as half-open spans."""
+
+    def __init__(self, begins: np.ndarray, ends: np.ndarray):
+        self.begins, self.ends = merge_spans(begins, ends)
+        self.sizes = self.ends - self.begins
+
+    def listed(self) -> np.ndarray:
+        """Give every position."""
+        return ranges(self.begins, self.sizes)
+
+    def where(self, chosen: np.ndarray) -> _Positions:
+        """Keep some of the positions."""
+        kept = self.listed()[chosen]
+        firsts = run_starts(kept - np.arange(len(kept)))
+        return _Positions(kept[firsts], kept[firsts] + np.diff(firsts, append=len(kept)))
+
+    def shifted(self, shifts: tuple[int, ...]) -> _Positions:
+        """Unite the positions that lie any of the ``shifts`` further on."""
+        return _Positions(np.add.outer(shifts, self.begins).ravel(), np.add.outer(shifts, self.ends).ravel())
+
+    def places_of(self, some: _Positions, shift: int) -> np.ndarray:
+        """Tell where in this list the positions stand that lie ``shift`` after ``some``."""
+        spans = np.searchsorted(self.begins, some.begins + shift, side="right") - 1
+        return ranges(offsets_of(self.sizes)[spans] + some.begins + shift - self.begins[spans], some.sizes)
+
+
 @dataclass(frozen=True)
 class _Doubling:
     """Pairs each rank with the one ``offset`` further on. A string needs the new ranks at its ``parts``."""
@@ -91,18 +119,13 @@ class _Doubling:
     offset: int
     parts: tuple[int, ...]
 
-    def ranked(self, starts: np.ndarray) -> np.ndarray:
+    def ranked(self, starts: _Positions) -> _Positions:
         """Give the positions that get a new rank."""
-        return _shifted(starts, self.parts)
+        return starts.shifted(self.parts)
 
-    def read(self, starts: np.ndarray) -> np.ndarray:
+    def read(self, starts: _Positions) -> _Positions:
         """Give the positions whose present rank is needed."""
-        return _shifted(self.ranked(starts), (0, self.offset))
-
-
-def _shifted(positions: np.ndarray, shifts: tuple[int, ...]) -> np.ndarray:
-    shifted = np.sort(np.add.outer(shifts, positions), axis=None)
-    return shifted[run_starts(shifted)]
+        return self.ranked(starts).shifted((0, self.offset))
 
 
 def _doublings(length: int, parts: tuple[int, ...] = (0,)) -> list[_Doubling]:
@@ -168,10 +191,10 @@ class _Strings:
     def first_ranks(self, holders: np.ndarray, first_ids: np.ndarray, left: np.ndarray, first: _Doubling) -> list:
         """Settle the copied and the unique strings, and rank the positions of the others by eight bytes."""
         copied, runs = self._copies(holders, first_ids)[1], self._left(holders, first_ids).where(left > 1)
-        cuts, sizes = merge_spans(copied.starts, copied.ends - 1 + self.length), runs.ends - runs.starts
-        starts, ids = ranges(runs.starts, sizes), np.repeat(self.ids[runs.owners], sizes)
-        leading = self.texts.numbers(">u8")[first.read(starts)].astype(np.uint64)
-        return _state(self.shard, pack(cuts), starts, ids, ids, (leading ^ np.uint64(1 << 63)).view(np.int64))
+        starts, no_repeats = _Positions(runs.starts, runs.ends), _Positions(*np.empty((2, 0), np.int64))
+        leading = self.texts.numbers(">u8")[first.read(starts).listed()].astype(np.uint64)
+        fixed = self.shard, pack([self.texts.offsets[:-1], self.ids]), pack(merge_spans(copied.starts, copied.ends))
+        return _state(fixed, starts, no_repeats, (leading ^ np.uint64(1 << 63)).view(np.int64))
 
     def _copies(self, holders: np.ndarray, first_ids: np.ndarray) -> tuple[_Runs, _Runs]:
         """Split the shared runs into first copies and later ones."""
@@ -211,8 +234,10 @@ def _minimizer_changes(eights: np.ndarray, length: int, seed: int) -> tuple[np.n
     return starts[changes], values[changes]
 
 
-def _state(shard: int, cuts: bytes, starts: np.ndarray, ids: np.ndarray, first_ids: np.ndarray, ranks: np.ndarray):
-    return [[shard], [len(starts)], [cuts], [pack([starts, ids, first_ids])], [pack([ranks])]]
+def _state(fixed: tuple[int, bytes, bytes], starts: _Positions, repeats: _Positions, ranks: np.ndarray) -> list:
+    """Lay out a shard's state, after the ``fixed`` columns that no doubling changes."""
+    spans = [pack([positions.begins, positions.ends]) for positions in (starts, repeats)]
+    return [[value] for value in (*fixed, starts.sizes.sum(), *spans, pack([ranks]))]
 
 
 def _double(state: DataFrame, doubling: _Doubling) -> DataFrame:
@@ -235,15 +260,15 @@ class _Pairs:
 
     def __init__(self, state: pa.Table | pa.RecordBatch, doubling: _Doubling):
         (self.state,), self.doubling = state.to_pylist(), doubling
-        self.starts, self.ids, _ = unpack(self.state["open"])
+        self.starts, (self.text_starts, self.ids) = _Positions(*unpack(self.state["open"])), unpack(self.state["texts"])
         self.positions = doubling.ranked(self.starts)
         (ranks,), known = unpack(self.state["ranks"]), doubling.read(self.starts)
-        self.pair = [ranks[np.searchsorted(known, self.positions + shift)] for shift in (0, doubling.offset)]
+        self.pair = [ranks[known.places_of(self.positions, shift)] for shift in (0, doubling.offset)]
         self.groups = Groups(*self.pair)
 
     def distinct(self) -> pa.RecordBatch:
         """List each pair with the first document that has it here, and whether another has it too."""
-        ids = self.ids[np.searchsorted(self.starts, self.positions, side="right") - 1]
+        ids = self._ids_at(self.positions)
         first, last = self.groups.reduce(np.minimum, ids), self.groups.reduce(np.maximum, ids)
         columns = [*map(self.groups.pick, self.pair), np.full(len(first), self.state["shard"]), first, first < last]
         return pa.record_batch(columns, ["rank", "next_rank", "shard", "first_id", "shared"])
@@ -251,14 +276,17 @@ class _Pairs:
     def reranked(self, new: pa.Table) -> list:
         """Take on the new ranks, which sort like the pairs, and close the strings that have a unique part."""
         (ranks, _), (first_ids, _) = from_lists(new["ranks"]), from_lists(new["first_ids"])
-        order = np.argsort(ranks)
+        order = np.argsort(ranks, kind="stable")
         ranks, first_ids = self.groups.spread(ranks[order]), self.groups.spread(first_ids[order])
-        parts = np.searchsorted(self.positions, np.add.outer(self.doubling.parts, self.starts))
-        first_ids = first_ids[parts].max(axis=0)
-        still = first_ids < LAST_ID
-        ranks = ranks[np.searchsorted(self.positions, self.doubling.ranked(self.starts[still]))]
-        shard, cuts = self.state["shard"], self.state["cuts"]
-        return _state(shard, cuts, self.starts[still], self.ids[still], first_ids[still], ranks)
+        by_part = (first_ids[self.positions.places_of(self.starts, part)] for part in self.doubling.parts)
+        latest = reduce(np.maximum, by_part)
+        still, repeats = self.starts.where(latest < LAST_ID), self.starts.where(latest < self._ids_at(self.starts))
+        fixed = self.state["shard"], self.state["texts"], self.state["copied"]
+        return _state(fixed, still, repeats, ranks[self.positions.places_of(self.doubling.ranked(still), 0)])
+
+    def _ids_at(self, positions: _Positions) -> np.ndarray:
+        texts = np.searchsorted(self.text_starts, positions.begins, side="right") - 1
+        return np.repeat(self.ids[texts], positions.sizes)
 
 
 def _rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,9 +325,8 @@ def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, n
 def _cut(length: int, rows: pa.Table, state: pa.Table) -> list:
     rows = in_order(rows)
     texts = Texts(rows["text"])
-    starts, ids, first_ids = unpack(state["open"][0].as_py())
-    repeats = starts[first_ids < ids]
-    begin, end = merge_spans(*np.hstack((unpack(state["cuts"][0].as_py()), [repeats, repeats + length])))
+    first, after_last = np.hstack([unpack(state[name][0].as_py()) for name in ("copied", "repeats")])
+    begin, end = merge_spans(first, after_last - 1 + length)
     owners = texts.owners(begin)
     counts = np.bincount(owners, minlength=len(texts))
     spans = pa.StructArray.from_arrays(list([begin, end] - texts.offsets[owners]), ["start", "end"])
