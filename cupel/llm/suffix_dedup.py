@@ -58,24 +58,30 @@ _NEW_RANKS = "shard long, ranks array<long>, first_ids array<long>"
 _COLUMNS = "kept binary, n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, layout: Layout = Layout()) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, layout: Layout = Layout(), screen: bool = True
+) -> DataFrame:
     """Remove every byte of a string of ``min_bytes`` that also stands in a document with a smaller ``doc_id``.
 
     Texts are taken as UTF-8, strings never cross documents, and they are judged on the input. ``text`` gives way to
     ``kept``, the remaining bytes, in which a character may be cut in two. Adds ``n_bytes``, ``n_removed`` and
     ``removed_spans``, the maximal half-open byte ranges that were cut.
 
+    Without ``screen`` every position is ranked and no hash is trusted, at many times the shuffle.
+
     A null text counts as empty. A null id counts as the greatest, and rows with equal ids do not cut each other.
     """
     if min_bytes < 2 * _FIRST_LENGTH:
         raise ValueError(f"strings must have at least {2 * _FIRST_LENGTH} bytes")
     doublings = _doublings(min_bytes)
     shards = Shards.of(docs, partial(_Strings, length=min_bytes), layout)
-    screened = shards.total(_Strings.minimizers, np.add).total(_Strings.shared_runs, np.minimum)
-    screened = screened.total(_Strings.minimizers_left, np.add)
+    if screen:
+        shards = shards.total(_Strings.minimizers, np.add).total(_Strings.shared_runs, np.minimum)
+        shards = shards.total(_Strings.minimizers_left, np.add)
+    rank = partial(_Strings.rank_undecided if screen else _Strings.rank_all, first=doublings[0])
 
     folder = scratch_folder(docs.sparkSession, "suffix-ranks")
-    state = store(screened.apply(partial(_Strings.first_ranks, first=doublings[0]), _STATE), folder)
+    state = store(shards.apply(rank, _STATE), folder)
     for doubling in doublings:
         if state.where("n_open > 0").isEmpty():
             break
@@ -188,9 +194,16 @@ class _Strings:
         """List the longer minimizers of the first copies."""
         return self._left(holders, first_ids).holders()
 
-    def first_ranks(self, holders: np.ndarray, first_ids: np.ndarray, left: np.ndarray, first: _Doubling) -> list:
+    def rank_all(self, first: _Doubling) -> list:
+        """Rank the positions of all strings by eight bytes."""
+        return self._first_state(self.runs.where([]), self.runs, first)
+
+    def rank_undecided(self, holders: np.ndarray, first_ids: np.ndarray, left: np.ndarray, first: _Doubling) -> list:
         """Settle the copied and the unique strings, and rank the positions of the others by eight bytes."""
         copied, runs = self._copies(holders, first_ids)[1], self._left(holders, first_ids).where(left > 1)
+        return self._first_state(copied, runs, first)
+
+    def _first_state(self, copied: _Runs, runs: _Runs, first: _Doubling) -> list:
         starts, no_repeats = _Positions(runs.starts, runs.ends), _Positions(*np.empty((2, 0), np.int64))
         leading = self.texts.numbers(">u8")[first.read(starts).listed()].astype(np.uint64)
         fixed = self.shard, pack([self.texts.offsets[:-1], self.ids]), pack(merge_spans(copied.starts, copied.ends))

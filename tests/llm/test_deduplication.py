@@ -36,12 +36,15 @@ def corpus(seed):
     return [*patchwork(seed), (-100, " ".join(long)), (-99, " ".join(edited(Random(seed), long, 300)))]
 
 
-@pytest.mark.parametrize(("window", "layout"), [(50, Layout()), (21, SMALL_SHARDS), (128, Layout())])
-def test_repeated_bytes_are_removed_exactly(spark, monkeypatch, window, layout):
+@pytest.mark.parametrize(
+    ("window", "layout", "screen"),
+    [(50, Layout(), True), (50, Layout(), False), (21, SMALL_SHARDS, True), (128, Layout(), True)],
+)
+def test_repeated_bytes_are_removed_exactly(spark, monkeypatch, window, layout, screen):
     monkeypatch.setattr("cupel.llm.suffix_dedup._RERANKED_AT_ONCE", layout.shard_bytes // 100)
     rows = corpus(window)
     expected = brute_force({doc_id: (text or "").encode() for doc_id, text in rows}, window, within_document=False)
-    found = remove_repeated_bytes(documents(spark, rows), window, layout).collect()
+    found = remove_repeated_bytes(documents(spark, rows), window, layout, screen).collect()
     assert {row.doc_id: (list(row.kept), row.removed_spans) for row in found} == expected
     assert all(row.n_bytes == len(row.kept) + row.n_removed for row in found)
 
