@@ -24,12 +24,14 @@ def parse_int_date(number: Column, strict: bool = False) -> Column:
 
     With ``strict``, a value of eight characters that is no day, such as 20230230, fails the job.
 
-    This runs three times per order line. Formatting the number as text and parsing it takes three times as
-    long, and checking the calendar by hand generates so much code that the JVM stops compiling the stage.
+    This runs three times per order line, so it only counts months and days on, and parses no text. A day that its
+    month lacks spills over into another month, where it has a different number.
     """
-    year, month, day = whole_quotient(number, 10_000), whole_quotient(number, 100) % 100, number % 100
-    midnight = F.try_make_timestamp_ntz(year, month, day, *[F.lit(0)] * 3)
-    parsed = F.when(has_eight_digits(number), midnight.cast("date"))
+    digits = number.try_cast("int")
+    year, month, day = whole_quotient(digits, 10_000), whole_quotient(digits, 100) % 100, digits % 100
+    months = ((year - 2000) * 12 + month - 1).cast("int")
+    counted = F.date_add(F.add_months(F.expr("DATE '2000-01-01'"), months), day - 1)
+    parsed = F.when(has_eight_digits(digits) & month.between(1, 12) & (F.dayofmonth(counted) == day), counted)
     if not strict:
         return parsed
     message = F.concat(F.lit("impossible date: "), number.cast("string"))
