@@ -7,7 +7,7 @@ during the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel import schemas
@@ -43,7 +43,7 @@ class TooManyRejectedLines(ValueError):
 class StagedExtract:
     """The parsed lines of one table's files, written into ``folder``.
 
-    ``data_lines`` and ``rows_rejected`` total all files. ``worst_file`` is the one with most rejected lines.
+    ``data_lines`` and ``rows_rejected`` total all files. ``worst_file`` is the one with the ``most_rejected`` lines.
     """
 
     def __init__(self, table: str, lines: DataFrame, folder: OwnFolder):
@@ -67,14 +67,15 @@ class StagedExtract:
             (F.count("*") - 1).alias("data_lines"),
             (F.count_if("is_bad") - header_is_bad.cast("int")).alias("rows_rejected"),
         )
-        self._headers = materialize(files)
-        self.data_lines, self.rows_rejected, self.worst_file, self._rows, self._stray_headers = self._headers.agg(
-            total("data_lines"),
-            total("rows_rejected"),
-            F.max(F.struct("rows_rejected", "file_name")),
-            total("rows"),
-            F.count_if("is_among_rows"),
-        ).first()
+        seen, worst = Observation(), F.max(F.struct("rows_rejected", "file_name"))
+        totals = [total(name).alias(name) for name in ("data_lines", "rows_rejected", "rows")]
+        extremes = worst["file_name"].alias("worst_file"), F.zeroifnull(worst["rows_rejected"]).alias("most_rejected")
+        strays = F.count_if("is_among_rows").alias("stray_headers")
+        self._headers = materialize(files.observe(seen, *totals, *extremes, strays))
+        found = seen.get
+        self.data_lines, self.rows_rejected = found["data_lines"], found["rows_rejected"]
+        self.worst_file, self.most_rejected = found["worst_file"], found["most_rejected"]
+        self._rows, self._stray_headers = found["rows"], found["stray_headers"]
 
     def files(self) -> DataFrame:
         """Count the ``data_lines`` of every file, and the ``rows_rejected`` among them."""
@@ -122,10 +123,9 @@ def load_bronze(
 
     def prepare(name: str, table: Table) -> tuple[Draft, Counts]:
         extract = staged[name] = _stage(source, table)
-        file = extract.worst_file
-        if file and max_rejected is not None and file.rows_rejected > max_rejected:
+        if max_rejected is not None and extract.most_rejected > max_rejected:
             raise TooManyRejectedLines(
-                f"{file.file_name} has {file.rows_rejected} rejected lines; {max_rejected} are tolerated"
+                f"{extract.worst_file} has {extract.most_rejected} rejected lines; {max_rejected} are tolerated"
             )
         return extract.draft(table), Counts(extract.data_lines, rows_rejected=extract.rows_rejected)
 
