@@ -57,7 +57,7 @@ def full_load(
         run_steps(warehouse.spark, lambda: refresh_wide_tables(warehouse), check_gold)
 
     def check_gold() -> None:
-        reports.gold_report(warehouse, silver, gold.unlinked_part(gold.read_star(warehouse)))
+        reports.gold_report(warehouse, silver, lambda: gold.unlinked_part(gold.read_star(warehouse)))
 
     run_steps(warehouse.spark, build_gold, check_bronze)
     return flat.read()

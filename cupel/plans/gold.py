@@ -27,7 +27,7 @@ from cupel.plans.orders import fact_orders
 from cupel.plans.refresh import refresh_layer
 from cupel.plans.run_log import Counts, LayerLoad, Run
 from cupel.schemas import KEYED_TABLES, STAR_TABLES
-from cupel.session import once, run_concurrently
+from cupel.session import once, run_concurrently, run_steps
 from cupel.storage.scratch import materialize, scratch_step
 from cupel.storage.table import Draft, Table
 from cupel.storage.warehouse import Warehouse
@@ -178,9 +178,12 @@ def fact_sales(sales: DataFrame, known: Dimensions) -> DataFrame:
 
 def unlinked_star(silver: Layer) -> Star:
     """Build the dimensions, and of the fact only the rows that lack a key, marked as by ``mark_orphans``."""
-    known = dimensions(silver)
-    numbers, ids = known.products.select("product_number"), known.customers.select("customer_id")
-    marked = mark_orphans(silver.sales, {"sls_prd_key": numbers, "sls_cust_id": ids})
+    numbers, ids = current_versions(silver.products, "prd_end_dt").select("prd_key"), silver.customers.select("cst_id")
+    known, marked = run_steps(
+        ids.sparkSession,
+        lambda: dimensions(silver),
+        lambda: mark_orphans(silver.sales, {"sls_prd_key": numbers, "sls_cust_id": ids}),
+    )
     unlinked = fact_sales(marked.where("sls_prd_key_is_orphan OR sls_cust_id_is_orphan"), known)
     marks = {f"{key}_is_orphan": F.col(key).isNull() for key in ("product_key", "customer_key")}
     return Star(known.customers, known.products, materialize(unlinked.withColumns(marks)))

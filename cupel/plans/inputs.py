@@ -43,6 +43,10 @@ class Inputs(ABC):
     def star_to_check(self) -> gold.Star:
         """Return both dimensions, and the marked fact rows that connect to no row of one of them."""
 
+    def silver_to_check(self) -> Layer:
+        """Return silver for checks that each read the customers."""
+        return self.silver
+
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with ``rows``, and return them as stored."""
         return self.warehouse.table(layer, name).replace(rows)
@@ -69,9 +73,14 @@ class Snapshot(Inputs):
         return gold.dim_products(self.silver)
 
     def star_to_check(self) -> gold.Star:
-        # The dimension and each of the checks that follow would otherwise clean the customers again.
-        self.silver = self.silver.with_table(schemas.CUSTOMERS, materialize(self.silver.customers))
-        return gold.unlinked_star(self.silver)
+        return gold.unlinked_star(self.silver_to_check())
+
+    def silver_to_check(self) -> Layer:
+        return self.silver.with_table(schemas.CUSTOMERS, self._stored_customers)
+
+    @cached_property
+    def _stored_customers(self) -> DataFrame:
+        return materialize(self.silver.customers)
 
 
 class Loaded(Inputs):

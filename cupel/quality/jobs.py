@@ -203,7 +203,7 @@ def silver_quality_report(spark: SparkSession, source: Source) -> DataFrame:
 def gold_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Run the five integration checks on one build of the star schema, and store findings and verdicts."""
     inputs = open_inputs(spark, source)
-    return reports.gold_report(inputs.warehouse, inputs.silver, inputs.star_to_check())
+    return reports.gold_report(inputs.warehouse, inputs.silver_to_check(), inputs.star_to_check)
 
 
 def quarantine_sales(spark: SparkSession, source: Source) -> DataFrame:

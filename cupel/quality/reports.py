@@ -69,14 +69,15 @@ def bronze_suite(bronze: Layer, silver: Layer, today: date) -> Suite:
     }
 
 
-def gold_suite(silver: Layer, star: Star) -> Suite:
-    """List the checks on how the sources were integrated into the star schema."""
+def gold_suite(silver: Layer, open_star: Callable[[], Star]) -> Suite:
+    """List the checks on how the sources were integrated. Those on silver do not wait for the star schema."""
+    star = once(open_star)
     return {
         "check_customer_join_fanout": lambda: checks.multiplied_customers(silver),
         "profile_gender_sources": lambda: profiles.gender_sources(silver),
-        "check_product_key_unique": lambda: checks.repeated_product_numbers(star.dim_products),
-        "check_fact_customer_orphans": lambda: checks.facts_without_customer(star),
-        "check_fact_product_orphans": lambda: checks.facts_without_product(star),
+        "check_product_key_unique": lambda: checks.repeated_product_numbers(star().dim_products),
+        "check_fact_customer_orphans": lambda: checks.facts_without_customer(star()),
+        "check_fact_product_orphans": lambda: checks.facts_without_product(star()),
     }
 
 
@@ -85,9 +86,9 @@ def bronze_report(warehouse: Warehouse, bronze: Layer, silver: Layer, today: dat
     return run_suite(warehouse, "bronze", bronze_suite(bronze, silver, today))
 
 
-def gold_report(warehouse: Warehouse, silver: Layer, star: Star) -> DataFrame:
+def gold_report(warehouse: Warehouse, silver: Layer, open_star: Callable[[], Star]) -> DataFrame:
     """Run, store and return the integration report."""
-    return run_suite(warehouse, "gold", gold_suite(silver, star))
+    return run_suite(warehouse, "gold", gold_suite(silver, open_star))
 
 
 def silver_report(warehouse: Warehouse, bronze: Layer, silver: Layer, today: date) -> DataFrame:

@@ -40,10 +40,7 @@ def test_cleaning_the_sales_needs_no_shuffle_and_no_python(spark, monkeypatch, s
     assert not re.search("Exchange|Python|Arrow", plan_of(written))
 
 
-@pytest.mark.parametrize(
-    "name", ["gold_fact_sales", "gold_sales_summary", "bronze_quality_report", "gold_quality_report"]
-)
-def test_the_sales_are_read_at_most_twice(spark, monkeypatch, large_dimensions, name):
+def scans(spark, monkeypatch, job, table):
     raw, rows_read = read_bronze(spark, sample_dir("sf0.001")), spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -51,10 +48,21 @@ def test_the_sales_are_read_at_most_twice(spark, monkeypatch, large_dimensions,
             rows_read.add(len(batch))
             yield batch
 
-    counted = raw.with_table(schemas.SALES, raw.sales.mapInArrow(count, raw.sales.schema))
+    counted = raw.with_table(table, raw[table].mapInArrow(count, raw[table].schema))
     monkeypatch.setattr("cupel.plans.inputs.read_bronze", lambda *_: counted)
-    all_jobs()[name](spark, sample_dir("sf0.001"))
-    assert 1 <= rows_read.value / raw.sales.count() <= 2
+    all_jobs()[job](spark, sample_dir("sf0.001"))
+    return rows_read.value / raw[table].count()
+
+
+@pytest.mark.parametrize(
+    "name", ["gold_fact_sales", "gold_sales_summary", "bronze_quality_report", "gold_quality_report"]
+)
+def test_the_sales_are_read_at_most_twice(spark, monkeypatch, large_dimensions, name):
+    assert 1 <= scans(spark, monkeypatch, name, schemas.SALES) <= 2
+
+
+def test_the_integration_checks_clean_the_customers_once(spark, monkeypatch):
+    assert scans(spark, monkeypatch, "gold_quality_report", schemas.CUSTOMERS) == 1
 
 
 def test_old_customer_records_are_dropped_before_the_shuffle(snapshot):
