@@ -124,6 +124,23 @@ def counting_written_rows() -> Iterator[list[int]]:
         yield written
 
 
+def bag_after_loss(rows: DataFrame) -> Counter:
+    """Compute rows, lose every other task's shuffle output as if its executor had died, and compute them again."""
+    context = rows.sparkSession._jsc.sc()
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        first = context.newShuffleId()
+        rows.collect()
+        shuffles = range(first, context.newShuffleId())
+        for shuffle in shuffles:
+            for task in range(0, tracker.getNumAvailableOutputs(shuffle), 2):
+                tracker.unregisterMapOutput(shuffle, task, executor)
+        left = sum(map(tracker.getNumAvailableOutputs, shuffles))
+        found = bag(rows)
+    assert 0 < left < sum(map(tracker.getNumAvailableOutputs, shuffles))
+    return found
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
