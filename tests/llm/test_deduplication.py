@@ -11,7 +11,7 @@ from cupel.llm.shards import Layout
 from cupel.llm.substring_dedup import remove_repeated_passages
 from cupel.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpus import documents, edited, patchwork, prose, split_words
-from tests.support import bag
+from tests.support import bag, bag_after_loss, scattered
 
 SMALL_SHARDS = Layout(shard_bytes=8_000, fan_out=4)
 
@@ -67,3 +67,13 @@ def test_odd_ids_and_clashing_columns(spark, remove):
     cut = found.selectExpr("doc_id", "n_removed > 0", "concat(shard, others, `a.b`)")
     expected = [(1, False), (1, False), (2, True), (None, True), (None, False)]
     assert bag(cut) == bag([(*row, "sod") for row in expected])
+
+
+def test_totals_reach_the_right_windows_after_shuffle_output_is_lost(spark):
+    rows = patchwork(5)
+    expected = brute_force({doc_id: tuple(split_words(text)) for doc_id, text in rows}, 20, within_document=True)
+    cut = remove_repeated_passages(scattered(spark, rows, "doc_id long, text string"), layout=SMALL_SHARDS)
+    found = bag_after_loss(cut.select("doc_id", "text"))
+    assert sorted((doc_id, split_words(text)) for doc_id, text in found.elements()) == [
+        (doc_id, words) for doc_id, (words, _) in expected.items()
+    ]
