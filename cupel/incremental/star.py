@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel import schemas
 from cupel.incremental.feed import ChangeLog, deciding_changes, is_usable, live_lines
 from cupel.operators.history import first_per_key
-from cupel.operators.joins import join
+from cupel.operators.key_set import KeySet
 from cupel.operators.numbering import number_rows
 from cupel.plans import freshness, gold
 from cupel.plans.orders import fact_orders
@@ -69,7 +69,7 @@ def _merge_silver(warehouse: Warehouse, extract: DataFrame, log: ChangeLog, load
             delivered, batch = log.unseen_by(table)
             batches.append(batch)
             added = live_lines(deciding_changes(delivered)).select(schemas.BRONZE[name].names)
-            untouched = join(table.read(), delivered, schemas.SALES_LINE_KEY, "left_anti", reduced=True)
+            untouched = KeySet(delivered, schemas.SALES_LINE_KEY).others(table.read())
             rows = untouched.unionByName(stamp(added, name, load_time))
         return table.draft(rows).holding(*batches), Counts(rows_in=delivered.count())
 
@@ -121,9 +121,9 @@ def _relinked(before: gold.Star, customers: DataFrame, sales: DataFrame, changes
 
     keys = before.dim_customers.union(customers).groupBy("customer_id", "customer_key").count()
     rekeyed = keys.where("count = 1").selectExpr("customer_id AS sls_cust_id")
-    their_lines = join(sales, rekeyed, ["sls_cust_id"], "left_semi", reduced=True)
+    their_lines = KeySet(rekeyed, ["sls_cust_id"]).matching(sales)
     named = their_lines.select("sls_ord_num").union(changes.select("sls_ord_num"))
-    orders = materialize(named.select(order("sls_ord_num")).distinct())
-    kept = join(before.fact_sales.select("*", order("order_number")), orders, ["order"], "left_anti", stored=True)
-    lines = join(sales.select("*", order("sls_ord_num")), orders, ["order"], "left_semi", stored=True)
+    orders = KeySet(named.select(order("sls_ord_num")), ["order"])
+    kept = orders.others(before.fact_sales.select("*", order("order_number")))
+    lines = orders.matching(sales.select("*", order("sls_ord_num")))
     return kept.drop("order").union(gold.fact_sales(lines, gold.Dimensions(customers, before.dim_products)))

@@ -9,7 +9,7 @@ as it needs. Only the partners of hot keys are copied.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from cupel.functions.keys import loose_key
 from cupel.operators.skew import hot_keys
-from cupel.session import local_rows, run_concurrently
+from cupel.session import broadcast_limit, local_rows, run_concurrently
 from cupel.storage.scratch import materialize
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
 _SALT_COLUMNS = ("_row_piece", "_row_copy", "_row_copies", "_table_piece", "_table_copy", "_table_copies")
+# About what a dimension's row takes in Parquet.
+_WIDE_ROW_BYTES = 56
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,22 @@ def join_all(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows
 
 
+def join_wide(rows: DataFrame, first: Lookup, second: Lookup) -> DataFrame:
+    """Join two wide, stored tables like ``join_all``, but keep the first one's columns out of most of the shuffle.
+
+    If ``first`` is too large to broadcast, its most used keys still fit. Their rows are shuffled only once, for
+    ``second``, and widened afterwards. Only the other rows go through both shuffles.
+    """
+    room, keys = broadcast_limit(rows.sparkSession) // _WIDE_ROW_BYTES, list(first.keys)
+    if not room or first.table.count() <= room:
+        return join_all(rows, first, second)
+    uses = rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_uses"))
+    popular = materialize(first.table.join(uses.orderBy(F.desc("_uses"), *keys).limit(room).drop("_uses"), keys))
+    common, rare = (join(rows, popular.select(*keys), keys, how, stored=True) for how in ("left_semi", "left_anti"))
+    widened_late = join_all(common, replace(second, stored=False), replace(first, table=popular))
+    return join_all(rare, first, second).unionByName(widened_late)
+
+
 def _match_values(lookup: Lookup) -> dict[str, Column]:
     """Give the values that are matched, by the names they take in the table, so that self-joins are unambiguous."""
     return {f"_table_{key}": loose_key(F.col(key)) if lookup.loose else F.col(key) for key in lookup.keys}

@@ -20,7 +20,7 @@ from cupel.layer import Layer
 from cupel.operators.checks import mark_orphans
 from cupel.operators.columns import select_as
 from cupel.operators.history import current_versions
-from cupel.operators.joins import Lookup, join, join_all
+from cupel.operators.joins import Lookup, join, join_all, join_wide
 from cupel.operators.numbering import number_rows
 from cupel.plans.freshness import present_sources
 from cupel.plans.orders import fact_orders
@@ -198,8 +198,10 @@ def unlinked_part(star: Star) -> Star:
 
 def flatten_star(star: Star) -> DataFrame:
     """Widen a stored fact by all customer and product attributes."""
-    keys = {"customer_key": star.dim_customers, "product_key": star.dim_products}
-    return join_all(star.fact_sales, *(Lookup(dimension, [key], stored=True) for key, dimension in keys.items()))
+    products = Lookup(star.dim_products, ["product_key"], stored=True)
+    customers = Lookup(star.dim_customers, ["customer_key"], stored=True)
+    columns = dict.fromkeys([*star.fact_sales.columns, *star.dim_customers.columns, *star.dim_products.columns])
+    return join_wide(star.fact_sales, products, customers).select(*columns)
 
 
 def sales_flat(sales: DataFrame, known: Dimensions) -> DataFrame:

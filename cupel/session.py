@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -53,6 +54,13 @@ def changed_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[No
             spark.conf.set(key, value)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Give the size in bytes up to which Spark broadcasts a table; 0 if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return max(int(number), 0) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Make a DataFrame of a handful of values, such as log entries, without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -28,6 +28,7 @@ from cupel.storage import catalog
 from cupel.storage.files import Folder, OwnFolder
 
 _PARTITION = "partition"
+_COMPRESSION = "zstd"
 
 
 class TextTooWide(ValueError):
@@ -206,11 +207,11 @@ class Table:
         seen, folder = Observation(), self.new_folder()
         watched = rows.observe(seen, *(F.expr(f"count_if({test}) AS {name}") for name, test in counted.items()))
         if partition is None:
-            watched.write.parquet(folder.location)
+            watched.write.parquet(folder.location, compression=_COMPRESSION)
             parts = {folder.name: folder.name}
         else:
             labelled = watched.withColumn(_PARTITION, partition_label(partition))
-            labelled.write.partitionBy(_PARTITION).parquet(folder.location)
+            labelled.write.partitionBy(_PARTITION).parquet(folder.location, compression=_COMPRESSION)
             parts = {name.partition("=")[2]: f"{folder.name}/{name}" for name in folder.names(f"{_PARTITION}=*")}
         counts = seen.get
         if counts["_wide_rows"]:
