@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date, datetime
 
 import pytest
@@ -11,10 +12,12 @@ from cupel import schemas
 from cupel.incremental.star import incremental_load
 from cupel.operators.key_set import KeySet
 from cupel.plans import gold
+from cupel.plans.export import export_sales
 from cupel.plans.inputs import Snapshot
 from cupel.plans.silver import load_silver
 from cupel.session import broadcast_limit
 from cupel.sources.snapshot import SNAPSHOT_TIME
+from cupel.storage.files import Folder
 from cupel.storage.scratch import materialize
 from tests.support import bag, plan_of, raw, settings, write_snapshot
 
@@ -138,3 +141,24 @@ def test_flattening_the_star_shuffles_sales_of_popular_products_once(spark, shop
     fact = materialize(gold.fact_sales(shop.silver.sales, large_dimensions))
     star = gold.Star(large_dimensions.customers, large_dimensions.products, fact)
     assert_popular_products_are_joined_last(spark, lambda: gold.flatten_star(star))
+
+
+def test_an_export_streams_its_rows_without_sorting_them(spark, no_broadcasts, monkeypatch, tmp_path):
+    open_files, write = [], DataFrameWriter.csv
+
+    def note_and_write(writer, location):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", note_and_write)
+    columns = ("id AS sales_amount", "id % 7 AS buyer", "make_date(2020 + id % 5, 1, 1) AS order_date")
+    buyers = spark.range(7).selectExpr("id AS buyer", "'Ana' AS first_name", "'' AS last_name", "'' AS product_name")
+    flat = spark.range(0, LINES, 1, 2).selectExpr(*columns).join(buyers, "buyer", "left")
+    totals = export_sales(flat, Folder(spark, str(tmp_path)))
+    assert bag(totals.select("order_year", "row_count")) == bag([(2020 + year, LINES // 5) for year in range(5)])
+    assert open_files[0] > 5
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        export_sales(flat, Folder(spark, str(tmp_path / "single")))
+    (file,) = (tmp_path / "single").rglob("order_year=2020/*.csv")
+    exported = [row["buyer"] for row in csv.DictReader(file.read_text().splitlines())]
+    assert exported != sorted(exported)
