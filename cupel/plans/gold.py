@@ -161,14 +161,17 @@ def link_sales(sales: DataFrame, known: Dimensions, *attributes: str) -> DataFra
     The result has one row per line and matching pair of dimension rows, exactly like the fact, whichever
     attributes are asked for. The product is the current version, whatever the order date.
     """
+    return join_all(sales, *_lookups(known, attributes)).withColumnsRenamed(SALES_NAMES)
 
+
+def _lookups(known: Dimensions, attributes: Collection[str]) -> tuple[Lookup, Lookup]:
     def lookup(dimension: DataFrame, natural_key: str, sales_key: str) -> Lookup:
         wanted = [name for name in attributes if name in dimension.columns]
         return Lookup(dimension.selectExpr(f"{natural_key} AS {sales_key}", *wanted), [sales_key], stored=True)
 
     products = lookup(known.products, "product_number", "sls_prd_key")
     customers = lookup(known.customers, "customer_id", "sls_cust_id")
-    return join_all(sales, products, customers).withColumnsRenamed(SALES_NAMES)
+    return products, customers
 
 
 def fact_sales(sales: DataFrame, known: Dimensions) -> DataFrame:
@@ -207,8 +210,8 @@ def flatten_star(star: Star) -> DataFrame:
 def sales_flat(sales: DataFrame, known: Dimensions) -> DataFrame:
     """Give the rows of ``flatten_star`` straight from clean order lines, in two joins instead of four."""
     attributes = (*CUSTOMER_COLUMNS, *PRODUCT_COLUMNS)
-    linked = link_sales(sales, known, "product_key", "customer_key", *attributes)
-    return linked.selectExpr(*FACT_COLUMNS, *attributes)
+    linked = join_wide(sales, *_lookups(known, ("product_key", "customer_key", *attributes)))
+    return linked.withColumnsRenamed(SALES_NAMES).selectExpr(*FACT_COLUMNS, *attributes)
 
 
 def with_order_year(flat: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from cupel.plans.inputs import Snapshot
 from cupel.plans.silver import load_silver
 from cupel.session import broadcast_limit
 from cupel.sources.snapshot import SNAPSHOT_TIME
+from cupel.sql_definitions import statement
 from cupel.storage.files import Folder
 from cupel.storage.scratch import materialize
-from tests.support import bag, plan_of, raw, settings, write_snapshot
+from tests.support import assert_same_result, bag, plan_of, raw, settings, write_snapshot
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 SAVED, LINES = date(2022, 1, 1), 3000
@@ -162,3 +163,16 @@ def test_an_export_streams_its_rows_without_sorting_them(spark, no_broadcasts, m
     (file,) = (tmp_path / "single").rglob("order_year=2020/*.csv")
     exported = [row["buyer"] for row in csv.DictReader(file.read_text().splitlines())]
     assert exported != sorted(exported)
+
+
+def test_the_flat_table_shuffles_lines_of_popular_products_once(spark, shop, large_dimensions):
+    assert_popular_products_are_joined_last(spark, lambda: gold.sales_flat(shop.silver.sales, large_dimensions))
+
+
+def test_the_flat_table_is_whole_when_few_products_fit_a_broadcast(spark, null_keys_dir):
+    silver = Snapshot(spark, null_keys_dir).silver
+    known = gold.dimensions(silver)
+    with settings(spark, {THRESHOLD: "200"}):
+        flat = gold.sales_flat(silver.sales, known)
+        assert "Union" in plan_of(flat)
+        assert_same_result(flat, null_keys_dir, statement("gold_sales_flat"))
