@@ -41,7 +41,9 @@ class Landing:
         return self.reader(spark).schema(without_widths(schema)).parquet(self.folder)
 
 
-def start(rows: DataFrame, warehouse: Warehouse, landing: Landing, name: str, store: StoreBatch) -> StreamingQuery:
+def start(
+    rows: DataFrame, warehouse: Warehouse, landing: Landing, name: str, store: StoreBatch, output_mode: str = "append"
+) -> StreamingQuery:
     """Start or resume the stream ``name``, which hands each micro-batch of ``rows`` to ``store``."""
 
     def store_once(batch: DataFrame, number: int) -> None:
@@ -52,7 +54,7 @@ def start(rows: DataFrame, warehouse: Warehouse, landing: Landing, name: str, st
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": landing.poll_every} if landing.poll_every else {"availableNow": True}
-    writer = rows.writeStream.queryName(f"{warehouse.name}_{name}").foreachBatch(store_once)
+    writer = rows.writeStream.queryName(f"{warehouse.name}_{name}").outputMode(output_mode).foreachBatch(store_once)
     writer = writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).trigger(**trigger)
     # State never expires and would outgrow the heap. A stream keeps the settings that it starts with.
     with changed_settings(rows.sparkSession, {"spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK}):

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from cupel import schemas
@@ -34,27 +33,30 @@ def each_change_once(changes: DataFrame) -> DataFrame:
 def line_swaps(feed: DataFrame) -> DataFrame:
     """Turn a stream of raw feed rows into the lines they add, with a ``sign`` of 1, and take back, with -1.
 
-    The state holds one deciding change per line, and a micro-batch touches only those of its own lines.
+    The stream has to run in update mode. A line's state lists its candidates for the deciding change, each with the
+    time of its micro-batch, which a replay keeps. That tells what the line was before this batch and what it is now.
+    A micro-batch touches only the state of its own lines, and adds at most one candidate per line and Arrow batch.
     """
-
-    def swap(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        standing = state.getOption or ("", 0, "")
-        newest = max(max(zip(rows["moment"], rows["change_id"], rows["line"], strict=True)) for rows in batches)
-        if newest[:2] > standing[:2]:
-            state.update(newest)
-            yield pd.DataFrame({"sign": [-1, 1], "line": [standing[2], newest[2]]})
-
-    figures = "sls_order_dt date, sls_sales bigint, sls_quantity int"
-    line = F.to_json(F.struct("sls_order_dt", "sls_sales", "sls_quantity"))
-    changes = clean_sales(feed.where(is_usable())).select(
-        *schemas.SALES_LINE_KEY,
-        F.col("changed_at").cast("string").alias("moment"),
-        "change_id",
-        F.when(F.col("change_type") == DELETE, "").otherwise(line).alias("line"),
+    key = list(schemas.SALES_LINE_KEY)
+
+    def newest_per_line(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            ordered = chunk.sort_by([("changed_at", "descending"), ("change_id", "descending")])
+            yield ordered.filter(~ordered.select(key).to_pandas().duplicated().to_numpy())
+
+    figures = F.struct("sls_order_dt", "sls_sales", "sls_quantity")
+    line = F.when(F.col("change_type") != DELETE, figures).alias("line")
+    changes = clean_sales(feed.where(is_usable())).select(*key, "changed_at", "change_id", line)
+    candidates = changes.mapInArrow(newest_per_line, changes.schema).select(
+        *key, F.struct("changed_at", "change_id", "line").alias("change"), F.current_timestamp().alias("arrived")
+    )
+    lines = candidates.groupBy(*key).agg(F.collect_list(F.struct("change", "arrived")).alias("seen"))
+    earlier = F.filter("seen", lambda candidate: candidate.arrived != F.col("now"))
+    decided = lines.withColumn("now", F.current_timestamp()).select(
+        F.array_max(earlier.change).line.alias("before"), F.array_max("seen.change").line.alias("after")
     )
-    by_line, kept = changes.groupBy(*schemas.SALES_LINE_KEY), "moment string, change_id long, line string"
-    swaps = by_line.applyInPandasWithState(swap, "sign long, line string", kept, "append", GroupStateTimeout.NoTimeout)
-    return swaps.where("line != ''").withColumn("line", F.from_json("line", figures)).select("sign", "line.*")
+    swaps = decided.where("NOT before <=> after").selectExpr("stack(2, -1L, before, 1L, after) AS (sign, line)")
+    return swaps.where("line IS NOT NULL").select("sign", "line.*")
 
 
 class CleanChanges:
@@ -129,7 +131,7 @@ class DailySales:
         """Start or resume the stream of feed rows."""
         self.table.create_if_missing(StructType.fromDDL(self._SCHEMA))
         feed = landing.read_parquet(self.warehouse.spark, schemas.SALES_FEED)
-        return start(line_swaps(feed), self.warehouse, landing, "daily_sales", self._update)
+        return start(line_swaps(feed), self.warehouse, landing, "daily_sales", self._update, "update")
 
     def read(self) -> DataFrame:
         """Return the totals so far."""

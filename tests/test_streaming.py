@@ -6,6 +6,7 @@ It has to end with what a batch job makes of all rows.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import date, datetime
 from random import Random
 
 import pytest
@@ -107,6 +108,24 @@ def test_daily_totals_take_corrected_and_deleted_lines_back(warehouse, tmp_path,
     assert_same_result(totals, odd_dir, changed_lines)
 
 
+def test_daily_totals_follow_a_busy_line_without_a_python_call_per_line(spark, warehouse, tmp_path):
+    def change(number, day, kind, order, amount):
+        return number, datetime(2025, 1, day), kind, order, "P", 1, 20240100 + day, 0, 0, amount, 1, amount
+
+    busy = [change(number, 2, "U", "busy", number) for number in range(1, 2001)]
+    batches = [
+        [*busy, change(3000, 5, "D", "gone", None), change(3001, 1, "I", "moved", 7)],
+        [*busy, change(3002, 4, "U", "gone", 9), change(3003, 3, "U", "moved", 8)],
+    ]
+    stream = DailySales(warehouse)
+    for number, rows in enumerate(batches):
+        write_parquet(tmp_path / f"{number}.parquet", rows, SNAPSHOT_TABLES[FEED])
+        query = stream.start(Landing(str(tmp_path)))
+        await_all(query)
+    assert bag(stream.read()) == bag([(date(2024, 1, 2), 1, 2000, 1), (date(2024, 1, 3), 1, 8, 1)])
+    assert [step.operatorName for step in query.lastProgress.stateOperators] == ["stateStoreSave"]
+
+
 def test_hourly_figures_count_late_and_repeated_changes_once_in_their_own_hour(warehouse, tmp_path):
     hours = defaultdict(list)
     for _, changed_at, kind, *_, ordered, shipped, due, amount, quantity, price in set(TABLES[FEED]):
