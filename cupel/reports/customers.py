@@ -63,11 +63,12 @@ def customer_value(silver: Layer, today: date) -> DataFrame:
 
 def cohort_retention(silver: Layer) -> DataFrame:
     """Count how many of each month's first-time buyers order again in every later month."""
+    # Spark would move a semi join ahead of the distinct, and send all lines of a catch-all account to one task.
     active = (
         silver.sales.select(F.col("sls_cust_id").alias("cst_id"), F.trunc("sls_order_dt", "month").alias("month"))
         .distinct()
         .dropna()
-        .join(silver.customers, "cst_id", "left_semi")
+        .join(silver.customers.select("cst_id").distinct(), "cst_id")
     )
     # A customer has one row per month by now, so the calendar bounds this window.
     in_cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("cst_id")))

@@ -15,6 +15,7 @@ from cupel.plans import gold
 from cupel.plans.export import export_sales
 from cupel.plans.inputs import Snapshot
 from cupel.plans.silver import load_silver
+from cupel.reports.customers import cohort_retention
 from cupel.session import broadcast_limit
 from cupel.sources.snapshot import SNAPSHOT_TIME
 from cupel.sql_definitions import statement
@@ -176,3 +177,7 @@ def test_the_flat_table_is_whole_when_few_products_fit_a_broadcast(spark, null_k
         flat = gold.sales_flat(silver.sales, known)
         assert "Union" in plan_of(flat)
         assert_same_result(flat, null_keys_dir, statement("gold_sales_flat"))
+
+
+def test_cohorts_shuffle_a_customers_months_and_not_their_lines(shop, no_broadcasts):
+    assert largest_shuffle(cohort_retention(shop.silver)) < 100
