@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cupel import schemas
 from cupel.incremental.feed import DELETE, ChangeLog, deciding_changes, is_usable, live_lines
 from cupel.operators.joins import join
+from cupel.operators.key_set import KeySet
 from cupel.session import run_steps
 from cupel.storage.scratch import materialize, scratch_step
 from cupel.storage.table import partition_label
@@ -73,7 +74,7 @@ class CurrentSales:
 
     def lines_named_by(self, changes: DataFrame) -> DataFrame:
         """Return the lines beneath the overlay that have the key of any of ``changes``."""
-        return join(self.base.read(), changes, _KEY, "left_semi", reduced=True)
+        return KeySet(changes, _KEY).matching(self.base.read())
 
     def apply(self) -> None:
         """Bring the lines up to date with all recorded batches, in one step."""

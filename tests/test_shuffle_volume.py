@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from cupel import schemas
 from cupel.incremental.star import incremental_load
+from cupel.incremental.summary import RunningSummary
 from cupel.operators.key_set import KeySet
 from cupel.plans import gold
 from cupel.plans.export import export_sales
@@ -181,3 +182,13 @@ def test_the_flat_table_is_whole_when_few_products_fit_a_broadcast(spark, null_k
 
 def test_cohorts_shuffle_a_customers_months_and_not_their_lines(shop, no_broadcasts):
     assert largest_shuffle(cohort_retention(shop.silver)) < 100
+
+
+def test_a_refresh_of_the_summary_does_not_shuffle_the_untouched_sales(spark, warehouse, shop, feed, written):
+    summary = RunningSummary(warehouse)
+    summary.load(shop.silver)
+    written.clear()
+    with settings(spark, {THRESHOLD: "-1"}):
+        summary.refresh(feed, "February")
+        assert largest_shuffle(*written) < LINES - 100
+    assert bag(summary.read().select("sales_amount", "line_count")) == bag([(5 * LINES + 10, LINES)])
