@@ -43,7 +43,8 @@ _FEATURES = {
 def order_days(silver: Layer) -> DataFrame:
     """List the days on which each known customer ordered."""
     days = silver.sales.selectExpr("sls_cust_id AS customer_id", "sls_order_dt AS day").distinct().dropna()
-    return days.join(silver.customers.selectExpr("cst_id AS customer_id"), "customer_id", "left_semi")
+    # Spark would move a semi join ahead of the distinct, and send all lines of a catch-all account to one task.
+    return days.join(silver.customers.selectExpr("cst_id AS customer_id").distinct(), "customer_id")
 
 
 def history_days(days: DataFrame, cutoff: date) -> int:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from cupel import schemas
 from cupel.incremental.star import incremental_load
 from cupel.incremental.summary import RunningSummary
+from cupel.learning.repeat_purchase import order_days
 from cupel.operators.key_set import KeySet
 from cupel.plans import gold
 from cupel.plans.export import export_sales
@@ -192,3 +193,7 @@ def test_a_refresh_of_the_summary_does_not_shuffle_the_untouched_sales(spark, wa
         summary.refresh(feed, "February")
         assert largest_shuffle(*written) < LINES - 100
     assert bag(summary.read().select("sales_amount", "line_count")) == bag([(5 * LINES + 10, LINES)])
+
+
+def test_order_days_shuffle_a_customers_days_and_not_their_lines(shop, no_broadcasts):
+    assert largest_shuffle(order_days(shop.silver)) < 100
