@@ -7,19 +7,49 @@ from pyspark.sql import functions as F
 
 from cupel.functions.measures import total
 from cupel.operators.joins import join
+from cupel.operators.skew import hot_keys
+from cupel.storage.scratch import materialize
 
 
 def fact_orders(sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Sum clean order lines up by order number. No repeated row of the dimension multiplies an order.
 
     The order belongs to the customer on most of its lines, under that customer's lowest key. It is completed once
-    every line is shipped. Lines are first totalled per customer and per product, so an order may be of any size.
+    every line is shipped.
     """
-    levels = [["sls_ord_num", "sls_cust_id"], ["sls_ord_num", "sls_prd_key"]]
-    parts = sales.dropna(subset="sls_ord_num").groupingSets(levels, "sls_ord_num", "sls_cust_id", "sls_prd_key")
-    parts = parts.agg(
+    orders = materialize(_all_orders(sales.dropna(subset="sls_ord_num")))
+    keys = materialize(dim_customers.groupBy("customer_id").agg(F.min("customer_key").alias("customer_key")))
+    return join(orders, keys, ["customer_id"]).selectExpr(
+        "order_number", "customer_id", "customer_key", *orders.columns[2:], "completed_date <= due_date AS on_time"
+    )
+
+
+def _all_orders(lines: DataFrame) -> DataFrame:
+    """Shuffle the lines of ordinary orders as they are: totalling them first would fill memory and save nothing.
+
+    Only an order that is too large for one partition is totalled where its lines lie, so it may be of any size.
+    """
+    order = F.xxhash64("sls_ord_num")
+    huge = list(hot_keys([lines.select(order.alias("order"))])["order"])
+    # Spark would merge partitions by their compressed size, which says little about the memory that totals take.
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordinary = _order_totals(lines.where(~order.isin(huge)).repartition(partitions, "sls_ord_num"))
+    return ordinary.union(_order_totals(lines.where(order.isin(huge)))) if huge else ordinary
+
+
+def _order_totals(lines: DataFrame) -> DataFrame:
+    """Total each order's lines per customer and per product, and then those parts."""
+    by_customer = F.col("by_customer")
+    twice = lines.withColumn("by_customer", F.explode(F.array(F.lit(True), F.lit(False))))
+    parts = twice.withColumns(
+        {
+            "sls_cust_id": F.when(by_customer, F.col("sls_cust_id")),
+            "sls_prd_key": F.when(~by_customer, F.col("sls_prd_key")),
+        }
+    )
+    parts = parts.groupBy("sls_ord_num", "by_customer", "sls_cust_id", "sls_prd_key").agg(
         F.when(
-            F.grouping("sls_prd_key") == 1,
+            by_customer,
             F.struct(
                 F.count("*").alias("lines"),
                 F.count("sls_ship_dt").alias("shipped"),
@@ -32,7 +62,7 @@ def fact_orders(sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
         ).alias("own")
     )
     claim = F.when(F.col("sls_cust_id").isNotNull(), F.struct(-F.col("own.lines"), "sls_cust_id"))
-    orders = parts.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
+    return parts.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
         F.min(claim)["sls_cust_id"].alias("customer_id"),
         F.min("own.ordered").alias("order_date"),
         F.max("own.due").alias("due_date"),
@@ -43,7 +73,3 @@ def fact_orders(sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
         total("own.quantity").alias("quantity"),
         total("own.amount").alias("sales_amount"),
     )
-    keys = dim_customers.groupBy("customer_id").agg(F.min("customer_key").alias("customer_key"))
-    return join(orders, keys, ["customer_id"], reduced=True).selectExpr(
-        "order_number", "customer_id", "customer_key", *orders.columns[2:], "completed_date <= due_date AS on_time"
-    )

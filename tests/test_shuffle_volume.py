@@ -16,6 +16,7 @@ from cupel.operators.key_set import KeySet
 from cupel.plans import gold
 from cupel.plans.export import export_sales
 from cupel.plans.inputs import Snapshot
+from cupel.plans.orders import fact_orders
 from cupel.plans.silver import load_silver
 from cupel.reports.customers import cohort_retention
 from cupel.session import broadcast_limit
@@ -197,3 +198,14 @@ def test_a_refresh_of_the_summary_does_not_shuffle_the_untouched_sales(spark, wa
 
 def test_order_days_shuffle_a_customers_days_and_not_their_lines(shop, no_broadcasts):
     assert largest_shuffle(order_days(shop.silver)) < 100
+
+
+def test_ordinary_orders_are_shuffled_once_and_a_huge_one_only_as_totals(spark, tmp_path, written):
+    huge = [("huge", *line(number)[1:]) for number in range(LINES)]
+    data_dir = write_snapshot(tmp_path, {schemas.SALES: [*huge, *map(line, range(LINES))]})
+    silver = Snapshot(spark, data_dir).silver
+    customers = gold.dim_customers(silver)
+    written.clear()
+    orders = fact_orders(silver.sales, customers)
+    assert LINES < sum(size for rows in (*written, orders) for _, size in shuffles(rows)) < LINES + 200
+    assert_same_result(orders, data_dir, statement("gold_fact_orders"))
