@@ -80,7 +80,9 @@ def mark_orphans(child: DataFrame, parents: Mapping[str, DataFrame], loose: bool
     lookups, marks = [], {}
     for key, parent in parents.items():
         mark, known = f"{key}_is_orphan", parent.toDF(key).select(spelled[key].alias(key)).distinct()
-        missing = used.select(key).join(known, key, "left_anti")
+        # Spark would move an anti join ahead of the grouping, and send all rows of a hot key to one task.
+        compared = used.select(key).dropna().join(known.withColumn("_is_known", F.lit(True)), key, "left")
+        missing = compared.where("_is_known IS NULL").select(key)
         lookups.append(Lookup(missing.withColumn(mark, F.lit(True)), [key], loose=loose, reduced=True))
         marks[mark] = F.col(key).isNull() | F.col(mark).isNotNull()
     return join_all(child, *lookups).withColumns(marks)

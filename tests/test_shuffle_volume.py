@@ -12,6 +12,7 @@ from cupel import schemas
 from cupel.incremental.star import incremental_load
 from cupel.incremental.summary import RunningSummary
 from cupel.learning.repeat_purchase import order_days
+from cupel.operators.checks import orphans
 from cupel.operators.key_set import KeySet
 from cupel.plans import gold
 from cupel.plans.export import export_sales
@@ -209,3 +210,9 @@ def test_ordinary_orders_are_shuffled_once_and_a_huge_one_only_as_totals(spark,
     orders = fact_orders(silver.sales, customers)
     assert LINES < sum(size for rows in (*written, orders) for _, size in shuffles(rows)) < LINES + 200
     assert_same_result(orders, data_dir, statement("gold_fact_orders"))
+
+
+def test_the_search_for_unknown_keys_shuffles_keys_and_not_lines(shop, no_broadcasts, written):
+    unknown = orphans(shop.bronze.sales, "sls_cust_id", shop.bronze.customers, "cst_id")
+    assert largest_shuffle(*written) < 100
+    assert bag(unknown.select("sls_cust_id")) == bag([(19,)] * (LINES // 20))
